@@ -1,0 +1,59 @@
+"""Numbering the rows of each key in order, also for a key too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from landfall.operators.joins import hot_keys, join_lookup
+from landfall.storage.workspace import materialize
+
+
+def number_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The distinct rows, with their `position` from 1 within their key, and with `next`.
+
+    `next` is the value of `order[0]` in the key's following row. The key is never null, and
+    together with `order` it tells distinct rows apart. A key may have one row in which `order` is
+    null; that row comes first and has position 0.
+
+    A window sorts all rows of a key in one task. Hot keys are therefore cut into ordered slices,
+    which are numbered separately and then shifted by the sizes of the slices before them.
+    """
+    hot = hot_keys(rows, [key])
+    ordinary = join_lookup(rows, hot, [key], "anti") if hot.size else rows
+    numbered = _number(ordinary.repartition(key).distinct(), [key], order)
+    if not hot.size:
+        return numbered
+
+    slice_count = hot.rows.agg(F.sum("_ways")).first()[0]
+    sliced = materialize(
+        join_lookup(rows, hot, [key], "semi")
+        .distinct()
+        .repartitionByRange(slice_count, key, *order)
+        .withColumn("_slice", F.spark_partition_id()),
+        "slices",
+    )
+    in_order = Window.partitionBy(key).orderBy("_slice")
+    seams = (
+        sliced.groupBy(key, "_slice")
+        .agg(F.count(order[0]).alias("size"), F.min(order[0]).alias("first"))
+        .select(
+            key,
+            "_slice",
+            (F.sum("size").over(in_order) - F.col("size")).alias("_before"),
+            F.lead("first").over(in_order).alias("_next_slice"),
+        )
+    )
+    rejoined = join_lookup(_number(sliced, [key, "_slice"], order), seams, [key, "_slice"]).select(
+        *rows.columns,
+        (F.col("position") + F.col("_before")).alias("position"),
+        F.coalesce("next", "_next_slice").alias("next"),
+    )
+    return numbered.unionByName(rejoined)
+
+
+def _number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.count(order[0]).over(so_far)
+    return rows.withColumns({"position": position, "next": F.lead(order[0]).over(window)})

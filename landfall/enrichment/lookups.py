@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from landfall.functions.dates import year_span
-from landfall.functions.values import all_present
+from landfall.functions.values import all_present, named
 from landfall.operators.joins import Lookup, join_lookup, measure
 from landfall.schemas import CLIMATE_YEAR
 from landfall.session import concurrently
-from landfall.sources.lookup_files import LAYOUTS, read_lookup_file
-from landfall.sources.tables import read_edition, read_tables
-from landfall.storage import files
+from landfall.sources.lookup_files import (
+    AIRPORTS_CSV,
+    DEMOGRAPHICS_CSV,
+    LINE_TABLES,
+    TEMPERATURES_CSV,
+    LookupFiles,
+    parse_lines,
+    read_lines,
+)
+from landfall.sources.tables import read_tables
 
 # Columns of the analytic table, and the demographic figure that each of them averages.
 STATE_FIGURES = {
@@ -32,9 +39,9 @@ STATE_FIGURES = {
 
 def average_numeric_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the plain mean of every other numeric column, as avg_<its name>."""
-    return rows.groupBy(*map(_named, keys)).agg(
+    return rows.groupBy(*map(named, keys)).agg(
         *[
-            F.avg(_named(column.name)).alias(f"avg_{column.name}")
+            F.avg(named(column.name)).alias(f"avg_{column.name}")
             for column in rows.schema
             if isinstance(column.dataType, NumericType) and column.name not in keys
         ]
@@ -126,23 +133,28 @@ class Lookups:
         return cls.build(*tables, year)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, year: int = CLIMATE_YEAR) -> "Lookups":
-        """From the three CSV files in a folder or landing area, malformed lines included."""
-        tables = {
-            name: read_lookup_file(spark, files.child(folder, layout.file_name), layout)
-            for name, layout in LAYOUTS.items()
-        }
-        return cls.build(**tables, year=year)
+    def from_csv(
+        cls, spark: SparkSession, lookup_files: LookupFiles, year: int = CLIMATE_YEAR
+    ) -> "Lookups":
+        """From the three CSV files, as delivered or as landed, malformed lines included."""
+        return cls._from_lines(*[read_lines(spark, location) for location in lookup_files], year)
 
     @classmethod
     def from_edition(
         cls, spark: SparkSession, data_dir: str, year: int = CLIMATE_YEAR
     ) -> "Lookups":
         """From the later edition in the line tables of a data folder, malformed lines included."""
-        line_tables = ("airport_lines", "demographic_lines", "temperature_lines")
-        return cls.build(*[read_edition(spark, data_dir, name) for name in line_tables], year)
-
+        return cls._from_lines(*read_tables(spark, data_dir, *LINE_TABLES), year)
 
-def _named(name: str) -> Column:
-    """The column of exactly this name, also if it is a heading such as `No. of Veterans`."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    @classmethod
+    def _from_lines(
+        cls, airports: DataFrame, demographics: DataFrame, temperatures: DataFrame, year: int
+    ) -> "Lookups":
+        # The file spans centuries, and a line that does not mention the year need not be parsed.
+        of_year = temperatures.where(F.col("line_text").contains(f"{year:04d}-"))
+        return cls.build(
+            parse_lines(airports, AIRPORTS_CSV),
+            parse_lines(demographics, DEMOGRAPHICS_CSV),
+            parse_lines(of_year, TEMPERATURES_CSV),
+            year,
+        )

@@ -52,7 +52,8 @@ def enrich_without_fanout(
         .groupBy(F.col("iata_code").alias("i94port"))
         .agg(F.min("ident").alias("ident"), F.min_by("coordinates", "ident").alias("coordinates"))
     )
-    stations = measure(nearest_stations(port_airports, temperatures).drop("distance_km"))
+    nearest = nearest_stations(port_airports, temperatures)
+    stations = measure(nearest.where(F.col("distance_km").isNotNull()).drop("distance_km"))
     port_months = (
         join_lookup(_finite_readings(temperatures, year), stations, STATION)
         .groupBy("i94port", "month_no")

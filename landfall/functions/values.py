@@ -14,6 +14,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, also if it is a heading such as `No. of Veterans`."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities (Spark orders NaN above infinity); null for null."""
     return F.abs(as_column(number).cast("double")) < float("inf")

@@ -21,6 +21,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS_SETTING = "spark.landfall.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# Of as many rows as one task should get, this many are looked at to estimate the keys' sizes.
+_PROBES_PER_TASK = 100
+
 # Every way that a hot key is spread costs a copy of its lookup rows.
 _MOST_WAYS = 10_000
 
@@ -69,10 +72,16 @@ def join_lookup(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
-    """The keys with more rows than one task should get, and in `_ways` the tasks each needs."""
+    """The keys with more rows than one task should get, and in `_ways` the tasks each needs.
+
+    The sizes are estimates, which saves shuffling every key just to count it. They decide only
+    where rows are processed, never which.
+    """
     per_task = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
-    ways = F.least(F.ceil(F.count("*") / per_task), F.lit(_MOST_WAYS)).cast("int")
-    return measure(rows.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1))
+    probes = min(_PROBES_PER_TASK, per_task)
+    probed = rows.select(*keys).sample(fraction=probes / per_task, seed=0)
+    ways = F.least(F.ceil(F.count("*") / probes), F.lit(_MOST_WAYS)).cast("int")
+    return measure(probed.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1))
 
 
 def _salted_join(facts: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -13,9 +13,8 @@ from landfall.schemas import CLIMATE_YEAR
 from landfall.session import concurrently
 from landfall.sources.arrival_files import ArrivalFiles
 from landfall.sources.landing import land_file
-from landfall.sources.lookup_files import LAYOUTS
+from landfall.sources.lookup_files import LookupFiles
 from landfall.sources.tables import table_location
-from landfall.storage import files
 from landfall.storage.workspace import require_unused, store
 
 log = logging.getLogger(__name__)
@@ -46,7 +45,7 @@ def build_from_tables(spark: SparkSession, data_dir: str, output: str) -> DataFr
 
 def run_yearly_load(
     arrival_files: ArrivalFiles,
-    lookup_folder: str,
+    lookup_files: LookupFiles,
     landing_area: str,
     output: str,
     climate_year: int = CLIMATE_YEAR,
@@ -54,17 +53,13 @@ def run_yearly_load(
 ) -> DataFrame:
     """Land the lookups, build the table from the landed copies, and gate it on nulls.
 
-    `lookup_folder` holds the delivered airports.csv, demographics.csv and temperatures.csv. A step
-    that fails raises, and so cancels the steps after it.
+    A step that fails raises, and so cancels the steps after it.
     """
     spark = arrival_files.spark
     require_unused(spark, output)
-    landings = [
-        partial(land_file, spark, files.child(lookup_folder, name), files.child(landing_area, name))
-        for name in (layout.file_name for layout in LAYOUTS.values())
-    ]
-    concurrently(spark, landings)
-    lookups = Lookups.from_csv(spark, landing_area, climate_year)
+    landed = LookupFiles.in_folder(landing_area)
+    concurrently(spark, [partial(land_file, spark, *pair) for pair in zip(lookup_files, landed)])
+    lookups = Lookups.from_csv(spark, landed, climate_year)
     stored = build_analytic_table(arrival_files, lookups, output, strict)
     require_no_nulls(stored, REQUIRED_COLUMNS)
     return stored

@@ -16,7 +16,7 @@ from landfall.enrichment.lookups import Lookups
 from landfall.quality.gates import require_no_nulls
 from landfall.sources.arrival_files import SOURCE_FILE, ArrivalFiles
 from landfall.storage.files import Entry
-from landfall.storage.versioned import Draft, VersionedTable
+from landfall.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -39,29 +39,25 @@ class MonthlyLoad:
         waiting = [entry for entry in self.arrival_files.deliveries() if entry.name not in done]
         return sorted(waiting, key=lambda entry: _natural_order(entry.name))
 
-    def write(self, delivery: Entry) -> Draft:
-        """Write one delivery's analytic rows. They don't count until `run` has published them."""
-        rows = enrich_arrivals(self.arrival_files.read(deliveries=[delivery]), self.lookups)
-        return self.table.write(rows.withColumn("delivery", F.lit(delivery.name)), delivery.name)
+    def run(self, run_number: int | None = None) -> list[str]:
+        """Load the pending deliveries, gate the whole table on nulls, and return their names.
 
-    def run(self, at_most: int | None = None) -> list[str]:
-        """Load the pending deliveries, or the first `at_most` of them, and return their names.
-
-        Once none is left, the whole table is gated on nulls.
+        `run_number`, such as a scheduler's attempt, is recorded with them. By default it is one
+        more than the highest on record.
         """
-        run_number = max(self.completed().values(), default=0) + 1
+        run_number = run_number or max(self.completed().values(), default=0) + 1
         pending = self.pending()
-        chosen = pending[:at_most]
-        for delivery in chosen:
-            completed = {**self.completed(), delivery.name: run_number}
-            self.table.publish(self.write(delivery), notes={"completed": completed})
-            log.info("Loaded %s", delivery.name)
-        if chosen == pending:
-            require_no_nulls(self.table.read(), REQUIRED_COLUMNS)
-        return [delivery.name for delivery in chosen]
+        names = [delivery.name for delivery in pending]
+        for name, arrivals in zip(names, self.arrival_files.read_each(pending)):
+            rows = enrich_arrivals(arrivals, self.lookups).withColumn("delivery", F.lit(name))
+            completed = {**self.completed(), name: run_number}
+            self.table.publish(self.table.write(rows, name), notes={"completed": completed})
+            log.info("Loaded %s", name)
+        require_no_nulls(self.table.read(), REQUIRED_COLUMNS)
+        return names
 
     def status(self) -> DataFrame:
-        """Per delivery with rows: input_rows, stored_rows, and completed_in_run (null if pending)."""
+        """Per delivery with rows: input_rows, stored_rows and, once loaded, completed_in_run."""
         delivered = (
             self.arrival_files.read([SOURCE_FILE])
             .groupBy(SOURCE_FILE)

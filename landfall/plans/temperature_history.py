@@ -29,16 +29,22 @@ def merge_edition(table: VersionedTable, edition: DataFrame, rejects_table: str)
     Malformed lines and those without a full identity go to the new table `rejects_table`.
     """
     require_unused(table.spark, rejects_table)
-    stored = table.read().select(*READING_IDENTITY, F.lit("replaced").alias("status"))
+    stored = table.read().select(*READING_IDENTITY)
     usable = ~F.col("malformed") & all_present(READING_IDENTITY)
     lines = materialize(edition, "edition")
     store(lines.where(~usable), rejects_table)
+    is_line = F.col("line_no").isNotNull()
     readings = (
         lines.where(usable)
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*READING_IDENTITY)
-        .agg(*[F.max_by(name, "line_no").alias(name) for name in _VALUES])
-        .join(stored.distinct(), list(READING_IDENTITY), "left")
-        .select(*TEMPERATURES.names, F.coalesce("status", F.lit("inserted")).alias("status"))
+        .agg(
+            *[F.max_by(name, "line_no").alias(name) for name in _VALUES],
+            F.bool_or(is_line).alias("in_edition"),
+            F.when(F.bool_and(is_line), "inserted").otherwise("replaced").alias("status"),
+        )
+        .where("in_edition")
+        .select(*TEMPERATURES.names, "status")
     )
     upsert(table, readings, READING_IDENTITY, _decade())
 

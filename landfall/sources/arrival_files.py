@@ -1,19 +1,23 @@
 """Reading the monthly arrival deliveries as one table.
 
 A delivery, or file set, is a file or a folder of files. Deliveries are found by a common name
-prefix, and their layouts may differ: fields are matched by name. All deliveries of one layout
-share a scan, so the plan does not grow with their number.
+prefix, and their layouts may differ: fields are matched by name. All files of one layout share a
+scan, so the plan does not grow with their number.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.functions.values import named
 from landfall.schemas import ARRIVALS, CORE_FIELDS
 from landfall.session import concurrently
 from landfall.sources import sas
@@ -23,19 +27,25 @@ from landfall.storage.files import Entry
 
 SOURCE_FILE = "source_file"
 
-# With enforceSchema off, a CSV file whose header differs from the rest of its set is an error.
-_FORMAT_OPTIONS = {"csv": {"header": "true", "enforceSchema": "false"}}
-
 
 class MissingFieldError(ValueError):
     """An arrival file lacks a field that the job needs."""
 
 
+class _FileGroup(NamedTuple):
+    """Files of a delivery that were written together: a `pattern` for all, and one `sample`."""
+
+    delivery: str
+    pattern: str
+    sample: Entry
+
+
 @dataclass(frozen=True)
 class ArrivalFiles:
     """The deliveries whose location starts with `prefix`.
 
     `file_format` is "sas7bdat" or any format that Spark can load, with its reader `options`.
+    CSV files need a header.
     """
 
     spark: SparkSession
@@ -50,82 +60,105 @@ class ArrivalFiles:
             raise FileNotFoundError(f"No arrival file starts with {self.prefix}")
         return found
 
-    def read(
-        self, fields: Sequence[str] = CORE_FIELDS, deliveries: Sequence[Entry] | None = None
-    ) -> DataFrame:
-        """The given fields of all deliveries, or of some, with their declared types.
+    def read(self, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
+        """The given fields of all deliveries, with their declared types.
 
         SOURCE_FILE may be among the fields; it is the path of the file that a row was read from.
         """
-        wanted = [name for name in fields if name != SOURCE_FILE]
-        samples = self._samples(deliveries or self.deliveries())
-        if not samples:
-            raise FileNotFoundError(f"No arrival file starts with {self.prefix}: only empty folders")
-        steps = [partial(self._layout, sample, wanted) for sample in samples]
-        layouts = dict(zip(samples.values(), concurrently(self.spark, steps)))
-        alike = defaultdict(list)
-        for source, layout in layouts.items():
-            alike[layout].append(source)
+        return self._table(self._layouts(self.deliveries()), fields, self.prefix)
 
-        typed = [
-            name if name == SOURCE_FILE else F.col(name).cast(ARRIVALS[name].dataType).alias(name)
-            for name in fields
-        ]
-        scans = [self._scan(group, layout, wanted).select(typed) for layout, group in alike.items()]
-        return reduce(DataFrame.unionByName, scans)
+    def read_each(
+        self, deliveries: Sequence[Entry], fields: Sequence[str] = CORE_FIELDS
+    ) -> Iterator[DataFrame]:
+        """`read` for one delivery after the other. A faulty one raises when its turn comes."""
+        layouts = self._layouts(deliveries)
+        for entry in deliveries:
+            own = {group: layouts[group] for group in layouts if group.delivery == entry.name}
+            yield self._table(own, fields, entry.path)
 
     def delivery_name(self, source_file: Column | str) -> Column:
         """The name of the file set that a SOURCE_FILE belongs to."""
-        folder = self.deliveries()[0].path.rpartition("/")[0]
         scheme = r"^[^:/]+:(//[^/]*)?"
-        depth = F.regexp_count(F.regexp_replace(F.lit(folder), scheme, ""), F.lit("/"))
-        name = F.get(F.split(F.regexp_replace(source_file, scheme, ""), "/"), depth + 1)
+        depth = re.sub(scheme, "", self.deliveries()[0].path).count("/")
+        name = F.get(F.split(F.regexp_replace(source_file, scheme, ""), "/"), depth)
         if self.file_format == sas.FORMAT:
             return name
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    def _samples(self, deliveries: Sequence[Entry]) -> dict[Entry, Entry]:
-        """The files whose layout must be looked at, each with what to scan in that layout.
-
-        The numbered part files of one write are alike, so the largest stands for all of them.
-        """
-        samples = {entry: entry for entry in deliveries if not entry.is_folder}
-        folders = [current_copy(self.spark, entry.path) for entry in deliveries if entry.is_folder]
-        if not folders:
-            return samples
+    def _layouts(self, deliveries: Sequence[Entry]) -> dict[_FileGroup, StructType]:
+        groups = [
+            _FileGroup(entry.name, files.escape_glob(entry.path), entry)
+            for entry in deliveries
+            if not entry.is_folder
+        ]
+        folders = {current_copy(self.spark, e.path): e.name for e in deliveries if e.is_folder}
+        if folders:
+            groups += self._groups_in(folders)
+        steps = [partial(self._layout, group.sample) for group in groups]
+        return dict(zip(groups, concurrently(self.spark, steps)))
+
+    def _groups_in(self, folders: Mapping[str, str]) -> Iterator[_FileGroup]:
+        """The numbered part files of one write are alike, so the first stands for all of them."""
         each_file = self.file_format == sas.FORMAT
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        largest = (
-            listing.load([files.escape_glob(folder) for folder in folders])
-            .groupBy("path" if each_file else F.regexp_replace("path", r"/part-\d+", "/part"))
-            .agg(F.max(F.struct("length", "path")).alias("file"))
+        unnumbered = F.regexp_replace("path", "(?<=/part-[0-9]{0,20})[0-9]", "0")
+        firsts = (
+            self.spark.read.format("binaryFile")
+            .load([files.escape_glob(folder) for folder in folders], recursiveFileLookup=True)
+            .where(F.col("length") > 0)
+            .groupBy("path" if each_file else unnumbered)
+            .agg(F.min(F.struct("path", "length")).alias("file"))
         )
-        for size, path in largest.select("file.*").collect():
-            sample = Entry(path, False, size)
-            folder = next(folder for folder in folders if path.startswith(f"{folder}/"))
-            samples[sample] = sample if each_file else Entry(folder, True, 0)
-        return samples
+        homes = {
+            Entry(path, False, size): next(f for f in folders if path.startswith(f"{f}/"))
+            for path, size in firsts.select("file.*").collect()
+        }
+        writes = Counter(homes.values())
+        for sample, folder in homes.items():
+            pattern = files.escape_glob(folder) if writes[folder] == 1 else _siblings(sample.path)
+            yield _FileGroup(folders[folder], pattern, sample)
+
+    def _layout(self, sample: Entry) -> StructType:
+        if self.file_format == sas.FORMAT:
+            return sas.sas_schema(sample.path)
+        path = files.escape_glob(sample.path)
+        return self._reader().load(path, header=True, inferSchema=False).schema
 
-    def _layout(self, sample: Entry, wanted: list[str]) -> StructType:
+    def _table(
+        self, layouts: Mapping[_FileGroup, StructType], fields: Sequence[str], place: str
+    ) -> DataFrame:
+        if not layouts:
+            raise FileNotFoundError(f"No arrival file starts with {place}, only empty folders")
+        wanted = [name for name in fields if name != SOURCE_FILE]
+        alike = defaultdict(list)
+        for group, layout in layouts.items():
+            missing = ", ".join(name for name in wanted if name not in map(str.lower, layout.names))
+            if missing:
+                raise MissingFieldError(f"Arrival file {group.sample.path} lacks {missing}")
+            alike[layout].append(group)
+        scans = [self._scan(groups, layout, wanted) for layout, groups in alike.items()]
+        return reduce(DataFrame.unionByName, [scan.select(*fields) for scan in scans])
+
+    def _scan(self, groups: list[_FileGroup], layout: StructType, wanted: list[str]) -> DataFrame:
+        needed = StructType([column for column in layout if column.name.lower() in wanted])
         if self.file_format == sas.FORMAT:
-            layout = sas.sas_schema(sample.path)
+            rows = sas.read_sas(self.spark, [group.sample for group in groups], needed)
+            source = F.col(sas.PATH_COLUMN)
         else:
-            layout = self._reader().load(files.escape_glob(sample.path)).schema
-        present = {name.lower() for name in layout.names}
-        missing = [name for name in wanted if name not in present]
-        if missing:
-            raise MissingFieldError(f"Arrival file {sample.path} lacks {', '.join(missing)}")
-        return layout
-
-    def _scan(self, sources: list[Entry], layout: StructType, wanted: list[str]) -> DataFrame:
-        if self.file_format == sas.FORMAT:
-            needed = StructType([column for column in layout if column.name.lower() in wanted])
-            rows = sas.read_sas(self.spark, sources, needed)
-            return rows.withColumnRenamed(sas.PATH_COLUMN, SOURCE_FILE)
-        paths = [files.escape_glob(source.path) for source in sources]
-        rows = self._reader().schema(layout).option("recursiveFileLookup", "true").load(paths)
-        return rows.withColumn(SOURCE_FILE, F.input_file_name())
+            paths = [group.pattern for group in groups]
+            rows = self._reader().load(paths, schema=layout, header=False, recursiveFileLookup=True)
+            source = F.input_file_name()
+        if self.file_format == "csv":
+            # Headers are known by their text, since only the first piece of a landed file has one.
+            headings = needed.names or layout.names
+            rows = rows.where(~reduce(and_, (named(name).eqNullSafe(name) for name in headings)))
+        declared = {name: ARRIVALS[name.lower()] for name in needed.names}
+        typed = [F.col(name).cast(to.dataType).alias(to.name) for name, to in declared.items()]
+        return rows.select(*typed, source.alias(SOURCE_FILE))
 
     def _reader(self) -> DataFrameReader:
-        options = {**_FORMAT_OPTIONS.get(self.file_format, {}), **self.options}
-        return self.spark.read.format(self.file_format).options(**options)
+        return self.spark.read.format(self.file_format).options(**self.options)
+
+
+def _siblings(path: str) -> str:
+    """The pattern for the files whose paths differ from this one only in the part number."""
+    return re.sub("(?<=/part-)[0-9]+", lambda n: "[0-9]" * len(n[0]), files.escape_glob(path))

@@ -5,6 +5,7 @@ declared schema becomes null, and the line is flagged and keeps its text for ins
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,6 @@ AIRPORTS_CSV = CsvLayout("airports.csv", ",", "ident", schemas.AIRPORTS)
 DEMOGRAPHICS_CSV = CsvLayout("demographics.csv", ";", "City", schemas.DEMOGRAPHICS)
 TEMPERATURES_CSV = CsvLayout("temperatures.csv", ",", "dt", schemas.TEMPERATURES)
 
-LAYOUTS = {
-    "airports": AIRPORTS_CSV,
-    "demographics": DEMOGRAPHICS_CSV,
-    "temperatures": TEMPERATURES_CSV,
-}
-
 # Tables of a data folder that hold a later edition of each file, one line per row.
 LINE_TABLES = {
     "airport_lines": AIRPORTS_CSV,
@@ -51,17 +46,31 @@ LINE_TABLES = {
 _PARSERS = {IntegerType(): parse_integer, DoubleType(): parse_double, DateType(): parse_iso_date}
 
 
+class LookupFiles(NamedTuple):
+    """The locations of the three files."""
+
+    airports: str
+    demographics: str
+    temperatures: str
+
+    @classmethod
+    def in_folder(cls, folder: str) -> "LookupFiles":
+        """The files under the names that they have in a landing area."""
+        layouts = (AIRPORTS_CSV, DEMOGRAPHICS_CSV, TEMPERATURES_CSV)
+        return cls(*[files.child(folder, layout.file_name) for layout in layouts])
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of a file or landed name, as line_text. Lines end in LF or CR LF."""
+    """The lines of a file or landed name, which end in LF or CR LF, as line_no and line_text.
+
+    Counting the lines would take a pass of its own, so line_no is a place that sorts like a count.
+    """
     text = spark.read.text(files.escape_glob(current_copy(spark, location)), lineSep="\n")
     line = F.col("value")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(bare.alias("line_text"))
-
-
-def read_lookup_file(spark: SparkSession, location: str, layout: CsvLayout) -> DataFrame:
-    """`parse_lines` for a file or landed name."""
-    return parse_lines(read_lines(spark, location), layout)
+    row = F.monotonically_increasing_id().alias("row")
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", row)
+    return text.select(place.alias("line_no"), bare.alias("line_text"))
 
 
 def split_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -33,8 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that nothing has used yet."""
-    return files.child(shared_folder(spark), "landfall", f"{label}-{uuid.uuid4().hex}")
+    """An unused location in the shared folder, within one subfolder per Spark application."""
+    application = f"landfall-{spark.sparkContext.applicationId}"
+    return files.child(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
 def require_unused(spark: SparkSession, *locations: str) -> None:

@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 from landfall.storage import files
 
+# These apply where the session has no setting of its own.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -76,12 +78,12 @@ class Progress:
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.location).trigger(**trigger)
-        settings = dict(_STATE_SETTINGS)
+        conf = rows.sparkSession.conf
+        settings = {name: conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
 
         # A query copies the session's settings as it starts, so they can be put back at once.
-        conf = rows.sparkSession.conf
         before = {name: conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

@@ -1,6 +1,7 @@
 """The typed input tables, each a Parquet file or folder `<name>.parquet` in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from landfall import schemas
 from landfall.sources.lookup_files import LINE_TABLES, parse_lines
@@ -11,9 +12,13 @@ def table_location(data_dir: str, name: str) -> str:
     return files.child(data_dir, f"{name}.parquet")
 
 
+def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder with its declared schema, so that nothing is read to infer one."""
+    return spark.read.schema(schema).parquet(files.escape_glob(location))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema, so that nothing is read to infer one."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_location(data_dir, name))
+    return read_parquet(spark, table_location(data_dir, name), schemas.TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from landfall.storage import files
 
+FILES_PER_BATCH = 1000
+
 # These apply where the session has no setting of its own.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,7 +28,7 @@ _STATE_SETTINGS = {
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The stream of the Parquet files that are delivered into a folder or its subfolders."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
@@ -47,6 +49,16 @@ def first_seen(stream: DataFrame, id_column: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where a job saves its progress and state, and how it is run.

@@ -111,4 +111,4 @@ def count_analytic_rows(
 
 
 def _matches(lookup: Lookup, keys: Sequence[str], name: str) -> Lookup:
-    return lookup.narrowed(lambda rows: rows.groupBy(*keys).agg(F.count("*").alias(name)))
+    return lookup.derived(lookup.rows.groupBy(*keys).agg(F.count("*").alias(name)))

@@ -49,5 +49,6 @@ def decode_arrival_codes(arrivals: DataFrame, code_labels: DataFrame) -> DataFra
     decoded = arrivals.select("arrival_id", *[field for field, _ in DECODED_FIELDS.values()])
     for name, (field, _) in DECODED_FIELDS.items():
         numeric = isinstance(arrivals.schema[field].dataType, NumericType)
-        decoded = join_lookup(decoded, labels.narrowed(labels_of, name, numeric), [field], "left")
+        names = labels.derived(labels_of(labels.rows, name, numeric))
+        decoded = join_lookup(decoded, names, [field], "left")
     return decoded.select("arrival_id", *DECODED_FIELDS)

@@ -25,9 +25,9 @@ def with_home_temperature(
         .agg(F.sum("average_temperature").alias("total"), F.count("*").alias("readings"))
         .withColumn("country", F.upper("country"))
     )
-    countries = residences.narrowed(DataFrame.select, "i94res", F.upper("residence").alias("country"))
+    countries = residences.rows.select("i94res", F.upper("residence").alias("country"))
     home_months = (
-        join_lookup(country_months, countries, ["country"])
+        join_lookup(country_months, residences.derived(countries), ["country"])
         .groupBy("i94res", "month_no")
         .agg((F.sum("total") / F.sum("readings")).alias("home_temperature"))
     )

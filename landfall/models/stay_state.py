@@ -56,7 +56,8 @@ def score_stay_state(
     answers = [_rules_of(rules.rows, everyone, "answer").scalar()]
     for at, context in enumerate(narrow):
         name = f"answer_{at}"
-        records = join_lookup(records, rules.narrowed(_rules_of, context, name), context, "left")
+        of_kind = rules.derived(_rules_of(rules.rows, context, name))
+        records = join_lookup(records, of_kind, context, "left")
         answers.append(F.col(name))
     return records.withColumn("answer", F.greatest(*answers)).select(
         "arrival_id",

@@ -58,7 +58,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _rename(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
-    names = leaders.narrowed(DataFrame.withColumnsRenamed, {"leader": "_new", "node": column})
+    names = leaders.derived(leaders.rows.select("node", "leader").toDF(column, "_new"))
     renamed = join_lookup(rows, names, [column], "left")
     return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
 

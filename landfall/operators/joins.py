@@ -6,30 +6,27 @@ first. If it fits it is broadcast and the facts stay where they are. If not, bot
 shuffled, with the facts' hot keys spread over many tasks.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from landfall.functions.values import named
+from landfall.operators.hot_keys import WAYS, HotKeys
 from landfall.storage.workspace import checkpoint_with
 
 BROADCAST_BYTES_SETTING = "spark.landfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-HOT_KEY_ROWS_SETTING = "spark.landfall.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-# Of as many rows as one task should get, this many are looked at to estimate the keys' sizes.
-_PROBES_PER_TASK = 100
-
-# Every way that a hot key is spread costs a copy of its lookup rows.
-_MOST_WAYS = 10_000
-
 # A stream's keys cannot be counted ahead, so each of them is spread over this many tasks.
 _STREAM_WAYS = 16
 
+# What a row, a struct or a text takes in Spark's in-memory format beyond its content.
+_OVERHEAD_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -37,27 +34,38 @@ class Lookup:
 
     rows: DataFrame
     size: int
+    column_sizes: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def fits_broadcast(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
         return self.size <= int(limit or DEFAULT_BROADCAST_BYTES)
 
-    def narrowed(self, narrow: Callable[..., DataFrame], *args) -> "Lookup":
-        """The lookup `narrow(rows, *args)`, which filters, renames or aggregates: never larger."""
-        return Lookup(narrow(self.rows, *args), self.size)
+    def only(self, *columns: str) -> "Lookup":
+        """Some of the columns, which may fit a broadcast where the whole rows don't."""
+        left_out = sum(size for name, size in self.column_sizes.items() if name not in columns)
+        return Lookup(self.rows.select(*columns), self.size - left_out)
+
+    def derived(self, rows: DataFrame) -> "Lookup":
+        """A filter, renaming or aggregate of these rows, which keeps within their bound."""
+        return Lookup(rows, self.size)
 
 
 def measure(rows: DataFrame) -> Lookup:
     """Compute rows and their size in one pass, for use in any number of joins."""
-    saved, totals = checkpoint_with(rows, size=total_bytes(rows))
-    return Lookup(saved, totals["size"])
+    return measure_with(rows)[0]
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that bounds the size of all rows in Spark's in-memory format."""
-    fields = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    return F.coalesce(F.sum(sum(fields, F.lit(16))), F.lit(0))
+def measure_with(rows: DataFrame, /, **aggregates: Column) -> tuple[Lookup, dict[str, Any]]:
+    """`measure`, also returning the `count` of the rows and other aggregates over them."""
+    widths = {c.name: _value_bytes(named(c.name), c.dataType) for c in rows.schema}
+    sums = {f"_{name}": F.sum(each) for name, each in widths.items() if isinstance(each, Column)}
+    saved, totals = checkpoint_with(rows, count=F.count("*"), **sums, **aggregates)
+    sizes = {
+        name: (totals[f"_{name}"] or 0) if isinstance(each, Column) else each * totals["count"]
+        for name, each in widths.items()
+    }
+    return Lookup(saved, sum(sizes.values()) + _OVERHEAD_BYTES * totals["count"], sizes), totals
 
 
 def join_lookup(
@@ -71,50 +79,29 @@ def join_lookup(
     return _salted_join(facts, lookup.rows, list(keys), how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
-    """The keys with more rows than one task should get, and in `_ways` the tasks each needs.
-
-    The sizes are estimates, which saves shuffling every key just to count it. They decide only
-    where rows are processed, never which.
-    """
-    per_task = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
-    probes = min(_PROBES_PER_TASK, per_task)
-    probed = rows.select(*keys).sample(fraction=probes / per_task, seed=0)
-    ways = F.least(F.ceil(F.count("*") / probes), F.lit(_MOST_WAYS)).cast("int")
-    return measure(probed.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1))
-
-
 def _salted_join(facts: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join in which a hot key gets as many tasks as its facts need.
+    """A shuffle join in which a hot key, null included, gets as many tasks as its facts need.
 
     Only the hot keys' rows of `other` are copied. The salt is the number of the partition a fact
     comes from: it separates identical rows too, and a retried task computes it alike.
     """
     if facts.isStreaming:
-        facts, other = (side.withColumn("_ways", F.lit(_STREAM_WAYS)) for side in (facts, other))
+        facts, other = (side.withColumn(WAYS, F.lit(_STREAM_WAYS)) for side in (facts, other))
     else:
-        hot = hot_keys(facts, keys)
-        if not hot.size:
+        hot = HotKeys.of(facts, keys)
+        if not hot.tasks:
             return facts.join(other, keys, how)
-        facts, other = (_with_ways(side, hot, keys) for side in (facts, other))
-    facts = facts.withColumn("_salt", F.spark_partition_id() % F.col("_ways"))
-    other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return facts.drop("_ways").join(other.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _with_ways(rows: DataFrame, hot: Lookup, keys: list[str]) -> DataFrame:
-    ways = hot.rows.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
-    # Null keys match nothing in the join itself, but they too would meet in one task.
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    marked = rows.join(F.broadcast(ways) if hot.fits_broadcast else ways, same_key, "left")
-    return marked.select(*rows.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
+        facts, other = hot.with_ways(facts), hot.with_ways(other)
+    facts = facts.withColumn("_salt", F.spark_partition_id() % F.col(WAYS))
+    other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
+    return facts.drop(WAYS).join(other.drop(WAYS), [*keys, "_salt"], how).drop("_salt")
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, (ArrayType, MapType)):
         raise TypeError(f"A lookup cannot have a column of type {kind.simpleString()}")
     if isinstance(kind, StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 16)
+        return _OVERHEAD_BYTES + sum(_value_bytes(value[f.name], f.dataType) for f in kind)
     if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _OVERHEAD_BYTES
     return 8

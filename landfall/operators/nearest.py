@@ -9,8 +9,7 @@ in three dimensions, so the poles and the date line need no special care.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import Lookup, join_lookup, measure, total_bytes
-from landfall.storage.workspace import checkpoint_with
+from landfall.operators.joins import Lookup, join_lookup, measure, measure_with
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -19,6 +18,7 @@ _BITS_PER_LEVEL = 2
 _LEAF_SITES = 32
 _FLOAT_SLACK = 1e-12
 _AXES = ("x", "y", "z")
+_SITE_AXES = ("site_x", "site_y", "site_z")
 _CELL = ("cell_row", "cell_column")
 
 
@@ -55,7 +55,7 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame, tie_km: float) -
         if fullest <= _LEAF_SITES:
             break
 
-    in_cells = places.narrowed(DataFrame.select, "site", "site_x", "site_y", "site_z", *_cell(shift))
+    in_cells = places.derived(places.rows.select("site", *_SITE_AXES, *_cell(shift)))
     beyond = _length([F.col(axis) + F.col(f"site_{axis}") for axis in _AXES])
     distance = 2 * EARTH_RADIUS_KM * F.atan2(_length(_offsets()), beyond)
     return (
@@ -73,12 +73,12 @@ def _occupied_cells(places: DataFrame, shift: int) -> tuple[Lookup, int]:
     """The cells of one level that hold sites, and the number of sites in the fullest."""
     cells = places.groupBy(*_cell(shift)).agg(
         F.count("*").alias("sites"),
-        F.min(F.struct(*[f"site_{axis}" for axis in _AXES])).alias("sample"),
+        F.min(F.struct(*_SITE_AXES)).alias("sample"),
         *[F.min(f"site_{axis}").alias(f"low_{axis}") for axis in _AXES],
         *[F.max(f"site_{axis}").alias(f"high_{axis}") for axis in _AXES],
     )
-    saved, figures = checkpoint_with(cells, size=total_bytes(cells), fullest=F.max("sites"))
-    return Lookup(saved, figures["size"]), figures["fullest"] or 0
+    lookup, totals = measure_with(cells, fullest=F.max("sites"))
+    return lookup, totals["fullest"] or 0
 
 
 def _children(open_cells: DataFrame) -> DataFrame:

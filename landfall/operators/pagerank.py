@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import Lookup, join_lookup, total_bytes
+from landfall.operators.joins import Lookup, join_lookup, measure_with
 from landfall.storage.workspace import checkpoint, checkpoint_with, materialize
 
 # Up to this many senders are solved for as one small matrix; more, by repeated joins.
@@ -30,13 +30,12 @@ def page_rank(
 ) -> DataFrame:
     """(node, inbound_weight, score) from distinct (source, target, weight). Scores add up to 1."""
     edges = checkpoint(edges)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    outgoing, figures = checkpoint_with(outgoing, size=total_bytes(outgoing), count=F.count("*"))
-    senders = Lookup(outgoing, figures["size"])
+    senders, figures = measure_with(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
+    outgoing = senders.rows
     shares = join_lookup(edges, senders, ["source"]).withColumn(
         "share", damping * F.col("weight") / F.col("outgoing")
     )
-    as_targets = senders.narrowed(DataFrame.select, F.col("source").alias("target"))
+    as_targets = senders.derived(outgoing.select(F.col("source").alias("target")))
     among_senders = join_lookup(shares, as_targets, ["target"], "semi")
     if figures["count"] <= matrix_senders:
         pulls = _solve_as_matrix(outgoing, among_senders)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from landfall.operators.joins import join_lookup, measure
-from landfall.storage.versioned import VersionedTable
+from landfall.storage.versioned import VersionedTable, gathered
 
 
 def parts_of(rows: DataFrame, part: Column) -> list[str]:
@@ -20,11 +20,11 @@ def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], part: Co
     again leaves the same table, so a streaming batch can be replayed.
     """
     changes = measure(rows)
-    merged = changes.rows
+    merged = gathered(changes.rows, part)
     if table.version:
         if not changes.size:
             return
-        stored = table.read(parts_of(changes.rows, part))
-        kept = join_lookup(stored, changes.narrowed(DataFrame.select, *keys), keys, "anti")
-        merged = merged.unionByName(kept)
-    table.publish(table.write(merged, part, rebalance=not changes.fits_broadcast))
+        changed_keys = changes.only(*keys)
+        kept = join_lookup(table.read(parts_of(changes.rows, part)), changed_keys, keys, "anti")
+        merged = merged.unionByName(kept if changed_keys.fits_broadcast else gathered(kept, part))
+    table.publish(table.write(merged, part))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from landfall.functions.arrivals import is_withdrawal
 from landfall.operators.joins import join_lookup, measure
-from landfall.operators.ordering import number_in_order
 from landfall.operators.upsert import parts_of, upsert
+from landfall.operators.windows import number_in_order
 from landfall.schemas import CORE_FIELDS
-from landfall.storage.versioned import VersionedTable
+from landfall.storage.versioned import VersionedTable, gathered
 
 # Of two amendments of a record, the one that is greater in these columns is the newer.
 AMENDMENT_ORDER = ("issued_at", "amendment_id")
@@ -40,7 +40,7 @@ def store_records(table: VersionedTable, arrivals: DataFrame) -> None:
     """Start the table of records that `merge_amendments` keeps up to date."""
     table.require_new()
     records = _as_versions(arrivals).distinct().withColumn("delivered", F.lit(True))
-    table.publish(table.write(records, record_part(), rebalance=True))
+    table.publish(table.write(gathered(records, record_part()), record_part()))
 
 
 def merge_amendments(table: VersionedTable, amendments: DataFrame) -> None:
@@ -53,7 +53,7 @@ def merge_amendments(table: VersionedTable, amendments: DataFrame) -> None:
     stored = table.read(parts_of(winners.rows, record_part())).select(
         "arrival_id", "delivered", F.struct(*AMENDMENT_ORDER).alias("applied")
     )
-    ids = winners.narrowed(DataFrame.select, "arrival_id")
+    ids = winners.only("arrival_id")
     concerned = join_lookup(stored, ids, ["arrival_id"], "semi") if ids.fits_broadcast else stored
     newer = (
         winners.rows.join(concerned, "arrival_id", "left")

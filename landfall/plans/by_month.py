@@ -16,7 +16,7 @@ from landfall.operators.joins import join_lookup, measure
 from landfall.operators.upsert import parts_of
 from landfall.plans.amendments import winning_amendments
 from landfall.quality.gates import require_no_nulls
-from landfall.storage.versioned import VersionedTable
+from landfall.storage.versioned import VersionedTable, gathered
 
 _KEY = ("arrival_id",)
 
@@ -35,7 +35,7 @@ def refresh_amended(table: VersionedTable, amendments: DataFrame, lookups: Looku
     would come out the same is not rewritten, so refreshing again does nothing.
     """
     winners = measure(winning_amendments(amendments))
-    amended = winners.narrowed(DataFrame.select, *_KEY)
+    amended = winners.only(*_KEY)
     fresh = enrich_arrivals(winners.rows.where(~F.col("withdrawn")), lookups, _KEY)
     stale = join_lookup(table.read(), amended, _KEY, "semi")
     differences = (
@@ -73,7 +73,7 @@ def _replace_months(
     table: VersionedTable, rows: DataFrame, months: list[str], shuffled: bool
 ) -> None:
     """Arrivals come roughly by date; only after a shuffle does each task hold every month."""
-    draft = table.write(rows, _month(), rebalance=shuffled)
+    draft = table.write(gathered(rows, _month()) if shuffled else rows, _month())
     others = table.folders.keys() - months
     as_published = draft.rows.unionByName(table.read(others)) if others else draft.rows
     require_no_nulls(as_published, REQUIRED_COLUMNS)

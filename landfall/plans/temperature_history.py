@@ -1,25 +1,28 @@
-"""The stored temperature history, and merging later editions of the file into it."""
+"""The stored temperature history, and merging later editions of the file into it.
 
-from pyspark.sql import Column, DataFrame
+An edition spans all years of its stations, so the history is one part that a merge writes anew.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.climate.positions import STATION
 from landfall.functions.values import all_present
-from landfall.operators.upsert import upsert
+from landfall.operators.windows import with_key_aggregates
 from landfall.schemas import TEMPERATURES
 from landfall.storage.versioned import VersionedTable
 from landfall.storage.workspace import materialize, require_unused, store
 
 READING_IDENTITY = ("dt", *STATION)
 
-_VALUES = ("average_temperature", "average_temperature_uncertainty")
+_PART = "history"
 
 
 def store_history(table: VersionedTable, temperatures: DataFrame) -> None:
-    """Start the table, by decade: an edition of recent years leaves older files alone."""
+    """Start the table. Every row has the status "kept" until an edition replaces it."""
     table.require_new()
     rows = temperatures.select(*TEMPERATURES.names, F.lit("kept").alias("status"))
-    table.publish(table.write(rows, _decade()))
+    table.publish(table.write(rows, _PART))
 
 
 def merge_edition(table: VersionedTable, edition: DataFrame, rejects_table: str) -> None:
@@ -29,25 +32,19 @@ def merge_edition(table: VersionedTable, edition: DataFrame, rejects_table: str)
     Malformed lines and those without a full identity go to the new table `rejects_table`.
     """
     require_unused(table.spark, rejects_table)
-    stored = table.read().select(*READING_IDENTITY)
+    stored = table.read()
     usable = ~F.col("malformed") & all_present(READING_IDENTITY)
     lines = materialize(edition, "edition")
     store(lines.where(~usable), rejects_table)
-    is_line = F.col("line_no").isNotNull()
-    readings = (
-        lines.where(usable)
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(*READING_IDENTITY)
-        .agg(
-            *[F.max_by(name, "line_no").alias(name) for name in _VALUES],
-            F.bool_or(is_line).alias("in_edition"),
-            F.when(F.bool_and(is_line), "inserted").otherwise("replaced").alias("status"),
-        )
-        .where("in_edition")
-        .select(*TEMPERATURES.names, "status")
-    )
-    upsert(table, readings, READING_IDENTITY, _decade())
-
 
-def _decade() -> Column:
-    return F.coalesce((F.floor(F.year("dt") / 10) * 10).cast("string"), F.lit("undated"))
+    # Lines and stored rows meet in one shuffle. Stored rows have no line_no, and lines no status.
+    readings = lines.where(usable).select(*TEMPERATURES.names, "line_no")
+    both = stored.unionByName(readings, allowMissingColumns=True)
+    met = with_key_aggregates(
+        both, READING_IDENTITY, last_line=F.max("line_no"), stored_rows=F.count("status")
+    )
+    outcome = F.when(F.col("stored_rows") > 0, "replaced").otherwise("inserted")
+    merged = met.where(F.col("line_no").eqNullSafe(F.col("last_line"))).select(
+        *TEMPERATURES.names, F.coalesce("status", outcome).alias("status")
+    )
+    table.publish(table.write(merged, _PART))

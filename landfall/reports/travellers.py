@@ -71,12 +71,11 @@ def link_travellers(arrivals: DataFrame) -> DataFrame:
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    travellers = anchors.narrowed(
-        lambda nodes: nodes.groupBy("component").agg(
-            F.min("lowest").alias("traveller_id"), F.sum("size").alias("records")
-        )
+    travellers = anchors.rows.groupBy("component").agg(
+        F.min("lowest").alias("traveller_id"), F.sum("size").alias("records")
     )
-    of_anchor = anchors.narrowed(join_lookup, travellers, ["component"])
+    named = join_lookup(anchors.rows, anchors.derived(travellers), ["component"])
+    of_anchor = anchors.derived(named.select("node", "traveller_id", "records"))
     return join_lookup(records, of_anchor, ["node"], "left").select(
         "arrival_id",
         F.coalesce("traveller_id", "arrival_id").alias("traveller_id"),

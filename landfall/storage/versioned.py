@@ -56,6 +56,14 @@ def new_data_folder() -> str:
     return f"_data/{uuid.uuid4().hex}"
 
 
+def gathered(rows: DataFrame, part: Column) -> DataFrame:
+    """Bring the rows of each part together before a write, in as many tasks as its size needs.
+
+    Where every task holds rows of many parts, this shuffle saves a small file per task and part.
+    """
+    return rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not published; `folders` maps part names to their folders."""
@@ -95,20 +103,14 @@ class VersionedTable:
         schema = StructType.fromJson(self._versions.content["schema"])
         return self._scan([self.folders[name] for name in sorted(names)], schema)
 
-    def write(self, rows: DataFrame, part: Column | str, rebalance: bool = False) -> Draft:
-        """Write rows, unseen by readers, as the part of that name or as the parts a column names.
-
-        Set `rebalance` when every task holds rows of many parts: it costs a shuffle, which
-        splits large parts, and saves a file per task and part.
-        """
+    def write(self, rows: DataFrame, part: Column | str) -> Draft:
+        """Write rows, unseen by readers, as the part of that name or the parts a column names."""
         folder = new_data_folder()
         target = files.child(self.location, folder)
         if isinstance(part, str):
             rows.write.parquet(files.child(target, f"{_PART}={quote(part, safe='')}"))
         else:
-            parted = rows.withColumn(_PART, part.cast("string"))
-            parted = parted.hint("rebalance", _PART) if rebalance else parted
-            parted.write.partitionBy(_PART).parquet(target)
+            rows.withColumn(_PART, part.cast("string")).write.partitionBy(_PART).parquet(target)
         folders = {
             unquote(entry.name.partition("=")[2]): files.child(folder, entry.name)
             for entry in files.list_prefix(self.spark, files.child(target, f"{_PART}="))

@@ -40,11 +40,13 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     Option("target", "its name in the landing area, or with --each the prefix of the names"),
     Option("--each", "land each file of the folder under its own name", action="store_true"),
     Option("--no-replace", "fail if a copy exists", action="store_false", dest="replace"),
+    Option("--upload", "the source is on this machine only", action="store_true"),
 )
 def land(spark: SparkSession, args: Namespace) -> None:
     """Copy delivered files into the landing area unchanged."""
+    source = landing.stage_local(spark, args.source) if args.upload else args.source
     copy = landing.land_folder if args.each else landing.land_file
-    copy(spark, args.source, args.target, args.replace)
+    copy(spark, source, args.target, args.replace)
 
 
 @command(Option("prefix", "the landing area"), *RESULT)
@@ -66,7 +68,8 @@ def convert(spark: SparkSession, args: Namespace) -> None:
 @command(*ARRIVALS, *LOOKUPS, OUTPUT, STRICT)
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build the analytic table from arrival deliveries and the three lookups."""
-    build_analytic_table(arrival_files(spark, args), lookups(spark, args), args.output, args.strict)
+    arrivals = arrival_files(spark, args).read()
+    build_analytic_table(arrivals, lookups(spark, args), args.output, args.strict)
 
 
 @command(

@@ -14,23 +14,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.enrichment.lookups import STATE_FIGURES, Lookups
+from landfall.enrichment.lookups import Lookups
 from landfall.functions.arrivals import arrival_date, departure_date
 from landfall.functions.values import all_present
 from landfall.operators.joins import Lookup, join_lookup
 
-ANALYTIC_COLUMNS = (
-    "arrival_date",
-    "departure_date",
-    "arrival_month",
-    "origin_airport_code",
-    "visa_code",
-    "stay_state",
-    "origin_city",
-    "origin_country",
-    *STATE_FIGURES,
-    "origin_avg_temperature",
-)
+COLUMN_MEANINGS = {
+    "arrival_date": "Day of arrival",
+    "departure_date": "Day of departure, if one is recorded",
+    "arrival_month": "Month of arrival as it was keyed, which may be at odds with the date",
+    "origin_airport_code": "Code of the port of entry",
+    "visa_code": "1 for business, 2 for tourism, 3 for study",
+    "stay_state": "Code of the state of stay",
+    "origin_city": "City that the port of entry serves",
+    "origin_country": "Country that has a city of that name",
+    "avg_population": "Mean population of the cities of the state of stay",
+    "avg_foreign_born": "Mean foreign-born population of those cities",
+    "avg_household_size": "Mean of their average household sizes",
+    "avg_median_age": "Mean of their median ages",
+    "origin_avg_temperature": "Degrees Celsius in origin_city, in that month of the climate year",
+}
+
+ANALYTIC_COLUMNS = tuple(COLUMN_MEANINGS)
 
 # No load may publish a row in which one of these is null.
 REQUIRED_COLUMNS = ("arrival_date", "origin_airport_code", "stay_state")

@@ -14,23 +14,23 @@ from landfall.functions.values import matches
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line, still in their quotes; null if the line is wrongly quoted."""
+    """The fields of a line, without the quotes around them; null if it is wrongly quoted."""
     between = re.escape(separator)
     # Possessive quantifiers keep matching linear and off the stack, however long the field.
-    field = f'"[^"]*+(?:""[^"]*+)*+"|[^"{between}]*+'
-    well_quoted = matches(line, f"(?:{field})(?:{between}(?:{field}))*+")
-    each_field = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){between}"))
-    return F.when(~line.contains('"'), F.split(line, between)).when(well_quoted, each_field)
+    quoted, bare = '[^"]*+(?:""[^"]*+)*+', f'[^"{between}]*+'
+    field = f'(?:"{quoted}"|{bare})'
+    well_quoted = matches(line, f"{field}(?:{between}{field})*+")
+    content = f'"?+((?<="){quoted}|{bare})"?+{between}'
+    contents = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(content))
+    return F.when(~line.contains('"'), F.split(line, between)).when(well_quoted, contents)
 
 
 def field_text(field: Column) -> Column:
-    """What a field says, without its quotes; null if it is empty."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    """What one of the `split_fields` says; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def first_field_is(line: Column, separator: str, text: str) -> Column:
     """Whether a line is rightly quoted and its first field is `text`. Few lines get split."""
     likely = line.startswith(text) | line.startswith(f'"{text}"')
-    first = F.get(split_fields(line, separator), 0)
-    return F.coalesce(likely & first.isin(text, f'"{text}"'), F.lit(False))
+    return likely & F.get(split_fields(line, separator), 0).eqNullSafe(text)

@@ -21,15 +21,14 @@ log = logging.getLogger(__name__)
 
 
 def build_analytic_table(
-    arrival_files: ArrivalFiles, lookups: Lookups, output: str, strict: bool = False
+    arrivals: DataFrame, lookups: Lookups, output: str, strict: bool = False
 ) -> DataFrame:
-    """Enrich all deliveries, write them to `output`, and return the stored rows.
+    """Enrich the arrivals, write them to `output`, and return the stored rows.
 
     An existing output is refused. A day number that stands for no date gives a null date or,
     if `strict`, stops the job before anything is written.
     """
-    require_unused(arrival_files.spark, output)
-    arrivals = arrival_files.read()
+    require_unused(arrivals.sparkSession, output)
     if strict:
         require_usable_day_numbers(arrivals)
     stored = store(enrich_arrivals(arrivals, lookups), output)
@@ -40,7 +39,8 @@ def build_analytic_table(
 def build_from_tables(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """`build_analytic_table` with the arrivals and the lookups of one data folder."""
     arrival_files = ArrivalFiles(spark, table_location(data_dir, "arrivals"))
-    return build_analytic_table(arrival_files, Lookups.from_tables(spark, data_dir), output)
+    inputs = concurrently(spark, [arrival_files.read, lambda: Lookups.from_tables(spark, data_dir)])
+    return build_analytic_table(*inputs, output)
 
 
 def run_yearly_load(
@@ -59,7 +59,8 @@ def run_yearly_load(
     require_unused(spark, output)
     landed = LookupFiles.in_folder(landing_area)
     concurrently(spark, [partial(land_file, spark, *pair) for pair in zip(lookup_files, landed)])
-    lookups = Lookups.from_csv(spark, landed, climate_year)
-    stored = build_analytic_table(arrival_files, lookups, output, strict)
+    read_lookups = partial(Lookups.from_csv, spark, landed, climate_year)
+    arrivals, lookups = concurrently(spark, [arrival_files.read, read_lookups])
+    stored = build_analytic_table(arrivals, lookups, output, strict)
     require_no_nulls(stored, REQUIRED_COLUMNS)
     return stored

@@ -1,13 +1,16 @@
 """Checks that a load must pass. Each comes as a report, and as a gate that raises."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.values import named
+
 log = logging.getLogger(__name__)
 
 TEMPLATES = {
@@ -26,43 +29,52 @@ class QualityError(ValueError):
 
 
 def null_report(rows: DataFrame, check_lists: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The nulls in each column of each named list, and which column of a list fails first.
-
-    All columns are counted in one pass. The filter lets Parquet skip, by its statistics, every
-    block without a null, so checking a sound table reads little more than its footers.
-    """
-    columns = list(dict.fromkeys(name for names in check_lists.values() for name in names))
-    if not columns:
-        raise ValueError("Name at least one column to check")
-    is_null = [F.col(name).isNull() for name in columns]
-    counts = rows.where(reduce(or_, is_null)).agg(F.array(*map(F.count_if, is_null)).alias("nulls"))
-
-    lines = []
-    for list_name, names in check_lists.items():
-        earlier = F.lit(0)
-        for position, name in enumerate(names, start=1):
-            nulls = F.col("nulls")[columns.index(name)]
-            lines.append(
-                F.struct(
-                    F.lit(list_name).alias("check_list"),
-                    F.lit(name).alias("column_name"),
-                    F.lit(position).alias("list_position"),
-                    nulls.alias("null_rows"),
-                    ((nulls > 0) & (earlier == 0)).alias("first_failure"),
-                )
-            )
-            earlier += nulls
-    return counts.select(F.inline(F.array(*lines)))
+    """The nulls in each column of each named list, and which column of a list fails first."""
+    lists = [
+        F.struct(
+            F.lit(list_name).alias("check_list"),
+            F.lit(list(columns)).alias("columns"),
+            F.array(*map(named, columns)).alias("counts"),
+        )
+        for list_name, columns in check_lists.items()
+    ]
+    position = F.col("index") + 1
+    first_failure = F.array_position(F.transform("counts", lambda nulls: nulls > 0), True)
+    return (
+        _null_counts(rows, chain(*check_lists.values()))
+        .select(F.inline(F.array(*lists)))
+        .select("*", F.posexplode("counts").alias("index", "null_rows"))
+        .select(
+            "check_list",
+            F.element_at("columns", position).alias("column_name"),
+            position.alias("list_position"),
+            "null_rows",
+            (position == first_failure).alias("first_failure"),
+        )
+    )
 
 
 def require_no_nulls(rows: DataFrame, columns: Sequence[str]) -> None:
     """Raise QualityError for the first of the columns that has nulls."""
-    for failure in null_report(rows, {"gate": columns}).where("first_failure").collect():
-        name, nulls = failure.column_name, failure.null_rows
-        raise QualityError(f"Column {name} is null in {nulls} rows", name, nulls)
+    for name, nulls in _null_counts(rows, columns).first().asDict().items():
+        if nulls:
+            raise QualityError(f"Column {name} is null in {nulls} rows", name, nulls)
     log.info("No nulls in %s", ", ".join(columns))
 
 
+def _null_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """One row with the nulls of each column, counted in one pass.
+
+    The filter lets Parquet skip, by its statistics, every block without a null, so checking a
+    sound table reads little more than its footers.
+    """
+    is_null = {name: named(name).isNull() for name in columns}
+    if not is_null:
+        raise ValueError("Name at least one column to check")
+    counts = [F.count_if(condition).alias(name) for name, condition in is_null.items()]
+    return rows.where(reduce(or_, is_null.values())).agg(*counts)
+
+
 def id_column_of(table: str) -> str:
     """The id column of a table named in the plural: arrival_id for [database.]arrivals."""
     return table.rpartition(".")[2][:-1] + "_id"

@@ -9,14 +9,18 @@ from pyspark.sql.types import StringType
 from landfall.climate.positions import STATION
 from landfall.enrichment.lookups import dated_in, port_cities
 from landfall.functions.values import all_present, non_empty
+from landfall.operators.joins import join_lookup, measure
 from landfall.operators.similar_text import similar_pairs
 from landfall.schemas import AIRPORTS, CLIMATE_YEAR
 from landfall.storage.workspace import checkpoint
 
+# The kinds of code that are looked up, and the arrival field that holds each.
+CODE_FIELDS = {"port": "i94port", "state": "i94addr"}
+
 
 def code_usage(arrivals: DataFrame) -> DataFrame:
     """arrival_rows per code_kind ("port" or "state") and non-null code, in one pass."""
-    codes = arrivals.select(F.col("i94port").alias("port"), F.col("i94addr").alias("state"))
+    codes = arrivals.select(*CODE_FIELDS.values()).toDF(*CODE_FIELDS)
     return (
         codes.unpivot([], codes.columns, "code_kind", "code")
         .where(F.col("code").isNotNull())
@@ -34,16 +38,35 @@ def unmatched_codes(arrivals: DataFrame, airports: DataFrame, demographics: Data
         .toDF(*key)
         .distinct()
     )
-    repairs = known.select("code_kind", F.col("code").alias("cleaned"), F.lit(True).alias("known"))
+    repairs = known.select(*key, "code").toDF("code_kind", "cleaned", "repaired_code")
     return (
         code_usage(arrivals)
         .join(known, key, "anti")
         .withColumn("cleaned", F.translate(F.trim("code"), ascii_lowercase, ascii_uppercase))
         .join(repairs, ["code_kind", "cleaned"], "left")
-        .select(*key, "arrival_rows", F.when(F.col("known"), F.col("cleaned")).alias("repaired_code"))
+        .select(*key, "arrival_rows", "repaired_code")
     )
 
 
+def repair_codes(arrivals: DataFrame, airports: DataFrame, demographics: DataFrame) -> DataFrame:
+    """The arrivals with the repairs of `unmatched_codes` made, to be enriched in their place.
+
+    port_repaired and state_repaired mark the codes that were changed.
+    """
+    found = unmatched_codes(arrivals, airports, demographics)
+    repairs = measure(found.where(F.col("repaired_code").isNotNull()))
+    repaired = arrivals
+    for kind, field in CODE_FIELDS.items():
+        of_kind = repairs.rows.where(F.col("code_kind") == kind)
+        new_codes = repairs.derived(of_kind.select(F.col("code").alias(field), "repaired_code"))
+        repaired = (
+            join_lookup(repaired, new_codes, [field], "left")
+            .withColumn(field, F.coalesce("repaired_code", field))
+            .select(*repaired.columns, F.col("repaired_code").isNotNull().alias(f"{kind}_repaired"))
+        )
+    return repaired
+
+
 def ambiguous_keys(
     arrivals: DataFrame,
     airports: DataFrame,

@@ -1,25 +1,47 @@
-"""How much is missing in each column of a table."""
+"""What each column of a table holds and lacks. All columns are profiled in one pass."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
+
+from landfall.functions.values import named
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
-    """Per column its nulls, NaN and blank texts (empty or only spaces), counted in one pass."""
-    none = F.lit(0).cast("long")
-    lines = []
-    for field in rows.schema:
-        value = F.col(field.name)
+    """Per column its nulls, NaN and blank texts (empty or only spaces)."""
+    total, none = F.count("*"), F.lit(0).cast("long")
+
+    def line(field: StructField) -> Column:
+        value = named(field.name)
         is_float = isinstance(field.dataType, (DoubleType, FloatType))
         is_text = isinstance(field.dataType, StringType)
-        lines.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.count("*").alias("total_rows"),
-                (F.count("*") - F.count(value)).alias("null_rows"),
-                (F.count_if(F.isnan(value)) if is_float else none).alias("nan_rows"),
-                (F.count_if(F.ltrim(value) == "") if is_text else none).alias("blank_rows"),
-            )
+        nans = F.count_if(F.isnan(value)) if is_float else none
+        blanks = F.count_if(F.ltrim(value) == "") if is_text else none
+        return F.struct(F.lit(field.name), total, total - F.count(value), nans, blanks)
+
+    names = "column_name", "total_rows", "null_rows", "nan_rows", "blank_rows"
+    return _as_lines(rows, map(line, rows.schema)).toDF(*names)
+
+
+def data_dictionary(rows: DataFrame, meanings: Mapping[str, str]) -> DataFrame:
+    """Per column its position, type and meaning, its nulls, and its range of values as text."""
+
+    def line(position: int, field: StructField) -> Column:
+        value = named(field.name)
+        return F.struct(
+            F.lit(position).alias("position"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(meanings[field.name]).alias("meaning"),
+            F.count_if(value.isNull()).alias("null_rows"),
+            F.min(value).cast("string").alias("lowest"),
+            F.max(value).cast("string").alias("highest"),
         )
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+    return _as_lines(rows, [line(*entry) for entry in enumerate(rows.schema, start=1)])
+
+
+def _as_lines(rows: DataFrame, structs_of_aggregates: Iterable[Column]) -> DataFrame:
+    return rows.agg(F.array(*structs_of_aggregates).alias("lines")).select(F.inline("lines"))

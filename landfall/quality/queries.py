@@ -5,10 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.enrichment.analytic import ANALYTIC_COLUMNS, REQUIRED_COLUMNS
+from landfall.enrichment.analytic import ANALYTIC_COLUMNS, COLUMN_MEANINGS, REQUIRED_COLUMNS
 from landfall.enrichment.lookups import Lookups
 from landfall.plans.queries import enriched_arrivals
 from landfall.quality import deliveries, gates, lookup_keys, profile, reconciliation, validation
+from landfall.schemas import CORE_FIELDS
 from landfall.session import concurrently
 from landfall.sources.tables import read_edition, read_table, read_tables
 from landfall.storage.workspace import materialize, new_location
@@ -22,6 +23,11 @@ def output_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.null_report(enriched_arrivals(spark, data_dir), check_lists)
 
 
+def analytic_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of the stored analytic table means, with its nulls and range of values."""
+    return profile.data_dictionary(enriched_arrivals(spark, data_dir), COLUMN_MEANINGS)
+
+
 def table_check_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated ids in arrivals and amendments, found by SQL templates."""
     tables = ("arrivals", "amendments")
@@ -72,6 +78,12 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_keys.unmatched_codes(*tables)
 
 
+def repair_arrival_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival's core fields, with padded or lower-case port and state codes put right."""
+    arrivals, *lookups = read_tables(spark, data_dir, "arrivals", "airports", "demographics")
+    return lookup_keys.repair_codes(arrivals.select("arrival_id", *CORE_FIELDS), *lookups)
+
+
 def ambiguous_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup keys with several meanings, and the arrivals exposed to each."""
     return lookup_keys.ambiguous_keys(*read_tables(spark, data_dir, *_SOURCE_TABLES))

@@ -124,6 +124,16 @@ UNMATCHED_CODES = _union(
     )
 )
 
+REPAIRED_ARRIVALS = f"""
+WITH repairs AS ({UNMATCHED_CODES})
+SELECT a.* REPLACE (
+        coalesce(p.repaired_code, i94port) AS i94port,
+        coalesce(s.repaired_code, i94addr) AS i94addr),
+    p.repaired_code IS NOT NULL AS port_repaired, s.repaired_code IS NOT NULL AS state_repaired
+FROM (SELECT arrival_id, {CORE} FROM arrivals) a
+LEFT JOIN repairs p ON p.code_kind = 'port' AND p.code = i94port
+LEFT JOIN repairs s ON s.code_kind = 'state' AND s.code = i94addr"""
+
 AMBIGUOUS_KEYS = """
 SELECT * FROM (
     SELECT 'state' AS key_kind, state_code AS key_value, count(*) AS meanings,

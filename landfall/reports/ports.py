@@ -1,4 +1,4 @@
-"""Daily traffic at each port of entry."""
+"""The traffic at each port of entry: by day, and by airline."""
 
 from datetime import date, timedelta
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.arrivals import arrival_date
 from landfall.functions.dates import day_number_between, year_span
+from landfall.functions.values import all_present, non_empty
 from landfall.operators.calendars import fill_days
 from landfall.schemas import TRAVEL_YEAR
 
@@ -48,6 +49,7 @@ def daily_spikes(
     total, squares = F.col("total"), F.col("squares")
     excess = base_days * count - total
     variance = base_days * squares - total * total
+    squared_limit = deviations**2 * F.greatest(variance, F.lit(base_days**2))
     return (
         daily_counts(arrivals, first, last)
         .withColumns(
@@ -57,7 +59,7 @@ def daily_spikes(
             }
         )
         .where(F.col("arrival_date") >= first + timedelta(base_days))
-        .where((excess > 0) & (excess * excess > deviations**2 * F.greatest(variance, F.lit(base_days**2))))
+        .where((excess > 0) & (excess * excess > squared_limit))
         .select(
             "i94port",
             "arrival_date",
@@ -66,3 +68,25 @@ def daily_spikes(
             (F.sqrt(variance) / base_days).alias("base_deviation"),
         )
     )
+
+
+def airline_concentration(arrivals: DataFrame) -> DataFrame:
+    """Per port, its leading airline and how much it depends on few of them.
+
+    `concentration` is the Herfindahl index, the sum of the squared shares: 1 for a single airline
+    and 1/n for n equal ones. Of airlines with equally many rows the first by code leads.
+    """
+    rows, total = F.col("rows"), F.sum("rows")
+    return (
+        arrivals.where(all_present(["i94port", non_empty("airline")]))
+        .groupBy("i94port", "airline")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("i94port")
+        .agg(
+            total.alias("arrival_rows"),
+            F.count("*").alias("airlines"),
+            F.min(F.struct(-rows, "airline"))["airline"].alias("leading_airline"),
+            (F.max(rows) / total).alias("leading_share"),
+            (F.sum(rows**2) / total**2).alias("concentration"),
+        )
+    )

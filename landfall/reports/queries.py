@@ -1,11 +1,12 @@
 """The reports, run on the tables of a data folder."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.enrichment.lookups import Lookups
 from landfall.functions.arrivals import season_span
+from landfall.plans.amendments import version_history
 from landfall.plans.full_load import build_from_tables
 from landfall.reports import (
     admissions,
@@ -13,6 +14,7 @@ from landfall.reports import (
     exploration,
     flows,
     ports,
+    restatements,
     states,
     stays,
     travellers,
@@ -75,6 +77,11 @@ def port_day_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ports.daily_spikes(_arrivals(spark, data_dir))
 
 
+def port_airline_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's leading airline, and how much the port depends on few airlines."""
+    return ports.airline_concentration(_arrivals(spark, data_dir))
+
+
 def top_countries_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's five main countries of residence, with their market shares."""
     return flows.top_countries_per_state(_arrivals(spark, data_dir))
@@ -125,6 +132,17 @@ def overstay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.overstay_rates(_arrivals(spark, data_dir))
 
 
+def implied_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays without a recorded departure that must have ended, since the traveller came again."""
+    return stays.implied_departures(_arrivals(spark, data_dir))
+
+
+def restated_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and open stays per month and state, as reported at the year's end and as of now."""
+    history = version_history(*read_tables(spark, data_dir, "arrivals", "amendments"))
+    return restatements.restated_counts(history, datetime(TRAVEL_YEAR + 1, 1, 1, tzinfo=UTC))
+
+
 def age_gender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visa class by age and gender."""
     return travellers.age_gender_profile(_arrivals(spark, data_dir))

@@ -1,7 +1,7 @@
 """The reports in DuckDB SQL."""
 
 from landfall.enrichment.sql import ANALYTIC_ROWS
-from landfall.functions.sql import DATED_ARRIVALS, LAST_ALLOWED_DAY
+from landfall.functions.sql import ARRIVAL_DATE, DATED_ARRIVALS, DEPARTURE_DATE, LAST_ALLOWED_DAY
 
 _FOREIGN_ROWS = f"(SELECT * FROM ({ANALYTIC_ROWS}) WHERE origin_country <> 'United States')"
 _RECORDS = f"(SELECT DISTINCT * FROM {DATED_ARRIVALS})"
@@ -162,3 +162,43 @@ sizes AS (SELECT cohort_month, count(DISTINCT insnum) AS size FROM visits GROUP
 SELECT cohort_month, CAST(date_diff('month', cohort_month, arrival_date) AS INTEGER) AS months_later,
     count(DISTINCT insnum) AS travellers, count(DISTINCT insnum) / min(size) AS share
 FROM visits JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
+
+AIRLINE_CONCENTRATION = """
+SELECT i94port, CAST(sum(n) AS BIGINT) AS arrival_rows, count(*) AS airlines,
+    first(airline ORDER BY n DESC, airline) AS leading_airline, max(share) AS leading_share,
+    sum(share * share) AS concentration
+FROM (
+    SELECT i94port, airline, count(*) AS n, n / sum(n) OVER (PARTITION BY i94port) AS share
+    FROM arrivals WHERE i94port IS NOT NULL AND airline <> '' GROUP BY i94port, airline)
+GROUP BY i94port"""
+
+IMPLIED_DEPARTURES = f"""
+SELECT arrival_id, arrival_date, min(again) AS left_by,
+    coalesce(min(again) <= min({LAST_ALLOWED_DAY}), false) AS surely_in_time
+FROM {DATED_ARRIVALS}
+JOIN (SELECT DISTINCT insnum, arrival_date AS again FROM {DATED_ARRIVALS}) USING (insnum)
+WHERE insnum <> '' AND departure_date IS NULL AND again > arrival_date
+GROUP BY arrival_id, arrival_date"""
+
+
+def _records_after(amendments: str) -> str:
+    fields = "arrival_id, arrdate, depdate, i94addr"
+    return f"""(
+    SELECT DISTINCT {fields} FROM arrivals ANTI JOIN {amendments} USING (arrival_id)
+    UNION ALL
+    SELECT {fields} FROM {amendments} QUALIFY change_kind IS DISTINCT FROM 'D' AND row_number()
+        OVER (PARTITION BY arrival_id ORDER BY issued_at DESC, amendment_id DESC) = 1)"""
+
+
+_ISSUED_IN_TIME = "(FROM amendments WHERE epoch_us(issued_at) <= epoch_us(TIMESTAMP '2017-01-01'))"
+
+RESTATED_COUNTS = f"""
+SELECT CAST(date_trunc('month', {ARRIVAL_DATE}) AS DATE) AS month_start, i94addr,
+    count(*) FILTER (reported) AS reported_records,
+    count(*) FILTER (NOT reported) AS current_records,
+    count(*) FILTER (reported AND {DEPARTURE_DATE} IS NULL) AS reported_open_stays,
+    count(*) FILTER (NOT reported AND {DEPARTURE_DATE} IS NULL) AS current_open_stays
+FROM (
+    SELECT *, true AS reported FROM {_records_after(_ISSUED_IN_TIME)}
+    UNION ALL SELECT *, false FROM {_records_after("amendments")})
+GROUP BY 1, 2"""

@@ -12,7 +12,7 @@ import logging
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from pathlib import PurePosixPath
+from pathlib import Path, PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from landfall.sources.byte_ranges import (
 )
 from landfall.storage import files
 from landfall.storage.versioned import Versions, new_data_folder
+from landfall.storage.workspace import new_location
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +88,14 @@ def land_folder(spark: SparkSession, folder: str, prefix: str, replace: bool = T
     return list(targets.values())
 
 
+def stage_local(spark: SparkSession, local_path: str) -> str:
+    """Upload a delivery that only this machine has to the shared folder, to land it from there."""
+    delivery = Path(local_path).resolve(strict=True)
+    staged = files.child(new_location(spark, "upload"), delivery.name)
+    files.upload(spark, str(delivery), staged)
+    return staged
+
+
 def current_copy(spark: SparkSession, location: str) -> str:
     """The folder with the pieces of a landed name. Any other location is returned as it is."""
     folder = Versions(spark, location).content.get("copy")

@@ -1,5 +1,6 @@
 """Listings and small metadata files, through the file systems that Spark itself uses."""
 
+import os
 import re
 import uuid
 from dataclasses import dataclass
@@ -87,6 +88,14 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} exists already")
 
 
+def upload(spark: SparkSession, local_path: str, location: str) -> None:
+    """Copy a file or folder of this machine, which executors cannot see, to a new location."""
+    system, path = _resolve(spark, location)
+    _, source = _resolve(spark, f"file://{os.path.abspath(local_path)}")
+    delete_source = overwrite = False
+    system.copyFromLocalFile(delete_source, overwrite, source, path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

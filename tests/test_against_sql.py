@@ -43,6 +43,7 @@ STATEMENTS = {
     quality.enrichment_reconciliation: quality_sql.PORT_RECONCILIATION,
     quality.lookup_edition_impact: quality_sql.EDITION_IMPACT,
     quality.unmatched_codes: quality_sql.UNMATCHED_CODES,
+    quality.repair_arrival_codes: quality_sql.REPAIRED_ARRIVALS,
     quality.ambiguous_lookup_keys: quality_sql.AMBIGUOUS_KEYS,
     quality.airport_edition_changes: quality_sql.AIRPORT_CHANGES,
     quality.latest_record_per_trip: quality_sql.LATEST_TRIP_RECORDS,
@@ -60,6 +61,7 @@ STATEMENTS = {
     reports.state_month_pivot: reports_sql.STATE_MONTH_PIVOT,
     reports.port_daily_trend: reports_sql.PORT_DAILY_TREND,
     reports.port_day_spikes: reports_sql.PORT_DAY_SPIKES,
+    reports.port_airline_concentration: reports_sql.AIRLINE_CONCENTRATION,
     reports.top_countries_per_state: reports_sql.TOP_COUNTRIES_PER_STATE,
     reports.port_state_flows: reports_sql.PORT_STATE_FLOWS,
     reports.frequent_routes: reports_sql.FREQUENT_ROUTES,
@@ -69,6 +71,8 @@ STATEMENTS = {
     reports.approx_stay_quantiles: reports_sql.STAY_QUANTILES,
     reports.visitors_present_daily: reports_sql.VISITORS_PRESENT,
     reports.overstay_rates: reports_sql.OVERSTAY_RATES,
+    reports.implied_departures: reports_sql.IMPLIED_DEPARTURES,
+    reports.restated_monthly_counts: reports_sql.RESTATED_COUNTS,
     reports.age_gender_profile: reports_sql.AGE_GENDER_PROFILE,
     reports.return_visit_cohorts: reports_sql.RETURN_COHORTS,
 }

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from landfall import schemas
-from landfall.enrichment.analytic import ANALYTIC_COLUMNS, enrich_arrivals
+from landfall.enrichment.analytic import ANALYTIC_COLUMNS, COLUMN_MEANINGS, enrich_arrivals
 from landfall.enrichment.day_numbers import UnusableDayNumberError, convert_day_numbers
 from landfall.enrichment.lookups import average_numeric_columns
 from landfall.functions.arrivals import season_span
 from landfall.plans import full_load
 from landfall.plans.full_load import build_analytic_table, run_yearly_load
 from landfall.quality.gates import QualityError
+from landfall.quality.profile import data_dictionary
 from landfall.reports import exploration
 from landfall.sources.arrival_files import ArrivalFiles
 from landfall.sources.lookup_files import LookupFiles
@@ -29,7 +30,7 @@ def deliveries(spark, example_dir):
 @pytest.fixture(scope="module")
 def stored(deliveries, example_lookups, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("stored") / "analytic")
-    build_analytic_table(deliveries, example_lookups, location)
+    build_analytic_table(deliveries.read(), example_lookups, location)
     return location
 
 
@@ -56,6 +57,15 @@ def test_preview_shows_five_stored_rows(spark, stored):
     assert len(set(shown)) == 5 and set(shown) <= set(worked_example.ANALYTIC_ROWS)
 
 
+def test_data_dictionary(spark, stored):
+    dictionary = rows_of(data_dictionary(spark.read.parquet(stored), COLUMN_MEANINGS))
+    assert [(row[1], row[3]) for row in dictionary] == list(COLUMN_MEANINGS.items())
+    figures = {name: (position, kind, *rest) for position, name, kind, _, *rest in dictionary}
+    assert figures["departure_date"] == (2, "date", 2, "2016-01-17", "2016-07-05")
+    assert figures["stay_state"] == (6, "string", 0, "CA", "ZZ")
+    assert figures["origin_avg_temperature"] == (13, "double", 0, "9.5", "21.0")
+
+
 def test_arrivals_are_scanned_once_and_never_shuffled(deliveries, example_lookups):
     plan = plan_of(enrich_arrivals(deliveries.read(), example_lookups))
     assert plan.count("FileScan parquet") == 1
@@ -71,7 +81,7 @@ def test_climate_year_is_a_parameter(spark, deliveries, example_dir):
 
 def test_existing_output_is_refused_and_kept(spark, deliveries, example_lookups, stored):
     with pytest.raises(FileExistsError):
-        build_analytic_table(deliveries, example_lookups, stored)
+        build_analytic_table(deliveries.read(), example_lookups, stored)
     assert spark.read.parquet(stored).count() == len(worked_example.ANALYTIC_ROWS)
 
 
@@ -81,7 +91,7 @@ def test_strict_build_stops_even_on_a_row_it_would_drop(spark, example_lookups,
     pq.write_table(arrow_table(schemas.ARRIVALS, records), tmp_path / "arrivals.parquet")
     deliveries, output = ArrivalFiles(spark, f"{tmp_path}/arrivals"), tmp_path / "output"
     with pytest.raises(UnusableDayNumberError):
-        build_analytic_table(deliveries, example_lookups, str(output), strict=True)
+        build_analytic_table(deliveries.read(), example_lookups, str(output), strict=True)
     assert not output.exists()
 
 

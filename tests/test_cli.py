@@ -52,7 +52,7 @@ def test_yearly_load_and_landing(run, result, capsys):
     assert_same_rows(result(), worked_example.ANALYTIC_ROWS)
 
     assert run("land {example}/airports.csv {tmp}/area/airports.csv --no-replace") == 1
-    assert run("land {example} {tmp}/area --each") == 0
+    assert run("land {example} {tmp}/area --each --upload") == 0
     assert run("list-landed {tmp}/area") == 0
     assert "arrivals_2.parquet" in capsys.readouterr().out
 

@@ -5,12 +5,16 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from landfall.cli import checks, loads, reports, streams
+from landfall.cli import checks, deliveries, loads, models, reports, streams
 from landfall.session import create_session
 
 log = logging.getLogger("landfall")
 
-COMMANDS = (*loads.COMMANDS, *checks.COMMANDS, *reports.COMMANDS, *streams.COMMANDS)
+COMMANDS = [
+    command
+    for module in (deliveries, loads, checks, reports, models, streams)
+    for command in module.COMMANDS
+]
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,12 +1,14 @@
-"""Commands that fail when stored data is not sound, so that a scheduler stops there."""
+"""Commands that check data: gates at which a scheduler stops, and a quarantine for bad records."""
 
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from landfall.cli.options import TABLE, Option, command
+from landfall import schemas
+from landfall.cli.options import ARRIVALS, TABLE, YEAR, Option, arrival_files, command, location
 from landfall.enrichment.analytic import REQUIRED_COLUMNS
 from landfall.quality import gates
+from landfall.quality.validation import quarantine_faulty
 from landfall.storage.versioned import read_stored
 
 
@@ -34,4 +36,16 @@ def check_tables(spark: SparkSession, args: Namespace) -> None:
     gates.require_tables_pass(spark, template, [name for name, _, _ in tables])
 
 
-COMMANDS = (check_nulls, check_tables)
+@command(
+    *ARRIVALS,
+    location("--clean", "the Parquet folder to create for sound rows"),
+    location("--quarantine", "the Parquet folder to create for the others, with their faults"),
+    YEAR,
+)
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Set aside arrivals with missing, malformed or contradictory core fields."""
+    arrivals = arrival_files(spark, args).read(schemas.ARRIVALS.names)
+    quarantine_faulty(arrivals, args.clean, args.quarantine, args.year)
+
+
+COMMANDS = (check_nulls, check_tables, validate)

@@ -1,4 +1,4 @@
-"""Commands that land files, and that build the stored tables and keep them up to date."""
+"""Commands that build the stored tables and keep them up to date."""
 
 from argparse import Namespace
 from datetime import date
@@ -11,58 +11,24 @@ from landfall.cli.options import (
     CLIMATE,
     LOOKUPS,
     OUTPUT,
-    RESULT,
     STRICT,
     TABLE,
     Option,
     arrival_files,
     command,
-    deliver,
+    day,
     location,
     lookups,
 )
 from landfall.plans import amendments, by_month, temperature_history
-from landfall.plans.conversion import convert_to_parquet
 from landfall.plans.daily_load import Filings, load_filings
 from landfall.plans.full_load import build_analytic_table, run_yearly_load
 from landfall.plans.monthly_load import MonthlyLoad
-from landfall.sources import landing
 from landfall.sources.lookup_files import TEMPERATURES_CSV, LookupFiles, parse_lines, read_lines
 from landfall.sources.tables import read_parquet
 from landfall.storage.versioned import VersionedTable
 
 _AMENDMENTS = location("--amendments", "a Parquet file or folder of amendments")
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-
-
-@command(
-    Option("source", "the delivered file or folder"),
-    Option("target", "its name in the landing area, or with --each the prefix of the names"),
-    Option("--each", "land each file of the folder under its own name", action="store_true"),
-    Option("--no-replace", "fail if a copy exists", action="store_false", dest="replace"),
-    Option("--upload", "the source is on this machine only", action="store_true"),
-)
-def land(spark: SparkSession, args: Namespace) -> None:
-    """Copy delivered files into the landing area unchanged."""
-    source = landing.stage_local(spark, args.source) if args.upload else args.source
-    copy = landing.land_folder if args.each else landing.land_file
-    copy(spark, source, args.target, args.replace)
-
-
-@command(Option("prefix", "the landing area"), *RESULT)
-def list_landed(spark: SparkSession, args: Namespace) -> None:
-    """List what has landed, with lines and bytes."""
-    deliver(landing.list_landed(spark, args.prefix).orderBy("file_name"), args)
-
-
-@command(
-    *ARRIVALS,
-    OUTPUT,
-    Option("--fields", "the fields to keep", nargs="+", default=schemas.ARRIVALS.names),
-)
-def convert(spark: SparkSession, args: Namespace) -> None:
-    """Store arrival deliveries, SAS files for instance, as one Parquet table."""
-    convert_to_parquet(arrival_files(spark, args), args.output, args.fields)
 
 
 @command(*ARRIVALS, *LOOKUPS, OUTPUT, STRICT)
@@ -103,8 +69,8 @@ def monthly_load(spark: SparkSession, args: Namespace) -> None:
     *ARRIVALS,
     *LOOKUPS,
     TABLE,
-    Option("--first", "the first filing date", required=True, **_DAY),
-    Option("--last", "the last filing date, by default the first", **_DAY),
+    day("--first", "the first filing date"),
+    day("--last", "the last filing date, by default the first", required=False),
     Option("--name", "the name of the load, by default its first date"),
     Option("--undated", "also take records without a filing date", action="store_true"),
 )
@@ -134,8 +100,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     *ARRIVALS,
     *LOOKUPS,
     TABLE,
-    Option("--first", "the first arrival date", required=True, **_DAY),
-    Option("--last", "the last arrival date", required=True, **_DAY),
+    day("--first", "the first arrival date"),
+    day("--last", "the last arrival date"),
 )
 def reload(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one period of the analytic table, and leave the rest untouched."""
@@ -186,9 +152,6 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 COMMANDS = (
-    land,
-    list_landed,
-    convert,
     build,
     yearly_load,
     monthly_load,

@@ -3,16 +3,17 @@
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.enrichment.lookups import Lookups
-from landfall.schemas import CLIMATE_YEAR
+from landfall.schemas import CLIMATE_YEAR, TRAVEL_YEAR
 from landfall.sources.arrival_files import ArrivalFiles
 from landfall.sources.lookup_files import LookupFiles
-from landfall.storage.workspace import require_unused, store
+from landfall.storage.workspace import store
 
 Run = Callable[[SparkSession, Namespace], None]
 
@@ -46,6 +47,10 @@ def location(name: str, meaning: str) -> Option:
     return Option(name, meaning, required=True, metavar="LOCATION")
 
 
+def day(name: str, meaning: str, required: bool = True) -> Option:
+    return Option(name, meaning, required=required, type=date.fromisoformat, metavar="YYYY-MM-DD")
+
+
 ARRIVALS = (
     Option("--arrivals", "what the names of the deliveries start with", required=True),
     Option("--format", "sas7bdat, or a format that Spark loads", default="parquet"),
@@ -57,6 +62,8 @@ LOOKUPS = (
     Option("--lookup-format", "their extension", choices=("parquet", "csv"), default="parquet"),
     CLIMATE,
 )
+YEAR = Option("--year", "the year of travel", type=int, default=TRAVEL_YEAR)
+DATA = location("--data", "the folder with the input tables, each as <name>.parquet")
 STRICT = Option("--strict", "stop on a day number that is no date", action="store_true")
 OUTPUT = location("--output", "the Parquet folder to create")
 TABLE = location("--table", "the stored table")
@@ -82,7 +89,6 @@ def lookups(spark: SparkSession, args: Namespace) -> Lookups:
 def deliver(result: DataFrame, args: Namespace) -> None:
     """Store or show a result, as the RESULT options say."""
     if args.output:
-        require_unused(result.sparkSession, args.output)
         store(result, args.output)
     else:
         result.show(args.rows, truncate=False)

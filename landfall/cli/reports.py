@@ -5,7 +5,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from landfall.cli.options import RESULT, TABLE, Option, command, deliver, location
+from landfall.cli.options import DATA, RESULT, TABLE, Option, command, deliver
 from landfall.climate import queries as climate
 from landfall.enrichment import queries as enrichment
 from landfall.models import queries as models
@@ -26,7 +26,7 @@ REPORTS = {
 
 @command(
     Option("name", "one of %(choices)s", choices=sorted(REPORTS), metavar="NAME"),
-    location("--data", "the folder with the input tables, each as <name>.parquet"),
+    DATA,
     *RESULT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:

@@ -1,33 +1,62 @@
 """Each station's monthly temperature series: anomalies, gaps and trend.
 
-Readings are first averaged per station and month. However many readings a station has, every
-window after that holds at most one row per calendar month.
+Readings are first reduced, on the map side, to one row per station and year that holds its twelve
+months. Only these rows are shuffled and sorted, so however many readings a station has, a window
+sees one row for each of its years.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.climate.positions import STATION
 from landfall.functions.dates import month_start
-from landfall.functions.values import all_present, finite, is_finite
+from landfall.functions.values import all_present, finite
+
+
+def station_years(temperatures: DataFrame) -> DataFrame:
+    """Per STATION and `year`: the first and last month with a row, and the twelve `months`.
+
+    A month's value is the mean of its finite readings, and null without any.
+    """
+    readings = temperatures.where(all_present([*STATION, "dt"])).withColumns(
+        {"at": F.month("dt") - 1, "degrees": finite("average_temperature")}
+    )
+    means = each_month(lambda at: F.avg(F.when(F.col("at") == at, F.col("degrees"))))
+    return readings.groupBy(*STATION, F.year("dt").alias("year")).agg(
+        month_start(F.min("dt")).alias("first_month"),
+        month_start(F.max("dt")).alias("last_month"),
+        means.alias("months"),
+    )
+
 
+def each_month(value: Callable[[int], Column]) -> Column:
+    """The array of `value(0)` for January to `value(11)` for December."""
+    return F.array(*map(value, range(12)))
 
-def monthly_values(temperatures: DataFrame) -> DataFrame:
-    """Per STATION and `month_start` with a finite reading: their mean, as `temperature`."""
-    return _months(temperatures.where(is_finite("average_temperature")))
+
+def mean_of_months(months: str) -> Column:
+    """The mean of an array of twelve months; null unless all have a value."""
+    return F.aggregate(months, F.lit(0.0), lambda total, value: total + value) / 12
 
 
 def anomalies(temperatures: DataFrame) -> DataFrame:
     """How far each month lies from the `normal` of its station for that time of year."""
-    same_month = Window.partitionBy(*STATION, F.month("month_start"))
-    return (
-        monthly_values(temperatures)
-        .withColumns(
-            {
-                "normal": F.avg("temperature").over(same_month),
-                "year_count": F.count("*").over(same_month).cast("int"),
-            }
+    station = Window.partitionBy(*STATION)
+
+    def figures(at: int) -> Column:
+        value = F.col("months")[at]
+        return F.struct(
+            value.alias("temperature"),
+            F.avg(value).over(station).alias("normal"),
+            F.count(value).over(station).cast("int").alias("year_count"),
         )
+
+    return (
+        _by_month(station_years(temperatures).withColumn("months", each_month(figures)))
+        .select(*STATION, "month_start", "month.*")
+        .where(F.col("temperature").isNotNull())
         .withColumn("anomaly", F.col("temperature") - F.col("normal"))
     )
 
@@ -38,64 +67,74 @@ def fill_gaps(temperatures: DataFrame) -> DataFrame:
     A month without a measured value is interpolated between the same calendar month of the
     nearest measured years, or copied if there is such a year on one side only.
     """
-    following = F.lead("month_start").over(Window.partitionBy(*STATION).orderBy("month_start"))
-    gap = F.coalesce(F.months_between(following, "month_start").cast("int") - 1, F.lit(0))
-    every_month = (
-        _months(temperatures)
-        .withColumn("gap", gap)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
-        .select(
-            *STATION,
-            F.add_months("month_start", "step").alias("month_start"),
-            F.when(F.col("step") == 0, F.col("temperature")).alias("measured"),
+    forwards = Window.partitionBy(*STATION).orderBy("year")
+    backwards = Window.partitionBy(*STATION).orderBy(F.desc("year"))
+    year = F.col("year")
+    every_year = (
+        station_years(temperatures)
+        .withColumn("absent_years", F.coalesce(F.lead(year).over(forwards) - year - 1, F.lit(0)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "absent_years")))
+        .withColumns(
+            {"year": year + F.col("step"), "months": F.when(F.col("step") == 0, F.col("months"))}
         )
-        .withColumns({"year": F.year("month_start"), "month_no": F.month("month_start")})
     )
-
-    measured, earlier, later = F.col("measured"), F.col("earlier"), F.col("later")
-    years = Window.partitionBy(*STATION, "month_no")
-    known = F.last(F.when(measured.isNotNull(), F.struct("year", "measured")), ignorenulls=True)
-    progress = (F.col("year") - earlier["year"]) / (later["year"] - earlier["year"])
-    between = earlier["measured"] + (later["measured"] - earlier["measured"]) * progress
-    either = F.coalesce(earlier["measured"], later["measured"])
-    has_both = earlier.isNotNull() & later.isNotNull()
-    return every_month.withColumns(
+    surrounded = every_year.withColumns(
         {
-            "earlier": known.over(years.orderBy("year")),
-            "later": known.over(years.orderBy(F.desc("year"))),
+            "first_month": F.min("first_month").over(forwards),
+            "last_month": F.max("last_month").over(backwards),
+            "months": each_month(lambda at: _nearest_measured(at, forwards, backwards)),
         }
-    ).select(
-        *STATION,
-        "month_start",
-        F.coalesce(measured, F.when(has_both, between), either).alias("temperature"),
-        F.when(measured.isNotNull(), "measured")
-        .when(has_both, "interpolated")
+    )
+
+    earlier, later = F.col("month.earlier"), F.col("month.later")
+    in_between = earlier["year"] < later["year"]
+    progress = F.try_divide(year - earlier["year"], later["year"] - earlier["year"])
+    on_line = earlier["value"] + (later["value"] - earlier["value"]) * progress
+    either = F.coalesce(earlier["value"], later["value"])
+    basis = (
+        F.when(earlier["year"] == year, "measured")
+        .when(in_between, "interpolated")
         .when(either.isNotNull(), "copied")
         .otherwise("missing")
-        .alias("basis"),
+    )
+    return (
+        _by_month(surrounded)
+        .where(F.col("month_start").between(F.col("first_month"), F.col("last_month")))
+        .select(
+            *STATION,
+            "month_start",
+            F.when(in_between, on_line).otherwise(either).alias("temperature"),
+            basis.alias("basis"),
+        )
     )
 
 
 def warming_trends(temperatures: DataFrame) -> DataFrame:
     """Per station, the least-squares trend of its yearly means, over years with all 12 months."""
-    years = (
-        monthly_values(temperatures)
-        .groupBy(*STATION, F.year("month_start").alias("year"))
-        .agg(F.avg("temperature").alias("temperature"), F.count("*").alias("months"))
-        .where(F.col("months") == 12)
-    )
-    return years.groupBy(*STATION).agg(
-        F.count("*").cast("int").alias("complete_years"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.avg("temperature").alias("mean_temperature"),
-        (10 * F.regr_slope("temperature", "year")).alias("degrees_per_decade"),
+    return (
+        station_years(temperatures)
+        .withColumn("temperature", mean_of_months("months"))
+        .where(F.col("temperature").isNotNull())
+        .groupBy(*STATION)
+        .agg(
+            F.count("*").cast("int").alias("complete_years"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.avg("temperature").alias("mean_temperature"),
+            (10 * F.regr_slope("temperature", "year")).alias("degrees_per_decade"),
+        )
     )
 
 
-def _months(temperatures: DataFrame) -> DataFrame:
-    return (
-        temperatures.where(all_present([*STATION, "dt"]))
-        .groupBy(*STATION, month_start("dt").alias("month_start"))
-        .agg(F.avg(finite("average_temperature")).alias("temperature"))
-    )
+def _nearest_measured(at: int, forwards: WindowSpec, backwards: WindowSpec) -> Column:
+    """A calendar month's nearest `earlier` and `later` value; its own on both sides if it has one."""
+    value = F.col("months")[at]
+    measured = F.when(value.isNotNull(), F.struct("year", value.alias("value")))
+    nearest = F.last(measured, ignorenulls=True)
+    return F.struct(nearest.over(forwards).alias("earlier"), nearest.over(backwards).alias("later"))
+
+
+def _by_month(years: DataFrame) -> DataFrame:
+    """One row for each `month` in the array `months`, with its `month_start`."""
+    months = years.select("*", F.posexplode("months").alias("at", "month"))
+    return months.withColumn("month_start", F.make_date("year", F.col("at") + 1, F.lit(1)))

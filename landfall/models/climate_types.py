@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.climate.positions import STATION
-from landfall.climate.series import monthly_values
+from landfall.climate.series import each_month, mean_of_months, station_years
 from landfall.operators.clustering import assign_clusters
 
 
 def station_profiles(temperatures: DataFrame) -> DataFrame:
     """The stations that have every calendar month, with the twelve means as `profile`."""
-    month = F.month("month_start")
-    means = [F.avg(F.when(month == number, F.col("temperature"))) for number in range(1, 13)]
     return (
-        monthly_values(temperatures)
+        station_years(temperatures)
         .groupBy(*STATION)
-        .agg(F.array(*means).alias("profile"), (sum(means) / 12).alias("yearly_mean"))
+        .agg(each_month(lambda at: F.avg(F.col("months")[at])).alias("profile"))
+        .withColumn("yearly_mean", mean_of_months("profile"))
         .where(F.col("yearly_mean").isNotNull())
     )
 

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_lookup, measure
-from landfall.storage.versioned import VersionedTable, gathered
+from landfall.operators.joins import join_lookup, measure_with
+from landfall.storage.versioned import VersionedTable, gathered, no_rows
 
 
-def parts_of(rows: DataFrame, part: Column) -> list[str]:
-    """The names of the parts that rows fall into."""
-    return sorted(row[0] for row in rows.select(part.cast("string")).distinct().collect())
+def part_names(part: Column) -> Column:
+    """Aggregate: the sorted names of the parts that rows fall into."""
+    return F.sort_array(F.collect_set(part.cast("string")))
 
 
 def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], part: Column) -> None:
@@ -19,12 +20,13 @@ def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], part: Co
     `part` must depend on the keys alone. `rows` is computed only once, and applying the same rows
     again leaves the same table, so a streaming batch can be replayed.
     """
-    changes = measure(rows)
-    merged = gathered(changes.rows, part)
+    changes, touched = measure_with(rows, parts=part_names(part))
+    # The union moves a streaming batch to the table's session; its own ignores rebalance hints.
+    merged = gathered(no_rows(table.spark, rows.schema).union(changes.rows), part)
     if table.version:
-        if not changes.size:
+        if not touched["parts"]:
             return
         changed_keys = changes.only(*keys)
-        kept = join_lookup(table.read(parts_of(changes.rows, part)), changed_keys, keys, "anti")
+        kept = join_lookup(table.read(touched["parts"]), changed_keys, keys, "anti")
         merged = merged.unionByName(kept if changed_keys.fits_broadcast else gathered(kept, part))
     table.publish(table.write(merged, part))

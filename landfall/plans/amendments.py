@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.arrivals import is_withdrawal
-from landfall.operators.joins import join_lookup, measure
-from landfall.operators.upsert import parts_of, upsert
+from landfall.operators.joins import join_lookup, measure_with
+from landfall.operators.upsert import part_names, upsert
 from landfall.operators.windows import number_in_order
 from landfall.schemas import CORE_FIELDS
 from landfall.storage.versioned import VersionedTable, gathered
@@ -49,8 +49,8 @@ def merge_amendments(table: VersionedTable, amendments: DataFrame) -> None:
     Each stored record remembers the amendment it stems from, and a withdrawn one stays as a
     marker, so an older amendment that comes late never undoes a newer one.
     """
-    winners = measure(winning_amendments(amendments))
-    stored = table.read(parts_of(winners.rows, record_part())).select(
+    winners, touched = measure_with(winning_amendments(amendments), parts=part_names(record_part()))
+    stored = table.read(touched["parts"]).select(
         "arrival_id", "delivered", F.struct(*AMENDMENT_ORDER).alias("applied")
     )
     ids = winners.only("arrival_id")

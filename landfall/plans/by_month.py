@@ -13,7 +13,7 @@ from landfall.enrichment.analytic import REQUIRED_COLUMNS, enrich_arrivals
 from landfall.enrichment.lookups import Lookups
 from landfall.functions.dates import day_number_between, month_label
 from landfall.operators.joins import join_lookup, measure
-from landfall.operators.upsert import parts_of
+from landfall.operators.upsert import part_names
 from landfall.plans.amendments import winning_amendments
 from landfall.quality.gates import require_no_nulls
 from landfall.storage.versioned import VersionedTable, gathered
@@ -45,7 +45,7 @@ def refresh_amended(table: VersionedTable, amendments: DataFrame, lookups: Looku
         .agg(F.sum("balance").alias("balance"))
         .where(F.col("balance") != 0)
     )
-    months = parts_of(differences, _month())
+    months = differences.agg(part_names(_month())).first()[0]
     if months:
         kept = join_lookup(table.read(months), amended, _KEY, "anti")
         rows = kept.unionByName(fresh.where(_month().isin(months)))

@@ -1,4 +1,4 @@
-"""Converting the monthly deliveries to Parquet once, so that later jobs read only what they need."""
+"""Converting the deliveries to Parquet once, so that later jobs read only what they need."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from landfall.schemas import ARRIVALS
 from landfall.sources.arrival_files import ArrivalFiles
-from landfall.storage.workspace import require_unused, store
+from landfall.storage.workspace import store
 
 
 def convert_to_parquet(
     arrival_files: ArrivalFiles, output: str, fields: Sequence[str] = tuple(ARRIVALS.names)
 ) -> DataFrame:
     """Store the fields of all deliveries, with their declared types, as a new Parquet table."""
-    require_unused(arrival_files.spark, output)
     return store(arrival_files.read(fields), output)

@@ -1,6 +1,5 @@
 """Building the analytic table in one go, as a new Parquet folder."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from landfall.sources.lookup_files import LookupFiles
 from landfall.sources.tables import table_location
 from landfall.storage.workspace import require_unused, store
 
-log = logging.getLogger(__name__)
-
 
 def build_analytic_table(
     arrivals: DataFrame, lookups: Lookups, output: str, strict: bool = False
@@ -31,9 +28,7 @@ def build_analytic_table(
     require_unused(arrivals.sparkSession, output)
     if strict:
         require_usable_day_numbers(arrivals)
-    stored = store(enrich_arrivals(arrivals, lookups), output)
-    log.info("Wrote the analytic table to %s", output)
-    return stored
+    return store(enrich_arrivals(arrivals, lookups), output)
 
 
 def build_from_tables(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

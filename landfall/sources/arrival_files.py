@@ -6,22 +6,20 @@ scan, so the plan does not grow with their number.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.values import named
 from landfall.schemas import ARRIVALS, CORE_FIELDS
-from landfall.session import concurrently
 from landfall.sources import sas
-from landfall.sources.landing import current_copy
+from landfall.sources.layouts import FileGroup, find_layouts
 from landfall.storage import files
 from landfall.storage.files import Entry
 
@@ -32,14 +30,6 @@ class MissingFieldError(ValueError):
     """An arrival file lacks a field that the job needs."""
 
 
-class _FileGroup(NamedTuple):
-    """Files of a delivery that were written together: a `pattern` for all, and one `sample`."""
-
-    delivery: str
-    pattern: str
-    sample: Entry
-
-
 @dataclass(frozen=True)
 class ArrivalFiles:
     """The deliveries whose location starts with `prefix`.
@@ -85,46 +75,11 @@ class ArrivalFiles:
             return name
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    def _layouts(self, deliveries: Sequence[Entry]) -> dict[_FileGroup, StructType]:
-        groups = [
-            _FileGroup(entry.name, files.escape_glob(entry.path), entry)
-            for entry in deliveries
-            if not entry.is_folder
-        ]
-        folders = {current_copy(self.spark, e.path): e.name for e in deliveries if e.is_folder}
-        if folders:
-            groups += self._groups_in(folders)
-        steps = [partial(self._layout, group.sample) for group in groups]
-        return dict(zip(groups, concurrently(self.spark, steps)))
-
-    def _groups_in(self, folders: Mapping[str, str]) -> Iterator[_FileGroup]:
-        """The numbered part files of one write are alike, so the first stands for all of them."""
-        each_file = self.file_format == sas.FORMAT
-        unnumbered = F.regexp_replace("path", "(?<=/part-[0-9]{0,20})[0-9]", "0")
-        firsts = (
-            self.spark.read.format("binaryFile")
-            .load([files.escape_glob(folder) for folder in folders], recursiveFileLookup=True)
-            .where(F.col("length") > 0)
-            .groupBy("path" if each_file else unnumbered)
-            .agg(F.min(F.struct("path", "length")).alias("file"))
-        )
-        homes = {
-            Entry(path, False, size): next(f for f in folders if path.startswith(f"{f}/"))
-            for path, size in firsts.select("file.*").collect()
-        }
-        writes = Counter(homes.values())
-        for sample, folder in homes.items():
-            pattern = files.escape_glob(folder) if writes[folder] == 1 else _siblings(sample.path)
-            yield _FileGroup(folders[folder], pattern, sample)
-
-    def _layout(self, sample: Entry) -> StructType:
-        if self.file_format == sas.FORMAT:
-            return sas.sas_schema(sample.path)
-        path = files.escape_glob(sample.path)
-        return self._reader().load(path, header=True, inferSchema=False).schema
+    def _layouts(self, deliveries: Sequence[Entry]) -> dict[FileGroup, StructType]:
+        return find_layouts(self.spark, deliveries, self.file_format, self.options)
 
     def _table(
-        self, layouts: Mapping[_FileGroup, StructType], fields: Sequence[str], place: str
+        self, layouts: Mapping[FileGroup, StructType], fields: Sequence[str], place: str
     ) -> DataFrame:
         if not layouts:
             raise FileNotFoundError(f"No arrival file starts with {place}, only empty folders")
@@ -138,14 +93,15 @@ class ArrivalFiles:
         scans = [self._scan(groups, layout, wanted) for layout, groups in alike.items()]
         return reduce(DataFrame.unionByName, [scan.select(*fields) for scan in scans])
 
-    def _scan(self, groups: list[_FileGroup], layout: StructType, wanted: list[str]) -> DataFrame:
+    def _scan(self, groups: list[FileGroup], layout: StructType, wanted: list[str]) -> DataFrame:
         needed = StructType([column for column in layout if column.name.lower() in wanted])
         if self.file_format == sas.FORMAT:
             rows = sas.read_sas(self.spark, [group.sample for group in groups], needed)
             source = F.col(sas.PATH_COLUMN)
         else:
             paths = [group.pattern for group in groups]
-            rows = self._reader().load(paths, schema=layout, header=False, recursiveFileLookup=True)
+            reader = self.spark.read.format(self.file_format).options(**self.options)
+            rows = reader.load(paths, schema=layout, header=False, recursiveFileLookup=True)
             source = F.input_file_name()
         if self.file_format == "csv":
             # Headers are known by their text, since only the first piece of a landed file has one.
@@ -154,11 +110,3 @@ class ArrivalFiles:
         declared = {name: ARRIVALS[name.lower()] for name in needed.names}
         typed = [F.col(name).cast(to.dataType).alias(to.name) for name, to in declared.items()]
         return rows.select(*typed, source.alias(SOURCE_FILE))
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).options(**self.options)
-
-
-def _siblings(path: str) -> str:
-    """The pattern for the files whose paths differ from this one only in the part number."""
-    return re.sub("(?<=/part-)[0-9]+", lambda n: "[0-9]" * len(n[0]), files.escape_glob(path))

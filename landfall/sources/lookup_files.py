@@ -36,6 +36,12 @@ AIRPORTS_CSV = CsvLayout("airports.csv", ",", "ident", schemas.AIRPORTS)
 DEMOGRAPHICS_CSV = CsvLayout("demographics.csv", ";", "City", schemas.DEMOGRAPHICS)
 TEMPERATURES_CSV = CsvLayout("temperatures.csv", ",", "dt", schemas.TEMPERATURES)
 
+LAYOUTS = {
+    "airports": AIRPORTS_CSV,
+    "demographics": DEMOGRAPHICS_CSV,
+    "temperatures": TEMPERATURES_CSV,
+}
+
 # Tables of a data folder that hold a later edition of each file, one line per row.
 LINE_TABLES = {
     "airport_lines": AIRPORTS_CSV,
@@ -56,8 +62,7 @@ class LookupFiles(NamedTuple):
     @classmethod
     def in_folder(cls, folder: str) -> "LookupFiles":
         """The files under the names that they have in a landing area."""
-        layouts = (AIRPORTS_CSV, DEMOGRAPHICS_CSV, TEMPERATURES_CSV)
-        return cls(*[files.child(folder, layout.file_name) for layout in layouts])
+        return cls(**{kind: files.child(folder, csv.file_name) for kind, csv in LAYOUTS.items()})
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -56,6 +56,12 @@ def new_data_folder() -> str:
     return f"_data/{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
 def gathered(rows: DataFrame, part: Column) -> DataFrame:
     """Bring the rows of each part together before a write, in as many tasks as its size needs.
 
@@ -140,7 +146,7 @@ class VersionedTable:
             raise FileExistsError(f"There is a table at {self.location} already")
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced parts and abandoned drafts, which this version does not read."""
+        """Folders of replaced parts and of drafts, a running job's included: ask between jobs."""
         used = set(self.folders.values())
         return [
             part.path
@@ -151,8 +157,7 @@ class VersionedTable:
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, schema)
         paths = [files.escape_glob(files.child(self.location, folder)) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 

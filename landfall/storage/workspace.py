@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from landfall.storage import files
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -47,7 +50,9 @@ def require_unused(spark: SparkSession, *locations: str) -> None:
 
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Write a new Parquet folder and return its rows. An existing location is refused."""
+    require_unused(rows.sparkSession, location)
     rows.write.mode("errorifexists").parquet(location)
+    log.info("Wrote %s", location)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(location))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import schemas
+from landfall.sources import layouts
 from landfall.sources.arrival_files import ArrivalFiles, MissingFieldError
 from landfall.sources.landing import land_folder
 from landfall.sources.lineage import delivery_summary
@@ -57,8 +58,12 @@ def test_finding_no_file_is_an_error(spark, tmp_path, prefix):
         ArrivalFiles(spark, f"{tmp_path}/{prefix}").read()
 
 
-def test_a_missing_field_is_named_with_its_file(spark, tmp_path):
-    deliver(tmp_path / "a1" / "good.parquet", PLAIN)
+@pytest.mark.parametrize("few_files", [10, 1], ids=["few", "many"])
+def test_a_missing_field_is_named_with_its_file(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(layouts, "FEW_FILES", few_files)
+    for name in ("good", "very_good"):
+        deliver(tmp_path / "a1" / f"{name}.parquet", PLAIN)
+    assert_same_rows(ArrivalFiles(spark, f"{tmp_path}/a").read(), PLAIN * 2)
     deliver(tmp_path / "a1" / "short.parquet", PLAIN, schemas.ARRIVAL_CORE[:-1])
     with pytest.raises(MissingFieldError, match="short.parquet lacks gender"):
         ArrivalFiles(spark, f"{tmp_path}/a").read()

@@ -9,6 +9,7 @@ from landfall import schemas
 from landfall.cli import main
 from landfall.enrichment.sql import ANALYTIC_ROWS, STATE_AVERAGES
 from landfall.plans.sql import AMENDED_ANALYTIC_ROWS, MERGED_RECORDS
+from landfall.sources.lookup_files import LAYOUTS
 from landfall.storage.versioned import read_stored
 from tests import worked_example
 from tests.support import assert_matches_sql, assert_same_rows
@@ -46,7 +47,7 @@ def test_build_check_and_query(run, result, capsys, caplog):
 
 
 def test_yearly_load_and_landing(run, result, capsys):
-    lookups = [f"--{name} {{example}}/{name}.csv" for name in ("airports", "demographics", "temperatures")]
+    lookups = [f"--{name} {{example}}/{name}.csv" for name in LAYOUTS]
     inputs = " ".join(["--arrivals {example}/arrivals_", *lookups])
     assert run(f"yearly-load {inputs} --landing-area {{tmp}}/area --output {{out}}") == 0
     assert_same_rows(result(), worked_example.ANALYTIC_ROWS)
@@ -64,6 +65,28 @@ def test_convert_and_check_tables(run):
     assert run("convert --arrivals {tmp}/absent --output {tmp}/other") == 1
 
 
+def test_converted_lookups_give_the_same_table(run, result):
+    for kind in LAYOUTS:
+        assert run(f"convert-lookup {kind} {{example}}/{kind}.csv --output {{tmp}}/{kind}.parquet") == 0
+    assert run("build --arrivals {example}/arrivals_ --lookups {tmp} --output {out}") == 0
+    assert_same_rows(result(), worked_example.ANALYTIC_ROWS)
+
+
+def test_validated_deliveries_lie_within_the_year(run, result):
+    assert run("validate --arrivals {sample}/arrivals --clean {tmp}/ok --quarantine {tmp}/bad") == 0
+    assert run("list-deliveries --arrivals {tmp}/ok --output {out}") == 0
+    [summary] = result().collect()
+    assert summary.first_arrival.year == summary.last_arrival.year == 2016
+
+
+@pytest.mark.parametrize("target", ["stay-length", "stay-state"])
+def test_fit_once_and_score(run, result, target):
+    options = f"{target} --data {{sample}} --model {{tmp}}/model --cutoff 2016-12-01"
+    assert [run(f"fit {options}") for _ in range(2)] == [0, 1]
+    assert run(f"score {options} --output {{out}}") == 0
+    assert not result().isEmpty()
+
+
 def test_monthly_load(run, result):
     assert run(f"monthly-load {EXAMPLE} --table {{out}}") == 0
     assert_same_rows(result().drop("delivery"), worked_example.ANALYTIC_ROWS)

@@ -5,7 +5,7 @@ import pytest
 
 from landfall import schemas
 from landfall.plans.conversion import convert_to_parquet
-from landfall.sources import sas
+from landfall.sources import layouts, sas
 from landfall.sources.arrival_files import ArrivalFiles
 from landfall.storage import files
 from tests.sas_files import HEADER_BYTES, PAGE_BYTES, sas_file
@@ -30,7 +30,9 @@ def test_byte_ranges_give_every_row_once(spark, tmp_path, order, range_bytes):
     assert_same_rows(rows.drop(sas.PATH_COLUMN), RECORDS)
 
 
-def test_deliveries_of_any_size_and_layout_convert_to_parquet(spark, tmp_path):
+@pytest.mark.parametrize("few_files", [10, 1], ids=["few", "many"])
+def test_deliveries_of_any_size_and_layout_convert(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(layouts, "FEW_FILES", few_files)
     turned = {"note": 2} | {name.upper(): WIDTHS[name] for name in reversed(WIDTHS)}
     contents = {
         "a_empty": sas_file(WIDTHS, [], "<"),

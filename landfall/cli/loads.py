@@ -1,7 +1,6 @@
 """Commands that build the stored tables and keep them up to date."""
 
 from argparse import Namespace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -127,7 +127,7 @@ def warming_trends(temperatures: DataFrame) -> DataFrame:
 
 
 def _nearest_measured(at: int, forwards: WindowSpec, backwards: WindowSpec) -> Column:
-    """A calendar month's nearest `earlier` and `later` value; its own on both sides if it has one."""
+    """A calendar month's nearest `earlier` and `later` value, this year's included."""
     value = F.col("months")[at]
     measured = F.when(value.isNotNull(), F.struct("year", value.alias("value")))
     nearest = F.last(measured, ignorenulls=True)

@@ -55,7 +55,8 @@ series AS (
     SELECT *, year(month_start) AS y, if(temperature IS NULL, NULL, year(month_start)) AS measured_y
     FROM calendar LEFT JOIN months USING ({_STATION}, month_start)),
 neighbours AS (
-    SELECT *, max(measured_y) OVER earlier AS y0, arg_max(temperature, measured_y) OVER earlier AS t0,
+    SELECT *, max(measured_y) OVER earlier AS y0,
+        arg_max(temperature, measured_y) OVER earlier AS t0,
         min(measured_y) OVER later AS y1, arg_min(temperature, measured_y) OVER later AS t1
     FROM series
     WINDOW earlier AS (PARTITION BY {_STATION}, month(month_start) ORDER BY y),

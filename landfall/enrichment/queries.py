@@ -34,7 +34,7 @@ def residence_country_temperature(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def enriched_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every arrival exactly once, with its nearest station's temperature and its state's figures."""
+    """Every arrival once, with its nearest station's temperature and its state's figures."""
     tables = read_tables(spark, data_dir, "arrivals", "airports", "demographics", "temperatures")
     return temperatures.enrich_without_fanout(*tables)
 

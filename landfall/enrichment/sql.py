@@ -126,7 +126,8 @@ latest AS (
     JOIN temperatures ON city = municipality AND month(dt) = month(arrival_date)
     WHERE dt <= arrival_date AND isfinite(average_temperature) AND country IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY i94port, arrival_date, city, country ORDER BY dt DESC, average_temperature) = 1)
+        PARTITION BY i94port, arrival_date, city, country
+        ORDER BY dt DESC, average_temperature) = 1)
 SELECT i94port, arrival_date, city, country, arrival_rows, dt AS reading_date,
     average_temperature AS temperature
 FROM port_days LEFT JOIN latest USING (i94port, arrival_date)"""

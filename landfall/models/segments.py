@@ -5,7 +5,9 @@ destination. Records that are nearly alike share a cell, and k-means runs on the
 their records. All records so have their say, while the iterations don't grow with their number.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ _CELL_WIDTHS = {"age": 15, "stay_days": 1, "home_temperature": 8, "foreign_born_
 _CATEGORIES = {"visa_class": tuple(VISA_CLASSES), "season": tuple(SEASONS)}
 # How far apart two categories lie, in standard deviations of a numeric trait.
 _CATEGORY_DISTANCES = {"visa_class": 3.0, "season": 1.0}
+_LEAST_VARIANCE = 1e-12
+# travels_on, a stay in another state than that of entry, describes segments but does not form them.
+_AVERAGED = (*_CELL_WIDTHS, "travels_on")
 
 
 def visitor_traits(
@@ -74,14 +79,10 @@ class Segmentation:
         """One row per segment: its size, its main visa class and season, and its mean traits."""
         size = F.sum("records")
         columns = [size.alias("records"), (size / self.records).alias("share")]
-        for name, values in _CATEGORIES.items():
-            sizes = [
-                F.struct(sum_where(F.col(name) == value, "records").alias("size"), F.lit(value).alias("value"))
-                for value in values
-            ]
-            main = F.greatest(*sizes)
+        for name in _CATEGORIES:
+            main = _largest_category(name)
             columns += [main["value"].alias(name), (main["size"] / size).alias(f"{name}_share")]
-        for name in (*_CELL_WIDTHS, "travels_on"):
+        for name in _AVERAGED:
             mean = F.try_divide(F.sum(f"{name}_total"), F.sum(f"{name}_known"))
             columns.append(mean.alias(f"mean_{name}"))
         return self.cells.groupBy("segment").agg(*columns)
@@ -89,32 +90,47 @@ class Segmentation:
 
 def find_segments(traits: DataFrame, segments: int = 8) -> Segmentation:
     """Cluster `visitor_traits`. Numeric traits are standardised; an unknown one is the average."""
-    summed = (*_CELL_WIDTHS, "travels_on")
     cells = traits.groupBy(_cell().alias("cell"), *_CATEGORIES).agg(
         F.count("*").alias("records"),
         *[F.avg(_scaled(name)).alias(name) for name in _CELL_WIDTHS],
-        *[F.sum(name).alias(f"{name}_total") for name in summed],
-        *[F.count(name).alias(f"{name}_known") for name in summed],
+        *[F.sum(name).alias(f"{name}_total") for name in _AVERAGED],
+        *[F.count(name).alias(f"{name}_known") for name in _AVERAGED],
     )
-    moments = {
-        f"{name}_{power}": F.try_divide(
-            F.sum(F.pow(name, power) * F.col(f"{name}_known")), F.sum(f"{name}_known")
-        )
-        for name in _CELL_WIDTHS
-        for power in (1, 2)
-    }
-    cells, totals = checkpoint_with(cells, records=F.sum("records"), **moments)
-
-    features = []
+    spreads = {name: _mean_and_deviation(name) for name in _CELL_WIDTHS}
+    cells, totals = checkpoint_with(cells, records=F.sum("records"), **spreads)
+    described = cells.withColumn("features", _features(totals))
+    found = assign_clusters(described, "features", segments, weight="records")
+    return Segmentation(traits, found.withColumnRenamed("cluster", "segment"), totals["records"])
+
+
+def _mean_and_deviation(name: str) -> Column:
+    """Aggregate over cells, each weighted by its records that have the trait."""
+    value, weight = F.col(name), F.col(f"{name}_known")
+    mean = F.try_divide(F.sum(weight * value), F.sum(weight))
+    mean_square = F.try_divide(F.sum(weight * value**2), F.sum(weight))
+    return F.struct(mean, F.sqrt(F.greatest(mean_square - mean**2, F.lit(_LEAST_VARIANCE))))
+
+
+def _features(spreads: Mapping[str, tuple[float | None, float]]) -> Column:
+    """A cell's position: its standardised numeric traits, and one axis for each category."""
+    axes = []
     for name in _CELL_WIDTHS:
-        mean, mean_square = totals[f"{name}_1"] or 0.0, totals[f"{name}_2"] or 0.0
-        features.append((F.col(name) - mean) / max(mean_square - mean**2, 1e-12) ** 0.5)
+        mean, deviation = spreads[name]
+        axes.append((F.col(name) - mean) / deviation)
     for name, values in _CATEGORIES.items():
-        height = _CATEGORY_DISTANCES[name] / 2**0.5
-        features += [F.when(F.col(name) == value, height) for value in values]
-    vector = F.array(*[F.coalesce(feature, F.lit(0.0)) for feature in features])
-    clustered = assign_clusters(cells.withColumn("features", vector), "features", segments, "records")
-    return Segmentation(traits, clustered.withColumnRenamed("cluster", "segment"), totals["records"])
+        height = _CATEGORY_DISTANCES[name] / sqrt(2)
+        axes += [F.when(F.col(name) == value, height) for value in values]
+    return F.array(*[F.coalesce(axis, F.lit(0.0)) for axis in axes])
+
+
+def _largest_category(name: str) -> Column:
+    """Aggregate over cells: the `value` of a category with the most records, and its `size`."""
+
+    def sized(value: str) -> Column:
+        size = sum_where(F.col(name) == value, "records")
+        return F.struct(size.alias("size"), F.lit(value).alias("value"))
+
+    return F.greatest(*map(sized, _CATEGORIES[name]))
 
 
 def _scaled(name: str) -> Column:

@@ -34,8 +34,9 @@ def fit_stay_state(
     )
     context = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in _FEATURES])
     best = F.max(F.struct("records", "known_state"))
+    kinds = [[*names, "known_state"] for names in _CONTEXTS]
     rules = (
-        counts.groupingSets([[*names, "known_state"] for names in _CONTEXTS], *_FEATURES, "known_state")
+        counts.groupingSets(kinds, *_FEATURES, "known_state")
         .agg(context.alias("context"), F.sum("records").alias("records"))
         .groupBy("context", *_FEATURES)
         .agg(

@@ -23,6 +23,6 @@ def day_histogram(rows: DataFrame, keys: Sequence[str], days: Column) -> DataFra
 
 
 def percent_quantile(percent: int) -> Column:
-    """Aggregate over a `day_histogram`: the smallest value that `percent` % of rows don't exceed."""
+    """Aggregate over a `day_histogram`: the least value that `percent` % of rows don't exceed."""
     reached = F.col("rows_up_to") * 100 >= F.col("group_rows") * percent
     return F.min(F.when(reached, F.col("days")))

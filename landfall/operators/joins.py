@@ -6,7 +6,7 @@ first. If it fits it is broadcast and the facts stay where they are. If not, bot
 shuffled, with the facts' hot keys spread over many tasks.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from landfall.functions.values import named
+from landfall.functions.values import all_present, named
 from landfall.operators.hot_keys import WAYS, HotKeys
 from landfall.storage.workspace import checkpoint_with
 
@@ -69,13 +69,23 @@ def measure_with(rows: DataFrame, /, **aggregates: Column) -> tuple[Lookup, dict
 
 
 def join_lookup(
-    facts: DataFrame, lookup: Lookup | DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: Lookup | DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    many_nulls: bool = False,
 ) -> DataFrame:
-    """`facts.join(lookup, keys, how)` for an inner, left, semi or anti join."""
+    """`facts.join(lookup, keys, how)` for an inner, left, semi or anti join.
+
+    With `many_nulls`, facts without a key go around a shuffle, at the price of a second scan.
+    """
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.rows), list(keys), how)
+    if many_nulls and how in ("left", "anti"):
+        joined = _salted_join(facts.where(all_present(keys)), lookup.rows, list(keys), how)
+        return joined.unionByName(facts.where(~all_present(keys)), allowMissingColumns=True)
     return _salted_join(facts, lookup.rows, list(keys), how)
 
 

@@ -109,11 +109,11 @@ def _offsets(holder: str = "") -> list[Column]:
 
 
 def _chord_to_box() -> Column:
-    gaps = [
-        F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0))
-        for axis in _AXES
-    ]
-    return _length(gaps)
+    def gap(axis: str) -> Column:
+        at = F.col(axis)
+        return F.greatest(F.col(f"low_{axis}") - at, at - F.col(f"high_{axis}"), F.lit(0))
+
+    return _length([gap(axis) for axis in _AXES])
 
 
 def _length(vector: list[Column]) -> Column:

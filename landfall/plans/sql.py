@@ -54,13 +54,16 @@ WHERE arrival_date BETWEEN '2016-07-01' AND '2016-12-31'"""
 MERGED_TEMPERATURES = f"""
 WITH edition AS (
     SELECT * EXCLUDE (line_no, malformed) FROM ({TYPED_TEMPERATURE_LINES})
-    WHERE NOT malformed AND dt IS NOT NULL AND (city || country || latitude || longitude) IS NOT NULL
+    WHERE NOT malformed AND dt IS NOT NULL
+        AND (city || country || latitude || longitude) IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY dt, city, country, latitude, longitude ORDER BY line_no DESC) = 1)
 SELECT *, 'kept' AS status
 FROM temperatures ANTI JOIN edition USING (dt, city, country, latitude, longitude)
 UNION ALL
-SELECT *, 'replaced' FROM edition SEMI JOIN temperatures USING (dt, city, country, latitude, longitude)
+SELECT *, 'replaced'
+FROM edition SEMI JOIN temperatures USING (dt, city, country, latitude, longitude)
 UNION ALL
-SELECT *, 'inserted' FROM edition ANTI JOIN temperatures USING (dt, city, country, latitude, longitude)
+SELECT *, 'inserted'
+FROM edition ANTI JOIN temperatures USING (dt, city, country, latitude, longitude)
 """

@@ -69,7 +69,8 @@ def mix_drift(arrivals: DataFrame, fields: Sequence[str] = DRIFT_FIELDS) -> Data
         .withColumn("after", F.lead("file_month").over(in_order))
     )
     # Each count takes part in two comparisons: as the later file (+1) and as the earlier (-1).
-    comparisons = F.stack(F.lit(2), "file_month", "before", F.lit(1), "after", "file_month", F.lit(-1))
+    as_later, as_earlier = ("file_month", "before", F.lit(1)), ("after", "file_month", F.lit(-1))
+    comparisons = F.stack(F.lit(2), *as_later, *as_earlier)
     pair = ["field_name", "file_month", "previous_file"]
     return (
         join_lookup(counts, monthly_files, ["field_name", "file_month"])

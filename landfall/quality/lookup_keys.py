@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from landfall.climate.positions import STATION
 from landfall.enrichment.lookups import dated_in, port_cities
@@ -138,12 +138,7 @@ def airport_changes(airports: DataFrame, edition: DataFrame, arrivals: DataFrame
     counts as null, since CSV cannot tell them apart.
     """
     compared = [field for field in AIRPORTS if field.name != "ident"]
-    content = F.struct(
-        *[
-            non_empty(field.name).alias(field.name) if field.dataType == StringType() else field.name
-            for field in compared
-        ]
-    )
+    content = F.struct(*map(_as_in_csv, compared))
     later = (
         edition.where(~F.col("malformed") & F.col("ident").isNotNull())
         .groupBy("ident")
@@ -172,5 +167,10 @@ def airport_changes(airports: DataFrame, edition: DataFrame, arrivals: DataFrame
     )
 
 
+def _as_in_csv(field: StructField) -> Column:
+    is_text = field.dataType == StringType()
+    return non_empty(field.name).alias(field.name) if is_text else F.col(field.name)
+
+
 def _folded(name: str) -> Column:
     return F.lower(F.trim(name))

@@ -89,7 +89,8 @@ PORT_RECONCILIATION = f"""
 WITH records AS (
     SELECT i94port, copies, coalesce(made, 0) AS made
     FROM (SELECT arrival_id, i94port, count(*) AS copies FROM arrivals GROUP BY ALL)
-    LEFT JOIN (SELECT arrival_id, count(*) AS made FROM ({analytic_rows("arrival_id")}) GROUP BY ALL)
+    LEFT JOIN (
+        SELECT arrival_id, count(*) AS made FROM ({analytic_rows("arrival_id")}) GROUP BY ALL)
     USING (arrival_id))
 SELECT i94port, CAST(sum(copies) AS BIGINT) AS input_rows,
     CAST(sum(if(made = 0, copies, 0)) AS BIGINT) AS dropped_rows,

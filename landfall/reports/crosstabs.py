@@ -23,8 +23,9 @@ def country_season_visa_cube(
     subtotal from a visa code that is null.
     """
     by_arrival = {"season": season(arrival_date()), "visa_code": F.col("i94visa")}
+    of_year = arrivals.where(arrives_in(year))
     return (
-        count_analytic_rows(arrivals.where(arrives_in(year)), lookups, by_arrival, ["origin_country"])
+        count_analytic_rows(of_year, lookups, by_arrival, ["origin_country"])
         .where(F.col("origin_country") != home)
         .cube("origin_country", *by_arrival)
         .agg(

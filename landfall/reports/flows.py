@@ -74,4 +74,5 @@ def state_flow_rank(arrivals: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _counts(arrivals: DataFrame, *codes: str) -> DataFrame:
-    return arrivals.where(all_present(codes)).groupBy(*codes).agg(F.count("*").alias("arrival_rows"))
+    coded = arrivals.where(all_present(codes))
+    return coded.groupBy(*codes).agg(F.count("*").alias("arrival_rows"))

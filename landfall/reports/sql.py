@@ -73,7 +73,8 @@ WHERE arrival_date >= '2016-01-29'
 
 TOP_COUNTRIES_PER_STATE = """
 SELECT i94addr,
-    CAST(row_number() OVER (PARTITION BY i94addr ORDER BY count(*) DESC, i94res) AS INTEGER) AS place,
+    CAST(row_number() OVER (PARTITION BY i94addr ORDER BY count(*) DESC, i94res) AS INTEGER)
+        AS place,
     i94res, count(*) AS arrival_rows, count(*) / sum(count(*)) OVER (PARTITION BY i94addr) AS share
 FROM arrivals WHERE i94addr IS NOT NULL AND isfinite(i94res)
 GROUP BY i94addr, i94res QUALIFY place <= 5"""
@@ -159,7 +160,8 @@ WITH visits AS (
             AS cohort_month
     FROM {DATED_ARRIVALS} WHERE insnum <> '' AND arrival_date IS NOT NULL),
 sizes AS (SELECT cohort_month, count(DISTINCT insnum) AS size FROM visits GROUP BY cohort_month)
-SELECT cohort_month, CAST(date_diff('month', cohort_month, arrival_date) AS INTEGER) AS months_later,
+SELECT cohort_month,
+    CAST(date_diff('month', cohort_month, arrival_date) AS INTEGER) AS months_later,
     count(DISTINCT insnum) AS travellers, count(DISTINCT insnum) / min(size) AS share
 FROM visits JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
 

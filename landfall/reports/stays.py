@@ -63,10 +63,11 @@ def visitors_present(arrivals: DataFrame, year: int = TRAVEL_YEAR) -> DataFrame:
     day, change, records = F.col("day"), F.col("change"), F.col("records")
     events = F.stack(F.lit(2), "since", records, "until", -records).alias("day", "change")
     in_year = day.between(first, last)
+    nearest_day_of_year = F.least(F.greatest(day, F.lit(first)), F.lit(last))
     daily = (
         stays.select("i94addr", events)
         .where(day.isNotNull())
-        .groupBy("i94addr", F.least(F.greatest(day, F.lit(first)), F.lit(last)).alias("calendar_date"))
+        .groupBy("i94addr", nearest_day_of_year.alias("calendar_date"))
         .agg(
             sum_where(in_year & (change > 0), change).alias("arrived"),
             sum_where(in_year & (change < 0), -change).alias("departed"),

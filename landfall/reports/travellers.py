@@ -51,36 +51,35 @@ def link_travellers(arrivals: DataFrame) -> DataFrame:
     Each shared number is represented by its first record, so records are never paired. Only a
     record whose two numbers have different representatives adds an edge to the graph.
     """
-    numbers = ("admission", "traveller")
-    rows = arrivals.select(
-        "arrival_id", admission_number().alias("admission"), traveller_number().alias("traveller")
-    )
+    numbers = {"traveller": traveller_number(), "admission": admission_number()}
+    rows = arrivals.withColumns(numbers).select("arrival_id", *numbers)
     shared = concurrently(rows.sparkSession, [partial(_first_records, rows, n) for n in numbers])
     for number, firsts in zip(numbers, shared):
-        rows = join_lookup(rows, firsts, [number], "left")
-    anchor = F.coalesce("first_of_traveller", "first_of_admission").alias("node")
-    records = materialize(
-        rows.select("arrival_id", anchor, "first_of_admission").distinct(), "linked-records"
+        rows = join_lookup(rows, firsts, [number], "left", many_nulls=number == "traveller")
+    node = F.coalesce("first_of_traveller", "first_of_admission").alias("node")
+    records = materialize(rows.select("arrival_id", node, "first_of_admission").distinct(), "links")
+    return join_lookup(records, _travellers(records), ["node"], "left", many_nulls=True).select(
+        "arrival_id",
+        F.coalesce("traveller_id", "arrival_id").alias("traveller_id"),
+        F.coalesce("records", F.lit(1)).alias("records"),
     )
 
+
+def _travellers(records: DataFrame) -> Lookup:
+    """For each `node` that records hang on, the traveller_id and `records` of its component."""
     components = connected_components(records.select("node", "first_of_admission").toDF("a", "b"))
-    anchors = measure(
+    nodes = measure(
         records.where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(F.min("arrival_id").alias("lowest"), F.count("*").alias("size"))
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    travellers = anchors.rows.groupBy("component").agg(
+    travellers = nodes.rows.groupBy("component").agg(
         F.min("lowest").alias("traveller_id"), F.sum("size").alias("records")
     )
-    named = join_lookup(anchors.rows, anchors.derived(travellers), ["component"])
-    of_anchor = anchors.derived(named.select("node", "traveller_id", "records"))
-    return join_lookup(records, of_anchor, ["node"], "left").select(
-        "arrival_id",
-        F.coalesce("traveller_id", "arrival_id").alias("traveller_id"),
-        F.coalesce("records", F.lit(1)).alias("records"),
-    )
+    named = join_lookup(nodes.rows, nodes.derived(travellers), ["component"])
+    return nodes.derived(named.select("node", "traveller_id", "records"))
 
 
 def _first_records(rows: DataFrame, number: str) -> Lookup:

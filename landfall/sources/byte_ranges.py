@@ -59,7 +59,8 @@ def arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups("")
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
 
 
 def open_file(location: str) -> pa.NativeFile:

@@ -24,8 +24,8 @@ from landfall.storage.files import Entry
 
 FORMAT = "sas7bdat"
 PATH_COLUMN = "_file_path"
+BATCH_ROWS = 100_000
 
-_BATCH_ROWS = 100_000
 _SMALLEST_RANGE_BYTES = 8 * 1024 * 1024
 
 # Positions in the header: the page size, followed by the page count, stands 4 bytes further on
@@ -41,7 +41,7 @@ class _ExcerptReader(SAS7BDATReader):
         super().__init__(stream, convert_dates=False, convert_text=False, compression=None)
 
     def frames(self) -> Iterator[pd.DataFrame]:
-        while self._cached_page and len(frame := self.read(_BATCH_ROWS)):
+        while self._cached_page and len(frame := self.read(BATCH_ROWS)):
             yield frame
 
     def _chunk_to_dataframe(self) -> pd.DataFrame:

@@ -35,7 +35,8 @@ def _typed_lines(table: str) -> str:
     columns = ", ".join(f"{value} AS {name}" for value, name in zip(values, schema.names))
     misfits = " OR ".join(f"({t} IS NOT NULL AND ({v}) IS NULL)" for t, v in zip(texts, values))
     return f"""
-    SELECT line_no, {columns}, fields IS NULL OR len(fields) <> {len(schema)} OR {misfits} AS malformed
+    SELECT line_no, {columns},
+        fields IS NULL OR len(fields) <> {len(schema)} OR {misfits} AS malformed
     FROM {_split_lines(table)} WHERE NOT is_header"""
 
 

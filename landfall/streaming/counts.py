@@ -18,7 +18,7 @@ from landfall.streaming.runtime import Progress
 def start_weekly_port_counts(
     arrivals: DataFrame, table: VersionedTable, progress: Progress
 ) -> StreamingQuery:
-    """Keep the rows per port and week from Monday, in all and by visa class; upsert what changes."""
+    """Keep the rows per port and week from Monday, in all and by visa class; upsert changes."""
     week = ["i94port", "week_start"]
     counts = (
         arrivals.withColumn("week_start", F.trunc(arrival_date(), "week"))

@@ -23,8 +23,15 @@ _EDGE_DAYS = [
     2016-04-30 2016-06-20 2016-06-21 2016-06-30 2016-07-01 2016-09-22 2016-09-23 2016-09-30
     2016-10-01 2016-10-31 2016-11-01 2016-11-28 2016-12-31 2017-01-01""".split()
 ]
+_FILING_DATES = ["20160401", "20161229", "20161230", "20161231", "20170101"]
+_ODD_DATES = [None, "", "0", "D/S", "00000000", "00000101", "01010000", "2016 1 1", "20160231"]
+_ODD_BIRTH_YEARS = _NOT_FINITE + [1896.9, 2017.0]
 _PORTS = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
 _ODD_PORTS = [None, "", " ", "aaa", " BBB ", "AAA\n", "ZZZ", "0", "ÄÄÄ", "ßß", "GGG", "HHH"]
+_ODD_AIRPORT_CODES = _ODD_PORTS[:2] + _ODD_PORTS[7:]
+_ODD_NAMES = ["", '"' * 9000, "x," * 9000]
+_ODD_REGIONS = [None, "US-", "us-CA", "CL-01"]
+_NAMES_OF_DC = [None, "D.C.", "Columbia"]
 _STATES = ["CA", "NY", "DC", "TX", "WA", "OR"]
 _ODD_STATES = [None, "", "ca", "NY ", "ZZ", "～", "\U0001f600", "a/b=c", "CA\n"]
 _CITIES = ["Alton", "Brook", "Carré", "Dale, Upper", 'El "Paso"']
@@ -88,20 +95,19 @@ class _Maker(random.Random):
             "i94visa": self.mostly([1.0, 2.0, 3.0], _NOT_FINITE + [2.5]),
             "i94port": self.mostly(_PORTS, _ODD_PORTS),
             "i94addr": self.mostly(_STATES, _ODD_STATES),
-            "biryear": self.mostly([1897.0, 1950.5, 1990.0, 2016.9], _NOT_FINITE + [1896.9, 2017.0]),
+            "biryear": self.mostly([1897.0, 1950.5, 1990.0, 2016.9], _ODD_BIRTH_YEARS),
             "gender": self.mostly("FM", [None, "", " "]),
         }
 
     def arrival(self, number: int) -> dict:
-        odd_dates = [None, "", "0", "D/S", "00000000", "00000101", "01010000", "2016 1 1", "20160231"]
         return self.core_fields() | {
             "arrival_id": number,
             "file_month": self.choice([1, 2, 6, 10, 12]),
             "i94cit": self.mostly(_NUMBER_CODES, _ODD_NUMBER_CODES),
             "i94res": self.mostly(_NUMBER_CODES, _ODD_NUMBER_CODES),
             "i94mode": self.mostly([1.0, 2.0], _ODD_NUMBER_CODES),
-            "dtadfile": self.mostly(["20160401", "20161229", "20161230", "20161231", "20170101"], odd_dates),
-            "dtaddto": self.mostly(["01012016", "02292016", "12312016", "01012017"], odd_dates),
+            "dtadfile": self.mostly(_FILING_DATES, _ODD_DATES),
+            "dtaddto": self.mostly(["01012016", "02292016", "12312016", "01012017"], _ODD_DATES),
             "occup": self.choice([None, "STU", "stu"]),
             "admnum": self.mostly(range(1, 700), [None, 0, -1, 2**63 - 1]),
             "insnum": self.mostly([None, str(self.randrange(250))], ["", " ", "1", "01"]),
@@ -135,26 +141,25 @@ class _Maker(random.Random):
             for year, month in ((year, month) for year in years for month in range(1, 13)):
                 for day_of_month in self.mostly([[1]], [[1, 15], [1, 1], [] if patchy else [28]]):
                     degrees = self.randrange(-40, 120) / 4
-                    records.append(
-                        station
-                        | {
-                            "dt": date(year, month, day_of_month),
-                            "average_temperature": self.mostly([degrees], _NOT_FINITE if patchy else [0.0]),
-                            "average_temperature_uncertainty": self.choice([None, 0.25]),
-                        }
-                    )
+                    degrees = self.mostly([degrees], _NOT_FINITE if patchy else [0.0])
+                    reading = {
+                        "dt": date(year, month, day_of_month),
+                        "average_temperature": degrees,
+                        "average_temperature_uncertainty": self.choice([None, 0.25]),
+                    }
+                    records.append(station | reading)
         return records + [records[0] | {"dt": None}]
 
     def airport(self, ident: str) -> dict:
         return {
             "ident": ident,
             "airport_type": self.choice(["heliport", "closed", None]),
-            "airport_name": self.mostly(["Field", 'The "Big", Field'], ["", '"' * 9000, "x," * 9000]),
+            "airport_name": self.mostly(["Field", 'The "Big", Field'], _ODD_NAMES),
             "elevation_ft": self.choice([None, -40, 2**31 - 1]),
             "continent": "NA",
-            "iso_region": self.mostly([f"US-{s}" for s in _STATES], [None, "US-", "us-CA", "CL-01"]),
+            "iso_region": self.mostly([f"US-{s}" for s in _STATES], _ODD_REGIONS),
             "municipality": self.mostly(_CITIES, _ODD_CITIES),
-            "iata_code": self.choice([self.choice(_PORTS), self.choice(_ODD_PORTS[:2] + _ODD_PORTS[7:])]),
+            "iata_code": self.choice([self.choice(_PORTS), self.choice(_ODD_AIRPORT_CODES)]),
             "coordinates": self.mostly(_COORDINATES, _ODD_COORDINATES),
         }
 
@@ -163,7 +168,7 @@ class _Maker(random.Random):
         return {
             "city": self.mostly(_CITIES, _ODD_CITIES),
             "state_code": code,
-            "state_name": self.choice([None, "D.C.", "Columbia"]) if code == "DC" else f"State; {code}",
+            "state_name": self.choice(_NAMES_OF_DC) if code == "DC" else f"State; {code}",
             "median_age": self.mostly([30.5, 33.0, 41.25], _NOT_FINITE[:3]),
             "total_population": self.mostly(range(1000, 90000), [None, 0, -5, 2**31 - 1]),
             "foreign_born": None if code == "TX" else self.mostly(range(900), [None]),
@@ -173,7 +178,7 @@ class _Maker(random.Random):
 
     def labels(self) -> list[tuple]:
         codes = {
-            "country": ["101", "102", "103", "104.0", "0105", "106", "0", "-0", "-7", "NaN", "1E15"],
+            "country": "101 102 103 104.0 0105 106 0 -0 -7 NaN 1E15".split(),
             "port": ["AAA", "BBB", ""],
             "state": ["CA", "ca"],
             "mode": ["1", " 2"],
@@ -194,9 +199,10 @@ class _Maker(random.Random):
         headings = [layout.first_heading, *layout.schema.names[1:]]
         misfits = ["n/a", "1e3", "+1", " 1", "1.", ".5", "2147483648", "2012-02-30", "2012-1-01"]
         wrong_quotes = ['a"b', '"a"b', '"a', ' "a"', '"""']
-        texts = ["", layout.separator.join(f'"{name}"' for name in headings), '""', layout.first_heading]
+        quoted_header = layout.separator.join(f'"{name}"' for name in headings)
+        texts = ["", quoted_header, '""', layout.first_heading]
         for record in self.with_repeats(records):
-            values = ["" if record.get(name) is None else str(record[name]) for name in layout.schema.names]
+            values = [record.get(name) for name in layout.schema.names]
             fields = [self.csv_field(value, layout.separator) for value in values]
             if self.random() < 0.1:
                 fields[self.randrange(len(fields))] = self.choice(misfits + wrong_quotes)
@@ -208,6 +214,7 @@ class _Maker(random.Random):
         self.shuffle(numbered)
         return numbered
 
-    def csv_field(self, text: str, separator: str) -> str:
+    def csv_field(self, value: object, separator: str) -> str:
+        text = "" if value is None else str(value)
         quoted = '"' in text or separator in text or self.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if quoted else text

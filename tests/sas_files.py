@@ -1,8 +1,9 @@
 """Writing small SAS7BDAT files in the 32-bit layout, where the first rows share the first page."""
 
+import re
 import struct
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from pandas.io.sas import sas_constants
 
@@ -11,10 +12,14 @@ PAGE_BYTES = 4096
 
 _LATIN_1 = 29
 _ROWS_ON_FIRST_PAGE = 5
+_ROWS_PER_PAGE = 50
 
+# The bytes of each text column, and None for a number.
+Widths = Mapping[str, int | None]
 
-def sas_file(widths: Mapping[str, int | None], records: Sequence[Sequence], order: str) -> bytes:
-    """`widths` has the bytes of each text column and None for numbers; `order` is < or >."""
+
+def sas_file(widths: Widths, records: Sequence, order: str, compressed: bool = False) -> bytes:
+    """The content of a file whose byte `order` is < or >."""
 
     def cell(value, width: int | None) -> bytes:
         if width:
@@ -22,12 +27,10 @@ def sas_file(widths: Mapping[str, int | None], records: Sequence[Sequence], orde
         return struct.pack(f"{order}d", float("nan") if value is None else value)
 
     rows = [b"".join(map(cell, record, widths.values())) for record in records]
-    pages = [_first_page(widths, rows, order)]
-    per_page = (PAGE_BYTES - 24) // sum(width or 8 for width in widths.values())
-    for start in range(_ROWS_ON_FIRST_PAGE, len(rows), per_page):
-        own = rows[start : start + per_page]
-        head = struct.pack(f"{order}16xHH4x", sas_constants.page_data_type, len(own))
-        pages.append((head + b"".join(own)).ljust(PAGE_BYTES, b"\0"))
+    descriptions = _descriptions(widths, len(rows), order, compressed)
+    pages = [_page(descriptions, rows[:_ROWS_ON_FIRST_PAGE], order, compressed)]
+    for own in batched(rows[_ROWS_ON_FIRST_PAGE:], _ROWS_PER_PAGE):
+        pages.append(_page([], own, order, compressed))
 
     header = bytearray(sas_constants.magic.ljust(HEADER_BYTES, b"\0"))
     header[sas_constants.endianness_offset] = order == "<"
@@ -37,29 +40,50 @@ def sas_file(widths: Mapping[str, int | None], records: Sequence[Sequence], orde
     return bytes(header) + b"".join(pages)
 
 
-def _first_page(widths: Mapping[str, int | None], rows: list[bytes], order: str) -> bytes:
+def _descriptions(widths: Widths, row_count: int, order: str, compressed: bool) -> list[bytes]:
     def pack(layout: str, *values) -> bytes:
         return struct.pack(order + layout, *values)
 
     sizes = [width or 8 for width in widths.values()]
-    text = bytes(32) + "".join(widths).encode()
+    method = sas_constants.rle_compression if compressed else b""
+    text = (bytes(12) + method).ljust(32, b"\0") + "".join(widths).encode()
     name_starts = accumulate(map(len, widths), initial=32)
     names = [pack("2xHH2x", start, len(name)) for name, start in zip(widths, name_starts)]
     columns = zip(widths.values(), accumulate(sizes, initial=0))
     attributes = [pack("II2xBx", start, width or 8, 2 if width else 1) for width, start in columns]
-    descriptions = [
-        pack("I16xII8xI20xI416x", 0xF7F7F7F7, sum(sizes), len(rows), len(sizes), _ROWS_ON_FIRST_PAGE),
+    shape = sum(sizes), row_count, len(sizes), _ROWS_ON_FIRST_PAGE
+    return [
+        pack("I16xII8xI20xI416x", 0xF7F7F7F7, *shape),
         pack("II4x", 0xF6F6F6F6, len(sizes)),
         pack("iH", -3, len(text)) + text[2:],
         pack("i8x", -1) + b"".join(names) + bytes(8),
         pack("i8x", -4) + b"".join(attributes) + bytes(8),
         *[pack("i48x", -1026)] * len(sizes),
     ]
-    end = b"".join(descriptions)
-    starts = accumulate(map(len, descriptions), initial=PAGE_BYTES - len(end))
-    own = rows[:_ROWS_ON_FIRST_PAGE]
-    blocks = len(descriptions) + len(own)
-    page = pack("16xHHH2x", sas_constants.page_mix_type, blocks, len(descriptions))
-    page += b"".join(pack("II4x", start, len(part)) for part, start in zip(descriptions, starts))
-    page += bytes(len(page) % 8) + b"".join(own)
+
+
+def _page(descriptions: list[bytes], rows: Sequence[bytes], order: str, compressed: bool) -> bytes:
+    """Pointers lead to descriptions and compressed rows at the page's end; plain rows have none."""
+    items = [(description, 0, 0) for description in descriptions]
+    kind = sas_constants.page_mix_type if descriptions else sas_constants.page_data_type
+    if compressed:
+        flags = sas_constants.compressed_subheader_id, sas_constants.compressed_subheader_type
+        items += [(_run_length_coded(row), *flags) for row in rows]
+        kind, rows = sas_constants.page_meta_type, []
+
+    end = b"".join(content for content, *_ in items)
+    page = struct.pack(f"{order}16xHHH2x", kind, len(items) + len(rows), len(items))
+    start = PAGE_BYTES - len(end)
+    for content, *flags in items:
+        page += struct.pack(f"{order}IIBB2x", start, len(content), *flags)
+        start += len(content)
+    page += bytes(len(page) % 8) + b"".join(rows)
     return page.ljust(PAGE_BYTES - len(end), b"\0") + end
+
+
+def _run_length_coded(row: bytes) -> bytes:
+    """0xF0 and up stand for 2 or more zeros; 0x80 and up announce 1 or more plain bytes."""
+    return b"".join(
+        bytes([0xF0 + len(zeros) - 2]) if zeros else bytes([0x80 + len(plain) - 1]) + plain
+        for zeros, plain in re.findall(rb"(\0{2,17})|(\0|[^\0]{1,16})", row)
+    )

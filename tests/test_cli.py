@@ -21,10 +21,10 @@ AMENDMENTS = "--amendments {sample}/amendments.parquet"
 
 @pytest.fixture
 def run(spark, example_dir, sample_dir, tmp_path):
-    places = {"example": example_dir, "sample": sample_dir, "tmp": tmp_path, "out": tmp_path / "out"}
+    places = {"example": example_dir, "sample": sample_dir, "tmp": tmp_path}
 
     def exit_status(line: str) -> int:
-        return main([word.format(**places) for word in shlex.split(line)])
+        return main([word.format(**places, out=tmp_path / "out") for word in shlex.split(line)])
 
     return exit_status
 
@@ -67,7 +67,8 @@ def test_convert_and_check_tables(run):
 
 def test_converted_lookups_give_the_same_table(run, result):
     for kind in LAYOUTS:
-        assert run(f"convert-lookup {kind} {{example}}/{kind}.csv --output {{tmp}}/{kind}.parquet") == 0
+        places = f"{{example}}/{kind}.csv --output {{tmp}}/{kind}.parquet"
+        assert run(f"convert-lookup {kind} {places}") == 0
     assert run("build --arrivals {example}/arrivals_ --lookups {tmp} --output {out}") == 0
     assert_same_rows(result(), worked_example.ANALYTIC_ROWS)
 
@@ -93,7 +94,8 @@ def test_monthly_load(run, result):
 
 
 def test_daily_loads_add_up_to_a_full_one(run, result, sample_dir):
-    for days in ("0001-01-01 --last 2016-06-30 --undated", "2016-07-01", "2016-07-02 --last 9999-12-31"):
+    before, after = "0001-01-01 --last 2016-06-30 --undated", "2016-07-02 --last 9999-12-31"
+    for days in (before, "2016-07-01", after):
         assert run(f"daily-load {SAMPLE} --table {{out}} --first {days}") == 0
     assert_matches_sql(result().drop("load_name"), sample_dir, ANALYTIC_ROWS)
 
@@ -143,5 +145,5 @@ def test_report(run, result, sample_dir):
 def test_streams_catch_up_and_end(run, result, sample_dir, tmp_path, job):
     for name in ("arrivals", "amendments"):
         pq.write_to_dataset(pq.read_table(f"{sample_dir}/{name}.parquet"), tmp_path / name)
-    assert run(f"stream-{job} --table {{out}} --progress {{tmp}}/progress --state-partitions 1") == 0
+    assert run(f"stream-{job} --table {{out}} --progress {{tmp}}/saved --state-partitions 1") == 0
     assert not result().isEmpty()

@@ -46,7 +46,8 @@ def test_compact_dates(check):
 
 def test_iso_dates(check):
     no_date = [None, "2012", "2012-1-01", "2012-02-30", "0000-01-01", " 2012-01-01", "2012-01-01T"]
-    check("string", dates.parse_iso_date, {"2012-02-29": date(2012, 2, 29)} | dict.fromkeys(no_date))
+    leap_day = {"2012-02-29": date(2012, 2, 29)}
+    check("string", dates.parse_iso_date, leap_day | dict.fromkeys(no_date))
 
 
 def test_utc_dates(check):

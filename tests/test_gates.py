@@ -53,8 +53,8 @@ def test_table_gate_logs_passes_up_to_the_first_failure(spark, named_tables, cap
 
 
 def test_template_may_have_unnamed_places(spark, named_tables):
-    report = gates.template_report(spark, {"x": "SELECT count_if({} IS NULL) FROM {}"}, named_tables)
-    assert rows_of(report) == [
+    templates = {"x": "SELECT count_if({} IS NULL) FROM {}"}
+    assert rows_of(gates.template_report(spark, templates, named_tables)) == [
         ("x", "ports", "port_id", 0, True, False),
         ("x", "visits", "visit_id", 1, False, True),
         ("x", "states", "state_id", 2, False, False),

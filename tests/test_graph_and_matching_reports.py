@@ -20,8 +20,9 @@ def data_dir(request):
 
 
 def travellers_in(data_dir: str) -> list[tuple]:
+    _, records = run_sql(data_dir, "SELECT arrival_id, admnum, insnum FROM arrivals")
     links = []
-    for record, admnum, insnum in run_sql(data_dir, "SELECT arrival_id, admnum, insnum FROM arrivals")[1]:
+    for record, admnum, insnum in records:
         links.append((record, ("admission", admnum) if admnum else record))
         links.append((record, ("traveller", insnum) if insnum else record))
     travellers = [[node for node in group if isinstance(node, int)] for group in groups_of(links)]
@@ -62,10 +63,10 @@ def test_state_rank(spark, data_dir):
 
 
 def test_city_suggestions(spark, data_dir):
-    cities = {city for city, in run_sql(data_dir, "SELECT city FROM temperatures")[1]} - {None}
+    cities = {city for (city,) in run_sql(data_dir, "SELECT city FROM temperatures")[1]} - {None}
     served = run_sql(data_dir, "SELECT municipality FROM airports WHERE iata_code IS NOT NULL")[1]
     expected = []
-    for name in {name for name, in served} - cities - {None}:
+    for name in {name for (name,) in served} - cities - {None}:
         folded = name.strip(" ").lower()
         edits, city = min((edit_distance(folded, city.strip(" ").lower()), city) for city in cities)
         expected.append((name, city, edits) if edits <= 2 else (name, None, None))

@@ -1,4 +1,4 @@
-"""What the load plans promise beyond their rows: restarts, repeats, failures and untouched files."""
+"""What the loads promise beyond their rows: restarts, repeats, failures and untouched files."""
 
 from datetime import UTC, date, datetime
 
@@ -15,7 +15,6 @@ from landfall.quality.gates import QualityError
 from landfall.sources.arrival_files import ArrivalFiles
 from landfall.sources.tables import read_edition, read_table, read_tables
 from landfall.storage.versioned import VersionedTable, read_stored
-from tests import worked_example
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of
 from tests.worked_example import visit
 
@@ -68,7 +67,8 @@ def test_daily_load_replaces_only_its_own_rows(spark, table, example_lookups, mo
     first, second = (Filings.of_day(date(2016, 1, n)) for n in (1, 2))
 
     def load(count: int, filings: Filings) -> None:
-        load_filings(table, frame(spark, schemas.ARRIVALS, records[:count]), example_lookups, filings)
+        arrivals = frame(spark, schemas.ARRIVALS, records[:count])
+        load_filings(table, arrivals, example_lookups, filings)
 
     load(2, first)
     files_of_first = table.read().inputFiles()

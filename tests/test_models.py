@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall import schemas
@@ -23,7 +24,7 @@ OCTOBER = date(2016, 10, 1)
 
 RECORDS = f"""(
     SELECT DISTINCT arrival_id, coalesce(arrival_date < '{OCTOBER}', false) AS early, arrival_date,
-        if(departure_date - arrival_date BETWEEN 0 AND 365, departure_date - arrival_date, NULL) AS stay,
+        departure_date - arrival_date AS span, if(span BETWEEN 0 AND 365, span, NULL) AS stay,
         if(i94addr IN (SELECT state_code FROM demographics), i94addr, NULL) AS state
     FROM {DATED_ARRIVALS})"""
 
@@ -32,6 +33,10 @@ def single_value(data_dir: str, sql: str):
     return run_sql(data_dir, sql)[1][0][0]
 
 
+def hide_from_october(arrivals: DataFrame, field: str) -> DataFrame:
+    return arrivals.withColumn(field, F.when(F.col("arrdate") < day(str(OCTOBER)), F.col(field)))
+
+
 def test_stay_length_beats_the_median(spark, learning_dir):
     median = single_value(learning_dir, f"SELECT median(stay) FROM {RECORDS} WHERE early")
     scored = models.predict_stay_length(spark, learning_dir).where("actual_days IS NOT NULL")
@@ -41,7 +46,7 @@ def test_stay_length_beats_the_median(spark, learning_dir):
 
 def test_stay_length_scores_odd_records_without_seeing_their_departure(spark, odd_dir, tmp_path):
     arrivals = read_table(spark, odd_dir, "arrivals")
-    hidden = arrivals.withColumn("depdate", F.when(arrivals.arrdate < day(str(OCTOBER)), arrivals.depdate))
+    hidden = hide_from_october(arrivals, "depdate")
     results = []
     for name, rows in (("seen", arrivals), ("hidden", hidden)):
         fit_stay_length(rows, OCTOBER, str(tmp_path / name))
@@ -54,21 +59,21 @@ def test_stay_length_scores_odd_records_without_seeing_their_departure(spark, od
 
 def test_stay_state_beats_the_commonest_state(spark, learning_dir):
     commonest = single_value(learning_dir, f"SELECT mode(state) FROM {RECORDS} WHERE early")
-    scored = rows_of(models.predict_stay_state(spark, learning_dir).where("known_state IS NOT NULL"))
+    scored = rows_of(models.predict_stay_state(spark, learning_dir).dropna(subset="known_state"))
     mistakes = sum(known != predicted for _, known, predicted, _ in scored)
     assert mistakes <= 2 / 3 * sum(known != commonest for _, known, _, _ in scored)
 
 
 def test_stay_state_scores_odd_records_without_seeing_their_state(spark, odd_dir, tmp_path):
     arrivals, demographics = read_tables(spark, odd_dir, "arrivals", "demographics")
-    hidden = arrivals.withColumn("i94addr", F.when(arrivals.arrdate < day(str(OCTOBER)), arrivals.i94addr))
+    hidden = hide_from_october(arrivals, "i94addr")
     results = []
     for name, rows in (("seen", arrivals), ("hidden", hidden)):
         fit_stay_state(rows, demographics, OCTOBER, str(tmp_path / name))
         results.append(score_stay_state(rows, demographics, OCTOBER, str(tmp_path / name)))
     others = f"SELECT arrival_id, state FROM {RECORDS} WHERE NOT early OR state IS NULL"
     assert_same_rows(results[0].select("arrival_id", "known_state"), run_sql(odd_dir, others)[1])
-    learnt = single_value(odd_dir, f"SELECT list(state) FROM {RECORDS} WHERE early AND state NOTNULL")
+    learnt = set(single_value(odd_dir, f"SELECT list(state) FROM {RECORDS} WHERE early")) - {None}
     assert all(state in learnt and 0 <= sure <= 1 for _, _, state, sure in rows_of(results[0]))
     assert_same_rows(*[result.drop("known_state") for result in results])
 
@@ -111,7 +116,8 @@ def test_climate_types_explain_most_of_the_variance(spark, learning_dir):
             FROM {STATION_MONTHS} WHERE temperature IS NOT NULL GROUP BY ALL)
         GROUP BY ALL HAVING count(*) = 12""",
     )
-    found = {row[:4]: row[4:] for row in rows_of(models.cluster_station_climates(spark, learning_dir))}
+    clustered = models.cluster_station_climates(spark, learning_dir)
+    found = {row[:4]: row[4:] for row in rows_of(clustered)}
     assert len(found) == len(stations)
     profiles = np.array([station[4] for station in stations])
     means, types = np.array([found[station[:4]] for station in stations]).T

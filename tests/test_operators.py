@@ -26,10 +26,11 @@ def skewed(spark):
     return spark.range(3000, numPartitions=16).select("id", key.alias("key"))
 
 
+@pytest.mark.parametrize("many_nulls", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_a_plain_join(spark, skewed, as_if_large, how):
+def test_salted_join_equals_a_plain_join(spark, skewed, as_if_large, how, many_nulls):
     lookup = frame(spark, "key int, name string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
-    joined = join_lookup(skewed, lookup, ["key"], how)
+    joined = join_lookup(skewed, lookup, ["key"], how, many_nulls)
     assert_same_rows(joined, skewed.join(lookup, "key", how))
 
 
@@ -89,7 +90,8 @@ def test_components_equal_union_find(spark, configure, shape):
 def test_page_rank_equals_power_iteration(spark, matrix_senders):
     dice = random.Random(2)
     weights = {(f"n{dice.randrange(6)}", f"n{dice.randrange(9)}"): n + 1 for n in range(20)}
-    edges = frame(spark, "source string, target string, weight long", [(*e, w) for e, w in weights.items()])
+    records = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, "source string, target string, weight long", records)
     ranked = page_rank(edges, damping=0.3, matrix_senders=matrix_senders)
     assert_same_rows(ranked.select("node", "score"), page_rank_scores(weights, 0.3).items())
 
@@ -103,7 +105,8 @@ def test_similar_pairs_miss_nothing(spark):
     long = "abc" * 100
     wanted, candidates = texts(150) | {long}, texts(300) | {long[1:150] + "x" + long[150:]}
     pairs = similar_pairs(
-        frame(spark, "wanted string", zip(wanted)), frame(spark, "candidate string", zip(candidates))
+        frame(spark, "wanted string", zip(wanted)),
+        frame(spark, "candidate string", zip(candidates)),
     )
     distances = [(a, b, edit_distance(a, b)) for a in wanted for b in candidates]
     assert_same_rows(pairs, [pair for pair in distances if pair[2] <= MAX_EDITS])
@@ -120,7 +123,8 @@ def test_nearest_site_is_exact_at_poles_date_line_and_in_clusters(spark):
 
     edges = [(90.0, 0.0), (90.0, 120.0), (0.0, 180.0), (0.0, -180.0), (10.0, 179.9)]
     sites = edges + scatter(300, 40, -90, 45) + scatter(300, 48, 11, 0.01)
-    points = edges + [(-90.0, 0.0), (10.0, -179.9)] + scatter(200, 0, 0, 90) + scatter(50, 48, 11, 0.02)
+    points = edges + [(-90.0, 0.0), (10.0, -179.9)]
+    points += scatter(200, 0, 0, 90) + scatter(50, 48, 11, 0.02)
 
     lat, lon = np.radians(sites).T
     expected = []

@@ -14,14 +14,16 @@ from tests.support import assert_same_rows
 WIDTHS = dict.fromkeys(schemas.CORE_FIELDS) | {"i94port": 3, "i94addr": 4, "gender": 1}
 
 RECORDS = [
-    (20000.5 + n, None, 4.0, 2.0, f"Ö{n % 100}", [" NY", None][n % 2], -1.0, "F") for n in range(600)
+    (20000.5 + n, None, 4.0, 2.0, f"Ö{n % 100}", [" NY", None][n % 2], -1.0, "F")
+    for n in range(600)
 ]
 
 
 @pytest.mark.parametrize("order, range_bytes", [("<", 1500), (">", HEADER_BYTES + PAGE_BYTES)])
-def test_byte_ranges_give_every_row_once(spark, tmp_path, order, range_bytes):
+@pytest.mark.parametrize("compressed", [False, True])
+def test_byte_ranges_give_every_row_once(spark, tmp_path, order, range_bytes, compressed):
     path = tmp_path / "month.sas7bdat"
-    path.write_bytes(sas_file(WIDTHS, RECORDS, order))
+    path.write_bytes(sas_file(WIDTHS, RECORDS, order, compressed))
     assert list(pd.read_sas(path)["arrdate"]) == [record[0] for record in RECORDS]
 
     source = files.describe(spark, str(path))
@@ -46,6 +48,15 @@ def test_deliveries_of_any_size_and_layout_convert(spark, tmp_path, monkeypatch,
     assert_same_rows(stored, RECORDS)
 
 
+@pytest.mark.parametrize("batch_rows", [3, 55])
+def test_batches_may_end_anywhere_in_a_range(spark, tmp_path, monkeypatch, batch_rows):
+    monkeypatch.setattr(sas, "BATCH_ROWS", batch_rows)
+    (tmp_path / "month").write_bytes(sas_file(WIDTHS, RECORDS, "<"))
+    source = files.describe(spark, str(tmp_path / "month"))
+    rows = sas.read_sas(spark, [source], sas.sas_schema(source.path), PAGE_BYTES)
+    assert_same_rows(rows.drop(sas.PATH_COLUMN), RECORDS)
+
+
 def test_damaged_files_are_refused(spark, tmp_path):
     # Both files are made up, and broken on purpose.
     (tmp_path / "cut.sas7bdat").write_bytes(sas_file(WIDTHS, RECORDS, "<")[:-PAGE_BYTES])

@@ -132,7 +132,8 @@ def test_an_older_amendment_counts_but_does_not_win(spark, amendment_feed, outpu
     )
     table = VersionedTable(spark, output)
     for records in runs:
-        await_all(amendments.start_latest_amendments(amendment_feed.deliver(records), table, progress))
+        stream = amendment_feed.deliver(records)
+        await_all(amendments.start_latest_amendments(stream, table, progress))
     columns = "arrival_id", "amendment_id", "withdrawn", "amendment_count", "gender"
     assert_same_rows(table.read().select(*columns), [(1, 5, True, 2, None), (2, 8, False, 2, "M")])
 
@@ -149,9 +150,10 @@ def test_departures_match_whichever_side_comes_first(
         amendment(14, 1, "2016-02-01", depdate=day("2015-12-31")),
         amendment(15, 3, "2016-02-01", **left),
     ]
+    first, second, closed = (visit(n, "2016-01-01") for n in (1, 2, 3))
     runs = (
-        ([visit(1, "2016-01-01"), visit(3, "2016-01-01", **left)], [amendment(20, 2, "2016-01-01", **left)]),
-        ([visit(1, "2016-01-01"), visit(2, "2016-01-01")], [last_moment, last_moment, *not_matching]),
+        ([first, closed | left], [amendment(20, 2, "2016-01-01", **left)]),
+        ([first, second], [last_moment, last_moment, *not_matching]),
     )
     for arrived, amended in runs:
         streams = arrival_feed.deliver(arrived), amendment_feed.deliver(amended)

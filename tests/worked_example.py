@@ -101,7 +101,8 @@ def deliver(folder: Path) -> str:
     """Write two arrival files and the three CSV files into a folder."""
     for name, records in ARRIVALS.items():
         pq.write_table(arrow_table(schemas.ARRIVAL_CORE, records), folder / f"{name}.parquet")
-    for path, text in zip(LookupFiles.in_folder(str(folder)), (AIRPORTS, DEMOGRAPHICS, TEMPERATURES)):
+    texts = AIRPORTS, DEMOGRAPHICS, TEMPERATURES
+    for path, text in zip(LookupFiles.in_folder(str(folder)), texts):
         Path(path).write_text(text)
     return str(folder)
 

@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from landfall.cli import checks, deliveries, loads, models, reports, streams
 from landfall.session import create_session
 
@@ -40,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command.run(create_session(f"landfall {args.command.name}"), args)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -100,6 +100,13 @@ FROM (
     SELECT arrival_id, arrival_date, {_label("country", _as_code("i94res"))} AS residence
     FROM {DATED_ARRIVALS})"""
 
+HOME_MONTHS = f"""(
+    SELECT i94res, residence, month(dt) AS month_no, avg(average_temperature) AS home_temperature
+    FROM (
+        SELECT DISTINCT i94res, {_label("country", _as_code("i94res"))} AS residence FROM arrivals)
+    JOIN temperatures ON upper(country) = upper(residence)
+    WHERE isfinite(average_temperature) AND year(dt) = 2012 GROUP BY ALL)"""
+
 ENRICHED_WITHOUT_FANOUT = f"""
 WITH port_stations AS (
     SELECT iata_code AS i94port, n.* FROM ({NEAREST_STATIONS}) n JOIN airports USING (ident)

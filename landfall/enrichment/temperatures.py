@@ -8,16 +8,20 @@ from landfall.enrichment.labels import labels_of, unique_labels
 from landfall.enrichment.lookups import STATE_FIGURES, dated_in, port_cities, state_code_figures
 from landfall.functions.arrivals import arrival_date
 from landfall.functions.values import all_present, is_finite
-from landfall.operators.joins import join_lookup, measure
+from landfall.operators.joins import Lookup, join_lookup, measure
 from landfall.schemas import CLIMATE_YEAR
 from landfall.storage.workspace import checkpoint
 
 
-def with_home_temperature(
-    arrivals: DataFrame, code_labels: DataFrame, temperatures: DataFrame, year: int = CLIMATE_YEAR
+def residence_names(code_labels: DataFrame) -> Lookup:
+    """The country of `residence` that each i94res stands for."""
+    return measure(labels_of(unique_labels(code_labels), "residence", numeric=True))
+
+
+def home_temperatures(
+    residences: Lookup, temperatures: DataFrame, year: int = CLIMATE_YEAR
 ) -> DataFrame:
-    """Add arrival_date, the country of `residence`, and its mean temperature in that month."""
-    residences = measure(labels_of(unique_labels(code_labels), "residence", numeric=True))
+    """Per i94res, `residence` and month_no: the mean of the country's readings in `year`."""
     # Sums come first, so that only distinct spellings are upper-cased and not every reading.
     country_months = (
         _finite_readings(temperatures, year)
@@ -25,12 +29,20 @@ def with_home_temperature(
         .agg(F.sum("average_temperature").alias("total"), F.count("*").alias("readings"))
         .withColumn("country", F.upper("country"))
     )
-    countries = residences.rows.select("i94res", F.upper("residence").alias("country"))
-    home_months = (
-        join_lookup(country_months, residences.derived(countries), ["country"])
-        .groupBy("i94res", "month_no")
+    countries = residences.rows.withColumn("country", F.upper("residence"))
+    return (
+        country_months.join(countries, "country")
+        .groupBy("i94res", "residence", "month_no")
         .agg((F.sum("total") / F.sum("readings")).alias("home_temperature"))
     )
+
+
+def with_home_temperature(
+    arrivals: DataFrame, code_labels: DataFrame, temperatures: DataFrame, year: int = CLIMATE_YEAR
+) -> DataFrame:
+    """Add arrival_date, the country of `residence`, and its mean temperature in that month."""
+    residences = residence_names(code_labels)
+    home_months = home_temperatures(residences, temperatures, year).drop("residence")
     named = join_lookup(_dated(arrivals), residences, ["i94res"], "left")
     return join_lookup(named, home_months, ["i94res", "month_no"], "left").drop("month_no")
 

@@ -1,4 +1,4 @@
-"""Tests and conversions for single values."""
+"""Tests, conversions and aggregates for numbers and texts."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 UNSIGNED_DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 
+# Means that differ by less than this share differ only through the order of summation.
+_SAME_VALUE = 1e-13
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -39,6 +42,16 @@ def sum_where(condition: Column, number: Column | str) -> Column:
     return F.sum(F.when(condition, as_column(number)).otherwise(0))
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Aggregate over rows that have both numbers or neither: Pearson's coefficient.
+
+    It is null if either is constant, where `corr` would fail or magnify a float's last digits.
+    """
+    varies = [F.max(side) - F.min(side) > _SAME_VALUE * F.max(F.abs(side)) for side in (x, y)]
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(and_(*varies), pearson)
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches. A trailing line break, which `$` allows, does not."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")

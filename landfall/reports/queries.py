@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.enrichment.lookups import Lookups
+from landfall.enrichment.temperatures import home_temperatures, residence_names
 from landfall.functions.arrivals import season_span
 from landfall.plans.amendments import version_history
 from landfall.plans.full_load import build_from_tables
@@ -13,6 +14,7 @@ from landfall.reports import (
     crosstabs,
     exploration,
     flows,
+    home_climate,
     ports,
     restatements,
     states,
@@ -112,6 +114,13 @@ def state_demand_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.demand_correlations(*read_tables(spark, data_dir, "arrivals", "demographics"))
 
 
+def home_climate_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country of residence, whether its tourists come when it is warm or cold at home."""
+    code_labels, temperatures = read_tables(spark, data_dir, "code_labels", "temperatures")
+    at_home = home_temperatures(residence_names(code_labels), temperatures)
+    return home_climate.climate_and_demand(_arrivals(spark, data_dir), at_home)
+
+
 def stay_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long visitors stay, by country of residence and visa class."""
     return stays.stay_summary(_arrivals(spark, data_dir))

@@ -1,6 +1,6 @@
 """The reports in DuckDB SQL."""
 
-from landfall.enrichment.sql import ANALYTIC_ROWS
+from landfall.enrichment.sql import ANALYTIC_ROWS, HOME_MONTHS
 from landfall.functions.sql import ARRIVAL_DATE, DATED_ARRIVALS, DEPARTURE_DATE, LAST_ALLOWED_DAY
 
 _FOREIGN_ROWS = f"(SELECT * FROM ({ANALYTIC_ROWS}) WHERE origin_country <> 'United States')"
@@ -118,6 +118,18 @@ DEMAND_CORRELATIONS = " UNION ALL ".join(
     for figure in ("total_population", "foreign_born", "average_household_size", "median_age")
 )
 
+CLIMATE_AND_DEMAND = f"""
+WITH tourists AS (
+    SELECT i94res, month(arrival_date) AS month_no, count(*) AS n FROM {DATED_ARRIVALS}
+    WHERE year(arrival_date) = 2016 AND i94visa = 2 GROUP BY ALL)
+SELECT i94res, residence, count(*) AS months, CAST(sum(n) AS BIGINT) AS tourist_rows,
+    CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM (
+    SELECT *, home_temperature AS x, coalesce(n, 0) / total AS y FROM {HOME_MONTHS}
+    JOIN (SELECT month_no, sum(n) AS total FROM tourists GROUP BY ALL) USING (month_no)
+    LEFT JOIN tourists USING (i94res, month_no))
+GROUP BY i94res, residence HAVING sum(n) > 0"""
+
 STAY_SUMMARY = f"""
 SELECT i94res, i94visa, count(*) AS records, count(stay) AS stays, avg(stay) AS mean_days,
     quantile_cont(stay, 0.5) AS median_days, quantile_cont(stay, 0.9) AS p90_days

@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.enrichment.lookups import STATE_FIGURES
-from landfall.functions.values import all_present, finite
+from landfall.functions.values import all_present, correlation, finite
 from landfall.schemas import VISA_CLASSES
 
-# Means that differ by less than this share differ only through the order of summation.
-_SAME_MEAN = 1e-13
-
 
 def weighted_demographics(demographics: DataFrame, arrivals: DataFrame) -> DataFrame:
     """State figures in which each city counts once and by its population.
@@ -66,11 +63,9 @@ def demand_correlations(arrivals: DataFrame, demographics: DataFrame) -> DataFra
 
     x = F.col("x")
     y = F.when(x.isNotNull(), F.coalesce(F.col("arrivals")[F.col("visa_code")], F.lit(0)))
-    varies = (F.max(x) - F.min(x) > _SAME_MEAN * F.max(F.abs(x))) & (F.max(y) > F.min(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return (
         observations.unionByName(every_figure, allowMissingColumns=True)
         .withColumn("visa_code", F.explode(F.lit(visas)))
         .groupBy("visa_code", "figure")
-        .agg(F.count(x).alias("states"), F.when(varies, pearson).alias("correlation"))
+        .agg(F.count(x).alias("states"), correlation(x, y).alias("correlation"))
     )

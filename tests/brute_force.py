@@ -43,3 +43,26 @@ def edit_distance(a: str, b: str) -> int:
         for column, other in enumerate(b):
             row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (own != other)))
     return row[-1]
+
+
+def csv_fields(line: str) -> list[str | None] | None:
+    """A comma-separated line read character by character; None if a quote is out of place."""
+    fields, state = [""], "start"
+    for character in line:
+        if state == "inside":
+            if character == '"':
+                state = "closed"
+            else:
+                fields[-1] += character
+        elif character == ",":
+            fields.append("")
+            state = "start"
+        elif character == '"' and state != "bare":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "inside"
+        elif character != '"' and state != "closed":
+            fields[-1] += character
+            state = "bare"
+        else:
+            return None
+    return None if state == "inside" else [field or None for field in fields]

@@ -67,6 +67,7 @@ STATEMENTS = {
     reports.frequent_routes: reports_sql.FREQUENT_ROUTES,
     reports.state_weighted_demographics: reports_sql.WEIGHTED_DEMOGRAPHICS,
     reports.state_demand_correlations: reports_sql.DEMAND_CORRELATIONS,
+    reports.home_climate_demand: reports_sql.CLIMATE_AND_DEMAND,
     reports.stay_length_summary: reports_sql.STAY_SUMMARY,
     reports.approx_stay_quantiles: reports_sql.STAY_QUANTILES,
     reports.visitors_present_daily: reports_sql.VISITORS_PRESENT,

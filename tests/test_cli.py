@@ -40,6 +40,7 @@ def test_build_check_and_query(run, result, capsys, caplog):
     assert run(f"build {EXAMPLE} --output {{out}}") == 1
 
     assert run("check-nulls --table {out}") == 0
+    assert run("check-nulls --table {tmp}/absent") == 1
     assert run("check-nulls --table {out} --columns stay_state departure_date") == 1
     assert "departure_date is null in 2 rows" in caplog.text
     assert run("sql --table {out} 'SELECT count(*) AS n FROM immigration_table'") == 0

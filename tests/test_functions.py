@@ -1,11 +1,13 @@
 """Column expressions, on the values where a mistake is most likely."""
 
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions import arrivals, dates, delimited, values
+from tests.brute_force import csv_fields
 from tests.support import INF, NAN, frame, rows_of
 
 
@@ -71,6 +73,10 @@ def test_numbers_in_text(check):
     check("string", values.parse_integer, integers | dict.fromkeys(misfits))
 
 
+def field_texts(line):
+    return F.transform(delimited.split_fields(line, ","), delimited.field_text)
+
+
 def test_csv_fields(check):
     cases = {
         "a,,c": ["a", None, "c"],
@@ -80,8 +86,9 @@ def test_csv_fields(check):
     }
     # Made-up lines with broken quoting.
     broken = ['a"b,c', '"a"b,c', '"a,b', 'a, "b"', '"""']
+    check("string", field_texts, cases | dict.fromkeys(broken))
 
-    def texts(line):
-        return F.transform(delimited.split_fields(line, ","), delimited.field_text)
 
-    check("string", texts, cases | dict.fromkeys(broken))
+def test_every_short_csv_line(check):
+    lines = ["".join(line) for length in range(8) for line in product('a,"\r', repeat=length)]
+    check("string", field_texts, {line: csv_fields(line) for line in lines})

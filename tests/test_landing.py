@@ -62,7 +62,7 @@ def test_a_folder_lands_without_its_subfolders(spark, tmp_path):
 
 @pytest.mark.parametrize("name, encode", [("t.csv", bytes), ("t.csv.gz", gzip.compress)])
 def test_landed_lines_keep_their_order_and_malformed_ones_their_text(spark, tmp_path, name, encode):
-    # The first two records are malformed on purpose.
+    # Made-up records, malformed on purpose.
     broken = ["2012-13-01,1,0,A,B,1N,1E", 'x"y']
     lines = ["dt,other,headings", *broken, "", *[f"2012-01-01,{n},,A,B,1N,1E" for n in range(30)]]
     (tmp_path / name).write_bytes(encode("\r\n".join(lines).encode()))

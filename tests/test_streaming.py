@@ -111,6 +111,13 @@ def test_weekly_counts_survive_a_crash_after_publishing(spark, arrival_feed, out
     assert_same_rows(table.read(), weeks)
 
 
+def test_a_batch_is_not_stored_as_one_file_per_task(spark, arrival_feed, output, progress):
+    stream = arrival_feed.deliver([visit(n, "2016-05-01", i94port=str(n)) for n in range(20)])
+    table = VersionedTable(spark, output)
+    await_all(counts.start_weekly_port_counts(stream, table, progress))
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_ranking_is_refreshed_after_every_batch(spark, arrival_feed, output, progress):
     demographics = frame(spark, schemas.DEMOGRAPHICS, [{"state_code": "NY", "foreign_born": 7}])
     table, may = VersionedTable(spark, output), date(2016, 5, 1)

@@ -147,7 +147,7 @@ def list_unused(spark: SparkSession, args: Namespace) -> None:
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return arrival_files(spark, args).read(["arrival_id", *schemas.CORE_FIELDS])
+    return arrival_files(spark, args).read(["arrival_id", "file_month", *schemas.CORE_FIELDS])
 
 
 COMMANDS = (

@@ -66,6 +66,18 @@ class HotKeys:
         return rows.join(F.broadcast(self.hashes), _hash(self.keys) == F.col("_hash"), how)
 
 
+def distinct_within(rows: DataFrame, key: str, /, **placement: Column) -> DataFrame:
+    """The distinct rows, partitioned by expressions of their `key`, in one shuffle instead of two.
+
+    That shuffle combines nothing on the map side, so the copies of hot keys are removed before it.
+    """
+    hot_keys = HotKeys.of(rows, [key])
+    if hot_keys.tasks:
+        ordinary, hot = hot_keys.split(rows)
+        rows = ordinary.union(hot.distinct())
+    return rows.withColumns(placement).repartition(*placement).distinct().drop(*placement)
+
+
 def _hash(keys: StructType) -> Column:
     """Equal keys must hash alike on both sides of a join, also if their types differ."""
     return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in keys])

@@ -42,10 +42,9 @@ def number_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     """
     hot_keys = HotKeys.of(rows, [key])
     if not hot_keys.tasks:
-        return _number(rows.repartition(key).distinct(), [key], order)
+        return _number(rows, [key], order)
 
     ordinary, hot = hot_keys.split(rows)
-    numbered = _number(ordinary.repartition(key).distinct(), [key], order)
     in_slices = hot.distinct().repartitionByRange(hot_keys.tasks, key, *order)
     sliced = materialize(in_slices.withColumn("_slice", F.spark_partition_id()), "slices")
     in_order = Window.partitionBy(key).orderBy("_slice")
@@ -64,11 +63,17 @@ def number_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
         (F.col("position") + F.col("_before")).alias("position"),
         F.coalesce("next", "_next_slice").alias("next"),
     )
-    return numbered.unionByName(rejoined)
+    return _number(ordinary, [key], order).unionByName(rejoined)
 
 
 def _number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The sort puts copies of a row side by side, so keeping the last of them is a distinct."""
     window = Window.partitionBy(*keys).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    position = F.count(order[0]).over(so_far)
-    return rows.withColumns({"position": position, "next": F.lead(order[0]).over(window)})
+    from_zero = F.first(order[0]).over(so_far).isNull().cast("int")
+    place = F.struct(*order)
+    ranked = rows.withColumns(
+        {"position": F.dense_rank().over(window) - from_zero, "next": F.lead(place).over(window)}
+    )
+    last_copies = ranked.where(~F.col("next").eqNullSafe(place))
+    return last_copies.withColumn("next", F.col("next")[order[0]])

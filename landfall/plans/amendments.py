@@ -4,25 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.arrivals import is_withdrawal
+from landfall.operators.hot_keys import distinct_within
 from landfall.operators.joins import join_lookup, measure_with
 from landfall.operators.upsert import part_names, upsert
 from landfall.operators.windows import number_in_order
 from landfall.schemas import CORE_FIELDS
-from landfall.storage.versioned import VersionedTable, gathered
+from landfall.storage.versioned import VersionedTable
 
 # Of two amendments of a record, the one that is greater in these columns is the newer.
 AMENDMENT_ORDER = ("issued_at", "amendment_id")
 
-_ID_BLOCK_BITS = 20
-_ID_PARTS = 1024
-
 
 def record_part() -> Column:
-    """The part of a table keyed by arrival_id.
+    """The part of a table keyed by arrival_id. Stored tables depend on it, so it must not change.
 
     Runs of about a million ids share a part, so amendments of recent records touch few parts.
     """
-    return F.pmod(F.shiftright("arrival_id", _ID_BLOCK_BITS), _ID_PARTS)
+    return _id_bucket(run_bits=20, buckets=1024)
 
 
 def newest_amendment() -> Column:
@@ -39,8 +37,11 @@ def winning_amendments(amendments: DataFrame) -> DataFrame:
 def store_records(table: VersionedTable, arrivals: DataFrame) -> None:
     """Start the table of records that `merge_amendments` keeps up to date."""
     table.require_new()
-    records = _as_versions(arrivals).distinct().withColumn("delivered", F.lit(True))
-    table.publish(table.write(gathered(records, record_part()), record_part()))
+    # A part is too large for one task, so it is written in shares.
+    share = _id_bucket(run_bits=12, buckets=32)
+    needed = arrivals.select("arrival_id", *CORE_FIELDS)
+    records = _as_versions(distinct_within(needed, "arrival_id", part=record_part(), share=share))
+    table.publish(table.write(records.withColumn("delivered", F.lit(True)), record_part()))
 
 
 def merge_amendments(table: VersionedTable, amendments: DataFrame) -> None:
@@ -97,6 +98,11 @@ def version_history(arrivals: DataFrame, amendments: DataFrame) -> DataFrame:
     )
 
 
+def _id_bucket(run_bits: int, buckets: int) -> Column:
+    """Runs of consecutive ids, dealt evenly into buckets whatever the gaps between them."""
+    return F.pmod(F.hash(F.shiftright("arrival_id", run_bits)), buckets)
+
+
 def _as_versions(arrivals: DataFrame) -> DataFrame:
     return arrivals.select(
         "arrival_id",

@@ -22,10 +22,9 @@ _KEY = ("arrival_id",)
 
 
 def store_by_month(table: VersionedTable, arrivals: DataFrame, lookups: Lookups) -> None:
-    """Start the table."""
+    """Start the table, from arrivals that have their arrival_id and file_month."""
     table.require_new()
-    rows = enrich_arrivals(arrivals, lookups, _KEY)
-    _replace_months(table, rows, [], shuffled=not lookups.fit_broadcast)
+    _replace_months(table, _enriched(arrivals, lookups), [])
 
 
 def refresh_amended(table: VersionedTable, amendments: DataFrame, lookups: Lookups) -> list[str]:
@@ -48,8 +47,10 @@ def refresh_amended(table: VersionedTable, amendments: DataFrame, lookups: Looku
     months = differences.agg(part_names(_month())).first()[0]
     if months:
         kept = join_lookup(table.read(months), amended, _KEY, "anti")
-        rows = kept.unionByName(fresh.where(_month().isin(months)))
-        _replace_months(table, rows, months, shuffled=not amended.fits_broadcast)
+        if not amended.fits_broadcast:
+            kept = gathered(kept, _month())
+        added = gathered(fresh.where(_month().isin(months)), _month())
+        _replace_months(table, kept.unionByName(added), months)
     return months
 
 
@@ -65,15 +66,24 @@ def reload_period(
     months = [name for name in table.folders if str(first)[:7] <= name <= str(last)[:7]]
     kept = table.read(months).where(~F.col("arrival_date").between(first, last))
     in_period = arrivals.where(day_number_between("arrdate", first, last))
-    rows = enrich_arrivals(in_period, lookups, _KEY).unionByName(kept)
-    _replace_months(table, rows, months, shuffled=not lookups.fit_broadcast)
+    _replace_months(table, _enriched(in_period, lookups).unionByName(kept), months)
 
 
-def _replace_months(
-    table: VersionedTable, rows: DataFrame, months: list[str], shuffled: bool
-) -> None:
-    """Arrivals come roughly by date; only after a shuffle does each task hold every month."""
-    draft = table.write(gathered(rows, _month()) if shuffled else rows, _month())
+def _enriched(arrivals: DataFrame, lookups: Lookups) -> DataFrame:
+    """The analytic rows, laid out so that no task writes a tiny file for each of many months.
+
+    Most of a delivery arrived in its own month and is written where it is read. Only the late and
+    misdated records are shuffled.
+    """
+    rows = enrich_arrivals(arrivals, lookups, [*_KEY, "file_month"])
+    if not lookups.fit_broadcast:
+        return gathered(rows, _month()).drop("file_month")
+    on_time = F.month("arrival_date").eqNullSafe(F.col("file_month"))
+    return rows.where(on_time).union(gathered(rows.where(~on_time), _month())).drop("file_month")
+
+
+def _replace_months(table: VersionedTable, rows: DataFrame, months: list[str]) -> None:
+    draft = table.write(rows, _month())
     others = table.folders.keys() - months
     as_published = draft.rows.unionByName(table.read(others)) if others else draft.rows
     require_no_nulls(as_published, REQUIRED_COLUMNS)

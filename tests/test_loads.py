@@ -100,6 +100,14 @@ def test_amendments_may_come_late_twice_or_fail(spark, table, odd_dir):
     assert_matches_sql(amendments.current_records(table), odd_dir, MERGED_RECORDS)
 
 
+def test_late_records_do_not_leave_a_file_per_task(spark, table, example_lookups):
+    records = [visit(n, f"2016-0{n % 2 * 3 + 1}-01", file_month=4) for n in range(40)]
+    arrivals = frame(spark, schemas.ARRIVALS, records).repartition(4, "arrival_id")
+    by_month.store_by_month(table, arrivals, example_lookups)
+    assert len(table.read(["2016-01"]).inputFiles()) == 1
+    assert [table.read([month]).count() for month in ("2016-01", "2016-04")] == [20, 40]
+
+
 def test_refresh_rewrites_just_the_months_that_change(spark, table, example_lookups):
     records = [visit(1, "2016-01-05"), visit(2, "2016-04-05"), visit(3, "2015-01-05")]
     by_month.store_by_month(table, frame(spark, schemas.ARRIVALS, records), example_lookups)

@@ -90,7 +90,10 @@ def store_by_month(spark: SparkSession, args: Namespace) -> None:
 
 @command(_AMENDMENTS, *LOOKUPS, TABLE)
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the months of the analytic table that amendments change."""
+    """Rewrite the months of the analytic table that amendments change.
+
+    Give it all amendments so far, not only the new ones: it applies the newest of those it gets.
+    """
     issued = read_parquet(spark, args.amendments, schemas.AMENDMENTS)
     by_month.refresh_amended(VersionedTable(spark, args.table), issued, lookups(spark, args))
 
@@ -103,7 +106,10 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     day("--last", "the last arrival date"),
 )
 def reload(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one period of the analytic table, and leave the rest untouched."""
+    """Rebuild one period of the analytic table, and leave the rest untouched.
+
+    The period is rebuilt from the records as delivered. Run refresh afterwards if any are amended.
+    """
     table, arrivals = VersionedTable(spark, args.table), _records(spark, args)
     by_month.reload_period(table, arrivals, lookups(spark, args), args.first, args.last)
 

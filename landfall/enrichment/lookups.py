@@ -158,3 +158,9 @@ class Lookups:
             parse_lines(of_year, TEMPERATURES_CSV),
             year,
         )
+
+
+def both_editions(spark: SparkSession, data_dir: str) -> list[Lookups]:
+    """The lookups of a data folder's typed tables, and those of its later edition."""
+    builders = (Lookups.from_tables, Lookups.from_edition)
+    return concurrently(spark, [partial(build, spark, data_dir) for build in builders])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.enrichment.analytic import ANALYTIC_COLUMNS
-from landfall.enrichment.lookups import Lookups
+from landfall.enrichment.lookups import Lookups, both_editions
 from landfall.plans import amendments, by_month, temperature_history
 from landfall.plans.daily_load import Filings, load_filings
 from landfall.plans.full_load import build_from_tables
@@ -65,9 +65,10 @@ def reload_half_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the analytic table by month, and rebuild July to December with the later lookups."""
     arrivals = read_table(spark, data_dir, "arrivals")
     table = _new_table(spark, "by-month")
-    by_month.store_by_month(table, arrivals, Lookups.from_tables(spark, data_dir))
+    old, new = both_editions(spark, data_dir)
+    by_month.store_by_month(table, arrivals, old)
     period = date(TRAVEL_YEAR, 7, 1), date(TRAVEL_YEAR, 12, 31)
-    by_month.reload_period(table, arrivals, Lookups.from_edition(spark, data_dir), *period)
+    by_month.reload_period(table, arrivals, new, *period)
     return table.read().select(*ANALYTIC_COLUMNS)
 
 

@@ -1,16 +1,15 @@
 """The quality checks, run on the tables of a data folder."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.enrichment.analytic import ANALYTIC_COLUMNS, COLUMN_MEANINGS, REQUIRED_COLUMNS
-from landfall.enrichment.lookups import Lookups
+from landfall.enrichment.lookups import Lookups, both_editions
 from landfall.plans.queries import enriched_arrivals
 from landfall.quality import deliveries, gates, lookup_keys, profile, reconciliation, validation
 from landfall.schemas import CORE_FIELDS
-from landfall.session import concurrently
 from landfall.sources.tables import read_edition, read_table, read_tables
 from landfall.storage.workspace import materialize, new_location
 
@@ -67,8 +66,7 @@ def enrichment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per port, the analytic rows that would go, come or stay with the later lookups."""
-    editions = (Lookups.from_tables, Lookups.from_edition)
-    old, new = concurrently(spark, [partial(build, spark, data_dir) for build in editions])
+    old, new = both_editions(spark, data_dir)
     return reconciliation.edition_impact(read_table(spark, data_dir, "arrivals"), old, new)
 
 

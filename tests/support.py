@@ -82,7 +82,11 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
-    assert_same_rows(result, expected)
+    try:
+        assert_same_rows(result, expected)
+    except AssertionError as difference:
+        difference.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def _plain(value):

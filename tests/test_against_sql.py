@@ -1,5 +1,7 @@
 """Every report that SQL can state, compared with that statement as DuckDB runs it."""
 
+from functools import partial
+
 import pytest
 
 from landfall.climate import queries as climate
@@ -12,6 +14,7 @@ from landfall.quality import queries as quality
 from landfall.quality import sql as quality_sql
 from landfall.reports import queries as reports
 from landfall.reports import sql as reports_sql
+from landfall.session import concurrently
 from landfall.sources import queries as sources
 from landfall.sources import sql as sources_sql
 from tests.support import assert_matches_sql
@@ -91,11 +94,18 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, odd_dir, empty_dir):
+    """A session for each data folder, so that their views stay apart when they run side by side."""
+    return {data_dir: spark.newSession() for data_dir in (sample_dir, odd_dir, empty_dir)}
+
+
 @pytest.mark.parametrize("report", STATEMENTS)
-def test_report_equals_its_sql(spark, request, report, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(report(spark, data_dir), data_dir, STATEMENTS[report])
+def test_report_equals_its_sql_on_sample_odd_and_empty_tables(spark, sessions, report):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(report(sessions[data_dir], data_dir), data_dir, STATEMENTS[report])
+
+    concurrently(spark, [partial(compare, data_dir) for data_dir in sessions])
 
 
 @pytest.mark.parametrize("report", SIZE_DEPENDENT)

@@ -53,9 +53,10 @@ def link_travellers(arrivals: DataFrame) -> DataFrame:
     """
     numbers = {"traveller": traveller_number(), "admission": admission_number()}
     rows = arrivals.withColumns(numbers).select("arrival_id", *numbers)
-    shared = concurrently(rows.sparkSession, [partial(_first_records, rows, n) for n in numbers])
-    for number, firsts in zip(numbers, shared):
-        rows = join_lookup(rows, firsts, [number], "left", many_nulls=number == "traveller")
+    steps = [partial(_first_records, rows, number) for number in numbers]
+    by_traveller, by_admission = concurrently(rows.sparkSession, steps)
+    rows = join_lookup(rows, by_traveller, ["traveller"], "left", many_nulls=True)
+    rows = join_lookup(rows, by_admission, ["admission"], "left")
     node = F.coalesce("first_of_traveller", "first_of_admission").alias("node")
     records = materialize(rows.select("arrival_id", node, "first_of_admission").distinct(), "links")
     return join_lookup(records, _travellers(records), ["node"], "left", many_nulls=True).select(

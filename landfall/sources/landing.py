@@ -27,7 +27,7 @@ from landfall.sources.byte_ranges import (
     open_file,
 )
 from landfall.storage import files
-from landfall.storage.versioned import Versions, new_data_folder
+from landfall.storage.versioned import Versions
 from landfall.storage.workspace import new_location
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def land_file(
     if versions.content.get("size") == size and versions.content["checksum"] == checksum():
         log.info("%s is up to date", target)
         return
-    folder = new_data_folder()
+    folder = versions.new_data_folder()
     copied = checksum(copy_to=files.qualify(spark, files.child(target, folder)))
     versions.publish({"copy": folder, "size": size, "checksum": copied})
     log.info("Landed %s as %s", source, target)

@@ -66,6 +66,14 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return list_prefix(spark, child(folder, ""))
 
 
+def holds_data(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a file, or a folder with anything that is not hidden."""
+    if not exists(spark, location):
+        return False
+    is_file = not describe(spark, location).is_folder
+    return is_file or any(not entry.is_hidden for entry in list_folder(spark, location))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = _resolve(spark, location)
     stream = system.open(path)

@@ -32,6 +32,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
+        self._location = location
         self._folder = files.child(location, "_versions")
         published = [e.name for e in files.list_folder(spark, self._folder) if not e.is_hidden]
         self.number = max((int(name.removesuffix(".json")) for name in published), default=0)
@@ -39,6 +40,16 @@ class Versions:
         if self.number:
             self.content = json.loads(files.read_text(spark, self._file(self.number)))
 
+    def new_data_folder(self) -> str:
+        """A folder for one write, relative to the location.
+
+        The underscore hides it from a plain Parquet read, which would mix versions. A location
+        with plain files is refused, since a first version would hide them from readers.
+        """
+        if not self.number and files.holds_data(self._spark, self._location):
+            raise FileExistsError(f"{self._location} holds plain files, which cannot be changed")
+        return f"_data/{uuid.uuid4().hex}"
+
     def publish(self, content: dict[str, Any]) -> None:
         """Add the next version. Fails if someone else has added it in the meantime."""
         files.create_text(self._spark, self._file(self.number + 1), json.dumps(content))
@@ -48,14 +59,6 @@ class Versions:
         return files.child(self._folder, f"{number}.json")
 
 
-def new_data_folder() -> str:
-    """A folder for one write, relative to its table.
-
-    The underscore hides it from a plain Parquet read of the table, which would mix versions.
-    """
-    return f"_data/{uuid.uuid4().hex}"
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -111,7 +114,7 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, part: Column | str) -> Draft:
         """Write rows, unseen by readers, as the part of that name or the parts a column names."""
-        folder = new_data_folder()
+        folder = self._versions.new_data_folder()
         target = files.child(self.location, folder)
         if isinstance(part, str):
             rows.write.parquet(files.child(target, f"{_PART}={quote(part, safe='')}"))

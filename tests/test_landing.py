@@ -48,6 +48,14 @@ def test_a_copy_is_replaced_only_if_it_differs_and_may_be(spark, source, tmp_pat
     assert landed_bytes(spark, target) == AWKWARD[::-1]
 
 
+def test_a_file_that_was_not_landed_is_not_replaced(spark, source, tmp_path):
+    target = tmp_path / "other.csv"
+    target.write_text("kept")
+    with pytest.raises(FileExistsError, match="plain files"):
+        land_file(spark, str(source), str(target))
+    assert target.read_text() == "kept"
+
+
 def test_a_folder_lands_without_its_subfolders(spark, tmp_path):
     inbox, area = tmp_path / "inbox", str(tmp_path / "area")
     (inbox / "deeper").mkdir(parents=True)

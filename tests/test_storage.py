@@ -38,6 +38,14 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     assert read_stored(spark, str(tmp_path)).count() == 1
 
 
+def test_a_plain_folder_is_not_taken_over(spark, tmp_path):
+    location = str(tmp_path / "plain")
+    spark.range(3).write.parquet(location)
+    with pytest.raises(FileExistsError, match="plain files"):
+        VersionedTable(spark, location).write(spark.range(1), "all")
+    assert read_stored(spark, location).count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get(SHARED_FOLDER_SETTING)
     assert all(folder in path for path in materialize(spark.range(3), "numbers").inputFiles())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import Lookup, join_lookup, measure
-from landfall.storage.workspace import materialize
+from landfall.storage.workspace import Scratch
 
 _EDGES_PER_MERGE = 1_000_000
 
@@ -25,20 +25,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are non-null longs. A component is named by one of its nodes; which one is open.
     """
-    edges = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
     steps: list[Lookup] = []
-    while not steps or not edges.isEmpty():
-        leaders = measure(_choose_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        renamed = _rename(_rename(edges, "a", leaders), "b", leaders)
+    with Scratch(edges.sparkSession, "components") as scratch:
         # A written table, unlike a checkpoint, also resets Spark's size estimates, which would
         # otherwise be multiplied with each other pass after pass.
-        edges = materialize(
-            renamed.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct(),
-            "edges",
-        )
+        edges, count = scratch.keep_counted(_proper(edges))
+        while count or not steps:
+            # The more edges a task holds, the more it can merge.
+            filled = edges.coalesce(count // _EDGES_PER_MERGE + 1)
+            leaders = measure(_choose_leaders(filled, seed=len(steps)))
+            steps.append(leaders)
+            renamed = _rename(_rename(edges, "a", leaders), "b", leaders)
+            edges, count = scratch.keep_counted(_proper(renamed))
 
     final = steps.pop()
     for leaders in reversed(steps):
@@ -46,6 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final.rows.select("node", F.col("leader").alias("component"))
 
 
+def _proper(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes, once."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node the lowest-ranked node that some task can connect it to."""
 

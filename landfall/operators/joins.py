@@ -84,12 +84,14 @@ def join_lookup(
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.rows), list(keys), how)
     if many_nulls and how in ("left", "anti"):
-        joined = _salted_join(facts.where(all_present(keys)), lookup.rows, list(keys), how)
+        joined = salted_join(facts.where(all_present(keys)), lookup.rows, list(keys), how)
         return joined.unionByName(facts.where(~all_present(keys)), allowMissingColumns=True)
-    return _salted_join(facts, lookup.rows, list(keys), how)
+    return salted_join(facts, lookup.rows, list(keys), how)
 
 
-def _salted_join(facts: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """A shuffle join in which a hot key, null included, gets as many tasks as its facts need.
 
     Only the hot keys' rows of `other` are copied. The salt is the number of the partition a fact

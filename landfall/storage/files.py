@@ -104,6 +104,13 @@ def upload(spark: SparkSession, local_path: str, location: str) -> None:
     system.copyFromLocalFile(delete_source, overwrite, source, path)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself created in this run."""
+    system, path = _resolve(spark, folder)
+    recursive = True
+    system.delete(path, recursive)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -61,6 +61,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_location(rows.sparkSession, label))
 
 
+class Scratch:
+    """A new folder for the tables that a computation needs only until it has stored its result.
+
+    Leaving the `with` block removes the folder, so nothing that is returned may still read it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_location(spark, label)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        files.remove_own_folder(self._spark, self._folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return store(rows, files.child(self._folder, uuid.uuid4().hex))
+
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        kept = self.keep(rows)
+        return kept, kept.count()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once; quicker than `materialize` where column pruning gains nothing."""
     shared_folder(rows.sparkSession)

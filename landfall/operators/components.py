@@ -79,18 +79,22 @@ def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _lowest_connected(edges: pa.Table) -> pa.RecordBatch:
-    """Union-find on arrays. Nodes are numbered by rank, so a root is its tree's lowest."""
     ends = np.concatenate([edges["a"], edges["b"]])
     ranks = np.concatenate([edges["rank_a"], edges["rank_b"]])
     nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(ranks[first_seen])
     nodes = nodes[by_rank]
     a, b = np.argsort(by_rank)[numbers].reshape(2, -1)
-    root = np.arange(len(nodes))
+    return pa.record_batch({"node": nodes, "leader": nodes[lowest_reachable(len(nodes), a, b)]})
+
+
+def lowest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: for nodes numbered from 0, the lowest that edges connect each to."""
+    root = np.arange(nodes)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, above := root[root]):
             root = above
         apart = root[a] != root[b]
         a, b = root[a][apart], root[b][apart]
-    return pa.record_batch({"node": nodes, "leader": nodes[root]})
+    return root

@@ -116,10 +116,11 @@ def _fold(changes: DataFrame, *keys: str) -> DataFrame:
     """The one change that has the effect of each group's changes in sequence."""
     log = F.col("log")
     since_replaced = F.array_position(F.reverse(log["appends"]), False).cast("int")
-    standing = F.when(since_replaced == 0, log).otherwise(F.slice(log, -since_replaced, F.size(log)))
+    only_appends = since_replaced == 0
+    standing = F.when(only_appends, log).otherwise(F.slice(log, -since_replaced, F.size(log)))
     change = F.struct(
         F.element_at(log, -1)["seq"].alias("seq"),
-        (since_replaced == 0).alias("appends"),
+        only_appends.alias("appends"),
         F.array_join(standing["text"], "").alias("text"),
         F.try_element_at(F.array_compact(log["role"]), F.lit(-1)).alias("role"),
     )
@@ -130,13 +131,12 @@ def _fold(changes: DataFrame, *keys: str) -> DataFrame:
 def _concatenate(pieces: DataFrame, keys: list[str], order: str, opening: str = "") -> DataFrame:
     """Join each group's formatted pieces in order, moving their loss spans along."""
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum(F.length("formatted")).over(before), F.lit(0)) + len(opening)
-    moved = F.transform(
-        "loss_spans", lambda span: _span(span["start"] + F.col("shift"), span["end"] + F.col("shift"))
-    )
+    preceding = F.coalesce(F.sum(F.length("formatted")).over(before), F.lit(0))
+    shift = F.col("preceding") + len(opening)
+    moved = F.transform("loss_spans", lambda span: _span(span.start + shift, span.end + shift))
     piece = F.struct(order, "formatted", moved.alias("loss_spans"))
     return (
-        pieces.withColumn("shift", shift)
+        pieces.withColumn("preceding", preceding)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(

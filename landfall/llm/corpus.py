@@ -1,8 +1,12 @@
-"""What the operators share: telling rows apart, holding some out, and removing some."""
+"""What the operators share: reading texts, telling rows apart, holding out and removing some."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.arrays import BATCH_BYTES, bounded_batches
 from landfall.operators.joins import join_lookup, measure_with
 
 
@@ -22,6 +26,18 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(id_text.cast("binary")) % folds == fold
 
 
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = BATCH_BYTES
+) -> Callable[[Column | str], Column]:
+    """A column function from one that gives a value per text and is fed bounded batches."""
+
+    def in_batches(texts: pa.Array) -> pa.Array:
+        batches = bounded_batches([pa.record_batch({"text": texts})], limit=limit)
+        return pa.concat_arrays([compute(batch["text"]) for batch in batches])
+
+    return F.arrow_udf(in_batches, result_type)
+
+
 def wrapped(docs: DataFrame, /, **columns: Column) -> DataFrame:
     """Each row as the struct `document`, beside its `key` and columns that cannot clash with it."""
     beside = [column.alias(name) for name, column in columns.items()]

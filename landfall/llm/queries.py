@@ -5,10 +5,18 @@ The vocabulary files are taken from the folder that the variable TOKENIZER_DIR n
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import exact_dedup, packing, sentence_pieces
+from landfall.llm.corpus import in_fold
+from landfall.llm.language import LanguageModel
+from landfall.llm.near_dedup import NearDedup
+from landfall.llm.neighbours import ForestIndex
+from landfall.llm.pii import PiiDetector
+from landfall.llm.pii_patterns import KINDS
+from landfall.llm.quality import QualityModel
+from landfall.llm.word_model import WordModel
 from landfall.sources.tables import table_location
 from landfall.storage.files import escape_glob
 
@@ -18,6 +26,11 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 
+LEAST_GOOD_SCORE = 0.3
+
+NEIGHBOURS = 20
+IDS_PER_QUERY = 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(table_location(data_dir, name)))
@@ -53,3 +66,66 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(sentence_pieces.decoded("ids", model_file), 256).alias("decoded_sha256"),
         F.crc32("boundaries").alias("boundaries_crc32"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those that share 80 % of their four-word shingles."""
+    return NearDedup(shingle_words=4).find(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages, by a model from which a quarter of them are held out."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    verdict = LanguageModel.fit(docs.where(~held_out)).identify("text")
+    return docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict")).select(
+        "doc_id",
+        "held_out",
+        "verdict.lang_pred",
+        "verdict.score",
+        F.to_json("verdict.proportions").alias("proportions"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model from which a fifth of the labels are held out."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, 5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = QualityModel.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    score = model.assess("text").score.alias("score")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_GOOD_SCORE).cast("int"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, by a model from which a seventh of them are held out."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 7)
+    scores = WordModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 of all other embeddings with the largest inner products."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    wanted = vectors.where(F.col("vec_id") % IDS_PER_QUERY == 0)
+    return ForestIndex.build(vectors, NEIGHBOURS).search(wanted)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the patterns' ones."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def counted(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", PiiDetector.fit_to_patterns(docs).spans("text").alias("found"))
+    base = F.filter("found", lambda span: span.base)
+    return found.select(
+        "doc_id",
+        *[counted(base, kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )

@@ -20,7 +20,7 @@ from landfall.llm import tagger
 from landfall.llm.adam import Weights, minimise
 from landfall.llm.arrays import BATCH_BYTES, Ragged, ranges
 from landfall.llm.corpus import text_function
-from landfall.llm.pii_examples import examples, sample_windows
+from landfall.llm.pii_examples import Window, examples, sample_windows
 from landfall.llm.pii_patterns import KINDS, Span, base_spans, is_plausible
 
 SAMPLE_WINDOWS = 8192
@@ -37,15 +37,6 @@ _ARROW_SPANS = pa.list_(
 )
 
 
-def pattern_spans(text: Column | str) -> Column:
-    """The spans (kind, start, end, base) that the patterns alone find; none in a null text."""
-
-    def find(texts: pa.Array) -> pa.Array:
-        return pa.array([base_spans(text or "") for text in texts.to_pylist()], _ARROW_SPANS)
-
-    return text_function(find, _SPANS)(text)
-
-
 @dataclass(frozen=True)
 class PiiDetector:
     weights: Weights
@@ -56,19 +47,12 @@ class PiiDetector:
 
         Null texts and null lists are empty. Without rows, only made-up values are learned from.
         """
-        symbols, tags = examples(sample_windows(labelled, sample), _EXAMPLES)
-        draw = np.random.default_rng(0)
-
-        def on_next_batch(weights: Weights) -> Weights:
-            chosen = draw.integers(_EXAMPLES, size=_EXAMPLES_PER_STEP)
-            return tagger.loss_and_gradients(weights, symbols[:, chosen], tags[:, chosen])[1]
-
-        return cls(minimise(tagger.initial_weights(draw, len(KINDS)), on_next_batch, _STEPS, _RATE))
+        return cls(_train(sample_windows(labelled.select("text", "spans"), _given_spans, sample)))
 
     @classmethod
     def fit_to_patterns(cls, docs: DataFrame, sample: int = SAMPLE_WINDOWS) -> "PiiDetector":
         """`fit` for a corpus without labels, for which the patterns supply them."""
-        return cls.fit(docs.select("text", pattern_spans("text").alias("spans")), sample)
+        return cls(_train(sample_windows(docs.select("text"), _matched_spans, sample)))
 
     def spans(self, text: Column | str) -> Column:
         """All spans (kind, start, end, base) of a whole text, by kind and then by start.
@@ -155,6 +139,25 @@ def reconcile(proposals: list[tuple[Span, float]]) -> list[Span]:
     return chosen[::-1]
 
 
+def _train(windows: list[Window]) -> Weights:
+    symbols, tags = examples(windows, _EXAMPLES)
+    draw = np.random.default_rng(0)
+
+    def on_next_batch(weights: Weights) -> Weights:
+        chosen = draw.integers(_EXAMPLES, size=_EXAMPLES_PER_STEP)
+        return tagger.loss_and_gradients(weights, symbols[:, chosen], tags[:, chosen])[1]
+
+    return minimise(tagger.initial_weights(draw, len(KINDS)), on_next_batch, _STEPS, _RATE)
+
+
+def _given_spans(row: dict) -> list[Span]:
+    return [Span(span["kind"], span["start"], span["end"]) for span in row["spans"] or ()]
+
+
+def _matched_spans(row: dict) -> list[Span]:
+    return base_spans(row["text"] or "")
+
+
 def _additions(
     text: str, base: list[Span], proposals: list[tuple[Span, float]]
 ) -> list[tuple[Span, float]]:

@@ -8,7 +8,8 @@ import random
 import re
 import string
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import bounded_batches
-from landfall.llm.pii_patterns import KINDS
+from landfall.llm.pii_patterns import KINDS, Span
 from landfall.llm.tagger import EDGE, OTHER, tags_of
 
 EXAMPLE_CHARACTERS = 78
@@ -50,22 +51,22 @@ SHAPES = {
 _MAILBOXES = ("W", "W.W", "W_W", "W##", "W.##")
 _TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es")
 
+# A piece of text with its spans (number of the kind, start, end).
 Window = tuple[str, list[tuple[int, int, int]]]
+Labeller = Callable[[dict], list[Span]]
 
 
-def sample_windows(labelled: DataFrame, limit: int) -> list[Window]:
-    """At most `limit` distinct windows of rows (text, spans), with spans as (kind, start, end).
+def sample_windows(rows: DataFrame, label: Labeller, limit: int) -> list[Window]:
+    """At most `limit` distinct windows of the rows' `text`, with the spans that `label` gives.
 
     There is one around each span and one from the middle of each text; a hash chooses among them.
     """
-    windows = labelled.select("text", "spans").mapInArrow(
-        _cut_windows, "text string, spans array<array<long>>"
-    )
+    windows = rows.mapInArrow(partial(_cut_windows, label), "text string, spans array<array<long>>")
     # Windows with a span are the rare ones, so they are four times as likely to be drawn.
     draw = F.pmod(F.xxhash64("text", "spans"), F.lit(1 << 50))
     weighted = draw / F.when(F.size("spans") > 0, 4).otherwise(1)
-    rows = windows.distinct().orderBy(weighted).limit(limit).collect()
-    return [(row.text, [tuple(span) for span in row.spans]) for row in rows]
+    drawn = windows.distinct().orderBy(weighted).limit(limit).collect()
+    return [(text, [tuple(span) for span in spans]) for text, spans in drawn]
 
 
 def examples(windows: Sequence[Window], count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,20 +117,20 @@ def _with_value(text: str, draw: random.Random) -> Window:
     return (before + value + after)[:EXAMPLE_CHARACTERS], spans
 
 
-def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_windows(label: Labeller, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"text": pa.string(), "spans": pa.list_(pa.list_(pa.int64()))})
     for batch in bounded_batches(batches):
         windows = [
             {"text": text, "spans": spans}
             for row in batch.to_pylist()
-            for text, spans in _windows_of(row["text"] or "", row["spans"] or [])
+            for text, spans in _windows_of(row["text"] or "", label(row))
         ]
         yield pa.RecordBatch.from_pylist(windows, schema)
 
 
-def _windows_of(text: str, labels: list[dict]) -> Iterator[Window]:
+def _windows_of(text: str, labels: list[Span]) -> Iterator[Window]:
     """The windows of one text that cut through no span."""
-    spans = sorted((label["start"], label["end"], KINDS.index(label["kind"])) for label in labels)
+    spans = sorted((label.start, label.end, KINDS.index(label.kind)) for label in labels)
     reached = list(accumulate((end for _, end, _ in spans), max))
     for centre in [len(text) // 2, *((start + end) // 2 for start, end, _ in spans)]:
         low = max(0, centre - EXAMPLE_CHARACTERS // 2)

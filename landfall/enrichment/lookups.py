@@ -134,10 +134,14 @@ class Lookups:
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, lookup_files: LookupFiles, year: int = CLIMATE_YEAR
+        cls,
+        spark: SparkSession,
+        lookup_files: LookupFiles,
+        year: int = CLIMATE_YEAR,
+        crlf: bool = False,
     ) -> "Lookups":
         """From the three CSV files, as delivered or as landed, malformed lines included."""
-        return cls._from_lines(*[read_lines(spark, location) for location in lookup_files], year)
+        return cls._from_lines(*[read_lines(spark, file, crlf) for file in lookup_files], year)
 
     @classmethod
     def from_edition(

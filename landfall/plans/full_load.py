@@ -8,6 +8,7 @@ from landfall.enrichment.analytic import REQUIRED_COLUMNS, enrich_arrivals
 from landfall.enrichment.day_numbers import require_usable_day_numbers
 from landfall.enrichment.lookups import Lookups
 from landfall.quality.gates import require_no_nulls
+from landfall.quality.headers import require_headers
 from landfall.schemas import CLIMATE_YEAR
 from landfall.session import concurrently
 from landfall.sources.arrival_files import ArrivalFiles
@@ -33,7 +34,7 @@ def build_analytic_table(
 
 def build_from_tables(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """`build_analytic_table` with the arrivals and the lookups of one data folder."""
-    arrival_files = ArrivalFiles(spark, table_location(data_dir, "arrivals"))
+    arrival_files = ArrivalFiles(spark, table_location(data_dir, "arrivals"), exact=True)
     inputs = concurrently(spark, [arrival_files.read, lambda: Lookups.from_tables(spark, data_dir)])
     return build_analytic_table(*inputs, output)
 
@@ -45,16 +46,21 @@ def run_yearly_load(
     output: str,
     climate_year: int = CLIMATE_YEAR,
     strict: bool = False,
+    crlf: bool = False,
+    check_headers: bool = False,
 ) -> DataFrame:
     """Land the lookups, build the table from the landed copies, and gate it on nulls.
 
-    A step that fails raises, and so cancels the steps after it.
+    A step that fails raises, and so cancels the steps after it. `crlf` says that the lookups'
+    lines end in CR LF, and `check_headers` gates the files on their headers before they land.
     """
     spark = arrival_files.spark
     require_unused(spark, output)
+    if check_headers:
+        require_headers(spark, lookup_files, crlf)
     landed = LookupFiles.in_folder(landing_area)
     concurrently(spark, [partial(land_file, spark, *pair) for pair in zip(lookup_files, landed)])
-    read_lookups = partial(Lookups.from_csv, spark, landed, climate_year)
+    read_lookups = partial(Lookups.from_csv, spark, landed, climate_year, crlf)
     arrivals, lookups = concurrently(spark, [arrival_files.read, read_lookups])
     stored = build_analytic_table(arrivals, lookups, output, strict)
     require_no_nulls(stored, REQUIRED_COLUMNS)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -120,6 +121,8 @@ CODE_LABELS = _schema(code_kind=_TEXT, code=_TEXT, meaning=_TEXT)
 
 LINES = _schema(line_no=_LONG, line_text=_TEXT)
 
+SAS_FILES = _schema(file_id=_LONG, file_name=_TEXT, content=BinaryType())
+
 TABLES = {
     "arrivals": ARRIVALS,
     "amendments": AMENDMENTS,
@@ -130,4 +133,5 @@ TABLES = {
     "temperature_lines": LINES,
     "airport_lines": LINES,
     "demographic_lines": LINES,
+    "sas_files": SAS_FILES,
 }

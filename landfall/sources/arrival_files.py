@@ -6,7 +6,6 @@ scan, so the plan does not grow with their number.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from landfall.functions.values import named
 from landfall.schemas import ARRIVALS, CORE_FIELDS
 from landfall.sources import sas
-from landfall.sources.layouts import FileGroup, find_layouts
+from landfall.sources.layouts import FileGroup, Layouts
 from landfall.storage import files
 from landfall.storage.files import Entry
 
@@ -32,7 +31,7 @@ class MissingFieldError(ValueError):
 
 @dataclass(frozen=True)
 class ArrivalFiles:
-    """The deliveries whose location starts with `prefix`.
+    """The deliveries whose location starts with `prefix`, or if `exact` the one that it names.
 
     `file_format` is "sas7bdat" or any format that Spark can load, with its reader `options`.
     CSV files need a header.
@@ -42,9 +41,12 @@ class ArrivalFiles:
     prefix: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    exact: bool = False
 
     def deliveries(self) -> list[Entry]:
         """The file sets under the prefix, ordered by name. Finding none is an error."""
+        if self.exact:
+            return [files.describe(self.spark, self.prefix)]
         found = [e for e in files.list_prefix(self.spark, self.prefix) if not e.is_hidden]
         if not found:
             raise FileNotFoundError(f"No arrival file starts with {self.prefix}")
@@ -55,16 +57,13 @@ class ArrivalFiles:
 
         SOURCE_FILE may be among the fields; it is the path of the file that a row was read from.
         """
-        return self._table(self._layouts(self.deliveries()), fields, self.prefix)
+        return self._table(self.deliveries(), fields, self.prefix)
 
     def read_each(
         self, deliveries: Sequence[Entry], fields: Sequence[str] = CORE_FIELDS
     ) -> Iterator[DataFrame]:
         """`read` for one delivery after the other. A faulty one raises when its turn comes."""
-        layouts = self._layouts(deliveries)
-        for entry in deliveries:
-            own = {group: layouts[group] for group in layouts if group.delivery == entry.name}
-            yield self._table(own, fields, entry.path)
+        return (self._table([entry], fields, entry.path) for entry in deliveries)
 
     def delivery_name(self, source_file: Column | str) -> Column:
         """The name of the file set that a SOURCE_FILE belongs to."""
@@ -75,33 +74,26 @@ class ArrivalFiles:
             return name
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    def _layouts(self, deliveries: Sequence[Entry]) -> dict[FileGroup, StructType]:
-        return find_layouts(self.spark, deliveries, self.file_format, self.options)
-
-    def _table(
-        self, layouts: Mapping[FileGroup, StructType], fields: Sequence[str], place: str
-    ) -> DataFrame:
-        if not layouts:
-            raise FileNotFoundError(f"No arrival file starts with {place}, only empty folders")
+    def _table(self, deliveries: Sequence[Entry], fields: Sequence[str], place: str) -> DataFrame:
+        layouts = Layouts(self.spark, self.file_format, self.options)
+        groups = layouts.groups(deliveries)
+        if not groups:
+            raise FileNotFoundError(f"No arrival file starts with {place}, only empty ones")
         wanted = [name for name in fields if name != SOURCE_FILE]
-        alike = defaultdict(list)
-        for group, layout in layouts.items():
-            missing = ", ".join(name for name in wanted if name not in map(str.lower, layout.names))
-            if missing:
-                raise MissingFieldError(f"Arrival file {group.sample.path} lacks {missing}")
-            alike[layout].append(group)
-        scans = [self._scan(groups, layout, wanted) for layout, groups in alike.items()]
-        return reduce(DataFrame.unionByName, [scan.select(*fields) for scan in scans])
-
-    def _scan(self, groups: list[FileGroup], layout: StructType, wanted: list[str]) -> DataFrame:
+        for group in groups:
+            for path, missing in layouts.gaps(group, wanted):
+                raise MissingFieldError(f"Arrival file {path} lacks {', '.join(missing)}")
+        scans = [self._scan(layouts, group, wanted).select(*fields) for group in groups]
+        return reduce(DataFrame.unionByName, scans)
+
+    def _scan(self, layouts: Layouts, group: FileGroup, wanted: list[str]) -> DataFrame:
+        places, layout = group
         needed = StructType([column for column in layout if column.name.lower() in wanted])
         if self.file_format == sas.FORMAT:
-            rows = sas.read_sas(self.spark, [group.sample for group in groups], needed)
+            rows = sas.read_sas(self.spark, places, needed)
             source = F.col(sas.PATH_COLUMN)
         else:
-            paths = [group.pattern for group in groups]
-            reader = self.spark.read.format(self.file_format).options(**self.options)
-            rows = reader.load(paths, schema=layout, header=False, recursiveFileLookup=True)
+            rows = layouts.load(places, schema=layout, header=False)
             source = F.input_file_name()
         if self.file_format == "csv":
             # Headers are known by their text, since only the first piece of a landed file has one.

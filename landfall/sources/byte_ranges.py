@@ -1,12 +1,13 @@
 """Working through files that Spark has no reader for, one byte range per task.
 
 Tasks open the files with Arrow's file systems: local or mounted folders, S3, GCS, Azure and,
-where libhdfs is installed, HDFS.
+where libhdfs is installed, HDFS. They follow the session's own S3 settings and ViewFS mounts.
 """
 
 import re
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import quote
@@ -16,11 +17,22 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from landfall.storage import files
 from landfall.storage.files import Entry
 
 RANGE_BYTES = 128 * 1024 * 1024
 
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3, _MOUNTS = "fs.s3a.", "fs.viewfs.mounttable."
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+
+# Hadoop's S3 settings, and what Arrow calls them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
 
 class ByteRange(NamedTuple):
@@ -54,15 +66,48 @@ def map_byte_ranges(
     return spark.range(firsts[-1], numPartitions=max(1, firsts[-1])).mapInArrow(run, schema)
 
 
-def arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a fully qualified location, and the path within it."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups("")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
-
-
-def open_file(location: str) -> pa.NativeFile:
-    system, path = arrow_file_system(location)
-    return system.open_input_file(path)
+@dataclass(frozen=True)
+class FileAccess:
+    """Opens files in a task as the session would, given its Hadoop `settings`."""
+
+    settings: Mapping[str, str] = field(repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "FileAccess":
+        return cls(files.hadoop_settings(spark, _S3, _MOUNTS))
+
+    def open(self, location: str) -> pa.NativeFile:
+        system, path = self.file_system(location)
+        return system.open_input_file(path)
+
+    def file_system(self, location: str) -> tuple[fs.FileSystem, str]:
+        """The Arrow file system of a fully qualified location, and the path within it."""
+        scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location).groups("")
+        if scheme == "file":
+            return fs.LocalFileSystem(), path
+        if scheme == "viewfs":
+            return self.file_system(self._mounted(authority or "default", path))
+        if scheme in _S3_SCHEMES:
+            options = self.s3_options(authority)
+            if not options.keys() & {"region", "endpoint_override"}:
+                options["region"] = fs.resolve_s3_region(authority)
+            return fs.S3FileSystem(**options), authority + path
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+
+    def s3_options(self, bucket: str) -> dict[str, str]:
+        """A bucket's own settings go before the general ones."""
+        own = self._under(_S3) | self._under(f"{_S3}bucket.{bucket}.")
+        options = {option: own[name] for name, option in _S3_OPTIONS.items() if own.get(name)}
+        if own.get("connection.ssl.enabled") == "false":
+            options["scheme"] = "http"
+        return options
+
+    def _mounted(self, table: str, path: str) -> str:
+        for mount, target in self._under(f"{_MOUNTS}{table}.link.").items():
+            if f"{path}/".startswith(f"{mount.rstrip('/')}/"):
+                return target.rstrip("/") + path.removeprefix(mount.rstrip("/"))
+        raise FileNotFoundError(f"No link of the mount table {table} leads to {path}")
+
+    def _under(self, prefix: str) -> dict[str, str]:
+        named = self.settings.items()
+        return {key.removeprefix(prefix): value for key, value in named if key.startswith(prefix)}

@@ -15,17 +15,12 @@ from functools import partial
 from pathlib import Path, PurePosixPath
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.session import concurrently
-from landfall.sources.byte_ranges import (
-    RANGE_BYTES,
-    ByteRange,
-    arrow_file_system,
-    map_byte_ranges,
-    open_file,
-)
+from landfall.sources.byte_ranges import RANGE_BYTES, ByteRange, FileAccess, map_byte_ranges
 from landfall.storage import files
 from landfall.storage.versioned import Versions
 from landfall.storage.workspace import new_location
@@ -60,7 +55,7 @@ def land_file(
         piece_bytes = max(size, 1)
 
     def checksum(copy_to: str | None = None) -> int:
-        work = partial(_process_piece, copy_to=copy_to)
+        work = partial(_process_piece, FileAccess.of(spark), copy_to)
         pieces = map_byte_ranges(spark, parts, work, "checksum long", piece_bytes)
         return pieces.agg(F.bit_xor("checksum")).first()[0]
 
@@ -104,7 +99,7 @@ def current_copy(spark: SparkSession, location: str) -> str:
 
 def list_landed(spark: SparkSession, prefix: str) -> DataFrame:
     """file_name, line_count and byte_count of each name under a prefix, read from its copy."""
-    names, pieces = {}, []
+    names, pieces, access = {}, [], FileAccess.of(spark)
     for landed in files.list_folder(spark, prefix):
         folder = current_copy(spark, landed.path)
         if folder != landed.path:
@@ -112,7 +107,7 @@ def list_landed(spark: SparkSession, prefix: str) -> DataFrame:
             pieces += _files_in(spark, folder)
 
     def count(span: ByteRange) -> Iterator[pa.RecordBatch]:
-        with open_file(span.path) as stream:
+        with access.open(span.path) as stream:
             line_feeds = sum(block.count(b"\n") for block in _blocks(stream, span.start, span.end))
         name = names[span.path.rpartition("/")[0]]
         yield pa.record_batch(
@@ -130,12 +125,14 @@ def _files_in(spark: SparkSession, folder: str) -> list[files.Entry]:
     return [entry for entry in entries if not entry.is_folder and not entry.is_hidden]
 
 
-def _process_piece(span: ByteRange, copy_to: str | None) -> Iterator[pa.RecordBatch]:
+def _process_piece(
+    access: FileAccess, copy_to: str | None, span: ByteRange
+) -> Iterator[pa.RecordBatch]:
     """Take the checksum of the lines that start in a range, and copy them if told where to."""
     digest = hashlib.sha256(str(span.number).encode())
 
     def read() -> Iterator[bytes]:
-        with open_file(span.path) as stream:
+        with access.open(span.path) as stream:
             start, end = _line_start(stream, span.start), _line_start(stream, span.end)
             for block in _blocks(stream, start, end):
                 digest.update(block)
@@ -143,16 +140,15 @@ def _process_piece(span: ByteRange, copy_to: str | None) -> Iterator[pa.RecordBa
 
     if copy_to:
         suffix = "".join(PurePosixPath(span.path).suffixes)
-        _write_piece(read(), copy_to, f"part-{span.number:08d}{suffix}")
+        _write_piece(read(), *access.file_system(copy_to), f"part-{span.number:08d}{suffix}")
     else:
         for _ in read():
             pass
     yield pa.record_batch({"checksum": [int.from_bytes(digest.digest()[:8], "big", signed=True)]})
 
 
-def _write_piece(blocks: Iterator[bytes], location: str, name: str) -> None:
+def _write_piece(blocks: Iterator[bytes], system: FileSystem, folder: str, name: str) -> None:
     """A piece gets its name only when it is whole, so a lost or repeated task does no harm."""
-    system, folder = arrow_file_system(location)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None) as stream:

@@ -1,113 +1,163 @@
-"""Finding out which columns each delivered file has, without opening the files one by one.
+"""Finding out which columns every delivered file has, in tasks and however many files there are.
 
 Spark takes a table's schema from one file and reads a column that another lacks as null. A load
-has to notice that, so it needs the layout of every file.
+has to notice that, so no file stands in for another here.
 """
 
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from landfall.session import concurrently
+from landfall.functions.values import named
 from landfall.sources import sas
-from landfall.sources.byte_ranges import open_file
 from landfall.sources.landing import current_copy
 from landfall.storage import files
 from landfall.storage.files import Entry
 
-# Beyond this many files, tasks first sort them into kinds, and one file stands for each kind.
-FEW_FILES = 200
+# Formats whose files state their columns and the ranges of their values.
+_COLUMNAR = ("parquet", "orc")
 
-_FILES_PER_TASK = 100
+# For each type, in SQL, a value that lies outside the range of ordinary data.
+_OUTLIERS = {
+    "double": "-1.0E300D",
+    "float": "-1.0E38F",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "string": "'\U0010fffd'",
+}
 
 
 class FileGroup(NamedTuple):
-    """Files of a delivery that were written together: a `pattern` for all, and one `sample`."""
-
-    delivery: str
-    pattern: str
-    sample: Entry
-
-
-def find_layouts(
-    spark: SparkSession, deliveries: Sequence[Entry], file_format: str, options: Mapping[str, str]
-) -> dict[FileGroup, StructType]:
-    """All files of the deliveries, in groups, each with its columns."""
-
-    def layout_of(sample: Entry) -> StructType:
-        if file_format == sas.FORMAT:
-            return sas.sas_schema(sample.path)
-        reader = spark.read.format(file_format).options(**options)
-        return reader.load(files.escape_glob(sample.path), header=True, inferSchema=False).schema
-
-    plain = [entry for entry in deliveries if not entry.is_folder]
-    groups = [FileGroup(entry.name, files.escape_glob(entry.path), entry) for entry in plain]
-    folders = {current_copy(spark, e.path): e.name for e in deliveries if e.is_folder}
-    if folders:
-        groups += _groups_in(spark, folders, each_file=file_format == sas.FORMAT)
-
-    kinds = [group.sample.path for group in groups]
-    describe = {"parquet": _parquet_columns, sas.FORMAT: sas.sas_schema}.get(file_format)
-    if describe and len(groups) > FEW_FILES:
-        kinds = _describe_in_tasks(spark, kinds, describe)
-    samples = {kind: group.sample for kind, group in zip(kinds, groups)}
-    found = concurrently(spark, [partial(layout_of, sample) for sample in samples.values()])
-    layouts = dict(zip(samples, found))
-    return {group: layouts[kind] for kind, group in zip(kinds, groups)}
-
-
-def _groups_in(spark: SparkSession, folders: Mapping[str, str], each_file: bool) -> list[FileGroup]:
-    """The numbered part files of one write are alike, so the first stands for all of them."""
-    unnumbered = F.regexp_replace("path", "(?<=/part-[0-9]{0,20})[0-9]", "0")
-    firsts = (
-        spark.read.format("binaryFile")
-        .load([files.escape_glob(folder) for folder in folders], recursiveFileLookup=True)
-        .where(F.col("length") > 0)
-        .groupBy("path" if each_file else unnumbered)
-        .agg(F.min(F.struct("path", "length")).alias("file"))
-    )
-    homes = {
-        Entry(path, False, size): next(f for f in folders if path.startswith(f"{f}/"))
-        for path, size in firsts.select("file.*").collect()
-    }
-    writes = Counter(homes.values())
-
-    def pattern(sample: Entry, folder: str) -> str:
-        return files.escape_glob(folder) if writes[folder] == 1 else _siblings(sample.path)
-
-    return [FileGroup(folders[home], pattern(file, home), file) for file, home in homes.items()]
-
-
-def _siblings(path: str) -> str:
-    """The pattern for the files whose paths differ from this one only in the part number."""
-    return re.sub("(?<=/part-)[0-9]+", lambda n: "[0-9]" * len(n[0]), files.escape_glob(path))
-
-
-def _describe_in_tasks(
-    spark: SparkSession, paths: list[str], describe: Callable[[str], object]
-) -> list[str]:
-    """For each path a digest of what `describe` says about it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [repr(describe(path)) for path in batch["path"].to_pylist()]
-            yield pa.record_batch({"path": batch["path"], "text": texts})
-
-    listing = spark.createDataFrame(pa.table({"path": paths}))
-    shares = listing.repartition(1 + len(paths) // _FILES_PER_TASK, "path")
-    described = shares.mapInArrow(run, "path string, text string")
-    digests = dict(described.select("path", F.sha1("text")).collect())
-    return [digests[path] for path in paths]
-
-
-def _parquet_columns(path: str) -> list[pa.Field]:
-    with open_file(path) as stream:
-        return list(pq.read_schema(stream))
+    """Files and folders that one scan can read; `layout` has every column that any of them has."""
+
+    places: list[Entry]
+    layout: StructType
+
+
+@dataclass(frozen=True)
+class Layouts:
+    """Looks at files of a `file_format`, which its reader opens with these `options`."""
+
+    spark: SparkSession
+    file_format: str
+    options: Mapping[str, str]
+
+    def load(self, places: Sequence[Entry], **settings) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).options(**self.options)
+        return reader.load(_patterns(places), recursiveFileLookup=True, **settings)
+
+    def groups(self, deliveries: Sequence[Entry]) -> list[FileGroup]:
+        """All files of the deliveries that are not empty, sorted by their layouts."""
+        copies = {e: current_copy(self.spark, e.path) for e in deliveries if e.is_folder}
+        landed = [files.describe(self.spark, copy) for e, copy in copies.items() if copy != e.path]
+        plain = [entry for entry in deliveries if copies.get(entry, entry.path) == entry.path]
+        if self.file_format == sas.FORMAT:
+            found = self._sas_groups(self._files_in(plain + landed))
+        elif self.file_format == "csv":
+            whole = [[file] for file in self._files_in(plain)]
+            found = self._csv_groups(whole + [self._files_in([copy]) for copy in landed])
+        else:
+            found = self._merged_groups(plain + landed)
+        alike = defaultdict(list)
+        for places, layout in found:
+            alike[layout] += places
+        return [FileGroup(places, layout) for layout, places in alike.items()]
+
+    def gaps(self, group: FileGroup, wanted: Sequence[str]) -> Iterator[tuple[str, list[str]]]:
+        """Files of a group that lack some of the wanted columns, each with those it lacks."""
+
+        def missing(layout: StructType) -> list[str]:
+            return [name for name in wanted if name not in map(str.lower, layout.names)]
+
+        if absent := missing(group.layout):
+            yield self._files_in(group.places)[0].path, absent
+        elif wanted and self.file_format not in (sas.FORMAT, "csv"):
+            needed = [column for column in group.layout if column.name.lower() in wanted]
+            for (uri,) in self._suspects(group.places, needed).toLocalIterator():
+                suspect = files.describe(self.spark, unquote(uri))
+                if absent := missing(self.load([suspect]).schema):
+                    yield suspect.path, absent
+
+    def _suspects(self, places: list[Entry], columns: list[StructField]) -> DataFrame:
+        """The files in which one of the columns is, in every row, what an absent one is read as.
+
+        A columnar reader is told to read an absent column as an outlier. Files that have the
+        column are then passed over by their statistics, and little more than footers is read.
+        """
+        outliers = [_OUTLIERS.get(column.dataType.simpleString()) for column in columns]
+        if self.file_format in _COLUMNAR and all(outliers):
+            marked = [
+                StructField(column.name, column.dataType, metadata={"EXISTS_DEFAULT": outlier})
+                for column, outlier in zip(columns, outliers)
+            ]
+            absent = [named(c.name) == F.expr(outlier) for c, outlier in zip(columns, outliers)]
+            rows = self.load(places, schema=StructType(marked)).where(reduce(or_, absent))
+        else:
+            absent = [named(column.name).isNull() for column in columns]
+            rows = self.load(places, schema=StructType(columns))
+        anywhere = reduce(or_, map(F.every, absent)).alias("suspect")
+        per_file = rows.withColumn("_file", F.input_file_name()).groupBy("_file").agg(anywhere)
+        return per_file.where("suspect").select("_file")
+
+    def _merged_groups(self, places: list[Entry]) -> Iterator[FileGroup]:
+        """Spark merges the schemas of all files. Where their types disagree, they are halved."""
+        places = [place for place in places if place.is_folder or place.size]
+        if not places:
+            return
+        try:
+            yield FileGroup(places, self.load(places, mergeSchema=True).schema)
+        except (Py4JJavaError, PySparkException):
+            if len(places) > 1:
+                yield from self._merged_groups(places[: len(places) // 2])
+                yield from self._merged_groups(places[len(places) // 2 :])
+            elif places[0].is_folder:
+                yield from self._merged_groups(self._files_in(places))
+            else:
+                raise
+
+    def _csv_groups(self, pieces_of_files: list[list[Entry]]) -> Iterator[FileGroup]:
+        """Files with the same first line belong together. It is in a file's first piece."""
+        pieces = {pieces[0].path: pieces for pieces in pieces_of_files if pieces}
+        if not pieces:
+            return
+        firsts = [own[0] for own in pieces.values()]
+        lines = self.spark.read.text(_patterns(firsts), lineSep=self.options.get("lineSep"))
+        comment = F.col("value").startswith(self.options.get("comment") or "\0")
+        headers = (
+            lines.where((F.trim("value") != "") & ~comment)
+            .where(F.col("_metadata.file_block_start") == 0)
+            .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("row"))
+            .groupBy("file_path")
+            .agg(F.sha1(F.min_by("value", "row")))
+        )
+        alike = defaultdict(list)
+        for uri, header in sorted(headers.collect()):
+            alike[header] += pieces[unquote(uri)]
+        for places in alike.values():
+            yield FileGroup(places, self.load(places[:1], header=True, inferSchema=False).schema)
+
+    def _sas_groups(self, sources: list[Entry]) -> Iterator[FileGroup]:
+        descriptions = sas.describe_sas(self.spark, sources)
+        return (FileGroup([source], descriptions[source.path].schema) for source in sources)
+
+    def _files_in(self, places: Sequence[Entry]) -> list[Entry]:
+        """The files that are not empty, in order."""
+        if not places:
+            return []
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(_patterns(places)).where("length > 0").select("path", "length")
+        return [Entry(path, False, size) for path, size in sorted(listing.collect())]
+
+
+def _patterns(places: Sequence[Entry]) -> list[str]:
+    return [files.escape_glob(place.path) for place in places]

@@ -21,20 +21,46 @@ from landfall.storage import files
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """A lookup file. Fields follow `schema`; a header's first field is `first_heading`."""
+    """A lookup file. Its fields follow `schema`, and `header` is the line that names them."""
 
     file_name: str
     separator: str
-    first_heading: str
+    header: str
     schema: StructType
 
+    @property
+    def headings(self) -> list[str]:
+        return self.header.split(self.separator)
+
+    @property
+    def first_heading(self) -> str:
+        return self.headings[0]
+
     def is_header(self, line: Column) -> Column:
         return first_field_is(line, self.separator, self.first_heading)
 
 
-AIRPORTS_CSV = CsvLayout("airports.csv", ",", "ident", schemas.AIRPORTS)
-DEMOGRAPHICS_CSV = CsvLayout("demographics.csv", ";", "City", schemas.DEMOGRAPHICS)
-TEMPERATURES_CSV = CsvLayout("temperatures.csv", ",", "dt", schemas.TEMPERATURES)
+# The three files, with the headers that their publishers give them.
+AIRPORTS_CSV = CsvLayout(
+    "airports.csv",
+    ",",
+    "ident,type,name,elevation_ft,continent,iso_country,iso_region,municipality,"
+    "gps_code,iata_code,local_code,coordinates",
+    schemas.AIRPORTS,
+)
+DEMOGRAPHICS_CSV = CsvLayout(
+    "demographics.csv",
+    ";",
+    "City;State;Median Age;Male Population;Female Population;Total Population;"
+    "Number of Veterans;Foreign-born;Average Household Size;State Code;Race;Count",
+    schemas.DEMOGRAPHICS,
+)
+TEMPERATURES_CSV = CsvLayout(
+    "temperatures.csv",
+    ",",
+    "dt,AverageTemperature,AverageTemperatureUncertainty,City,Country,Latitude,Longitude",
+    schemas.TEMPERATURES,
+)
 
 LAYOUTS = {
     "airports": AIRPORTS_CSV,
@@ -65,17 +91,17 @@ class LookupFiles(NamedTuple):
         return cls(**{kind: files.child(folder, csv.file_name) for kind, csv in LAYOUTS.items()})
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of a file or landed name, which end in LF or CR LF, as line_no and line_text.
+def read_lines(spark: SparkSession, location: str, crlf: bool = False) -> DataFrame:
+    """The lines of a file or landed name, as line_no and line_text.
 
+    A line ends at a line feed. A carriage return before that is part of it, unless `crlf` is set.
     Counting the lines would take a pass of its own, so line_no is a place that sorts like a count.
     """
     text = spark.read.text(files.escape_glob(current_copy(spark, location)), lineSep="\n")
-    line = F.col("value")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    line = F.regexp_replace("value", r"\r\z", "") if crlf else F.col("value")
     row = F.monotonically_increasing_id().alias("row")
     place = F.struct("_metadata.file_name", "_metadata.file_block_start", row)
-    return text.select(place.alias("line_no"), bare.alias("line_text"))
+    return text.select(place.alias("line_no"), line.alias("line_text"))
 
 
 def split_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:

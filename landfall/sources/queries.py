@@ -1,4 +1,4 @@
-"""The lookup readers, run on the line tables of a data folder."""
+"""The readers, run on the delivered lines and files that a data folder holds as tables."""
 
 from functools import reduce
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from landfall.sources.inference import infer_column_types
 from landfall.sources.lookup_files import LINE_TABLES
+from landfall.sources.sas_inbox import Intake, take_in
 from landfall.sources.tables import read_edition, read_table
-from landfall.storage.workspace import materialize
+from landfall.storage.workspace import materialize, new_location
 
 
 def read_airports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,20 @@ def infer_lookup_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def ingest_sas_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records of all sound SAS files; a file that came twice counts once."""
+    return _sas_intake(spark, data_dir).records
+
+
+def sas_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each SAS file whether it is loaded, damaged, incomplete or repeated, and its records."""
+    return _sas_intake(spark, data_dir).report
+
+
+def _sas_intake(spark: SparkSession, data_dir: str) -> Intake:
+    return take_in(read_table(spark, data_dir, "sas_files"), new_location(spark, "sas-records"))
+
+
 def _imported(spark: SparkSession, data_dir: str, line_table: str) -> DataFrame:
     """Store the typed rows together with the text of malformed lines, and return the former."""
     return materialize(read_edition(spark, data_dir, line_table), line_table).drop("malformed_text")

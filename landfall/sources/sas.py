@@ -9,18 +9,21 @@ numbers stay numbers.
 """
 
 import io
+import json
 import struct
 from collections.abc import Iterator, Sequence
-from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
 from pandas.io.sas.sas7bdat import SAS7BDATReader
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from landfall.sources.byte_ranges import RANGE_BYTES, ByteRange, map_byte_ranges, open_file
+from landfall.sources.byte_ranges import RANGE_BYTES, ByteRange, FileAccess, map_byte_ranges
 from landfall.storage.files import Entry
+from landfall.storage.workspace import materialize
 
 FORMAT = "sas7bdat"
 PATH_COLUMN = "_file_path"
@@ -33,6 +36,20 @@ _SMALLEST_RANGE_BYTES = 8 * 1024 * 1024
 _ALIGNMENT_FLAG_AT = 35
 _PAGE_SIZE_AT = 200
 
+_FILES_PER_TASK = 100
+_DESCRIBED = (
+    StructType()
+    .add("path", StringType())
+    .add("schema", StringType())
+    .add("rows", LongType())
+    .add("fault", StringType())
+)
+
+
+class Description(NamedTuple):
+    schema: StructType
+    rows: int
+
 
 class _ExcerptReader(SAS7BDATReader):
     """The pandas reader, made to accept fewer rows than the header announces."""
@@ -51,12 +68,31 @@ class _ExcerptReader(SAS7BDATReader):
         return super()._chunk_to_dataframe()
 
 
-def sas_schema(path: str) -> StructType:
-    """The columns of the file at a fully qualified path, from its first pages."""
-    with open_file(path) as stream:
-        columns = _open_head(stream, path).columns
-    kinds = {b"d": DoubleType(), b"s": StringType()}
-    return StructType([StructField(column.name, kinds[column.ctype]) for column in columns])
+def describe_sas(spark: SparkSession, sources: Sequence[Entry]) -> dict[str, Description]:
+    """What the first pages of each file say about it, read by tasks."""
+    access, paths = FileAccess.of(spark), [source.path for source in sources]
+
+    def describe(path: str) -> dict:
+        try:
+            with access.open(path) as stream:
+                schema, rows = _describe(stream, path)
+        except ValueError as error:
+            return {"path": path, "fault": str(error)}
+        return {"path": path, "schema": schema.json(), "rows": rows}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            described = [describe(path) for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(described, to_arrow_schema(_DESCRIBED))
+
+    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    shares = listing.repartition(1 + len(paths) // _FILES_PER_TASK, "path")
+    descriptions = {}
+    for path, schema, rows, fault in sorted(shares.mapInArrow(run, _DESCRIBED).collect()):
+        if fault:
+            raise ValueError(fault)
+        descriptions[path] = Description(StructType.fromJson(json.loads(schema)), rows)
+    return descriptions
 
 
 def read_sas(
@@ -67,27 +103,59 @@ def read_sas(
 ) -> DataFrame:
     """The columns `schema` of the files, and in PATH_COLUMN the file that each row is from.
 
-    By default ranges are sized to give every core some work, up to 128 MiB each.
+    The rows are decoded once and stored. A file that gives another number of them than it
+    announces is refused. By default ranges are sized to give every core work, up to 128 MiB each.
     """
     if range_bytes is None:
         share = sum(source.size for source in sources) // spark.sparkContext.defaultParallelism
         range_bytes = min(RANGE_BYTES, max(_SMALLEST_RANGE_BYTES, share))
+    access, names = FileAccess.of(spark), schema.names
+
+    def work(span: ByteRange) -> Iterator[pa.RecordBatch]:
+        with access.open(span.path) as stream:
+            yield from _read_range(stream, span, names)
+
     with_path = StructType([*schema, StructField(PATH_COLUMN, StringType())])
-    work = partial(_read_range, names=schema.names)
-    return map_byte_ranges(spark, sources, work, with_path, range_bytes)
+    rows = materialize(map_byte_ranges(spark, sources, work, with_path, range_bytes), "sas-rows")
+    counts = dict(rows.groupBy(PATH_COLUMN).count().collect())
+    for path, description in describe_sas(spark, sources).items():
+        _require_row_count(path, counts.get(path, 0), description.rows)
+    return rows
+
+
+def decode_sas(content: bytes, name: str) -> pa.Table:
+    """All rows of a file that is at hand in one piece. A damaged one raises ValueError."""
+    schema, announced = _describe(pa.BufferReader(content), name)
+    whole = ByteRange(name, 0, 0, len(content))
+    batches = list(_read_range(pa.BufferReader(content), whole, schema.names))
+    _require_row_count(name, sum(map(len, batches)), announced)
+    columns = [batch.drop_columns(PATH_COLUMN) for batch in batches]
+    return pa.Table.from_batches(columns, to_arrow_schema(schema))
+
+
+def _require_row_count(path: str, read: int, announced: int) -> None:
+    if read != announced:
+        raise ValueError(f"{path} announces {announced} rows but holds {read}")
+
+
+def _describe(stream: pa.NativeFile, path: str) -> Description:
+    head, kinds = _open_head(stream, path), {b"d": DoubleType(), b"s": StringType()}
+    fields = [StructField(column.name, kinds[column.ctype]) for column in head.columns]
+    return Description(StructType(fields), head.row_count)
 
 
-def _read_range(span: ByteRange, names: list[str]) -> Iterator[pa.RecordBatch]:
+def _read_range(
+    stream: pa.NativeFile, span: ByteRange, names: list[str]
+) -> Iterator[pa.RecordBatch]:
     """The rows of the pages that start in a range; the first range also has those of the head."""
-    with open_file(span.path) as stream:
-        layout = _open_head(stream, span.path)
-        head = stream.read_at(stream.tell(), 0)
-        pages = _page_starts(head, layout)
-        if pages.stop > stream.size():
-            raise ValueError(f"{span.path} is cut short: it should have {pages.stop} bytes")
-        first, last = (max(0, -((pages.start - at) // pages.step)) for at in (span.start, span.end))
-        own = pages[first:last]
-        body = stream.read_at(len(own) * own.step, own.start) if own else b""
+    layout = _open_head(stream, span.path)
+    head = stream.read_at(stream.tell(), 0)
+    pages = _page_starts(head, layout)
+    if pages.stop > stream.size():
+        raise ValueError(f"{span.path} is cut short: it should have {pages.stop} bytes")
+    first, last = (max(0, -((pages.start - at) // pages.step)) for at in (span.start, span.end))
+    own = pages[first:last]
+    body = stream.read_at(len(own) * own.step, own.start) if own else b""
 
     skip = sum(map(len, _ExcerptReader(io.BytesIO(head)).frames())) if span.start else 0
     known_encoding = not layout.inferred_encoding.startswith("unknown")

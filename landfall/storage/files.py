@@ -33,7 +33,7 @@ def child(folder: str, *names: str) -> str:
 
 def escape_glob(location: str) -> str:
     """The pattern that matches just this location; Spark's readers take paths as patterns."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
 
 
 def qualify(spark: SparkSession, location: str) -> str:
@@ -111,6 +111,16 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     system.delete(path, recursive)
 
 
+def hadoop_settings(spark: SparkSession, *prefixes: str) -> dict[str, str]:
+    """The session's file-system settings whose names start with one of the prefixes."""
+    configuration = spark._jsc.hadoopConfiguration()
+    return {
+        prefix + name: value
+        for prefix in prefixes
+        for name, value in configuration.getPropsWithPrefix(prefix).items()
+    }
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

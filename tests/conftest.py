@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -50,16 +51,31 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a name that only the session's file-system settings resolve."""
+    table = f"mount{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./inbox"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/inbox"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def learning_dir():
     """Sample tables with enough rows to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest set of sample tables."""
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -80,3 +96,9 @@ def example_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def example_lookups(spark, example_dir):
     return worked_example.lookups(spark, example_dir)
+
+
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))

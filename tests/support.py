@@ -9,11 +9,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall import schemas
 from landfall.functions.dates import day_number
 
 NAN, INF = float("nan"), float("inf")
@@ -65,14 +65,25 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all plans together have read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for SQL over the tables of a data folder."""
     connection = duckdb.connect()
     try:
-        for name in schemas.TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
         relation = connection.sql(sql)
         return list(relation.columns), relation.fetchall()
     finally:

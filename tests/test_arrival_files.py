@@ -1,5 +1,6 @@
 """Reading deliveries by prefix, in several formats and layouts."""
 
+import shutil
 from datetime import date
 
 import pyarrow as pa
@@ -8,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import schemas
-from landfall.sources import layouts
+from landfall.plans.queries import enriched_arrivals
 from landfall.sources.arrival_files import ArrivalFiles, MissingFieldError
-from landfall.sources.landing import land_folder
+from landfall.sources.landing import land_file, land_folder
 from landfall.sources.lineage import delivery_summary
 from tests.support import NAN, arrow_table, assert_same_rows, day, frame, plan_of
 
@@ -58,9 +59,7 @@ def test_finding_no_file_is_an_error(spark, tmp_path, prefix):
         ArrivalFiles(spark, f"{tmp_path}/{prefix}").read()
 
 
-@pytest.mark.parametrize("few_files", [10, 1], ids=["few", "many"])
-def test_a_missing_field_is_named_with_its_file(spark, tmp_path, monkeypatch, few_files):
-    monkeypatch.setattr(layouts, "FEW_FILES", few_files)
+def test_a_missing_field_is_named_with_its_file(spark, tmp_path):
     for name in ("good", "very_good"):
         deliver(tmp_path / "a1" / f"{name}.parquet", PLAIN)
     assert_same_rows(ArrivalFiles(spark, f"{tmp_path}/a").read(), PLAIN * 2)
@@ -69,6 +68,52 @@ def test_a_missing_field_is_named_with_its_file(spark, tmp_path, monkeypatch, fe
         ArrivalFiles(spark, f"{tmp_path}/a").read()
 
 
+def write_parts(folder, file_format, *parts):
+    """One file for each table, named as if a single write had made them."""
+    folder.mkdir()
+    for number, rows in enumerate(parts):
+        outbox = folder.parent / f"outbox-{number}"
+        rows.coalesce(1).write.save(str(outbox), file_format, header=True, ignoreNullFields=False)
+        shutil.copy(next(outbox.glob("part-*")), folder / f"part-{number:05d}.{file_format}")
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "csv", "json"])
+@pytest.mark.parametrize("field", ["i94addr", "biryear"])
+def test_a_later_part_without_a_field_is_named(spark, tmp_path, file_format, field):
+    rows = frame(spark, schemas.ARRIVAL_CORE, PLAIN)
+    write_parts(tmp_path / "a 1%+é", file_format, rows, rows.drop(field), rows)
+    with pytest.raises(MissingFieldError, match=f"é/part-00001.{file_format} lacks {field}$"):
+        ArrivalFiles(spark, f"{tmp_path}/a", file_format).read()
+
+
+def test_csv_parts_in_other_column_orders_are_matched_by_name(spark, tmp_path):
+    rows = frame(spark, schemas.ARRIVAL_CORE, PLAIN)
+    write_parts(tmp_path / "a1", "csv", rows, rows.select(*rows.columns[::-1]), rows)
+    assert_same_rows(ArrivalFiles(spark, f"{tmp_path}/a", "csv").read(), PLAIN * 3)
+
+
+def test_pieces_of_a_landed_csv_file_share_its_header(spark, tmp_path):
+    write_parts(tmp_path / "inbox", "csv", frame(spark, schemas.ARRIVAL_CORE, PLAIN * 4))
+    land_file(spark, f"{tmp_path}/inbox/part-00000.csv", f"{tmp_path}/a1", piece_bytes=100)
+    assert_same_rows(ArrivalFiles(spark, f"{tmp_path}/a", "csv").read(), PLAIN * 4)
+
+
+@pytest.mark.parametrize("count", [1, 201])
+def test_any_number_of_files_is_read_through_the_sessions_file_systems(
+    spark, tmp_path, mounted, count
+):
+    for number in range(count):
+        deliver(tmp_path / f"a{number}.parquet", PLAIN)
+    assert ArrivalFiles(spark, f"{mounted}/a").read().count() == 2 * count
+
+
+def test_a_backup_beside_a_table_is_not_read(spark, sample_dir, tmp_path):
+    for name in ("arrivals", "airports", "demographics", "temperatures"):
+        shutil.copy(f"{sample_dir}/{name}.parquet", tmp_path)
+    shutil.copy(tmp_path / "arrivals.parquet", tmp_path / "arrivals.parquet.bak")
+    assert_same_rows(enriched_arrivals(spark, str(tmp_path)), enriched_arrivals(spark, sample_dir))
+
+
 def test_landed_deliveries_are_read_like_any_others(spark, tmp_path):
     deliver(tmp_path / "inbox" / "a1.parquet", PLAIN)
     land_folder(spark, str(tmp_path / "inbox"), str(tmp_path / "area"))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from landfall.sources.byte_ranges import FileAccess
 from landfall.sources.landing import current_copy, land_file, land_folder, list_landed
 from landfall.sources.lookup_files import TEMPERATURES_CSV, parse_lines, read_lines
 from tests.support import assert_same_rows, rows_of
@@ -76,7 +77,30 @@ def test_landed_lines_keep_their_order_and_malformed_ones_their_text(spark, tmp_
     (tmp_path / name).write_bytes(encode("\r\n".join(lines).encode()))
     land_file(spark, str(tmp_path / name), str(tmp_path / "landed"), piece_bytes=100)
 
-    parsed = parse_lines(read_lines(spark, str(tmp_path / "landed")), TEMPERATURES_CSV)
+    parsed = parse_lines(read_lines(spark, str(tmp_path / "landed"), crlf=True), TEMPERATURES_CSV)
     found = parsed.orderBy("line_no").select("average_temperature", "longitude", "malformed_text")
     sound = [(n, "1E", None) for n in range(30)]
     assert rows_of(found) == [(1, "1E", broken[0]), (None, None, broken[1]), *sound]
+
+
+def test_tasks_take_the_sessions_s3_settings():
+    # The keys are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.secret.key": "secret",
+        "fs.s3a.endpoint": "store.example",
+        "fs.s3a.bucket.inbox.access.key": "own",
+    }
+    access = FileAccess(settings)
+    expected = {"access_key": "own", "secret_key": "secret", "endpoint_override": "store.example"}
+    assert access.s3_options("inbox") == expected
+    assert access.s3_options("other") == expected | {"access_key": "general"}
+    assert "secret" not in repr(access)
+
+
+def test_files_land_on_a_mounted_file_system(spark, tmp_path, mounted):
+    (tmp_path / "file.csv").write_text("a\nb\n")
+    land_file(spark, f"{mounted}/file.csv", f"{mounted}/area/file.csv")
+    assert [tuple(row) for row in list_landed(spark, f"{mounted}/area").collect()] == [
+        ("file.csv", 2, 4)
+    ]

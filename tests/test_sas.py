@@ -1,15 +1,17 @@
 """Reading SAS7BDAT deliveries."""
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from landfall import schemas
 from landfall.plans.conversion import convert_to_parquet
-from landfall.sources import layouts, sas
+from landfall.sources import sas
 from landfall.sources.arrival_files import ArrivalFiles
+from landfall.sources.sas_inbox import take_in
 from landfall.storage import files
 from tests.sas_files import HEADER_BYTES, PAGE_BYTES, sas_file
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, rows_of
 
 WIDTHS = dict.fromkeys(schemas.CORE_FIELDS) | {"i94port": 3, "i94addr": 4, "gender": 1}
 
@@ -27,14 +29,13 @@ def test_byte_ranges_give_every_row_once(spark, tmp_path, order, range_bytes, co
     assert list(pd.read_sas(path)["arrdate"]) == [record[0] for record in RECORDS]
 
     source = files.describe(spark, str(path))
-    rows = sas.read_sas(spark, [source], sas.sas_schema(source.path), range_bytes)
-    assert rows.rdd.getNumPartitions() > 5
+    rows = sas.read_sas(spark, [source], schemas.ARRIVAL_CORE, range_bytes)
+    # Each task that has decoded rows has stored them in a file of its own.
+    assert len(rows.inputFiles()) > 5
     assert_same_rows(rows.drop(sas.PATH_COLUMN), RECORDS)
 
 
-@pytest.mark.parametrize("few_files", [10, 1], ids=["few", "many"])
-def test_deliveries_of_any_size_and_layout_convert(spark, tmp_path, monkeypatch, few_files):
-    monkeypatch.setattr(layouts, "FEW_FILES", few_files)
+def test_deliveries_of_any_size_and_layout_convert(spark, tmp_path, mounted):
     turned = {"note": 2} | {name.upper(): WIDTHS[name] for name in reversed(WIDTHS)}
     contents = {
         "a_empty": sas_file(WIDTHS, [], "<"),
@@ -43,7 +44,7 @@ def test_deliveries_of_any_size_and_layout_convert(spark, tmp_path, monkeypatch,
     }
     for name, content in contents.items():
         (tmp_path / f"{name}.sas7bdat").write_bytes(content)
-    deliveries = ArrivalFiles(spark, f"{tmp_path}/a_", sas.FORMAT)
+    deliveries = ArrivalFiles(spark, f"{mounted}/a_", sas.FORMAT)
     stored = convert_to_parquet(deliveries, str(tmp_path / "output"), schemas.CORE_FIELDS)
     assert_same_rows(stored, RECORDS)
 
@@ -53,7 +54,7 @@ def test_batches_may_end_anywhere_in_a_range(spark, tmp_path, monkeypatch, batch
     monkeypatch.setattr(sas, "BATCH_ROWS", batch_rows)
     (tmp_path / "month").write_bytes(sas_file(WIDTHS, RECORDS, "<"))
     source = files.describe(spark, str(tmp_path / "month"))
-    rows = sas.read_sas(spark, [source], sas.sas_schema(source.path), PAGE_BYTES)
+    rows = sas.read_sas(spark, [source], schemas.ARRIVAL_CORE, PAGE_BYTES)
     assert_same_rows(rows.drop(sas.PATH_COLUMN), RECORDS)
 
 
@@ -65,3 +66,39 @@ def test_damaged_files_are_refused(spark, tmp_path):
         ArrivalFiles(spark, f"{tmp_path}/cut", sas.FORMAT).read().count()
     with pytest.raises(ValueError, match="not a readable SAS7BDAT file"):
         ArrivalFiles(spark, f"{tmp_path}/text", sas.FORMAT).read()
+
+
+def test_a_file_with_fewer_rows_than_it_announces_is_refused(spark, tmp_path):
+    # The last page is emptied on purpose, which leaves the size of the file right.
+    content = sas_file(WIDTHS, RECORDS, "<")[:-PAGE_BYTES] + bytes(PAGE_BYTES)
+    (tmp_path / "short.sas7bdat").write_bytes(content)
+    with pytest.raises(ValueError, match="short.sas7bdat announces 600 rows but holds 555"):
+        ArrivalFiles(spark, f"{tmp_path}/short", sas.FORMAT).read()
+
+
+def test_ranges_of_the_sample_files_give_the_rows_that_pandas_reads(spark, large_dir, tmp_path):
+    """One file of each sender: plain and with both compressions, in 32 and 64 bits."""
+    for delivery in pq.read_table(f"{large_dir}/sas_files.parquet")[:4].to_pylist():
+        path = tmp_path / delivery["file_name"]
+        path.write_bytes(delivery["content"])
+        source, whole = files.describe(spark, str(path)), pd.read_sas(path, encoding="infer")
+        schema = sas.describe_sas(spark, [source])[source.path].schema
+        rows = sas.read_sas(spark, [source], schema, source.size // 4).drop(sas.PATH_COLUMN)
+        assert_same_rows(rows, whole.astype(object).where(whole.notna(), None).values.tolist())
+
+
+def test_an_inbox_gives_the_records_of_its_sound_files_once(spark, tmp_path):
+    # All files are made up, and the last three are broken on purpose.
+    sound, narrow = sas_file(WIDTHS, RECORDS, ">", compressed=True), dict(list(WIDTHS.items())[1:])
+    contents = {
+        ("loaded", 600): sound,
+        ("repeated", 600): sound,
+        ("loaded", 0): sas_file(WIDTHS, [], "<"),
+        ("incomplete", 0): sas_file(narrow, [RECORDS[0][1:]], "<"),
+    }
+    delivered = [*contents.values(), sound[:-10], b"plain text", None]
+    inbox = frame(spark, schemas.SAS_FILES, [(n, f"f{n}", c) for n, c in enumerate(delivered)])
+    records, report = take_in(inbox, str(tmp_path / "records"))
+    assert_same_rows(records.select("file_id", *WIDTHS), [(0, *record) for record in RECORDS])
+    verdicts = rows_of(report.orderBy("file_id").select("status", "records"))
+    assert verdicts == [*contents, *[("damaged", 0)] * 3]

@@ -1,4 +1,4 @@
-"""Weighted PageRank.
+"""Weighted PageRank for graphs in which few nodes send, such as flows between states.
 
 Nodes without outgoing edges hand their score to all nodes alike, just as the random jump does. The
 scores are therefore proportional to the solution of
@@ -6,47 +6,39 @@ scores are therefore proportional to the solution of
     pull(node) = 1 + damping * sum over incoming edges of share(edge) * pull(source)
 
 in which only the nodes that send anything depend on each other (Ipsen and Selee, "PageRank
-computation, with special attention to dangling nodes", 2007). The system of the senders is solved
-first; one join then gives all other nodes their scores.
+computation, with special attention to dangling nodes", 2007). Their table of transitions is squared
+by a join, again and again, and each squaring doubles the steps that it stands for. It can grow to a
+row per pair of senders. One more join gives all other nodes their scores.
 """
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import Lookup, join_lookup, measure_with
-from landfall.storage.workspace import checkpoint, checkpoint_with, materialize
+from landfall.operators.joins import join_lookup, measure
+from landfall.storage.workspace import checkpoint, checkpoint_with
 
-# Up to this many senders are solved for as one small matrix; more, by repeated joins.
-MATRIX_SENDERS = 500
 
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """(node, inbound_weight, score) from distinct (source, target, weight). Scores add up to 1.
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    matrix_senders: int = MATRIX_SENDERS,
-) -> DataFrame:
-    """(node, inbound_weight, score) from distinct (source, target, weight). Scores add up to 1."""
+    Nodes must not be null.
+    """
     edges = checkpoint(edges)
-    senders, figures = measure_with(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
-    outgoing = senders.rows
+    senders = measure(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
     shares = join_lookup(edges, senders, ["source"]).withColumn(
         "share", damping * F.col("weight") / F.col("outgoing")
     )
-    as_targets = senders.derived(outgoing.select(F.col("source").alias("target")))
+    as_targets = senders.derived(senders.rows.select(F.col("source").alias("target")))
     among_senders = join_lookup(shares, as_targets, ["target"], "semi")
-    if figures["count"] <= matrix_senders:
-        pulls = _solve_as_matrix(outgoing, among_senders)
-    else:
-        pulls = _solve_by_joins(senders, checkpoint(among_senders), tolerance * figures["count"])
+    pulls = _pulls(as_targets.rows, among_senders, squarings(damping, tolerance))
 
-    received = join_lookup(shares, Lookup(pulls, senders.size), ["source"]).select(
+    received = join_lookup(shares, senders.derived(pulls), ["source"]).select(
         F.col("target").alias("node"), "weight", (F.col("share") * F.col("pull")).alias("passed")
     )
     nodes, totals = checkpoint_with(
-        received.union(outgoing.select("source", F.lit(0), F.lit(0.0)))
+        received.union(senders.rows.select("source", F.lit(0), F.lit(0.0)))
         .groupBy("node")
         .agg(F.sum("weight").alias("inbound_weight"), (1 + F.sum("passed")).alias("pull")),
         pull=F.sum("pull"),
@@ -54,29 +46,23 @@ def page_rank(
     return nodes.select("node", "inbound_weight", (F.col("pull") / totals["pull"]).alias("score"))
 
 
-def _solve_as_matrix(senders: DataFrame, shares: DataFrame) -> DataFrame:
-    names = senders.select("source").toArrow()["source"]
-    number = {name: at for at, name in enumerate(names.to_pylist())}
-    system = np.identity(len(names))
-    for source, target, share in shares.select("source", "target", "share").collect():
-        system[number[target], number[source]] -= share
-    pulls = np.linalg.solve(system, np.ones(len(names)))
-    return senders.sparkSession.createDataFrame(pa.table({"source": names, "pull": pulls}))
+def squarings(damping: float, tolerance: float) -> int:
+    """How many it takes until all further steps together pass on less than the tolerance."""
+    if not 0 < damping < 1:
+        raise ValueError("The damping must lie between 0 and 1")
+    return math.ceil(math.log2(max(1, math.log(tolerance * (1 - damping), damping))))
 
 
-def _solve_by_joins(senders: Lookup, shares: DataFrame, negligible: float) -> DataFrame:
-    """Pass on what each node `gained` in the step before, until next to nothing is left."""
-    state = senders.rows.select("source", F.lit(1.0).alias("pull"), F.lit(1.0).alias("gained"))
-    while True:
-        gains = Lookup(state.select("source", "gained"), senders.size)
-        passed = F.col("share") * F.col("gained")
-        arriving = join_lookup(shares, gains, ["source"]).select("target", passed, passed)
-        state = materialize(
-            state.withColumn("gained", F.lit(0.0))
-            .union(arriving)
-            .groupBy("source")
-            .agg(F.sum("pull").alias("pull"), F.sum("gained").alias("gained")),
-            "pulls",
-        )
-        if state.agg(F.sum("gained")).first()[0] <= negligible:
-            return state.drop("gained")
+def _pulls(senders: DataFrame, shares: DataFrame, squarings: int) -> DataFrame:
+    """(source, pull). Rows without a source hold what each sender has gathered so far."""
+    gathered = F.col("source").isNull()
+    table = shares.select("source", "target", "share").unionByName(
+        senders.withColumn("share", F.lit(1.0)), allowMissingColumns=True
+    )
+    for _ in range(squarings):
+        table = checkpoint(table)
+        first, second = table.toDF("source", "via", "a"), table.toDF("via", "target", "b")
+        onwards = first.join(second, "via").select("source", "target", F.col("a") * F.col("b"))
+        both = table.where(gathered).union(onwards)
+        table = both.groupBy("source", "target").agg(F.sum("share").alias("share"))
+    return table.where(gathered).drop("source").toDF("source", "pull")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.operators.components import connected_components
 from landfall.operators.joins import BROADCAST_BYTES_SETTING, join_lookup, measure
 from landfall.operators.nearest import EARTH_RADIUS_KM, nearest_site
-from landfall.operators.pagerank import page_rank
+from landfall.operators.pagerank import page_rank, squarings
 from landfall.operators.similar_text import MAX_EDITS, similar_pairs
 from landfall.operators.windows import number_in_order, with_key_aggregates
 from tests.brute_force import edit_distance, groups_of, page_rank_scores
@@ -73,7 +73,8 @@ def test_numbering_runs_on_across_the_slices_of_a_hot_key(spark, as_if_large):
 
 
 @pytest.mark.parametrize("shape", ["chain", "star", "random"])
-def test_components_equal_union_find(spark, configure, shape):
+def test_components_equal_union_find(spark, configure, monkeypatch, shape):
+    monkeypatch.setattr("landfall.operators.components._EDGES_PER_MERGE", 500)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     dice = random.Random(1)
     edges = {
@@ -86,14 +87,16 @@ def test_components_equal_union_find(spark, configure, shape):
     assert groups_of(found) == groups_of((a, b) for a, b in edges if a != b)
 
 
-@pytest.mark.parametrize("matrix_senders", [100, 0], ids=["matrix", "joins"])
-def test_page_rank_equals_power_iteration(spark, matrix_senders):
+def test_page_rank_equals_power_iteration_after_eight_squarings(spark):
     dice = random.Random(2)
     weights = {(f"n{dice.randrange(6)}", f"n{dice.randrange(9)}"): n + 1 for n in range(20)}
+    # A closed cycle passes its score around for ever, and so converges most slowly.
+    weights |= {("n0", "x"): 5, ("x", "y"): 1, ("y", "x"): 1}
     records = [(*edge, weight) for edge, weight in weights.items()]
     edges = frame(spark, "source string, target string, weight long", records)
-    ranked = page_rank(edges, damping=0.3, matrix_senders=matrix_senders)
-    assert_same_rows(ranked.select("node", "score"), page_rank_scores(weights, 0.3).items())
+    ranked = page_rank(edges)
+    assert squarings(0.85, 1e-12) == 8
+    assert_same_rows(ranked.select("node", "score"), page_rank_scores(weights, 0.85).items())
 
 
 def test_similar_pairs_miss_nothing(spark):

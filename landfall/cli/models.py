@@ -2,18 +2,20 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.cli.options import DATA, RESULT, Option, command, day, deliver, location
+from landfall.models import segments
 from landfall.models.stay_length import fit_stay_length, score_stay_length
 from landfall.models.stay_state import fit_stay_state, score_stay_state
 from landfall.sources.tables import read_tables
 from landfall.storage.workspace import require_unused
 
+_MODEL = location("--model", "the saved model")
 _OPTIONS = (
     Option("target", "what is predicted", choices=("stay-length", "stay-state")),
     DATA,
-    location("--model", "the saved model"),
+    _MODEL,
     day("--cutoff", "arrivals before this day are for learning, later ones for scoring"),
 )
 
@@ -39,4 +41,22 @@ def score(spark: SparkSession, args: Namespace) -> None:
         deliver(score_stay_state(arrivals, demographics, args.cutoff, args.model), args)
 
 
-COMMANDS = (fit, score)
+@command(DATA, _MODEL, Option("--segments", "how many to find", type=int, default=8))
+def fit_segments(spark: SparkSession, args: Namespace) -> None:
+    """Find visitor segments, and save their centres with the scaling of the traits."""
+    require_unused(spark, args.model)
+    segments.fit_segments(_traits(spark, args), args.model, args.segments)
+
+
+@command(DATA, _MODEL, Option("--profiles", "one row per segment", action="store_true"), *RESULT)
+def assign_segments(spark: SparkSession, args: Namespace) -> None:
+    """Give every record its segment by a saved model."""
+    members = segments.segment_members(_traits(spark, args), args.model)
+    deliver(segments.segment_profiles(members) if args.profiles else members, args)
+
+
+def _traits(spark: SparkSession, args: Namespace) -> DataFrame:
+    return segments.visitor_traits(*read_tables(spark, args.data, *segments.TRAIT_TABLES))
+
+
+COMMANDS = (fit, score, fit_segments, assign_segments)

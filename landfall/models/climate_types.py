@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from landfall.climate.positions import STATION
 from landfall.climate.series import each_month, mean_of_months, station_years
-from landfall.operators.clustering import assign_clusters
+from landfall.operators.clustering import fit_centres, nearest_centre
+from landfall.storage.workspace import checkpoint
 
 
 def station_profiles(temperatures: DataFrame) -> DataFrame:
@@ -21,5 +22,6 @@ def station_profiles(temperatures: DataFrame) -> DataFrame:
 
 def climate_types(temperatures: DataFrame, types: int = 6) -> DataFrame:
     """Each station's climate_type, by k-means on its profile in degrees; 0 is the coldest."""
-    clustered = assign_clusters(station_profiles(temperatures), "profile", types)
-    return clustered.select(*STATION, "yearly_mean", F.col("cluster").alias("climate_type"))
+    profiles = checkpoint(station_profiles(temperatures))
+    nearest = nearest_centre("profile", fit_centres(profiles, STATION, "profile", types))
+    return profiles.select(*STATION, "yearly_mean", nearest.alias("climate_type"))

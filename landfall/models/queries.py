@@ -4,14 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.models import segments
 from landfall.models.climate_types import climate_types
 from landfall.models.forecast import forecast_ports
-from landfall.models.segments import Segmentation, find_segments, visitor_traits
 from landfall.models.stay_length import fit_stay_length, score_stay_length
 from landfall.models.stay_state import fit_stay_state, score_stay_state
 from landfall.schemas import TRAVEL_YEAR
 from landfall.sources.tables import read_table, read_tables
-from landfall.storage.workspace import new_location
+from landfall.storage.workspace import materialize, new_location
 
 # The predictors learn from the first three quarters and are applied to what comes after.
 LAST_QUARTER = date(TRAVEL_YEAR, 10, 1)
@@ -46,14 +46,13 @@ def cluster_station_climates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight visitor segments, each with its size and its typical traits."""
-    return _segmentation(spark, data_dir).profiles()
+    return segments.segment_profiles(visitor_segment_members(spark, data_dir))
 
 
 def visitor_segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its visitor segment and the traits that put it there."""
-    return _segmentation(spark, data_dir).members()
-
-
-def _segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
-    names = ("arrivals", "airports", "demographics", "temperatures", "code_labels")
-    return find_segments(visitor_traits(*read_tables(spark, data_dir, *names)))
+    tables = read_tables(spark, data_dir, *segments.TRAIT_TABLES)
+    traits = materialize(segments.visitor_traits(*tables), "traits")
+    model = new_location(spark, "segments-model")
+    segments.fit_segments(traits, model)
+    return segments.segment_members(traits, model)

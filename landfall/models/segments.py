@@ -3,10 +3,11 @@
 Every record is described by the visitor's age, visa class, season, length of stay, home climate and
 destination. Records that are nearly alike share a cell, and k-means runs on the cells, weighted by
 their records. All records so have their say, while the iterations don't grow with their number.
+The centres are saved with the scaling, and a record's segment follows from them and its own traits.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping, Sequence
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,11 @@ from pyspark.sql import functions as F
 from landfall.enrichment.lookups import state_code_figures
 from landfall.enrichment.temperatures import with_home_temperature
 from landfall.functions.arrivals import SEASONS, age, season, stay_days
-from landfall.functions.values import sum_where
-from landfall.models.stay_length import LONGEST_STAY
-from landfall.operators.clustering import assign_clusters
+from landfall.operators.clustering import fit_centres, nearest_centre
 from landfall.operators.joins import join_lookup
 from landfall.reports.flows import entry_states
 from landfall.schemas import VISA_CLASSES
+from landfall.storage import files
 from landfall.storage.workspace import checkpoint_with
 
 # Each numeric trait, and the width of a cell on the scale on which it is compared.
@@ -32,6 +32,9 @@ _LEAST_VARIANCE = 1e-12
 # travels_on, a stay in another state than that of entry, describes segments but does not form them.
 _AVERAGED = (*_CELL_WIDTHS, "travels_on")
 
+# The tables that `visitor_traits` takes, in its order.
+TRAIT_TABLES = ("arrivals", "airports", "demographics", "temperatures", "code_labels")
+
 
 def visitor_traits(
     arrivals: DataFrame,
@@ -54,53 +57,51 @@ def visitor_traits(
         age().alias("age"),
         F.coalesce(*visa_names).alias("visa_class"),
         season("arrival_date").alias("season"),
-        F.when(stay_days() <= LONGEST_STAY, stay_days()).alias("stay_days"),
+        stay_days().alias("stay_days"),
         "home_temperature",
         "foreign_born_share",
         (F.col("entry_state") != F.col("i94addr")).cast("int").alias("travels_on"),
     ).distinct()
 
 
-@dataclass(frozen=True)
-class Segmentation:
-    """The segments found in a table of `visitor_traits`."""
-
-    traits: DataFrame
-    cells: DataFrame
-    records: int
-
-    def members(self) -> DataFrame:
-        """Each record's traits with its `segment`."""
-        segments = self.cells.select("cell", "segment")
-        placed = join_lookup(self.traits.withColumn("cell", _cell()), segments, ["cell"])
-        return placed.select("arrival_id", "segment", *self.traits.columns[1:])
+def fit_segments(traits: DataFrame, model: str, segments: int = 8) -> None:
+    """Cluster `visitor_traits`, and save the result as the new file `model`.
 
-    def profiles(self) -> DataFrame:
-        """One row per segment: its size, its main visa class and season, and its mean traits."""
-        size = F.sum("records")
-        columns = [size.alias("records"), (size / self.records).alias("share")]
-        for name in _CATEGORIES:
-            main = _largest_category(name)
-            columns += [main["value"].alias(name), (main["size"] / size).alias(f"{name}_share")]
-        for name in _AVERAGED:
-            mean = F.try_divide(F.sum(f"{name}_total"), F.sum(f"{name}_known"))
-            columns.append(mean.alias(f"mean_{name}"))
-        return self.cells.groupBy("segment").agg(*columns)
-
-
-def find_segments(traits: DataFrame, segments: int = 8) -> Segmentation:
-    """Cluster `visitor_traits`. Numeric traits are standardised; an unknown one is the average."""
+    Numeric traits are standardised; an unknown one is the average.
+    """
     cells = traits.groupBy(_cell().alias("cell"), *_CATEGORIES).agg(
         F.count("*").alias("records"),
         *[F.avg(_scaled(name)).alias(name) for name in _CELL_WIDTHS],
-        *[F.sum(name).alias(f"{name}_total") for name in _AVERAGED],
-        *[F.count(name).alias(f"{name}_known") for name in _AVERAGED],
+        *[F.count(name).alias(f"{name}_known") for name in _CELL_WIDTHS],
     )
     spreads = {name: _mean_and_deviation(name) for name in _CELL_WIDTHS}
-    cells, totals = checkpoint_with(cells, records=F.sum("records"), **spreads)
-    described = cells.withColumn("features", _features(totals))
-    found = assign_clusters(described, "features", segments, weight="records")
-    return Segmentation(traits, found.withColumnRenamed("cluster", "segment"), totals["records"])
+    cells, spreads = checkpoint_with(cells, **spreads)
+    described = cells.withColumn("features", _features(spreads, F.col))
+    centres = fit_centres(described, ["cell"], "features", segments, weight="records")
+    content = json.dumps({"spreads": spreads, "centres": centres})
+    files.create_text(traits.sparkSession, model, content)
+
+
+def segment_members(traits: DataFrame, model: str) -> DataFrame:
+    """Each record's traits with its `segment` by a saved model."""
+    saved = json.loads(files.read_text(traits.sparkSession, model))
+    described = traits.withColumn("features", _features(saved["spreads"], _scaled))
+    segment = nearest_centre("features", saved["centres"]).alias("segment")
+    return described.select("arrival_id", segment, *traits.columns[1:])
+
+
+def segment_profiles(members: DataFrame) -> DataFrame:
+    """One row per segment: its size, its main visa class and season, and its mean traits."""
+    size, columns = F.count("*"), []
+    for name in _CATEGORIES:
+        main = _largest_category(name)
+        columns += [main["value"].alias(name), (main["size"] / size).alias(f"{name}_share")]
+    columns += [F.avg(name).alias(f"mean_{name}") for name in _AVERAGED]
+    profiles, totals = checkpoint_with(
+        members.groupBy("segment").agg(size.alias("records"), *columns), records=F.sum("records")
+    )
+    share = (F.col("records") / F.lit(totals["records"])).alias("share")
+    return profiles.select("segment", "records", share, *profiles.columns[2:])
 
 
 def _mean_and_deviation(name: str) -> Column:
@@ -111,12 +112,12 @@ def _mean_and_deviation(name: str) -> Column:
     return F.struct(mean, F.sqrt(F.greatest(mean_square - mean**2, F.lit(_LEAST_VARIANCE))))
 
 
-def _features(spreads: Mapping[str, tuple[float | None, float]]) -> Column:
-    """A cell's position: its standardised numeric traits, and one axis for each category."""
+def _features(spreads: Mapping[str, Sequence[float]], scaled: Callable[[str], Column]) -> Column:
+    """A position: the standardised numeric traits, and one axis for each category."""
     axes = []
     for name in _CELL_WIDTHS:
         mean, deviation = spreads[name]
-        axes.append((F.col(name) - mean) / deviation)
+        axes.append((scaled(name) - mean) / deviation)
     for name, values in _CATEGORIES.items():
         height = _CATEGORY_DISTANCES[name] / sqrt(2)
         axes += [F.when(F.col(name) == value, height) for value in values]
@@ -124,10 +125,10 @@ def _features(spreads: Mapping[str, tuple[float | None, float]]) -> Column:
 
 
 def _largest_category(name: str) -> Column:
-    """Aggregate over cells: the `value` of a category with the most records, and its `size`."""
+    """Aggregate: the `value` of a category with the most records, and its `size`."""
 
     def sized(value: str) -> Column:
-        size = sum_where(F.col(name) == value, "records")
+        size = F.count_if(F.col(name) == value)
         return F.struct(size.alias("size"), F.lit(value).alias("value"))
 
     return F.greatest(*map(sized, _CATEGORIES[name]))

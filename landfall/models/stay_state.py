@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.arrivals import arrival_date
 from landfall.operators.joins import join_lookup, measure
-from landfall.storage.versioned import read_stored
+from landfall.storage.keyed import read_stored
 from landfall.storage.workspace import store
 
 _FEATURES = ("i94port", "i94res")

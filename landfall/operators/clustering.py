@@ -1,34 +1,53 @@
-"""k-means on DataFrames, with restarts and a stable numbering."""
+"""k-means on DataFrames, with restarts and a result that does not depend on the partitioning."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.session import concurrently
-from landfall.storage.workspace import checkpoint_with
+from landfall.storage.workspace import checkpoint, checkpoint_with
 
+_POINTS_PER_TASK = 100_000
 
-def assign_clusters(
-    rows: DataFrame, features: str, clusters: int, weight: str | None = None, restarts: int = 3
-) -> DataFrame:
-    """Add each row's `cluster`, by its array of doubles `features`.
 
-    Of several runs from different seeds the tightest is kept. Clusters are numbered from 0 by the
-    sum of their centre's features. There are fewer of them if there are fewer distinct rows.
+def fit_centres(
+    rows: DataFrame,
+    key: Sequence[str],
+    features: str,
+    clusters: int,
+    weight: str | None = None,
+    restarts: int = 3,
+) -> list[list[float]]:
+    """The centres for the rows' arrays of doubles `features`, ordered by their sums.
+
+    The rows are first laid out by their unique `key`, so that the same ones seed the centres on
+    any cluster. Of several runs from different seeds the tightest is kept. There are fewer centres
+    if there are fewer distinct rows.
     """
     points, totals = checkpoint_with(rows, count=F.count("*"))
     if not totals["count"]:
-        return points.withColumn("cluster", F.lit(0))
+        return []
+    tasks = 1 + totals["count"] // _POINTS_PER_TASK
+    points = checkpoint(points.repartition(tasks, *key).sortWithinPartitions(*key))
     points = points.withColumn("_vector", array_to_vector(F.col(features)))
-    settings = {"featuresCol": "_vector", "predictionCol": "cluster", "k": clusters}
+    settings = {"featuresCol": "_vector", "predictionCol": "_cluster", "k": clusters}
     if weight:
         settings["weightCol"] = weight
     runs = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(restarts)]
     best = min(concurrently(rows.sparkSession, runs), key=lambda model: model.summary.trainingCost)
-    sums = [(centre.sum(), at) for at, centre in enumerate(best.clusterCenters())]
-    numbers = [sorted(sums).index(entry) for entry in sums]
-    found = best.transform(points).drop("_vector")
-    return found.withColumn("cluster", F.lit(numbers)[F.col("cluster")])
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
+
+
+def nearest_centre(features: str, centres: Sequence[Sequence[float]]) -> Column:
+    """The number of the centre that is nearest to an array column; the first of equal ones."""
+
+    def distance(centre: Sequence[float]) -> Column:
+        gaps = [f"(`{features}`[{axis}] - ({value!r}D))" for axis, value in enumerate(centre)]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    distances = F.array(*map(distance, centres)).cast("array<double>")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

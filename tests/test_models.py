@@ -14,7 +14,7 @@ from landfall.climate.sql import STATION_MONTHS
 from landfall.functions.sql import DATED_ARRIVALS
 from landfall.models import queries as models
 from landfall.models.forecast import forecast_ports
-from landfall.models.segments import find_segments
+from landfall.models.segments import fit_segments, segment_members, segment_profiles
 from landfall.models.stay_length import fit_stay_length, score_stay_length
 from landfall.models.stay_state import fit_stay_state, score_stay_state
 from landfall.sources.tables import read_table, read_tables
@@ -97,14 +97,16 @@ def test_forecast_finds_weekly_rhythm_and_ignores_the_days_ahead(spark):
         assert expected == pytest.approx(traffic(when, {"AAA": 20, "BBB": 5}[port]), rel=0.02)
 
 
-def test_forecast_is_no_worse_than_each_ports_mean(spark, learning_dir):
+@pytest.mark.parametrize("tables, bound", [("learning_dir", 1.0), ("large_dir", 0.7)])
+def test_forecast_beats_each_ports_mean(spark, request, tables, bound):
+    data_dir = request.getfixturevalue(tables)
     means = f"""SELECT i94port, count(*) / 305 FROM {DATED_ARRIVALS}
         WHERE arrival_date BETWEEN '2016-01-01' AND '2016-10-31' AND i94port NOTNULL GROUP BY ALL"""
-    baseline = dict(run_sql(learning_dir, means)[1])
-    forecast = rows_of(models.forecast_port_arrivals(spark, learning_dir))
+    baseline = dict(run_sql(data_dir, means)[1])
+    forecast = rows_of(models.forecast_port_arrivals(spark, data_dir))
     assert Counter(row[0] for row in forecast) == dict.fromkeys(baseline, 28)
     error = sum((actual - expected) ** 2 for _, _, actual, expected in forecast)
-    assert error <= sum((actual - baseline[port]) ** 2 for port, _, actual, _ in forecast)
+    assert error <= bound * sum((actual - baseline[port]) ** 2 for port, _, actual, _ in forecast)
 
 
 def test_climate_types_explain_most_of_the_variance(spark, learning_dir):
@@ -128,7 +130,7 @@ def test_climate_types_explain_most_of_the_variance(spark, learning_dir):
     assert [own.mean() for own in members] == sorted(own.mean() for own in members)
 
 
-def test_segments_recover_planted_groups(spark):
+def test_segments_recover_planted_groups(spark, tmp_path):
     planted = [
         (20, "student", "autumn", 200, 5.0, 0.1, 0),
         (45, "business", "spring", 3, 15.0, 0.3, 0),
@@ -137,13 +139,28 @@ def test_segments_recover_planted_groups(spark):
     records = [(n, planted[n % 3][0] + n % 7, *planted[n % 3][1:]) for n in range(300)]
     schema = """arrival_id long, age int, visa_class string, season string, stay_days int,
         home_temperature double, foreign_born_share double, travels_on int"""
-    segmentation = find_segments(frame(spark, schema, records), segments=3)
-    pairings = rows_of(segmentation.members().select("visa_class", "segment").distinct())
+    traits, model = frame(spark, schema, records), str(tmp_path / "model")
+    fit_segments(traits, model, segments=3)
+    members = segment_members(traits, model)
+    pairings = rows_of(members.select("visa_class", "segment").distinct())
     assert len(pairings) == len({segment for _, segment in pairings}) == 3
-    profiles = segmentation.profiles().select("visa_class", "records", "mean_stay_days")
+    profiles = segment_profiles(members).select("visa_class", "records", "mean_stay_days")
     assert_same_rows(profiles, [(group[1], 100, float(group[3])) for group in planted])
 
 
+def test_segments_do_not_depend_on_the_partitioning(spark, configure, learning_dir):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    members = models.visitor_segment_members(spark, learning_dir)
+    segments = dict(rows_of(members.select("arrival_id", "segment")))
+    assert not members.where("stay_days > 365").isEmpty()
+
+    configure("spark.sql.shuffle.partitions", 7)
+    again = models.visitor_segment_members(spark, learning_dir)
+    assert dict(rows_of(again.select("arrival_id", "segment"))) == segments
+    sizes = models.visitor_segments(spark, learning_dir).select("segment", "records")
+    assert_same_rows(sizes, Counter(segments.values()).items())
+
+
 def test_segments_account_for_every_odd_record(spark, odd_dir):
     _, ids = run_sql(odd_dir, "SELECT DISTINCT arrival_id FROM arrivals")
     assert_same_rows(models.visitor_segment_members(spark, odd_dir).select("arrival_id"), ids)

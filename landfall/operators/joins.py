@@ -74,23 +74,30 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     many_nulls: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, keys, how)` for an inner, left, semi or anti join.
 
     With `many_nulls`, facts without a key go around a shuffle, at the price of a second scan.
+    `like` is a table with the same keys as the facts that is cheaper to probe for hot ones.
     """
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.rows), list(keys), how)
     if many_nulls and how in ("left", "anti"):
-        joined = salted_join(facts.where(all_present(keys)), lookup.rows, list(keys), how)
-        return joined.unionByName(facts.where(~all_present(keys)), allowMissingColumns=True)
-    return salted_join(facts, lookup.rows, list(keys), how)
+        keyed = all_present(keys)
+        joined = salted_join(facts.where(keyed), lookup.rows, keys, how, like and like.where(keyed))
+        return joined.unionByName(facts.where(~keyed), allowMissingColumns=True)
+    return salted_join(facts, lookup.rows, keys, how, like)
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which a hot key, null included, gets as many tasks as its facts need.
 
@@ -100,9 +107,9 @@ def salted_join(
     if facts.isStreaming:
         facts, other = (side.withColumn(WAYS, F.lit(_STREAM_WAYS)) for side in (facts, other))
     else:
-        hot = HotKeys.of(facts, keys)
+        hot = HotKeys.of(like or facts, keys)
         if not hot.tasks:
-            return facts.join(other, keys, how)
+            return facts.join(other, list(keys), how)
         facts, other = hot.with_ways(facts), hot.with_ways(other)
     facts = facts.withColumn("_salt", F.spark_partition_id() % F.col(WAYS))
     other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))

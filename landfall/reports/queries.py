@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.enrichment.lookups import Lookups
 from landfall.enrichment.temperatures import home_temperatures, residence_names
 from landfall.functions.arrivals import season_span
-from landfall.plans.amendments import version_history
 from landfall.plans.full_load import build_from_tables
 from landfall.reports import (
     admissions,
@@ -148,8 +147,8 @@ def implied_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and open stays per month and state, as reported at the year's end and as of now."""
-    history = version_history(*read_tables(spark, data_dir, "arrivals", "amendments"))
-    return restatements.restated_counts(history, datetime(TRAVEL_YEAR + 1, 1, 1, tzinfo=UTC))
+    tables = read_tables(spark, data_dir, "arrivals", "amendments")
+    return restatements.restated_counts(*tables, datetime(TRAVEL_YEAR + 1, 1, 1, tzinfo=UTC))
 
 
 def age_gender_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,52 @@
-"""What amendments have changed, read from the version history of the records."""
+"""What late filings and amendments have changed since a report was made."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.arrivals import arrival_date, departure_date
-from landfall.functions.dates import month_start
+from landfall.functions.arrivals import arrival_date, departure_date, filing_date, is_withdrawal
+from landfall.functions.dates import month_start, utc_date
+from landfall.plans.amendments import AMENDMENT_ORDER
 
 
-def held_at(moment: datetime) -> Column:
-    """Whether a version stood for its record at a moment. Filter by it to redo a past report."""
-    started = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
-    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
-    return started & not_ended & ~F.col("withdrawn")
+def restated_counts(arrivals: DataFrame, amendments: DataFrame, reported_at: datetime) -> DataFrame:
+    """Per month and state: the records, and those without a departure, then and now.
 
-
-def restated_counts(history: DataFrame, reported_at: datetime) -> DataFrame:
-    """Per month and state: the records, and those without a departure, then and now."""
-    then = held_at(reported_at)
-    now = F.col("valid_to").isNull() & ~F.col("withdrawn")
-    is_open = departure_date().isNull()
+    The report knew the amendments that had been issued by then, and the records filed before its
+    day in UTC. A record without a filing date counts as known from the start.
+    """
+    counted = [
+        month_start(arrival_date()).alias("month_start"),
+        F.col("i94addr"),
+        departure_date().isNull().alias("is_open"),
+    ]
+    filed = F.coalesce(filing_date() < utc_date(F.lit(reported_at)), F.lit(True))
+    delivered = arrivals.select(
+        "arrival_id", filed.alias("known"), F.lit(False).alias("withdrawn"), *counted
+    )
+    issued = amendments.select(
+        "arrival_id",
+        (F.col("issued_at") <= reported_at).alias("known"),
+        *AMENDMENT_ORDER,
+        is_withdrawal().alias("withdrawn"),
+        *counted,
+    )
+    # The delivered rows have no time of issue, and so sort before all amendments.
+    version = F.struct(*issued.drop("arrival_id", "known").columns)
+    now_and_then = F.array(F.max(version), F.max(F.when(F.col("known"), version)))
+    then, is_open = F.col("then") == 1, F.col("version.is_open")
     return (
-        history.where(then | now)
-        .groupBy(month_start(arrival_date()).alias("month_start"), "i94addr")
+        issued.unionByName(delivered, allowMissingColumns=True)
+        .groupBy("arrival_id")
+        .agg(now_and_then.alias("versions"))
+        .select(F.posexplode("versions").alias("then", "version"))
+        .where(~F.col("version.withdrawn"))
+        .groupBy("version.month_start", "version.i94addr")
         .agg(
             F.count_if(then).alias("reported_records"),
-            F.count_if(now).alias("current_records"),
+            F.count_if(~then).alias("current_records"),
             F.count_if(then & is_open).alias("reported_open_stays"),
-            F.count_if(now & is_open).alias("current_open_stays"),
+            F.count_if(~then & is_open).alias("current_open_stays"),
         )
     )

@@ -1,7 +1,13 @@
 """The reports in DuckDB SQL."""
 
 from landfall.enrichment.sql import ANALYTIC_ROWS, HOME_MONTHS
-from landfall.functions.sql import ARRIVAL_DATE, DATED_ARRIVALS, DEPARTURE_DATE, LAST_ALLOWED_DAY
+from landfall.functions.sql import (
+    ARRIVAL_DATE,
+    DATED_ARRIVALS,
+    DEPARTURE_DATE,
+    FILING_DATE,
+    LAST_ALLOWED_DAY,
+)
 
 _FOREIGN_ROWS = f"(SELECT * FROM ({ANALYTIC_ROWS}) WHERE origin_country <> 'United States')"
 _RECORDS = f"(SELECT DISTINCT * FROM {DATED_ARRIVALS})"
@@ -187,23 +193,35 @@ FROM (
 GROUP BY i94port"""
 
 IMPLIED_DEPARTURES = f"""
+WITH RECURSIVE numbers AS (
+    SELECT arrival_id, 'admission ' || admnum AS number FROM arrivals WHERE admnum <> 0
+    UNION SELECT arrival_id, 'traveller ' || insnum FROM arrivals WHERE insnum <> ''),
+open_stays AS (FROM {DATED_ARRIVALS} WHERE departure_date IS NULL),
+aliases AS (
+    SELECT DISTINCT a.number, b.number AS alias FROM numbers a JOIN numbers b USING (arrival_id)),
+reached AS (
+    SELECT arrival_id, number FROM numbers SEMI JOIN open_stays USING (arrival_id)
+    UNION SELECT arrival_id, alias FROM reached JOIN aliases USING (number)),
+visits AS (
+    SELECT DISTINCT number, arrival_date AS again
+    FROM numbers JOIN {DATED_ARRIVALS} USING (arrival_id))
 SELECT arrival_id, arrival_date, min(again) AS left_by,
     coalesce(min(again) <= min({LAST_ALLOWED_DAY}), false) AS surely_in_time
-FROM {DATED_ARRIVALS}
-JOIN (SELECT DISTINCT insnum, arrival_date AS again FROM {DATED_ARRIVALS}) USING (insnum)
-WHERE insnum <> '' AND departure_date IS NULL AND again > arrival_date
+FROM open_stays JOIN reached USING (arrival_id) JOIN visits USING (number)
+WHERE again > arrival_date
 GROUP BY arrival_id, arrival_date"""
 
 
-def _records_after(amendments: str) -> str:
+def _records_after(arrivals: str, amendments: str) -> str:
     fields = "arrival_id, arrdate, depdate, i94addr"
     return f"""(
-    SELECT DISTINCT {fields} FROM arrivals ANTI JOIN {amendments} USING (arrival_id)
+    SELECT DISTINCT {fields} FROM {arrivals} ANTI JOIN {amendments} USING (arrival_id)
     UNION ALL
     SELECT {fields} FROM {amendments} QUALIFY change_kind IS DISTINCT FROM 'D' AND row_number()
         OVER (PARTITION BY arrival_id ORDER BY issued_at DESC, amendment_id DESC) = 1)"""
 
 
+_FILED_IN_TIME = f"(FROM arrivals WHERE coalesce({FILING_DATE} < '2017-01-01', true))"
 _ISSUED_IN_TIME = "(FROM amendments WHERE epoch_us(issued_at) <= epoch_us(TIMESTAMP '2017-01-01'))"
 
 RESTATED_COUNTS = f"""
@@ -213,6 +231,6 @@ SELECT CAST(date_trunc('month', {ARRIVAL_DATE}) AS DATE) AS month_start, i94addr
     count(*) FILTER (reported AND {DEPARTURE_DATE} IS NULL) AS reported_open_stays,
     count(*) FILTER (NOT reported AND {DEPARTURE_DATE} IS NULL) AS current_open_stays
 FROM (
-    SELECT *, true AS reported FROM {_records_after(_ISSUED_IN_TIME)}
-    UNION ALL SELECT *, false FROM {_records_after("amendments")})
+    SELECT *, true AS reported FROM {_records_after(_FILED_IN_TIME, _ISSUED_IN_TIME)}
+    UNION ALL SELECT *, false FROM {_records_after("arrivals", "amendments")})
 GROUP BY 1, 2"""

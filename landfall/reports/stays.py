@@ -3,19 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.arrivals import (
-    arrival_date,
-    departure_date,
-    last_allowed_day,
-    stay_days,
-    traveller_number,
-)
+from landfall.functions.arrivals import arrival_date, departure_date, last_allowed_day, stay_days
 from landfall.functions.dates import year_span
 from landfall.functions.values import all_present, sum_where
 from landfall.operators.calendars import fill_days
 from landfall.operators.histograms import day_histogram, percent_quantile
 from landfall.operators.joins import join_lookup
+from landfall.reports.travellers import link_travellers
 from landfall.schemas import TRAVEL_YEAR
+from landfall.storage.workspace import materialize
 
 
 def stay_summary(arrivals: DataFrame) -> DataFrame:
@@ -99,23 +95,32 @@ def overstay_rates(arrivals: DataFrame, year: int = TRAVEL_YEAR) -> DataFrame:
 def implied_departures(arrivals: DataFrame) -> DataFrame:
     """The records without a departure whose traveller arrived again, and so had `left_by` then.
 
-    `surely_in_time` is true if that was no later than the last allowed day.
+    Travellers are those of `link_travellers`. `surely_in_time` is true if they came again no later
+    than the last allowed day.
     """
-    visits = arrivals.withColumns({"traveller": traveller_number(), "arrival_date": arrival_date()})
-    visit = ["traveller", "arrival_date"]
-    visits = visits.where(all_present(visit))
-    is_open = departure_date().isNull()
+    dated = arrivals.select(
+        "arrival_id",
+        arrival_date().alias("arrival_date"),
+        departure_date().isNull().alias("is_open"),
+        last_allowed_day().alias("last_allowed_day"),
+    ).where(F.col("arrival_date").isNotNull())
+    returning = link_travellers(arrivals).where(F.col("records") > 1).drop("records")
+    visits = materialize(join_lookup(dated, returning, ["arrival_id"]), "visits")
+    visit = ["traveller_id", "arrival_date"]
     # However many rows a traveller has, the window sees each of their days once.
-    in_order = Window.partitionBy("traveller").orderBy("arrival_date")
+    in_order = Window.partitionBy("traveller_id").orderBy("arrival_date")
     returns = (
         visits.groupBy(*visit)
-        .agg(F.bool_or(is_open).alias("has_open_stay"))
+        .agg(F.bool_or("is_open").alias("has_open_stay"))
         .withColumn("left_by", F.lead("arrival_date").over(in_order))
         .where(F.col("has_open_stay") & F.col("left_by").isNotNull())
     )
-    in_time = (F.col("left_by") <= last_allowed_day()).eqNullSafe(True).alias("surely_in_time")
-    closed = join_lookup(visits.where(is_open), returns, visit)
-    return closed.select("arrival_id", "arrival_date", "left_by", in_time).distinct()
+    in_time = (F.col("left_by") <= F.col("last_allowed_day")).eqNullSafe(True)
+    return (
+        join_lookup(visits.where("is_open"), returns, visit)
+        .select("arrival_id", "arrival_date", "left_by", in_time.alias("surely_in_time"))
+        .distinct()
+    )
 
 
 def _count_records(arrivals: DataFrame, *keys: Column | str) -> DataFrame:

@@ -52,11 +52,11 @@ def link_travellers(arrivals: DataFrame) -> DataFrame:
     record whose two numbers have different representatives adds an edge to the graph.
     """
     numbers = {"traveller": traveller_number(), "admission": admission_number()}
-    rows = arrivals.withColumns(numbers).select("arrival_id", *numbers)
-    steps = [partial(_first_records, rows, number) for number in numbers]
-    by_traveller, by_admission = concurrently(rows.sparkSession, steps)
-    rows = join_lookup(rows, by_traveller, ["traveller"], "left", many_nulls=True)
-    rows = join_lookup(rows, by_admission, ["admission"], "left")
+    stored = materialize(arrivals.withColumns(numbers).select("arrival_id", *numbers), "numbers")
+    steps = [partial(_first_records, stored, number) for number in numbers]
+    by_traveller, by_admission = concurrently(stored.sparkSession, steps)
+    rows = join_lookup(stored, by_traveller, ["traveller"], "left", many_nulls=True)
+    rows = join_lookup(rows, by_admission, ["admission"], "left", like=stored)
     node = F.coalesce("first_of_traveller", "first_of_admission").alias("node")
     records = materialize(rows.select("arrival_id", node, "first_of_admission").distinct(), "links")
     return join_lookup(records, _travellers(records), ["node"], "left", many_nulls=True).select(

@@ -11,7 +11,7 @@ from landfall.reports import queries as reports
 from landfall.reports.travellers import link_travellers
 from landfall.sources.tables import read_table
 from tests.brute_force import edit_distance, groups_of, page_rank_scores
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, counting_reads, frame, rows_of, run_sql
 
 
 @pytest.fixture(params=["odd_dir", "empty_dir"])
@@ -33,8 +33,11 @@ def test_travellers(spark, data_dir):
     assert_same_rows(reports.link_repeat_travellers(spark, data_dir), travellers_in(data_dir))
 
 
-def test_travellers_without_broadcasts(spark, odd_dir, as_if_large):
-    assert_same_rows(reports.link_repeat_travellers(spark, odd_dir), travellers_in(odd_dir))
+def test_travellers_without_broadcasts_from_one_scan(spark, odd_dir, as_if_large):
+    stored = read_table(spark, odd_dir, "arrivals")
+    arrivals, reads = counting_reads(stored)
+    assert_same_rows(link_travellers(arrivals), travellers_in(odd_dir))
+    assert reads.value == stored.count()
 
 
 def test_a_long_chain_of_numbers_is_one_traveller(spark):

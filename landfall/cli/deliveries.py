@@ -3,10 +3,12 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.cli.options import (
     ARRIVALS,
+    CRLF,
     OUTPUT,
     RESULT,
     YEAR,
@@ -14,13 +16,18 @@ from landfall.cli.options import (
     arrival_files,
     command,
     deliver,
+    location,
 )
 from landfall.plans.conversion import convert_to_parquet
 from landfall.sources import landing
 from landfall.sources.lineage import delivery_summary
 from landfall.sources.lookup_files import LAYOUTS, parse_lines, read_lines
+from landfall.sources.sas_inbox import take_in
+from landfall.storage.files import escape_glob
 from landfall.storage.workspace import store
 
+_REPORT = location("--report", "the Parquet folder to create for the report")
+
 
 @command(
     Option("source", "the delivered file or folder"),
@@ -58,10 +65,20 @@ def convert(spark: SparkSession, args: Namespace) -> None:
     convert_to_parquet(arrival_files(spark, args), args.output, args.fields)
 
 
-@command(Option("kind", "which lookup it is", choices=LAYOUTS), Option("file", "its CSV"), OUTPUT)
+@command(Option("inbox", "a folder of SAS files of up to 2 GB each"), OUTPUT, _REPORT)
+def ingest_sas(spark: SparkSession, args: Namespace) -> None:
+    """Store the records of an inbox's sound SAS files, and report on every file."""
+    delivered = spark.read.format("binaryFile").load(escape_glob(args.inbox))
+    numbered = delivered.select(F.xxhash64("path"), "path", "content")
+    store(take_in(numbered.toDF(*schemas.SAS_FILES.names), args.output).report, args.report)
+
+
+@command(
+    Option("kind", "which lookup it is", choices=LAYOUTS), Option("file", "its CSV"), OUTPUT, CRLF
+)
 def convert_lookup(spark: SparkSession, args: Namespace) -> None:
     """Store a lookup file as a typed table, in which malformed lines keep their text."""
-    store(parse_lines(read_lines(spark, args.file), LAYOUTS[args.kind]), args.output)
+    store(parse_lines(read_lines(spark, args.file, args.crlf), LAYOUTS[args.kind]), args.output)
 
 
-COMMANDS = (land, list_landed, list_deliveries, convert, convert_lookup)
+COMMANDS = (land, list_landed, list_deliveries, convert, ingest_sas, convert_lookup)

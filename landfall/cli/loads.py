@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall import schemas
 from landfall.cli.options import (
     ARRIVALS,
+    CHECK_HEADERS,
     CLIMATE,
+    CRLF,
     LOOKUPS,
     OUTPUT,
     STRICT,
@@ -17,12 +19,16 @@ from landfall.cli.options import (
     command,
     day,
     location,
+    lookup_table,
     lookups,
 )
-from landfall.plans import amendments, by_month, temperature_history
+from landfall.plans import amendments, by_month, compaction, temperature_history
+from landfall.plans.compaction import FILE_BYTES
 from landfall.plans.daily_load import Filings, load_filings
 from landfall.plans.full_load import build_analytic_table, run_yearly_load
 from landfall.plans.monthly_load import MonthlyLoad
+from landfall.plans.warehouse import Warehouse
+from landfall.quality.lookup_keys import repair_codes
 from landfall.sources.lookup_files import TEMPERATURES_CSV, LookupFiles, parse_lines, read_lines
 from landfall.sources.tables import read_parquet
 from landfall.storage.versioned import VersionedTable
@@ -30,10 +36,19 @@ from landfall.storage.versioned import VersionedTable
 _AMENDMENTS = location("--amendments", "a Parquet file or folder of amendments")
 
 
-@command(*ARRIVALS, *LOOKUPS, OUTPUT, STRICT)
+@command(
+    *ARRIVALS,
+    *LOOKUPS,
+    OUTPUT,
+    STRICT,
+    Option("--repair-codes", "put padded and lower-case codes right", action="store_true"),
+)
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build the analytic table from arrival deliveries and the three lookups."""
     arrivals = arrival_files(spark, args).read()
+    if args.repair_codes:
+        known_codes = [lookup_table(spark, args, kind) for kind in ("airports", "demographics")]
+        arrivals = repair_codes(arrivals, *known_codes)
     build_analytic_table(arrivals, lookups(spark, args), args.output, args.strict)
 
 
@@ -44,6 +59,8 @@ def build(spark: SparkSession, args: Namespace) -> None:
     OUTPUT,
     CLIMATE,
     STRICT,
+    CRLF,
+    CHECK_HEADERS,
 )
 def yearly_load(spark: SparkSession, args: Namespace) -> None:
     """Land the lookups, build the analytic table from the copies, and gate it on nulls."""
@@ -54,6 +71,8 @@ def yearly_load(spark: SparkSession, args: Namespace) -> None:
         args.output,
         args.climate_year,
         args.strict,
+        args.crlf,
+        args.check_headers,
     )
 
 
@@ -90,10 +109,7 @@ def store_by_month(spark: SparkSession, args: Namespace) -> None:
 
 @command(_AMENDMENTS, *LOOKUPS, TABLE)
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the months of the analytic table that amendments change.
-
-    Give it all amendments so far, not only the new ones: it applies the newest of those it gets.
-    """
+    """Rewrite the months of the analytic table that a batch of amendments changes."""
     issued = read_parquet(spark, args.amendments, schemas.AMENDMENTS)
     by_month.refresh_amended(VersionedTable(spark, args.table), issued, lookups(spark, args))
 
@@ -106,10 +122,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     day("--last", "the last arrival date"),
 )
 def reload(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one period of the analytic table, and leave the rest untouched.
-
-    The period is rebuilt from the records as delivered. Run refresh afterwards if any are amended.
-    """
+    """Rebuild one period of the analytic table, and leave the rest untouched."""
     table, arrivals = VersionedTable(spark, args.table), _records(spark, args)
     by_month.reload_period(table, arrivals, lookups(spark, args), args.first, args.last)
 
@@ -138,13 +151,40 @@ def store_temperatures(spark: SparkSession, args: Namespace) -> None:
     location("--edition", "the later edition of the CSV file"),
     location("--rejects", "the Parquet folder to create for unusable lines"),
     TABLE,
+    CRLF,
 )
 def merge_temperatures(spark: SparkSession, args: Namespace) -> None:
     """Merge a later edition of the temperature file into the stored history."""
-    edition = parse_lines(read_lines(spark, args.edition), TEMPERATURES_CSV)
+    edition = parse_lines(read_lines(spark, args.edition, args.crlf), TEMPERATURES_CSV)
     temperature_history.merge_edition(VersionedTable(spark, args.table), edition, args.rejects)
 
 
+@command(TABLE, Option("--file-mib", "the size to aim at", type=int, default=FILE_BYTES >> 20))
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of daily loads into few per month; list-unused names the old ones."""
+    compaction.compact(VersionedTable(spark, args.table), args.file_mib << 20)
+
+
+@command(TABLE, Option("--name", "the view to create, as [database.]name", required=True))
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Give a stored analytic table a name in the catalog, which later loads keep current."""
+    VersionedTable(spark, args.table).expose(args.name)
+
+
+@command(
+    *ARRIVALS,
+    *LOOKUPS,
+    location("--warehouse", "the folder of the three tables"),
+    Option("--database", "where SQL finds them by name", default="default"),
+    day("--first", "the first arrival date"),
+    day("--last", "the last arrival date"),
+)
+def load_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Add a period to the tables visits, origins and states, and check their ids."""
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    warehouse.load(arrival_files(spark, args).read(), lookups(spark, args), args.first, args.last)
+
+
 @command(TABLE)
 def list_unused(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that a table no longer reads, for a retention job to remove."""
@@ -168,5 +208,8 @@ COMMANDS = (
     merge_amendments,
     store_temperatures,
     merge_temperatures,
+    compact,
+    publish,
+    load_warehouse,
     list_unused,
 )

@@ -10,9 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.enrichment.lookups import Lookups
+from landfall.quality.headers import require_headers
 from landfall.schemas import CLIMATE_YEAR, TRAVEL_YEAR
 from landfall.sources.arrival_files import ArrivalFiles
-from landfall.sources.lookup_files import LookupFiles
+from landfall.sources.lookup_files import LAYOUTS, LookupFiles, parse_lines, read_lines
+from landfall.sources.tables import read_table
 from landfall.storage.workspace import store
 
 Run = Callable[[SparkSession, Namespace], None]
@@ -53,14 +55,19 @@ def day(name: str, meaning: str, required: bool = True) -> Option:
 
 ARRIVALS = (
     Option("--arrivals", "what the names of the deliveries start with", required=True),
+    Option("--exact", "--arrivals names one delivery, not a prefix", action="store_true"),
     Option("--format", "sas7bdat, or a format that Spark loads", default="parquet"),
     Option("--read-option", "NAME=VALUE for the format's reader", action="append", default=[]),
 )
 CLIMATE = Option("--climate-year", "the year of the temperatures", type=int, default=CLIMATE_YEAR)
+CRLF = Option("--crlf", "the lines of the CSV files end in CR LF", action="store_true")
+CHECK_HEADERS = Option("--check-headers", "stop at unexpected CSV headings", action="store_true")
 LOOKUPS = (
     location("--lookups", "the folder with airports, demographics and temperatures"),
     Option("--lookup-format", "their extension", choices=("parquet", "csv"), default="parquet"),
     CLIMATE,
+    CRLF,
+    CHECK_HEADERS,
 )
 YEAR = Option("--year", "the year of travel", type=int, default=TRAVEL_YEAR)
 DATA = location("--data", "the folder with the input tables, each as <name>.parquet")
@@ -76,14 +83,25 @@ RESULT = (
 def arrival_files(spark: SparkSession, args: Namespace) -> ArrivalFiles:
     """What the ARRIVALS options name."""
     options = dict(text.split("=", 1) for text in args.read_option)
-    return ArrivalFiles(spark, args.arrivals, args.format, options)
+    return ArrivalFiles(spark, args.arrivals, args.format, options, args.exact)
 
 
 def lookups(spark: SparkSession, args: Namespace) -> Lookups:
     """What the LOOKUPS options name."""
-    if args.lookup_format == "csv":
-        return Lookups.from_csv(spark, LookupFiles.in_folder(args.lookups), args.climate_year)
-    return Lookups.from_tables(spark, args.lookups, args.climate_year)
+    if args.lookup_format == "parquet":
+        return Lookups.from_tables(spark, args.lookups, args.climate_year)
+    delivered = LookupFiles.in_folder(args.lookups)
+    if args.check_headers:
+        require_headers(spark, delivered, args.crlf)
+    return Lookups.from_csv(spark, delivered, args.climate_year, args.crlf)
+
+
+def lookup_table(spark: SparkSession, args: Namespace, kind: str) -> DataFrame:
+    """The typed rows of one of the three files that the LOOKUPS options name."""
+    if args.lookup_format == "parquet":
+        return read_table(spark, args.lookups, kind)
+    delivered = getattr(LookupFiles.in_folder(args.lookups), kind)
+    return parse_lines(read_lines(spark, delivered, args.crlf), LAYOUTS[kind])
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:

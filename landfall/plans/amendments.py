@@ -5,22 +5,19 @@ from pyspark.sql import functions as F
 
 from landfall.functions.arrivals import is_withdrawal
 from landfall.operators.hot_keys import distinct_within
-from landfall.operators.joins import join_lookup, measure_with
-from landfall.operators.upsert import part_names, upsert
 from landfall.operators.windows import number_in_order
 from landfall.schemas import CORE_FIELDS
+from landfall.storage.keyed import KeyedTable
 from landfall.storage.versioned import VersionedTable
+from landfall.storage.workspace import checkpoint
 
 # Of two amendments of a record, the one that is greater in these columns is the newer.
 AMENDMENT_ORDER = ("issued_at", "amendment_id")
 
 
-def record_part() -> Column:
-    """The part of a table keyed by arrival_id. Stored tables depend on it, so it must not change.
-
-    Runs of about a million ids share a part, so amendments of recent records touch few parts.
-    """
-    return _id_bucket(run_bits=20, buckets=1024)
+def by_record(table: VersionedTable) -> KeyedTable:
+    """A table with one row per arrival_id."""
+    return KeyedTable(table, "arrival_id")
 
 
 def newest_amendment() -> Column:
@@ -36,12 +33,10 @@ def winning_amendments(amendments: DataFrame) -> DataFrame:
 
 def store_records(table: VersionedTable, arrivals: DataFrame) -> None:
     """Start the table of records that `merge_amendments` keeps up to date."""
-    table.require_new()
-    # A part is too large for one task, so it is written in shares.
-    share = _id_bucket(run_bits=12, buckets=32)
-    needed = arrivals.select("arrival_id", *CORE_FIELDS)
-    records = _as_versions(distinct_within(needed, "arrival_id", part=record_part(), share=share))
-    table.publish(table.write(records.withColumn("delivered", F.lit(True)), record_part()))
+    # Runs of consecutive ids stay together, so that a search for a few ids skips most blocks.
+    run = F.shiftright("arrival_id", 14)
+    records = distinct_within(arrivals.select("arrival_id", *CORE_FIELDS), "arrival_id", run=run)
+    by_record(table).start(_as_versions(records).withColumn("delivered", F.lit(True)))
 
 
 def merge_amendments(table: VersionedTable, amendments: DataFrame) -> None:
@@ -50,19 +45,16 @@ def merge_amendments(table: VersionedTable, amendments: DataFrame) -> None:
     Each stored record remembers the amendment it stems from, and a withdrawn one stays as a
     marker, so an older amendment that comes late never undoes a newer one.
     """
-    winners, touched = measure_with(winning_amendments(amendments), parts=part_names(record_part()))
-    stored = table.read(touched["parts"]).select(
+    winners, records = checkpoint(winning_amendments(amendments)), by_record(table)
+    concerned = records.matching(winners).select(
         "arrival_id", "delivered", F.struct(*AMENDMENT_ORDER).alias("applied")
     )
-    ids = winners.only("arrival_id")
-    concerned = join_lookup(stored, ids, ["arrival_id"], "semi") if ids.fits_broadcast else stored
-    newer = (
-        winners.rows.join(concerned, "arrival_id", "left")
+    records.upsert(
+        winners.join(concerned, "arrival_id", "left")
         .where(F.col("applied").isNull() | (F.struct(*AMENDMENT_ORDER) > F.col("applied")))
         .drop("applied")
         .fillna({"delivered": False})
     )
-    upsert(table, newer, ["arrival_id"], record_part())
 
 
 def current_records(table: VersionedTable) -> DataFrame:
@@ -72,7 +64,7 @@ def current_records(table: VersionedTable) -> DataFrame:
         .when(F.col("delivered"), "replaced")
         .otherwise("inserted")
     )
-    records = table.read().where(~F.col("withdrawn"))
+    records = by_record(table).read().where(~F.col("withdrawn"))
     return records.select("arrival_id", *CORE_FIELDS, status.alias("status"))
 
 
@@ -98,11 +90,6 @@ def version_history(arrivals: DataFrame, amendments: DataFrame) -> DataFrame:
     )
 
 
-def _id_bucket(run_bits: int, buckets: int) -> Column:
-    """Runs of consecutive ids, dealt evenly into buckets whatever the gaps between them."""
-    return F.pmod(F.hash(F.shiftright("arrival_id", run_bits)), buckets)
-
-
 def _as_versions(arrivals: DataFrame) -> DataFrame:
     return arrivals.select(
         "arrival_id",

@@ -1,7 +1,8 @@
 """The analytic table stored by year and month of arrival, for corrections after the load.
 
 Its rows carry their arrival_id. Every change is gated on nulls before it is published, and the
-files of months that it does not concern are left alone.
+files of months that it does not concern are left alone. Beside the rows, the table keeps each
+amended record as its newest amendment so far has left it.
 """
 
 from datetime import date
@@ -14,29 +15,36 @@ from landfall.enrichment.lookups import Lookups
 from landfall.functions.dates import day_number_between, month_label
 from landfall.operators.joins import join_lookup, measure
 from landfall.operators.upsert import part_names
-from landfall.plans.amendments import winning_amendments
+from landfall.plans.amendments import by_record, merge_amendments, store_records
 from landfall.quality.gates import require_no_nulls
-from landfall.storage.versioned import VersionedTable, gathered
+from landfall.schemas import ARRIVALS
+from landfall.storage import files
+from landfall.storage.versioned import VersionedTable, gathered, no_rows
 
 _KEY = ("arrival_id",)
+_SCATTERED = "out_of_its_month"
 
 
 def store_by_month(table: VersionedTable, arrivals: DataFrame, lookups: Lookups) -> None:
     """Start the table, from arrivals that have their arrival_id and file_month."""
     table.require_new()
-    _replace_months(table, _enriched(arrivals, lookups), [])
+    _replace_months(table, _enriched(arrivals, lookups), [], _SCATTERED)
 
 
 def refresh_amended(table: VersionedTable, amendments: DataFrame, lookups: Lookups) -> list[str]:
     """Give each amended record the rows of its newest amendment; return the months rewritten.
 
-    `amendments` must hold all amendments so far of the records that it names. A month whose rows
-    would come out the same is not rewritten, so refreshing again does nothing.
+    Batches may repeat and come in any order; give a batch again if its refresh failed. A month
+    whose rows would come out the same is not rewritten, so refreshing again does nothing.
     """
-    winners = measure(winning_amendments(amendments))
+    stored, ledger = table.read(), _amended_records(table)
+    if not ledger.version:
+        store_records(ledger, no_rows(table.spark, ARRIVALS))
+    merge_amendments(ledger, amendments)
+    winners = measure(by_record(ledger).matching(amendments.select(*_KEY).distinct()))
     amended = winners.only(*_KEY)
     fresh = enrich_arrivals(winners.rows.where(~F.col("withdrawn")), lookups, _KEY)
-    stale = join_lookup(table.read(), amended, _KEY, "semi")
+    stale = join_lookup(stored, amended, _KEY, "semi")
     differences = (
         fresh.withColumn("balance", F.lit(1))
         .unionByName(stale.withColumn("balance", F.lit(-1)))
@@ -59,14 +67,28 @@ def reload_period(
 ) -> None:
     """Replace all rows that arrive from `first` to `last` by a new enrichment of `arrivals`.
 
-    If the period starts or ends within a month, the rest of that month keeps its rows.
+    If the period starts or ends within a month, the rest of that month keeps its rows. Records
+    that a refresh has amended stay amended.
     """
     if first > last:
         raise ValueError("The period ends before it starts")
     months = [name for name in table.folders if str(first)[:7] <= name <= str(last)[:7]]
     kept = table.read(months).where(~F.col("arrival_date").between(first, last))
-    in_period = arrivals.where(day_number_between("arrdate", first, last))
-    _replace_months(table, _enriched(in_period, lookups).unionByName(kept), months)
+    in_period = _as_amended(table, arrivals).where(day_number_between("arrdate", first, last))
+    rows = _enriched(in_period, lookups).unionByName(kept, allowMissingColumns=True)
+    _replace_months(table, rows, months, _SCATTERED)
+
+
+def _amended_records(table: VersionedTable) -> VersionedTable:
+    return VersionedTable(table.spark, files.child(table.location, "_amended"))
+
+
+def _as_amended(table: VersionedTable, arrivals: DataFrame) -> DataFrame:
+    if not (ledger := _amended_records(table)).version:
+        return arrivals
+    amended = by_record(ledger).read()
+    untouched = join_lookup(arrivals, amended.select(*_KEY), _KEY, "anti")
+    return untouched.unionByName(amended.where(~F.col("withdrawn")), allowMissingColumns=True)
 
 
 def _enriched(arrivals: DataFrame, lookups: Lookups) -> DataFrame:
@@ -77,13 +99,16 @@ def _enriched(arrivals: DataFrame, lookups: Lookups) -> DataFrame:
     """
     rows = enrich_arrivals(arrivals, lookups, [*_KEY, "file_month"])
     if not lookups.fit_broadcast:
-        return gathered(rows, _month()).drop("file_month")
-    on_time = F.month("arrival_date").eqNullSafe(F.col("file_month"))
-    return rows.where(on_time).union(gathered(rows.where(~on_time), _month())).drop("file_month")
+        rows, scattered = gathered(rows, _month()), F.lit(False)
+    else:
+        scattered = ~F.month("arrival_date").eqNullSafe(F.col("file_month"))
+    return rows.withColumn(_SCATTERED, scattered).drop("file_month")
 
 
-def _replace_months(table: VersionedTable, rows: DataFrame, months: list[str]) -> None:
-    draft = table.write(rows, _month())
+def _replace_months(
+    table: VersionedTable, rows: DataFrame, months: list[str], scattered: str | None = None
+) -> None:
+    draft = table.write(rows, _month(), scattered)
     others = table.folders.keys() - months
     as_published = draft.rows.unionByName(table.read(others)) if others else draft.rows
     require_no_nulls(as_published, REQUIRED_COLUMNS)

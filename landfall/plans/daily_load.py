@@ -2,7 +2,7 @@
 
 Loads go by filing date, not by arrival date, so a record that is filed late is picked up on the
 day it turns up. Every load is a part of a versioned table: it never touches the files of earlier
-loads, and running it again replaces its own rows.
+loads, and running it again replaces its own rows, also after they have been compacted.
 """
 
 from dataclasses import dataclass
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from landfall.enrichment.analytic import REQUIRED_COLUMNS, enrich_arrivals
 from landfall.enrichment.lookups import Lookups
 from landfall.functions.arrivals import filing_date
+from landfall.operators.upsert import part_names
+from landfall.plans.compaction import MONTH_PREFIX, month_part
 from landfall.quality.gates import require_no_nulls
-from landfall.storage.versioned import VersionedTable
+from landfall.storage.versioned import Draft, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,8 @@ def load_filings(
     """
     if filings.first > filings.last:
         raise ValueError(f"Load {filings.name} ends before it starts")
+    if filings.name.startswith(MONTH_PREFIX):
+        raise ValueError(f"Names that start with {MONTH_PREFIX} are those of compacted months")
     own = {"first": str(filings.first), "last": str(filings.last), "undated": filings.undated}
     loads = {**table.notes.get("loads", {}), filings.name: own}
     for name, other in loads.items():
@@ -56,7 +60,19 @@ def load_filings(
         if name != filings.name and (shares_days or (own["undated"] and other["undated"])):
             raise ValueError(f"Load {filings.name} overlaps the earlier load {name}")
 
-    rows = enrich_arrivals(arrivals.where(filings.selects()), lookups)
+    rows = filed_rows(arrivals.where(filings.selects()), lookups)
     draft = table.write(rows.withColumn("load_name", F.lit(filings.name)), filings.name)
     require_no_nulls(draft.rows, REQUIRED_COLUMNS)
-    table.publish(draft, notes={"loads": loads})
+    months = []
+    if filings.name in table.notes.get("loads", {}) and filings.name not in table.folders:
+        earlier = F.col("load_name") == filings.name
+        months = table.read().where(earlier).agg(part_names(month_part())).first()[0]
+        others = table.write(table.read(months).where(~earlier), month_part())
+        draft = Draft(draft.rows, {**others.folders, **draft.folders})
+    table.publish(draft, replacing=months, notes={"loads": loads})
+
+
+def filed_rows(arrivals: DataFrame, lookups: Lookups) -> DataFrame:
+    """The analytic rows, each with the `filing_date` of its record."""
+    rows = enrich_arrivals(arrivals, lookups, keep=["dtadfile"])
+    return rows.withColumn("filing_date", filing_date()).drop("dtadfile")

@@ -1,5 +1,6 @@
 """The load plans, run from the tables of a data folder into new tables in the shared folder."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,24 @@ from landfall.enrichment.lookups import Lookups, both_editions
 from landfall.plans import amendments, by_month, temperature_history
 from landfall.plans.daily_load import Filings, load_filings
 from landfall.plans.full_load import build_from_tables
+from landfall.plans.warehouse import Warehouse
 from landfall.schemas import TRAVEL_YEAR
+from landfall.session import concurrently
 from landfall.sources.tables import read_edition, read_table, read_tables
 from landfall.storage.versioned import VersionedTable
-from landfall.storage.workspace import materialize, new_location
+from landfall.storage.workspace import checkpoint, materialize, new_location
+
+# Loads across the year's end, of which that of the last day is run twice.
+_DAILY_LOADS = (
+    Filings("initial", last=date(TRAVEL_YEAR, 12, 29), undated=True),
+    *[Filings.of_day(date(TRAVEL_YEAR, 12, day)) for day in (30, 31, 31)],
+    Filings("catch_up", first=date(TRAVEL_YEAR + 1, 1, 1)),
+)
+
+_ROWS_PER_MONTH_AND_STATE = """
+SELECT :table_name AS table_name, :stage AS stage, trunc(arrival_date, 'month') AS month_start,
+    stay_state, count(*) AS analytic_rows, count_if(departure_date IS NULL) AS open_rows
+FROM IDENTIFIER(:view) GROUP BY month_start, stay_state"""
 
 
 def enriched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +41,7 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = read_table(spark, data_dir, "arrivals")
     lookups = Lookups.from_tables(spark, data_dir)
     table = _new_table(spark, "daily")
-    last_day = Filings.of_day(date(TRAVEL_YEAR, 12, 31))
-    for filings in (
-        Filings("initial", last=date(TRAVEL_YEAR, 12, 29), undated=True),
-        Filings.of_day(date(TRAVEL_YEAR, 12, 30)),
-        last_day,
-        last_day,
-        Filings("catch_up", first=date(TRAVEL_YEAR + 1, 1, 1)),
-    ):
+    for filings in _DAILY_LOADS:
         load_filings(table, arrivals, lookups, filings)
     return table.read().groupBy("load_name", "arrival_date").agg(F.count("*").alias("stored_rows"))
 
@@ -81,5 +89,47 @@ def upsert_temperature_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def publish_analytic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees under the names of the daily and the by-month table, as these are changed.
+
+    Each is counted per month and state before and after its further loads or its refresh.
+    """
+    arrivals, issued = read_tables(spark, data_dir, "arrivals", "amendments")
+    lookups, run = Lookups.from_tables(spark, data_dir), uuid.uuid4().hex
+
+    def seen(table_name: str, stage: str) -> DataFrame:
+        names = {"table_name": table_name, "stage": stage, "view": f"{table_name}_{run}"}
+        return checkpoint(spark.sql(_ROWS_PER_MONTH_AND_STATE, names))
+
+    def daily() -> DataFrame:
+        table = _new_table(spark, "daily")
+        load_filings(table, arrivals, lookups, _DAILY_LOADS[0])
+        table.expose(f"daily_{run}")
+        before = seen("daily", "before")
+        for filings in _DAILY_LOADS[1:]:
+            load_filings(table, arrivals, lookups, filings)
+        return before.union(seen("daily", "after"))
+
+    def monthly() -> DataFrame:
+        table = _new_table(spark, "by-month")
+        by_month.store_by_month(table, arrivals, lookups)
+        table.expose(f"monthly_{run}")
+        before = seen("monthly", "before")
+        by_month.refresh_amended(table, issued, lookups)
+        return before.union(seen("monthly", "after"))
+
+    return DataFrame.union(*concurrently(spark, [daily, monthly]))
+
+
+def build_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load visits, origins and states in two half-years, and join them again by their ids."""
+    arrivals = read_table(spark, data_dir, "arrivals")
+    lookups = Lookups.from_tables(spark, data_dir)
+    warehouse = Warehouse(spark, new_location(spark, "warehouse"))
+    warehouse.load(arrivals, lookups, date.min, date(TRAVEL_YEAR, 6, 30))
+    warehouse.load(arrivals, lookups, date(TRAVEL_YEAR, 7, 1), date.max)
+    return warehouse.joined()
+
+
 def _new_table(spark: SparkSession, label: str) -> VersionedTable:
     return VersionedTable(spark, new_location(spark, label))

@@ -67,3 +67,19 @@ UNION ALL
 SELECT *, 'inserted'
 FROM edition ANTI JOIN temperatures USING (dt, city, country, latitude, longitude)
 """
+
+_FILED_EARLY = f"""
+SELECT * FROM ({analytic_rows("dtadfile")}) WHERE coalesce({FILING_DATE} < '2016-12-30', true)"""
+
+PUBLISHED_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{stage}' AS stage,
+        CAST(date_trunc('month', arrival_date) AS DATE) AS month_start, stay_state,
+        count(*) AS analytic_rows, count(*) - count(departure_date) AS open_rows
+    FROM ({rows}) GROUP BY month_start, stay_state"""
+    for table, stage, rows in [
+        ("daily", "before", _FILED_EARLY),
+        ("daily", "after", ANALYTIC_ROWS),
+        ("monthly", "before", ANALYTIC_ROWS),
+        ("monthly", "after", AMENDED_ANALYTIC_ROWS),
+    ]
+)

@@ -15,7 +15,7 @@ _TYPED = {
 }
 
 
-def _split_lines(table: str) -> str:
+def split_lines(table: str) -> str:
     layout = LINE_TABLES[table]
     separator = layout.separator
     field = f'("(?:[^"]|"")*"|[^"{separator}]*)'
@@ -37,7 +37,7 @@ def _typed_lines(table: str) -> str:
     return f"""
     SELECT line_no, {columns},
         fields IS NULL OR len(fields) <> {len(schema)} OR {misfits} AS malformed
-    FROM {_split_lines(table)} WHERE NOT is_header"""
+    FROM {split_lines(table)} WHERE NOT is_header"""
 
 
 def _inferred_types(table: str) -> str:
@@ -46,7 +46,7 @@ def _inferred_types(table: str) -> str:
         for kind in ("int", "bigint", "double", "date")
     )
     return f"""(
-    WITH lines AS {_split_lines(table)},
+    WITH lines AS {split_lines(table)},
     header AS (
         SELECT unnest(fields) AS field_name, generate_subscripts(fields, 1) AS field_no
         FROM (SELECT fields FROM lines WHERE is_header ORDER BY line_no LIMIT 1)),

@@ -7,12 +7,14 @@ a new folder, and become visible only when a small version file names them:
     <table>/_versions/1.json, 2.json, ...      which folder holds each part
 
 A job that fails therefore leaves the last version readable, and parts that it doesn't replace
-keep their files. Nothing is deleted; `unused_folders` tells a retention job what may go.
+keep their files. Files of earlier runs are never deleted; `unused_folders` tells a retention job
+what may go. `expose` gives plain SQL a view of the current folders.
 A table takes one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -25,6 +27,7 @@ from pyspark.sql.types import StructType
 from landfall.storage import files
 
 _PART = "part"
+_ASIDE = "set-aside"
 
 
 class Versions:
@@ -34,8 +37,7 @@ class Versions:
         self._spark = spark
         self._location = location
         self._folder = files.child(location, "_versions")
-        published = [e.name for e in files.list_folder(spark, self._folder) if not e.is_hidden]
-        self.number = max((int(name.removesuffix(".json")) for name in published), default=0)
+        self.number = self._latest()
         self.content: dict[str, Any] = {}
         if self.number:
             self.content = json.loads(files.read_text(spark, self._file(self.number)))
@@ -55,6 +57,17 @@ class Versions:
         files.create_text(self._spark, self._file(self.number + 1), json.dumps(content))
         self.number, self.content = self.number + 1, content
 
+    def _latest(self) -> int:
+        """Versions are numbered without gaps, so a search finds the last without listing all."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self._spark, self._file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
     def _file(self, number: int) -> str:
         return files.child(self._folder, f"{number}.json")
 
@@ -88,6 +101,7 @@ class VersionedTable:
         self.spark = spark
         self.location = location
         self._versions = Versions(spark, location)
+        self._own_folders: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -112,19 +126,32 @@ class VersionedTable:
         schema = StructType.fromJson(self._versions.content["schema"])
         return self._scan([self.folders[name] for name in sorted(names)], schema)
 
-    def write(self, rows: DataFrame, part: Column | str) -> Draft:
-        """Write rows, unseen by readers, as the part of that name or the parts a column names."""
+    def write(self, rows: DataFrame, part: Column | str, scattered: str | None = None) -> Draft:
+        """Write rows, unseen by readers, as the part of that name or the parts a column names.
+
+        `scattered` names a flag, which is not stored, on the few rows that would leave a tiny file
+        in many parts for every task. They are set aside first, and then gathered by a shuffle.
+        """
         folder = self._versions.new_data_folder()
         target = files.child(self.location, folder)
+        schema = (rows.drop(scattered) if scattered else rows).schema
         if isinstance(part, str):
             rows.write.parquet(files.child(target, f"{_PART}={quote(part, safe='')}"))
+        elif not scattered:
+            _add_parts(rows, part, target)
         else:
-            rows.withColumn(_PART, part.cast("string")).write.partitionBy(_PART).parquet(target)
+            first_place = F.when(F.col(scattered), _ASIDE).otherwise(part.cast("string"))
+            _add_parts(rows.withColumn(_PART, first_place).drop(scattered), F.col(_PART), target)
+            aside = files.child(folder, f"{_PART}={_ASIDE}")
+            if files.exists(self.spark, files.child(self.location, aside)):
+                _add_parts(gathered(self._scan([aside], schema), part), part, target)
+                files.remove_own_folder(self.spark, files.child(self.location, aside))
         folders = {
             unquote(entry.name.partition("=")[2]): files.child(folder, entry.name)
             for entry in files.list_prefix(self.spark, files.child(target, f"{_PART}="))
         }
-        return Draft(self._scan(list(folders.values()), rows.schema), folders)
+        self._own_folders.update(folders.values())
+        return Draft(self._scan(list(folders.values()), schema), folders)
 
     def publish(
         self, draft: Draft, replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None
@@ -142,6 +169,22 @@ class VersionedTable:
                 "notes": {**self.notes, **(notes or {})},
             }
         )
+        for name in self.notes.get("views", ()):
+            self._replace_view(name)
+
+    def expose(self, name: str) -> None:
+        """Make the current rows a view of the catalog, which every later version keeps current."""
+        if "layers" in self.notes:
+            raise ValueError(f"The folders of {self.location} also hold rows that are replaced")
+        self._replace_view(name)
+        if name not in (views := self.notes.get("views", [])):
+            self.publish(Draft(self.read([]), {}), notes={"views": [*views, name]})
+
+    def remove_own_superseded(self) -> None:
+        """Remove the folders that this very object has written and the table no longer reads."""
+        for folder in self._own_folders - set(self.folders.values()):
+            files.remove_own_folder(self.spark, files.child(self.location, folder))
+            self._own_folders.remove(folder)
 
     def require_new(self) -> None:
         """Refuse to start a table over one that exists."""
@@ -164,8 +207,22 @@ class VersionedTable:
         paths = [files.escape_glob(files.child(self.location, folder)) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _replace_view(self, name: str) -> None:
+        columns = {_quoted(c.name): c.dataType.simpleString() for c in self.read([]).schema}
+        if self.folders:
+            home = files.escape_glob(files.qualify(self.spark, self.location))
+            choices = ",".join(files.escape_glob(folder) for folder in self.folders.values())
+            source = "parquet." + _quoted(f"{home}/{{{choices}}}")
+        else:
+            nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items()]
+            source = f"(SELECT {', '.join(nulls)} LIMIT 0)"
+        view, listed = ".".join(map(_quoted, name.split("."))), ", ".join(columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {listed} FROM {source}")
+
+
+def _add_parts(rows: DataFrame, part: Column, target: str) -> None:
+    rows.withColumn(_PART, part.cast("string")).write.parquet(target, "append", _PART)
+
 
-def read_stored(spark: SparkSession, location: str) -> DataFrame:
-    """The rows at a location, be it a plain Parquet folder or a versioned table."""
-    table = VersionedTable(spark, location)
-    return table.read() if table.version else spark.read.parquet(files.escape_glob(location))
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

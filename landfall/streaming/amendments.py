@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.arrivals import arrival_date, departure_date, is_withdrawal
 from landfall.functions.dates import utc_date
-from landfall.operators.upsert import upsert
-from landfall.plans.amendments import AMENDMENT_ORDER, newest_amendment, record_part
+from landfall.plans.amendments import AMENDMENT_ORDER, by_record, newest_amendment
 from landfall.schemas import CORE_FIELDS
 from landfall.storage.versioned import VersionedTable
 from landfall.streaming.runtime import Progress, first_seen
@@ -30,9 +29,7 @@ def start_latest_amendments(
             *[f"newest.{name}" for name in CORE_FIELDS],
         )
     )
-    return progress.for_each_batch(
-        records, "update", lambda changed: upsert(table, changed, ["arrival_id"], record_part())
-    )
+    return progress.for_each_batch(records, "update", by_record(table).upsert)
 
 
 def start_departure_match(

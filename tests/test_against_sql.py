@@ -27,6 +27,7 @@ STATEMENTS = {
     plans.arrival_version_history: plans_sql.VERSION_HISTORY,
     plans.reload_half_year: plans_sql.RELOADED_ANALYTIC_ROWS,
     plans.upsert_temperature_edition: plans_sql.MERGED_TEMPERATURES,
+    plans.publish_analytic_table: plans_sql.PUBLISHED_COUNTS,
     sources.read_demographics_csv: sources_sql.TYPED_DEMOGRAPHIC_LINES,
     sources.read_airports_csv: sources_sql.TYPED_AIRPORT_LINES,
     sources.read_temperatures_csv: sources_sql.TYPED_TEMPERATURE_LINES,

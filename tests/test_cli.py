@@ -1,18 +1,21 @@
 """Every command, run the way a scheduler would: by its arguments and its exit status."""
 
 import shlex
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from landfall import schemas
 from landfall.cli import main
+from landfall.enrichment.analytic import ANALYTIC_COLUMNS
 from landfall.enrichment.sql import ANALYTIC_ROWS, STATE_AVERAGES
 from landfall.plans.sql import AMENDED_ANALYTIC_ROWS, MERGED_RECORDS
 from landfall.sources.lookup_files import LAYOUTS
-from landfall.storage.versioned import read_stored
+from landfall.storage.keyed import read_stored
 from tests import worked_example
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows
+from tests.worked_example import visit
 
 EXAMPLE = "--arrivals {example}/arrivals_ --lookups {example} --lookup-format csv"
 SAMPLE = "--arrivals {sample}/arrivals --lookups {sample}"
@@ -98,7 +101,54 @@ def test_daily_loads_add_up_to_a_full_one(run, result, sample_dir):
     before, after = "0001-01-01 --last 2016-06-30 --undated", "2016-07-02 --last 9999-12-31"
     for days in (before, "2016-07-01", after):
         assert run(f"daily-load {SAMPLE} --table {{out}} --first {days}") == 0
-    assert_matches_sql(result().drop("load_name"), sample_dir, ANALYTIC_ROWS)
+    assert run("publish --table {out} --name daily_rows") == run("compact --table {out}") == 0
+    for rows in (result(), result().sparkSession.table("daily_rows")):
+        assert_matches_sql(rows.drop("load_name", "filing_date"), sample_dir, ANALYTIC_ROWS)
+
+
+def test_repaired_codes_bring_back_dropped_arrivals(run, result, spark, tmp_path):
+    records = [visit(1, "2016-01-05", i94port=" los"), visit(2, "2016-01-05", i94addr="ny ")]
+    pq.write_table(arrow_table(schemas.ARRIVALS, records), tmp_path / "keyed")
+    build = "build --arrivals {tmp}/keyed --exact --lookups {example} --lookup-format csv"
+    assert run(f"{build} --output {{tmp}}/plain") == 0
+    assert read_stored(spark, f"{tmp_path}/plain").count() == 1
+    assert run(f"{build} --output {{out}} --repair-codes --check-headers") == 0
+    repaired = result().select("origin_airport_code", "stay_state", "avg_population")
+    assert_same_rows(repaired, [("LOS", "CA", 80.0), ("LOS", "NY", 200.0)])
+
+
+def test_a_load_stops_at_swapped_headings(run, example_dir, tmp_path, caplog):
+    shutil.copytree(example_dir, tmp_path / "in")
+    swapped = "Female Population;Male Population"
+    spoilt = worked_example.DEMOGRAPHICS.replace("Male Population;Female Population", swapped)
+    (tmp_path / "in" / "demographics.csv").write_text(spoilt.replace(";Count", ";Size;Note"))
+    lookups = " ".join(f"--{name} {{tmp}}/in/{name}.csv" for name in LAYOUTS)
+    places = "--arrivals {example}/arrivals_ --landing-area {tmp}/area --output {out}"
+    assert run(f"yearly-load {places} {lookups} --check-headers") == 1
+    faults = "'Male Population' is moved, 'Female Population' is moved, 'Count' is missing"
+    assert f"demographics.csv, {faults}, 'Note' is surplus" in caplog.text
+    assert not (tmp_path / "out").exists() and not (tmp_path / "area").exists()
+
+
+def test_load_warehouse(run, spark):
+    period = "--first 2016-01-01 --last 2016-12-31"
+    assert run(f"load-warehouse {EXAMPLE} --warehouse {{out}} {period}") == 0
+    joined = spark.sql("SELECT * FROM visits NATURAL JOIN origins NATURAL JOIN states")
+    assert_same_rows(joined.select(*ANALYTIC_COLUMNS), worked_example.ANALYTIC_ROWS)
+
+
+def test_ingest_sas(run, result, sample_dir, tmp_path):
+    delivery = pq.read_table(f"{sample_dir}/sas_files.parquet").to_pylist()[0]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / delivery["file_name"]).write_bytes(delivery["content"])
+    assert run("ingest-sas {tmp}/inbox --output {tmp}/records --report {out}") == 0
+    assert result().first().status == "loaded"
+
+
+def test_segments_are_fitted_once_and_assigned_later(run, result):
+    assert run("fit-segments --data {sample} --model {tmp}/model --segments 3") == 0
+    assert run("assign-segments --data {sample} --model {tmp}/model --profiles --output {out}") == 0
+    assert result().count() == 3
 
 
 def test_reload_and_refresh(run, result, sample_dir, capsys):

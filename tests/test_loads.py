@@ -14,8 +14,16 @@ from landfall.plans.sql import MERGED_RECORDS
 from landfall.quality.gates import QualityError
 from landfall.sources.arrival_files import ArrivalFiles
 from landfall.sources.tables import read_edition, read_table, read_tables
-from landfall.storage.versioned import VersionedTable, read_stored
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of
+from landfall.storage.keyed import read_stored
+from landfall.storage.versioned import VersionedTable
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    counting_reads,
+    frame,
+    rows_of,
+)
 from tests.worked_example import visit
 
 
@@ -100,10 +108,25 @@ def test_amendments_may_come_late_twice_or_fail(spark, table, odd_dir):
     assert_matches_sql(amendments.current_records(table), odd_dir, MERGED_RECORDS)
 
 
+@pytest.mark.parametrize("records", [100, 100_000])
+def test_one_amendment_writes_one_row_however_large_the_table(spark, table, records):
+    ids = spark.range(records).toDF("arrival_id")
+    amendments.store_records(table, ids.to(schemas.ARRIVALS))
+    before = dict(table.folders)
+    issued = frame(spark, schemas.AMENDMENTS, [amendment(1, {"arrival_id": 7}, "D")])
+    amendments.merge_amendments(table, issued)
+    assert before.items() <= table.folders.items()
+    assert table.read(table.folders.keys() - before.keys()).count() == 1
+    assert amendments.current_records(table).count() == records - 1
+
+
 def test_late_records_do_not_leave_a_file_per_task(spark, table, example_lookups):
     records = [visit(n, f"2016-0{n % 2 * 3 + 1}-01", file_month=4) for n in range(40)]
-    arrivals = frame(spark, schemas.ARRIVALS, records).repartition(4, "arrival_id")
+    arrivals, reads = counting_reads(
+        frame(spark, schemas.ARRIVALS, records).repartition(4, "arrival_id")
+    )
     by_month.store_by_month(table, arrivals, example_lookups)
+    assert reads.value == len(records) and not table.unused_folders()
     assert len(table.read(["2016-01"]).inputFiles()) == 1
     assert [table.read([month]).count() for month in ("2016-01", "2016-04")] == [20, 40]
 
@@ -127,6 +150,17 @@ def test_refresh_rewrites_just_the_months_that_change(spark, table, example_look
     assert by_month.refresh_amended(table, issued, example_lookups) == []
 
 
+def test_neither_an_older_amendment_nor_a_reload_undoes_a_withdrawal(spark, table, example_lookups):
+    arrivals = frame(spark, schemas.ARRIVALS, [visit(1, "2016-01-05"), visit(2, "2016-01-06")])
+    by_month.store_by_month(table, arrivals, example_lookups)
+    newer = [amendment(8, visit(2, "2016-01-20")), amendment(9, {"arrival_id": 1}, "D")]
+    older = [amendment(1, visit(1, "2016-01-07")), amendment(2, visit(2, "2016-01-08"))]
+    for batch in (newer, older):
+        by_month.refresh_amended(table, frame(spark, schemas.AMENDMENTS, batch), example_lookups)
+    by_month.reload_period(table, arrivals, example_lookups, date(2016, 1, 1), date(2016, 1, 6))
+    assert_same_rows(table.read().select("arrival_id", "arrival_date"), [(2, date(2016, 1, 20))])
+
+
 def test_reload_replaces_its_period_once_checked(spark, table, example_lookups, monkeypatch):
     days = ["2015-01-20", "2016-01-09", "2016-01-10", "2017-01-05"]
     before = frame(spark, schemas.ARRIVALS, [visit(n, text) for n, text in enumerate(days)])

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.storage.versioned import VersionedTable, read_stored
-from landfall.storage.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from landfall.storage import files
+from landfall.storage.keyed import KeyedTable, read_stored
+from landfall.storage.versioned import VersionedTable
+from landfall.storage.workspace import SHARED_FOLDER_SETTING, Scratch, materialize, shared_folder
 from tests.support import assert_same_rows, frame
 
 
@@ -30,6 +32,44 @@ def test_parts_may_have_any_name(spark, tmp_path):
     assert_same_rows(table.read([names[3], "absent"]), [(names[3],)])
 
 
+def test_a_view_shows_just_the_published_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "odd `name`, {x} 100%"))
+    table.publish(table.write(spark.range(4), F.concat(F.lit("a,b="), F.col("id") % 2)))
+    for _ in range(2):
+        table.expose("numbers")
+    assert table.version == 2
+
+    reopened, analyst = VersionedTable(spark, table.location), spark.newSession()
+    draft = reopened.write(spark.range(7, 8), "a,b=1")
+    assert_same_rows(analyst.sql("SELECT * FROM numbers"), zip(range(4)))
+    reopened.publish(draft)
+    assert_same_rows(analyst.sql("SELECT * FROM numbers"), zip([0, 2, 7]))
+
+
+@pytest.mark.parametrize("start", ["layered", "in parts"])
+def test_upserts_leave_the_newest_rows_in_few_layers(spark, tmp_path, start):
+    expected, table = dict.fromkeys(range(40), 0), VersionedTable(spark, str(tmp_path))
+    rows = frame(spark, "id long, batch long", expected.items())
+    if start == "layered":
+        KeyedTable(table, "id").start(rows)
+    else:
+        table.publish(table.write(rows, F.col("id") % 3))
+    for batch, ids in enumerate([range(9), [3], [3], [50], range(35, 45), [0]], 1):
+        changes = dict.fromkeys(ids, batch if batch != 3 else None)
+        KeyedTable(table, "id").upsert(frame(spark, "id long, batch long", changes.items()))
+        expected |= changes
+        assert VersionedTable(spark, table.location).version == batch + 1
+        assert len(table.notes["layers"]) <= 3
+        assert_same_rows(read_stored(spark, table.location), expected.items())
+
+
+def test_scratch_tables_go_when_their_work_is_done(spark):
+    with Scratch(spark, "numbers") as scratch:
+        [written] = scratch.keep(spark.range(0, 3, 1, 1)).inputFiles()
+        assert files.exists(spark, written)
+    assert not files.exists(spark, written)
+
+
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     first, second = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
     first.publish(first.write(spark.range(1), "all"))

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from landfall import schemas
-from landfall.storage.versioned import VersionedTable, read_stored
+from landfall.storage.keyed import read_stored
+from landfall.storage.versioned import VersionedTable
 from landfall.streaming import amendments, arrivals, counts
 from landfall.streaming.runtime import Progress, await_all, read_feed
 from tests.support import NAN, arrow_table, assert_same_rows, day, frame
@@ -142,7 +143,8 @@ def test_an_older_amendment_counts_but_does_not_win(spark, amendment_feed, outpu
         stream = amendment_feed.deliver(records)
         await_all(amendments.start_latest_amendments(stream, table, progress))
     columns = "arrival_id", "amendment_id", "withdrawn", "amendment_count", "gender"
-    assert_same_rows(table.read().select(*columns), [(1, 5, True, 2, None), (2, 8, False, 2, "M")])
+    stored = read_stored(spark, output)
+    assert_same_rows(stored.select(*columns), [(1, 5, True, 2, None), (2, 8, False, 2, "M")])
 
 
 def test_departures_match_whichever_side_comes_first(

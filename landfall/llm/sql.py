@@ -12,3 +12,43 @@ SELECT doc_id, first_value(doc_id) OVER by_claim AS keep_id,
 FROM digests
 WINDOW by_claim AS (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id NULLS LAST)
 """
+
+NEAR_COPIES = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[n:n + 3], ' ') FOR n IN range(1, greatest(len(words) - 2, 2))
+    ]) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a.doc_id, other FROM shared JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+EXACT_NEIGHBOURS = """
+WITH products AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_inner_product(query.embedding::DOUBLE[], other.embedding::DOUBLE[]) AS score
+    FROM embeddings query JOIN embeddings other ON other.vec_id <> query.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
+       vec_id, score
+FROM products QUALIFY rank <= 20
+"""

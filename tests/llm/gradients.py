@@ -9,7 +9,7 @@ from landfall.llm.adam import Weights
 def shaken(weights: Weights) -> Weights:
     """Weights in double precision, none of them zero."""
     draw = np.random.default_rng(7)
-    return {name: value + 0.3 * draw.standard_normal(value.shape) for name, value in weights.items()}
+    return {name: draw.normal(value, 0.3) for name, value in weights.items()}
 
 
 def assert_gradients(loss: Callable[[Weights], float], weights: Weights, claimed: Weights) -> None:

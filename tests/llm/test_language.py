@@ -20,7 +20,8 @@ def test_mixture_gets_its_languages_in_their_proportions(spark, corpus, model):
         texts = rows_of(corpus.where(F.col("lang") == lang).orderBy("doc_id").select("text"))
         return " ".join(text for (text,) in texts)[:length]
 
-    pure, foreign = prose("fr", 1500), "Это текст на другом языке, 这是另一种语言"
+    pure = prose("fr", 1500)
+    foreign = "Это текст на другом языке, 这是另一种语言"
     mixed = " ".join([prose("de", 5000), prose("es", 3000), prose("en", 2000)])
     found = verdicts(model, documents(spark, enumerate([pure, mixed, foreign])))
     assert found[pure] == {"lang_pred": "fr", "score": 1.0, "proportions": [("fr", 1.0)]}

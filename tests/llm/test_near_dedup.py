@@ -23,8 +23,9 @@ def brute_force(rows, shingle_words):
             merged = groups[a] | groups[b]
             for member in merged:
                 groups[member] = merged
-    firsts = [min(group, key=lambda n: (rows[n][0] is None, rows[n][0] or 0, n)) for group in groups]
-    return [(rows[n][0], len(sets[n]), rows[first][0], n == first) for n, first in enumerate(firsts)]
+    ids = [doc_id for doc_id, _ in rows]
+    firsts = [min(group, key=lambda n: (ids[n] is None, ids[n] or 0, n)) for group in groups]
+    return [(ids[n], len(sets[n]), ids[first], n == first) for n, first in enumerate(firsts)]
 
 
 @pytest.fixture(scope="module")

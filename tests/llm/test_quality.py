@@ -50,10 +50,8 @@ def test_attention_learns_which_one_passage_spoils_a_document(spark):
 
 
 def test_sample_is_bounded_and_does_not_depend_on_partitions(corpus, labels):
-    first, second = (
-        QualityModel.fit(corpus.repartition(parts), labels, sample_documents=50, sample_passages=200)
-        for parts in (1, 5)
-    )
+    bounds = {"sample_documents": 50, "sample_passages": 200}
+    first, second = (QualityModel.fit(corpus.repartition(n), labels, **bounds) for n in (1, 5))
     assert np.array_equal(first.weights["encoder"], second.weights["encoder"])
 
 

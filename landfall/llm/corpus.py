@@ -26,6 +26,19 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(id_text.cast("binary")) % folds == fold
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the columns' values."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 50)) / (1 << 50)
+
+
+def shortlist(rows: DataFrame, draw: Column, wanted: int, population: int) -> DataFrame:
+    """About four times the wanted number of rows, those with the lowest draws.
+
+    Taking the very lowest from these needs no list from every task, which would grow with them.
+    """
+    return rows.where(draw * population <= 4 * wanted)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = BATCH_BYTES
 ) -> Callable[[Column | str], Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.adam import Weights, minimise, random_matrix
 from landfall.llm.arrays import Ragged, ranges, split_words
-from landfall.llm.corpus import text_function
+from landfall.llm.corpus import shortlist, text_function, uniform_draw
 from landfall.storage.workspace import Scratch
 
 PASSAGE_WORDS = 48
@@ -183,12 +183,12 @@ def gradients(weights: Weights, bags: Ragged, targets: np.ndarray) -> Weights:
 
 def _sample(docs: DataFrame, labels: DataFrame, documents: int, passages: int) -> pa.Table:
     features = text_function(_packed_features, "binary")
+    labels, draw = labels.select("doc_id", "label").dropna(), uniform_draw("doc_id")
     chosen = (
-        labels.select("doc_id", "label")
-        .dropna()
+        shortlist(labels, draw, documents, labels.count())
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(draw, "doc_id")
         .limit(documents)
     )
     so_far = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -39,9 +39,8 @@ def similar_components(
     tables are read several times and should be stored.
     """
     with Scratch(members.sparkSession, "links") as scratch:
-        leaders = members.groupBy("group").agg(
-            F.max_by("node", "typicality").alias("leader"), (F.count("*") - 1).alias("followers")
-        )
+        leader = F.max_by("node", F.struct("typicality", "node")).alias("leader")
+        leaders = members.groupBy("group").agg(leader, (F.count("*") - 1).alias("followers"))
         led = scratch.keep(salted_join(members, leaders, ["group"]).where("node != leader"))
         star = scratch.keep(_resembling_leaders(led, samples, percent))
         marked = scratch.keep(
@@ -86,10 +85,10 @@ def _tiles(marked: DataFrame, samples: DataFrame, block_members: int) -> DataFra
     A group's first blocks hold the unsettled members. Two blocks of settled ones never meet.
     """
     settled = F.col("settled")
-    share = F.greatest(F.col("size") / BLOCK_VALUES, F.lit(1 / block_members))
+    weight = F.greatest("size", F.lit(BLOCK_VALUES // block_members))
     layout = marked.groupBy("group").agg(
-        F.ceil(F.sum(F.when(settled, 0).otherwise(share))).alias("open_blocks"),
-        F.ceil(F.sum(F.when(settled, share).otherwise(0))).alias("settled_blocks"),
+        F.ceil(F.sum(F.when(settled, 0).otherwise(weight)) / BLOCK_VALUES).alias("open_blocks"),
+        F.ceil(F.sum(F.when(settled, weight).otherwise(0)) / BLOCK_VALUES).alias("settled_blocks"),
     )
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
     draw = F.xxhash64("node")

@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from landfall.llm import queries, sql
+from landfall.llm.__main__ import main
 from landfall.llm.pii_patterns import KINDS, base_spans
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -29,8 +30,9 @@ def assert_held_out(result, texts, fold, folds):
     assert_same_rows(result.select("doc_id", "held_out"), expected)
 
 
-def test_exact_copies(spark, learning_dir):
-    assert_matches_sql(queries.exact_copies(spark, learning_dir), learning_dir, sql.EXACT_COPIES)
+def test_exact_copies_from_the_command_line(spark, learning_dir, tmp_path):
+    main(["exact_copies", "--data", learning_dir, "--output", f"{tmp_path}/copies"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copies"), learning_dir, sql.EXACT_COPIES)
 
 
 def test_near_copies(spark, learning_dir):

@@ -2,8 +2,12 @@
 
 Each stage takes all documents that the one before it kept. Its result is written as Parquet to the
 shared folder and read again, so a lost executor never costs more than a part of one stage.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,8 @@ from landfall.llm.language import LanguageModel
 from landfall.llm.near_dedup import NearDedup
 from landfall.llm.packing import pack_documents
 from landfall.llm.pii import PiiDetector
-from landfall.storage.workspace import materialize
+from landfall.session import create_session
+from landfall.storage.workspace import materialize, require_unused, store
 
 LEAST_KNOWN_LANGUAGE_SHARE = 0.5
 
@@ -73,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet")
+    parser.add_argument("output", help="the Parquet folder to create")
+    args = parser.parse_args()
+    spark = create_session("landfall corpus pipeline")
+    require_unused(spark, args.output)
+    store(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -19,8 +19,8 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # A space and then Latin or Cyrillic letters, which the split pattern would leave in one piece.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
-# How a byte-level vocabulary writes a space that follows another byte.
-_INNER_SPACE = re.compile("[^Ġ]Ġ")
+# How a byte-level vocabulary writes a space after anything but a space or a no-break space.
+_INNER_SPACE = re.compile("[^Ġ](?<!Âł)Ġ")
 
 _CHUNKS_PER_CALL = 64
 
@@ -30,7 +30,7 @@ def load_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
 
     `definition` is the content of the tokenizer's file. Null is the empty text.
     """
-    if _splits_into_words(json.loads(definition)):
+    if splits_into_words(json.loads(definition)):
         return _WordwiseEncoder(definition).encode
     tokenizer = Tokenizer.from_str(definition)
     return lambda texts: _encode_each(tokenizer, texts.fill_null(""))
@@ -104,13 +104,14 @@ class _WordwiseEncoder:
         return Ragged(ids, np.searchsorted(ends, chunks.offsets, "right"))
 
 
-def _splits_into_words(settings: dict) -> bool:
+def splits_into_words(settings: dict) -> bool:
     """Whether it is a byte-level BPE whose ids for a word never depend on the words around it."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     model_options = "dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"
     added = settings["added_tokens"]
     return (
-        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        "merges" in model
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(settings[step] for step in ("normalizer", "truncation", "padding"))

@@ -1,3 +1,4 @@
+import json
 import random
 from collections import defaultdict
 from pathlib import Path
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from landfall.llm.byte_bpe import load_encoder
+from landfall.llm.byte_bpe import load_encoder, splits_into_words
 from landfall.llm.packing import OpenSequences, assemble_sequences, pack, pack_documents
 from landfall.llm.queries import BYTE_BPE_FILE, vocabulary_path
 from tests.llm.documents import ODD_ROWS
@@ -34,7 +35,9 @@ def test_encoder_gives_the_ids_of_the_library(name):
         "".join(draw.choices([*bits, "<|endoftext|>"], k=draw.randrange(12))) for _ in range(8000)
     ]
     library = Tokenizer.from_file(vocabulary_path(name))
-    encode = load_encoder(Path(vocabulary_path(name)).read_text())
+    definition = Path(vocabulary_path(name)).read_text()
+    assert splits_into_words(json.loads(definition)) == (name == BYTE_BPE_FILE)
+    encode = load_encoder(definition)
     for batch in (texts, [""], [" "], [" word"]):
         expected = [library.encode(text, add_special_tokens=False).ids for text in batch]
         assert [ids.tolist() for ids in encode(pa.array(batch))] == expected

@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from landfall import schemas
-from landfall.cli.options import ARRIVALS, TABLE, YEAR, Option, arrival_files, command, location
+from landfall.cli.options import ARRIVALS, OUTPUT, TABLE, YEAR, Option, arrival_files, command
 from landfall.enrichment.analytic import REQUIRED_COLUMNS
 from landfall.quality import gates
 from landfall.quality.validation import quarantine_faulty
@@ -36,16 +36,14 @@ def check_tables(spark: SparkSession, args: Namespace) -> None:
     gates.require_tables_pass(spark, template, [name for name, _, _ in tables])
 
 
-@command(
-    *ARRIVALS,
-    location("--clean", "the Parquet folder to create for sound rows"),
-    location("--quarantine", "the Parquet folder to create for the others, with their faults"),
-    YEAR,
-)
+@command(*ARRIVALS, OUTPUT, YEAR)
 def validate(spark: SparkSession, args: Namespace) -> None:
-    """Set aside arrivals with missing, malformed or contradictory core fields."""
+    """Set aside arrivals with missing, malformed or contradictory core fields.
+
+    Sound rows go to the output's folder table=clean, the others to table=quarantine.
+    """
     arrivals = arrival_files(spark, args).read(schemas.ARRIVALS.names)
-    quarantine_faulty(arrivals, args.clean, args.quarantine, args.year)
+    quarantine_faulty(arrivals, args.output, args.year)
 
 
 COMMANDS = (check_nulls, check_tables, validate)

@@ -46,8 +46,8 @@ def source_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the arrivals into a clean and a quarantine table, and list each record's faults."""
-    targets = (new_location(spark, "clean"), new_location(spark, "quarantine"))
-    validated = validation.quarantine_faulty(read_table(spark, data_dir, "arrivals"), *targets)
+    arrivals = read_table(spark, data_dir, "arrivals")
+    validated = validation.quarantine_faulty(arrivals, new_location(spark, "validated"))
     return validation.faults_per_record(validated.quarantine)
 
 

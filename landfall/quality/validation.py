@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from landfall.functions.arrivals import arrival_date, departure_date
 from landfall.functions.values import matches
 from landfall.schemas import TRAVEL_YEAR, VISA_CLASSES
-from landfall.session import concurrently
+from landfall.sources.tables import read_parquet
+from landfall.storage import files
 from landfall.storage.workspace import require_unused, store
 
 
@@ -34,17 +35,25 @@ def fault_rules(year: int = TRAVEL_YEAR) -> dict[str, Column]:
     }
 
 
-def quarantine_faulty(
-    arrivals: DataFrame, clean_table: str, quarantine_table: str, year: int = TRAVEL_YEAR
-) -> Validated:
-    """Write every row, in full, to exactly one of two new tables."""
+def quarantine_faulty(arrivals: DataFrame, output: str, year: int = TRAVEL_YEAR) -> Validated:
+    """Write every row, in full, to exactly one of two tables, reading the arrivals once.
+
+    The tables are the folders table=clean and table=quarantine of the new folder `output`.
+    """
     spark = arrivals.sparkSession
-    require_unused(spark, clean_table, quarantine_table)
-    faults = F.concat_ws(",", *[F.when(rule, name) for name, rule in fault_rules(year).items()])
-    clean = arrivals.where(faults == "")
-    faulty = arrivals.where(faults != "").withColumn("faults", F.split(faults, ","))
-    writes = [lambda: store(clean, clean_table), lambda: store(faulty, quarantine_table)]
-    return Validated(*concurrently(spark, writes))
+    require_unused(spark, output)
+    listed = F.concat_ws(",", *[F.when(rule, name) for name, rule in fault_rules(year).items()])
+    rows = arrivals.withColumn("faults", F.when(listed != "", F.split(listed, ",")))
+    table = F.when(F.col("faults").isNull(), "clean").otherwise("quarantine")
+    rows.withColumn("table", table).write.partitionBy("table").parquet(output)
+
+    def stored(name: str) -> DataFrame:
+        folder = files.child(output, f"table={name}")
+        if files.exists(spark, folder):
+            return read_parquet(spark, folder, rows.schema)
+        return store(rows.limit(0), folder)
+
+    return Validated(stored("clean").drop("faults"), stored("quarantine"))
 
 
 def faults_per_record(quarantine: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ def test_converted_lookups_give_the_same_table(run, result):
 
 
 def test_validated_deliveries_lie_within_the_year(run, result):
-    assert run("validate --arrivals {sample}/arrivals --clean {tmp}/ok --quarantine {tmp}/bad") == 0
-    assert run("list-deliveries --arrivals {tmp}/ok --output {out}") == 0
+    assert run("validate --arrivals {sample}/arrivals --output {tmp}/validated") == 0
+    assert run("list-deliveries --arrivals {tmp}/validated/table=clean --output {out}") == 0
     [summary] = result().collect()
     assert summary.first_arrival.year == summary.last_arrival.year == 2016
 

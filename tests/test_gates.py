@@ -7,7 +7,7 @@ import pytest
 from landfall.quality import gates
 from landfall.quality.validation import quarantine_faulty
 from landfall.sources.tables import read_table
-from tests.support import NAN, assert_same_rows, frame, rows_of
+from tests.support import NAN, assert_same_rows, counting_reads, frame, rows_of
 
 
 @pytest.fixture
@@ -63,6 +63,8 @@ def test_template_may_have_unnamed_places(spark, named_tables):
 
 def test_validation_puts_every_row_in_exactly_one_table(spark, odd_dir, tmp_path):
     arrivals = read_table(spark, odd_dir, "arrivals")
-    clean, quarantine = quarantine_faulty(arrivals, str(tmp_path / "a"), str(tmp_path / "b"))
+    counted, reads = counting_reads(arrivals)
+    clean, quarantine = quarantine_faulty(counted, str(tmp_path / "validated"))
+    assert reads.value == arrivals.count()
     assert not clean.isEmpty() and quarantine.where("size(faults) = 0").isEmpty()
     assert_same_rows(clean.unionByName(quarantine.drop("faults")), arrivals)

@@ -55,8 +55,8 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "LanguageModel":
-        """Learn from all rows (text, lang) that have a language. No rows teach no language."""
-        labelled = docs.select("text", "lang").where(F.col("lang").isNotNull())
+        """Learn from all rows (text, lang) whose language is not null or `und`, if any."""
+        labelled = docs.select("text", "lang").where(F.col("lang") != UNDETERMINED)
         found = labelled.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect()
         if len(found) > MOST_LANGUAGES:
             raise ValueError(f"The labels name more than {MOST_LANGUAGES} languages")

@@ -47,7 +47,7 @@ def test_filter_keeps_wanted_languages_with_all_columns(spark, corpus, model):
 
 
 def test_tie_goes_to_the_first_name_and_null_labels_teach_nothing(spark, odd_docs):
-    labelled = odd_docs.withColumn("lang", F.explode(F.lit(["b", None, "a"])))
+    labelled = odd_docs.withColumn("lang", F.explode(F.lit(["b", None, "und", "a"])))
     tied = LanguageModel.fit(labelled)
     assert tied.languages == ("a", "b")
     assert verdicts(tied, documents(spark, [(1, "word")]))["word"]["lang_pred"] == "a"

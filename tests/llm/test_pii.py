@@ -63,7 +63,8 @@ def test_viterbi_path_is_the_likeliest_of_all():
     weights = shaken(tagger.initial_weights(draw, 2))
     weights["transitions"] += 0.8
     single = [(k, a, b) for k, a, b in product(range(2), range(1, 7), range(1, 7)) if b - a > 1]
-    taggings = [[], *([s] for s in single), *([s, t] for s in single for t in single if s[2] < t[1])]
+    pairs = [[first, second] for first in single for second in single if first[2] < second[1]]
+    taggings = [[], *([span] for span in single), *pairs]
     for symbols in draw.integers(130, size=(12, 7, 1)):
         losses = [
             tagger.loss_and_gradients(weights, symbols, tagger.tags_of(7, spans, 2)[:, None])[0]

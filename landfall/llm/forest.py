@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LEAVES_PER_PROBE = 16
+_LEAVES_PER_PROBE = 32
 
 
 class Forest(NamedTuple):
@@ -64,6 +64,21 @@ class Forest(NamedTuple):
             yield self.leaves[tree, node - width].reshape(len(queries), -1)
             costs, branches = _compacted(np.hstack(passed_costs), np.hstack(passed))
 
+    def leaf_costs(self, queries: np.ndarray) -> np.ndarray:
+        """What each leaf of the first tree would cost in each query's queue."""
+        margins = queries @ self.normals[0].T - self.thresholds[0]
+        costs = np.zeros((len(queries), 1), np.float32)
+        while (width := costs.shape[1]) < margins.shape[1]:
+            wrong_by = np.maximum(margins[:, width : 2 * width, None] * np.float32([1, -1]), 0)
+            costs = (costs[..., None] + wrong_by**2).reshape(len(queries), -1)
+        return costs
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, none of them zero, at the length 1 and in single precision."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+
 
 def _halve(points: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row of shuffled members: a plane through their median, and them in its order."""

@@ -1,8 +1,9 @@
 """Approximate search for the largest inner products, by forests of random-projection trees.
 
-Every vector is indexed. A hash deals them to shards of bounded size, and each shard grows a forest.
-It then measures against brute force, on a sample of its own vectors, how many probes reach the
-wanted recall. The queries visit each shard in blocks, the candidates in the leaves are reranked by
+Every vector is indexed. One tree, grown on a sample of at most a shard's size, divides them into
+cells, and a hash deals each cell to shards of bounded size. A shard grows a forest, and measures
+against brute force, on some of its own vectors, how many probes reach the wanted recall. Queries
+visit the shards of their nearest cells in blocks, the candidates in the leaves are reranked by
 their exact inner products, and Spark merges the shards' best.
 
 Both tables have the columns (vec_id, embedding); others are ignored. A row takes no part if its id
@@ -11,18 +12,22 @@ one id count as one, with the greatest of their vectors. Only vectors of equal l
 """
 
 import io
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.forest import Forest
+from landfall.llm.arrays import Ragged
+from landfall.llm.corpus import uniform_draw
+from landfall.llm.forest import Forest, directions
+from landfall.llm.routing import Router
 from landfall.operators.joins import join_lookup
-from landfall.storage.workspace import materialize
+from landfall.storage.workspace import Scratch, materialize
 
 TREES = 32
 RECALL = 0.96
@@ -35,13 +40,18 @@ SHARD_ROWS, BLOCK_ROWS = 1 << 14, 1 << 12
 _MOST_COMPONENTS = 1 << 22
 
 _QUERIES_PER_SEARCH = 256
+_CELL = ("dimensions", "cell")
 
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """The stored `shards` (dimensions, shard, recall, content), tuned for so many neighbours."""
+    """The stored `shards` (dimensions, cell, shard, recall, content), for so many neighbours.
+
+    There is a router for each number of dimensions that has more vectors than fit a shard.
+    """
 
     shards: DataFrame
+    routers: Mapping[int, Router]
     neighbours: int
 
     @classmethod
@@ -53,26 +63,30 @@ class ForestIndex:
         recall: float = RECALL,
         shard_rows: int = SHARD_ROWS,
     ) -> "ForestIndex":
-        shards = (
-            _dealt(vectors, shard_rows, "shard")
-            .groupBy("dimensions", "shard")
-            .applyInArrow(
-                lambda rows: _build_shard(neighbours, trees, recall, rows),
-                "dimensions int, shard long, recall double, content binary",
+        with Scratch(vectors.sparkSession, "vectors") as scratch:
+            usable = scratch.keep(_usable(vectors))
+            routers = _fit_routers(usable, shard_rows, neighbours)
+            homing = {size: router._replace(visits=1) for size, router in routers.items()}
+            shards = (
+                _dealt(scratch.keep(_in_cells(usable, homing)), shard_rows, "shard")
+                .groupBy(*_CELL, "shard")
+                .applyInArrow(
+                    lambda rows: _build_shard(neighbours, trees, recall, rows),
+                    "dimensions int, cell long, shard long, recall double, content binary",
+                )
             )
-        )
-        return cls(materialize(shards, "forests"), neighbours)
+            return cls(materialize(shards, "forests"), routers, neighbours)
 
     def search(self, queries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """(query_id, rank, vec_id, score): each query's nearest found, without its own id.
 
         Ties go to the smaller id. An empty index or no queries give no rows.
         """
-        queries, neighbours = _dealt(queries, block_rows, "block"), self.neighbours
-        blocks = queries.select("dimensions", "block").distinct()
-        tile = "dimensions", "shard", "block"
-        visitors = join_lookup(queries, self.shards.select("dimensions", "shard"), ["dimensions"])
-        hosts = join_lookup(self.shards, blocks, ["dimensions"])
+        routed = materialize(_in_cells(_usable(queries), self.routers), "queries")
+        visits, neighbours = _dealt(routed, block_rows, "block"), self.neighbours
+        tile = *_CELL, "shard", "block"
+        visitors = join_lookup(visits, self.shards.select(*_CELL, "shard"), _CELL)
+        hosts = join_lookup(self.shards, visits.select(*_CELL, "block").distinct(), _CELL)
         found = (
             hosts.groupBy(*tile)
             .cogroup(visitors.groupBy(*tile))
@@ -109,9 +123,7 @@ class Shard(NamedTuple):
     def candidates(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """After each probe, which vectors each query has met so far."""
         met = np.zeros((len(queries), len(self.vectors)), bool)
-        directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        for found in self.forest.probes(np.pad(directions, [(0, 0), (0, 1)]).astype(np.float32)):
+        for found in self.forest.probes(np.pad(directions(queries), [(0, 0), (0, 1)])):
             np.put_along_axis(met, found, True, axis=1)
             yield met
 
@@ -122,30 +134,64 @@ class Shard(NamedTuple):
         for probes, met in enumerate(self.candidates(queries), 1):
             if probes >= self.probes and met.sum(axis=1).min() > count:
                 break
-        products = np.empty(len(self.vectors))
         for query_id, query, wanted in zip(query_ids, queries, met):
-            products[wanted] = np.einsum("nd,d->n", self.vectors.compress(wanted, axis=0), query)
-            rows = np.flatnonzero(wanted[self.vector_of] & (self.ids != query_id))
-            scores = products[self.vector_of[rows]]
-            best = _largest(scores, count)
-            yield self.ids[rows[best]], scores[best]
+            rows = np.flatnonzero(wanted.take(self.vector_of) & (self.ids != query_id))
+            candidates = self.vectors.take(self.vector_of.take(rows), axis=0)
+            best = _largest(candidates @ query, count)
+            # Summed row by row, equal vectors get exactly equal scores in whichever shard they are.
+            yield self.ids[rows[best]], np.einsum("nd,d->n", candidates[best], query)
 
 
-def _dealt(vectors: DataFrame, rows_per_group: int, group: str) -> DataFrame:
-    """The usable vectors, with their `dimensions` and the number of their group among these."""
+def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<double>")
-    finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
-    not_zero = F.exists(embedding, lambda value: value != 0)
-    usable = (
-        vectors.where(F.col("vec_id").isNotNull() & finite & not_zero)
+    # NaN counts as the greatest number.
+    largest = F.greatest(F.array_max(embedding), -F.array_min(embedding))
+    has_no_null = F.array_contains(embedding, math.inf).isNotNull()
+    return (
+        vectors.where(F.col("vec_id").isNotNull() & has_no_null)
+        .where((largest > 0) & (largest < math.inf))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(embedding).alias("embedding"))
+        .withColumn("dimensions", F.size("embedding"))
     )
-    usable = materialize(usable.withColumn("dimensions", F.size("embedding")), "vectors")
-    most = F.least(F.lit(rows_per_group), F.ceil(_MOST_COMPONENTS / F.col("dimensions")))
-    layout = usable.groupBy("dimensions").agg(F.ceil(F.count("*") / most).alias("groups"))
+
+
+def _group_rows(wanted: int) -> Column:
+    return F.least(F.lit(wanted), F.ceil(_MOST_COMPONENTS / F.col("dimensions")))
+
+
+def _fit_routers(vectors: DataFrame, shard_rows: int, neighbours: int) -> dict[int, Router]:
+    sizes = vectors.groupBy("dimensions").count().withColumn("most", _group_rows(shard_rows))
+    routers = {}
+    for dimensions, rows, most in sizes.where("count > most").collect():
+        drawn = (F.col("dimensions") == dimensions) & (uniform_draw("vec_id") * rows < most)
+        if len(sample := vectors.where(drawn).toArrow()):
+            routers[dimensions] = Router.fit(_matrix(sample), rows, most, neighbours)
+    return routers
+
+
+def _in_cells(vectors: DataFrame, routers: Mapping[int, Router]) -> DataFrame:
+    """Add the list of `cells` that each vector's router names, or just the cell 0."""
+
+    @F.arrow_udf("array<long>")
+    def cells(embeddings: pa.Array) -> pa.Array:
+        rows, found = Ragged.of_lists(embeddings), [[0]] * len(embeddings)
+        for dimensions, router in routers.items():
+            if len(own := np.flatnonzero(rows.lengths == dimensions)):
+                visits = router.cells(rows.take(own).values.reshape(len(own), dimensions))
+                for row, visited in zip(own, visits.tolist()):
+                    found[row] = visited
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return vectors.withColumn("cells", cells("embedding"))
+
+
+def _dealt(vectors: DataFrame, rows_per_group: int, group: str) -> DataFrame:
+    """Each vector in each of its cells, with the number of its group of bounded size there."""
+    placed = vectors.withColumn("cell", F.explode("cells")).drop("cells")
+    groups = F.ceil(F.count("*") / _group_rows(rows_per_group)).alias("groups")
     return (
-        join_lookup(usable, layout, ["dimensions"])
+        join_lookup(placed, placed.groupBy(*_CELL).agg(groups), _CELL)
         .withColumn(group, F.pmod(F.xxhash64("vec_id"), "groups"))
         .drop("groups")
     )
@@ -174,7 +220,7 @@ def _build_shard(neighbours: int, trees: int, recall: float, rows: pa.Table) ->
     shard = Shard(rows["vec_id"].to_numpy(), vector_of, vectors, 0, forest)
     probes, reached = _probes_for(shard, neighbours, recall)
     content = shard._replace(probes=probes).to_bytes()
-    key = rows.select(["dimensions", "shard"])[:1]
+    key = rows.select([*_CELL, "shard"])[:1]
     return key.append_column("recall", [[reached]]).append_column("content", [[content]])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.forest import Forest
 from landfall.llm.neighbours import ForestIndex, Shard
+from landfall.llm.routing import Router
 from tests.support import INF, NAN, assert_same_rows, frame, rows_of
 
 
@@ -41,7 +42,7 @@ def test_recall_over_many_shards_with_lengths_that_vary_and_a_crowd_of_copies(sp
         products = np.einsum("nd,d->n", points, points[query_id])
         products[query_id] = -np.inf
         hits += len(set(found[query_id]) & set(np.argsort(-products, kind="stable")[:10]))
-    assert index.shards.count() == 3 and hits >= 0.9 * 10 * 300
+    assert index.shards.count() > 4 and hits >= 0.9 * 10 * 300
 
 
 def test_clustered_vectors_need_few_candidates(spark):
@@ -55,6 +56,15 @@ def test_clustered_vectors_need_few_candidates(spark):
     assert next(shard.candidates(points[:50])).mean() < 0.05
 
 
+def test_queries_visit_few_cells_only_where_the_vectors_are_clustered():
+    draw = np.random.default_rng(17)
+    noise = draw.standard_normal((4000, 24))
+    clustered = np.repeat(draw.standard_normal((100, 24)), 40, axis=0) + 0.1 * noise
+    near, far = (Router.fit(sample, 640_000, 10_000, 10) for sample in (clustered, noise))
+    assert near.tree.leaves.shape[1] == 64 and near.visits <= 4 < 16 <= far.visits
+    assert np.bincount(near.cells(clustered)[:, 0]).max() <= 70
+
+
 def test_odd_vectors_and_ties(spark):
     usable = [(1, [1, 0]), (2, [2, 0]), (2, [2, 0]), (3, [2, 5]), (3, [-1, 0]), (4, [-1, 1])]
     unusable = [None, [], [0, -0.0], [1, None], [1, NAN], [-INF, 1]]

@@ -16,8 +16,8 @@ _PIECE_TEXT, _PIECE_TYPE = 1, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
-# Values of its enumerations: the types of a piece, and the model type of byte-pair encoding.
-NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
+# Values of its enumerations: three types of piece, and the model type of byte-pair encoding.
+NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 _BPE = 2
 
 
@@ -124,12 +124,12 @@ class Normalizer:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """`segmenter` is the same model without its normalisation, for texts that have had it."""
+    """A model file's `content`, and its pieces with plain spaces in place of their marks."""
 
+    content: bytes
     pieces: list[bytes]
     types: np.ndarray
     normalizer: Normalizer
-    segmenter: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
@@ -158,11 +158,17 @@ class PieceModel:
             bool(rules.get(_DUMMY_PREFIX, True)),
             bool(rules.get(_SQUEEZE_SPACES, True)),
         )
-        # A message that is appended to a protocol buffer overrides the fields that it names.
+        return cls(content, pieces, types, normalizer)
+
+    @property
+    def segmenter(self) -> bytes:
+        """The same model without its normalisation, for texts that have had it.
+
+        A message that is appended to a protocol buffer overrides the fields that it names.
+        """
         tags = _CHARACTER_MAP << 3 | 2, _DUMMY_PREFIX << 3, _SQUEEZE_SPACES << 3
         no_rules = b"".join(bytes([tag, 0]) for tag in tags)
-        override = bytes([_NORMALIZER << 3 | 2, len(no_rules)]) + no_rules
-        return cls(pieces, types, normalizer, content + override)
+        return self.content + bytes([_NORMALIZER << 3 | 2, len(no_rules)]) + no_rules
 
 
 def _after_leading_spaces(

@@ -59,11 +59,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, their decoded text and their source spans."""
     model_file = vocabulary_path(PIECE_MODEL_FILE)
     docs = read_corpus_table(spark, data_dir, "documents")
-    return sentence_pieces.encode_documents(docs, model_file).select(
+    return sentence_pieces.encode_documents(docs, model_file, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decoded("ids", model_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.crc32("boundaries").alias("boundaries_crc32"),
     )
 

@@ -23,7 +23,7 @@ _ENCODED_FIELDS = "n_tokens long, ids binary, boundaries binary"
 _WORDS_PER_CALL = 32
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, round_trip: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids, boundaries) for every row of (doc_id, text).
 
     `ids` are the library's, between the begin and end ids. Piece i stems from the bytes
@@ -31,11 +31,15 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     32-bit numbers. The begin and end ids have empty spans, and so have all but the last of the
     pieces that share one character. A null or empty text gives just the begin and end ids. Ids
     may be null or repeated, other columns are ignored, and no rows give no rows.
+
+    `round_trip` adds the text that the ids decode to as `decoded`, without a second Python worker.
     """
     docs = docs.select("doc_id", "text")
     model = PieceModel.parse(Path(model_file).read_bytes())
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_ENCODED_FIELDS)])
-    return docs.mapInArrow(partial(_encode, model), schema)
+    if round_trip:
+        schema.add("decoded", "string")
+    return docs.mapInArrow(partial(_encode, model, round_trip), schema)
 
 
 def decoded(ids: Column | str, model_file: str) -> Column:
@@ -45,9 +49,7 @@ def decoded(ids: Column | str, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=content)
-        for column in columns:
-            rows = Ragged.of_bytes(column, "<u4")
-            yield pa.array((library.decode(row.tolist()) for row in rows), pa.string())
+        yield from (_decode(library, Ragged.of_bytes(column, "<u4")) for column in columns)
 
     return decode(ids)
 
@@ -88,18 +90,25 @@ class PieceEncoder:
         return Ragged(ids.values, np.searchsorted(ends, words.offsets, "right"))
 
 
-def _encode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(model)
+def _encode(
+    model: PieceModel, round_trip: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    encoder, library = PieceEncoder(model), SentencePieceProcessor(model_proto=model.content)
     for batch in bounded_batches(batches):
         ids, boundaries = encoder.encode(batch["text"])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": ids.lengths,
-                "ids": ids.to_binary(),
-                "boundaries": boundaries.holding(boundaries.values.astype("<u4")).to_binary(),
-            }
-        )
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_tokens": ids.lengths,
+            "ids": ids.to_binary(),
+            "boundaries": boundaries.holding(boundaries.values.astype("<u4")).to_binary(),
+        }
+        if round_trip:
+            columns["decoded"] = _decode(library, ids)
+        yield pa.record_batch(columns)
+
+
+def _decode(library: SentencePieceProcessor, ids: Ragged) -> pa.Array:
+    return pa.array((library.decode(row.tolist()) for row in ids), pa.string())
 
 
 def _continues_character(content: np.ndarray) -> np.ndarray:

@@ -40,9 +40,11 @@ def test_ids_and_byte_spans_equal_those_of_the_library(model, rules):
         normalizer = SentencePieceNormalizer(escape_whitespaces=True, **rules)
         model = with_message(model, 3, normalizer.serialized_normalizer_spec())
     draw = random.Random(5)
-    bits = [*" \n\tAe1é中😀ﬁ㍿①ｶﾞ¨▁́ ​\x01\U0010ffff", "  ", " the", "<s>", " " * 19]
+    characters = " \n\tAe1é中😀ﬁ㍿①ｶﾞ¨▁\u0301\u00a0\u200b\x01\U0010ffff"
+    bits = [*characters, "  ", " the", "<s>", " " * 19]
     texts = ["".join(draw.choices(bits, k=draw.randrange(10))) for _ in range(5000)]
-    library, encoder = SentencePieceProcessor(model_proto=model), PieceEncoder(PieceModel.parse(model))
+    library = SentencePieceProcessor(model_proto=model)
+    encoder = PieceEncoder(PieceModel.parse(model))
     for batch in (texts, [""], [" "]):
         for text, ids, boundaries in zip(batch, *encoder.encode(pa.array(batch)), strict=True):
             expected = library.encode_as_offset_mapping(text.encode())
@@ -56,7 +58,8 @@ def test_odd_documents_make_the_round_trip(model, odd_docs):
     for doc_id, text in ODD_ROWS:
         ids = library.encode(text or "", add_bos=True, add_eos=True)
         expected.append((doc_id, len(ids), np.array(ids, "<u4").tobytes(), library.decode(ids)))
-    encoded = encode_documents(odd_docs, path)
+    encoded = encode_documents(odd_docs, path, round_trip=True)
+    assert_same_rows(encoded.drop("boundaries"), expected)
     assert_same_rows(encoded.select("doc_id", "n_tokens", "ids", decoded("ids", path)), expected)
 
 

@@ -31,7 +31,7 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, sequences: Ragged) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
         steps, owners = _by_time(sequences)
-        scales = Ragged.of_rows((scale for _, scale in self._forward(steps)), np.float64)
+        scales = Ragged.of_rows((scale for *_, scale in self._forward(steps)), np.float64)
         return np.bincount(owners, np.log10(scales.values), len(sequences))
 
     def expected_counts(self, sequences: Ragged) -> np.ndarray:
@@ -41,29 +41,32 @@ class HiddenMarkovModel:
         forward = list(self._forward(steps))
         occupancy = np.empty((states, len(steps.values)), self.emissions.dtype)
         moves = np.zeros((states, states))
-        ahead = np.empty((0, states), self.emissions.dtype)
+        ahead = np.empty((states, 0), self.emissions.dtype)
         for begin, end in reversed(list(pairwise(steps.offsets))):
-            belief, scale = forward.pop()
+            (belief, evidence, scale), continuing = forward.pop(), ahead.shape[1]
             backward = np.ones_like(belief)
-            backward[: len(ahead)] = ahead @ self.transitions.T
-            moves += belief[: len(ahead)].T @ ahead
-            occupancy[:, begin:end] = (belief * backward).T
-            ahead = backward * self.emissions.take(steps.values[begin:end], axis=0) / scale[:, None]
+            backward[:, :continuing] = self.transitions @ ahead
+            moves += belief[:, :continuing] @ ahead.T
+            np.multiply(belief, backward, out=occupancy[:, begin:end])
+            ahead = backward * evidence / scale
         emitted = [np.bincount(steps.values, weights, symbols) for weights in occupancy]
-        starts = occupancy[:, : len(ahead)].sum(axis=1)
+        starts = occupancy[:, : ahead.shape[1]].sum(axis=1)
         return np.vstack([starts, moves * self.transitions, np.transpose(emitted)])
 
-    def _forward(self, steps: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """At each time, the states' probabilities so far, and that of the symbol itself."""
-        ones = np.ones_like(self.start)
-        predicted = self.start[None]
+    def _forward(self, steps: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """At each time: how likely each state is, the symbol in each state, and the symbol at all.
+
+        The first two are laid out as states by sequences.
+        """
+        ones, moves = np.ones_like(self.start), self.transitions.T.copy()
+        predicted = self.start[:, None]
         for symbols in steps:
-            belief = self.emissions.take(symbols, axis=0)
-            belief *= predicted[: len(symbols)]
-            scale = belief @ ones
-            belief /= scale[:, None]
-            yield belief, scale
-            predicted = belief @ self.transitions
+            evidence = self.emissions.take(symbols, axis=0).T.copy()
+            belief = evidence * predicted[:, : len(symbols)]
+            scale = ones @ belief
+            belief /= scale
+            yield belief, evidence, scale
+            predicted = moves @ belief
 
 
 def _by_time(sequences: Ragged) -> tuple[Ragged, np.ndarray]:

@@ -28,9 +28,10 @@ END = ""
 
 STATES, ITERATIONS = 16, 5
 
-# The words with a symbol of their own, and the most bytes of such a word.
+# The words with a symbol of their own. The counts of eight times as many, each of at most so many
+# bytes, travel to the tasks, which spares most tokens the join.
 FREQUENT_WORDS = (1 << 15) - 1
-_LONGEST_FREQUENT_WORD = 64
+_LISTED_PER_FREQUENT, _LONGEST_LISTED_WORD = 8, 64
 
 # Training takes a longer text as several sequences, which bounds what the backward pass keeps.
 _TRAINING_TOKENS = 512
@@ -45,21 +46,25 @@ _PARTIAL_FIELDS = "n_tokens long, log_counts double, log_symbols double, rare ar
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent words and their counts. A word's symbol is its place; others share the next."""
+    """The most used words with their counts. The first `frequent` have their place as symbol."""
 
     words: pa.Array
     counts: np.ndarray
+    frequent: int
     tokens: int
     distinct: int
 
     @property
-    def rare_weight(self) -> int:
-        """The add-one counts of all other words together, with one for any unseen word."""
-        return self.tokens - int(self.counts.sum()) + self.distinct - len(self.words) + 1
+    def shared_weight(self) -> int:
+        """The add-one counts of the words that share the last symbol, with one for any unseen."""
+        return self.tokens + self.distinct + 1 - int((self.counts[: self.frequent] + 1).sum())
 
-    def symbols(self, words: pa.Array) -> np.ndarray:
+    def places(self, words: pa.Array) -> np.ndarray:
         return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
 
+    def symbols(self, words: pa.Array) -> np.ndarray:
+        return np.minimum(self.places(words), self.frequent)
+
 
 @dataclass(frozen=True)
 class WordModel:
@@ -109,7 +114,7 @@ class WordModel:
             joined = partial_scores.join(looked_up, "row", "left").fillna(0, ["known", "logs"])
             n_tokens, n_rare, logs = F.col("n_tokens"), F.col("n_rare"), F.col("logs")
             log_all = math.log10(vocabulary.tokens + vocabulary.distinct + 1)
-            log_rare = math.log10(vocabulary.rare_weight)
+            log_rare = math.log10(vocabulary.shared_weight)
             scores = joined.select(
                 "doc_id",
                 "n_tokens",
@@ -123,14 +128,14 @@ class WordModel:
 
 def _vocabulary(counts: DataFrame, size: int) -> Vocabulary:
     tokens, distinct = counts.agg(F.sum("uses"), F.count("*")).first()
-    frequent = (
-        counts.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
+    listed = (
+        counts.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
         .orderBy(F.desc("uses"), "word")
-        .limit(size)
+        .limit(size * _LISTED_PER_FREQUENT)
         .toArrow()
     )
-    words, uses = frequent["word"].combine_chunks(), frequent["uses"].to_numpy()
-    return Vocabulary(words, uses, tokens or 0, distinct)
+    words, uses = listed["word"].combine_chunks(), listed["uses"].to_numpy()
+    return Vocabulary(words, uses, min(size, len(words)), tokens or 0, distinct)
 
 
 def _baum_welch(
@@ -138,7 +143,8 @@ def _baum_welch(
 ) -> HiddenMarkovModel:
     """Each task adds up the expected counts of its texts, and Spark adds up those of the tasks."""
     spark = texts.sparkSession
-    unigram = np.append(vocabulary.counts + 1, vocabulary.rare_weight)[:, None]
+    own_weights = vocabulary.counts[: vocabulary.frequent] + 1
+    unigram = np.append(own_weights, vocabulary.shared_weight)[:, None]
     prior = np.vstack([np.ones((states + 1, 1)), _PRIOR_TOKENS * unigram / unigram.sum()])
     # States that differ at random and tend to persist soon settle on languages and registers.
     counts = prior * np.random.default_rng(0).lognormal(size=(len(prior), states))
@@ -178,7 +184,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         tokens, distinct = _tokens(batch["text"])
-        symbols = vocabulary.symbols(distinct).astype(np.min_scalar_type(len(vocabulary.words)))
+        symbols = vocabulary.symbols(distinct).astype(np.min_scalar_type(vocabulary.frequent))
         yield pa.record_batch({"symbols": tokens.holding(symbols[tokens.values]).to_binary()})
 
 
@@ -199,17 +205,21 @@ def _expect(
 def _score_symbols(
     vocabulary: Vocabulary, model: HiddenMarkovModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """What each text's scores are but for the counts of its `rare` words, which are not listed."""
     log_counts = np.append(np.log10(vocabulary.counts + 1), 0)
+    log_shares = log_counts - math.log10(vocabulary.shared_weight)
+    log_shares[: vocabulary.frequent] = log_shares[-1] = 0
     for batch in bounded_batches(batches):
         tokens, distinct = _tokens(batch["text"])
-        symbols = tokens.holding(vocabulary.symbols(distinct)[tokens.values])
-        rare = tokens.where(symbols.values == len(vocabulary.words))
+        places = vocabulary.places(distinct)[tokens.values]
+        of_symbols = model.log10_likelihoods(tokens.holding(places.clip(max=vocabulary.frequent)))
+        rare = tokens.where(places == len(vocabulary.words))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": tokens.lengths,
-                "log_counts": symbols.holding(log_counts[symbols.values]).sums(),
-                "log_symbols": model.log10_likelihoods(symbols),
+                "log_counts": tokens.holding(log_counts[places]).sums(),
+                "log_symbols": of_symbols + tokens.holding(log_shares[places]).sums(),
                 "rare": rare.holding(distinct.take(rare.values)).to_lists(),
             }
         )

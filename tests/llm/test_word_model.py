@@ -53,7 +53,7 @@ def test_every_iteration_raises_the_likelihood(chain):
 
 
 def test_counts_and_base_scores_of_odd_documents_with_rare_words(odd_docs):
-    model = WordModel.fit(odd_docs.where("doc_id < 8"), states=2, iterations=2, frequent_words=5)
+    model = WordModel.fit(odd_docs.where("doc_id < 8"), states=2, iterations=2, frequent_words=2)
     counts = Counter(t for doc_id, text in ODD_ROWS if doc_id and doc_id < 8 for t in tokens(text))
     total = counts.total()
     expected = [

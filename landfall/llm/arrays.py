@@ -123,6 +123,8 @@ def bounded_batches(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for rows in slices_of(sizes, limit):
             yield batch[rows]
+        # A worker outlives its task, and would otherwise hold on to its peak while it is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

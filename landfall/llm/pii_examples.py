@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import bounded_batches
+from landfall.llm.corpus import shortlist, uniform_draw
 from landfall.llm.pii_patterns import KINDS, Span
 from landfall.llm.tagger import EDGE, OTHER, tags_of
 
@@ -63,9 +64,9 @@ def sample_windows(rows: DataFrame, label: Labeller, limit: int) -> list[Window]
     """
     windows = rows.mapInArrow(partial(_cut_windows, label), "text string, spans array<array<long>>")
     # Windows with a span are the rare ones, so they are four times as likely to be drawn.
-    draw = F.pmod(F.xxhash64("text", "spans"), F.lit(1 << 50))
-    weighted = draw / F.when(F.size("spans") > 0, 4).otherwise(1)
-    drawn = windows.distinct().orderBy(weighted).limit(limit).collect()
+    draw = uniform_draw("text", "spans") / F.when(F.size("spans") > 0, 4).otherwise(1)
+    listed = shortlist(windows, draw, limit, rows.count())
+    drawn = listed.distinct().orderBy(draw).limit(limit).collect()
     return [(text, [tuple(span) for span in spans]) for text, spans in drawn]
 
 

@@ -127,15 +127,17 @@ class WordModel:
 
 
 def _vocabulary(counts: DataFrame, size: int) -> Vocabulary:
-    tokens, distinct = counts.agg(F.sum("uses"), F.count("*")).first()
-    listed = (
-        counts.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
-        .orderBy(F.desc("uses"), "word")
-        .limit(size * _LISTED_PER_FREQUENT)
-        .toArrow()
-    )
+    """How many words have each count says which are listed, so that no task has to sort them."""
+    tokens = distinct = 0
+    least_uses = math.inf
+    for uses, words in sorted(counts.groupBy("uses").count().collect(), reverse=True):
+        tokens, distinct = tokens + uses * words, distinct + words
+        if distinct <= size * _LISTED_PER_FREQUENT:
+            least_uses = uses
+    wanted = (F.col("uses") >= least_uses) & (F.octet_length("word") <= _LONGEST_LISTED_WORD)
+    listed = counts.where(wanted).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
     words, uses = listed["word"].combine_chunks(), listed["uses"].to_numpy()
-    return Vocabulary(words, uses, min(size, len(words)), tokens or 0, distinct)
+    return Vocabulary(words, uses, min(size, len(words)), tokens, distinct)
 
 
 def _baum_welch(

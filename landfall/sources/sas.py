@@ -52,10 +52,17 @@ class Description(NamedTuple):
 
 
 class _ExcerptReader(SAS7BDATReader):
-    """The pandas reader, made to accept fewer rows than the header announces."""
+    """The pandas reader, made to accept fewer rows than the header announces.
 
-    def __init__(self, stream):
+    Given `names`, it decodes only those columns.
+    """
+
+    def __init__(self, stream, names: Sequence[str] = ()):
         super().__init__(stream, convert_dates=False, convert_text=False, compression=None)
+        if places := [self.column_names.index(name) for name in names]:
+            self.column_count, self.column_names = len(places), list(names)
+            for each in (self._column_types, self._column_data_offsets, self._column_data_lengths):
+                each[:] = [each[place] for place in places]
 
     def frames(self) -> Iterator[pd.DataFrame]:
         while self._cached_page and len(frame := self.read(BATCH_ROWS)):
@@ -160,7 +167,7 @@ def _read_range(
     skip = sum(map(len, _ExcerptReader(io.BytesIO(head)).frames())) if span.start else 0
     known_encoding = not layout.inferred_encoding.startswith("unknown")
     encoding = layout.inferred_encoding if known_encoding else layout.default_encoding
-    for frame in _ExcerptReader(io.BytesIO(head + body)).frames():
+    for frame in _ExcerptReader(io.BytesIO(head + body), names).frames():
         frame = frame.loc[skip:]
         columns = {name: _to_arrow(frame[name], encoding) for name in names}
         yield pa.record_batch({**columns, PATH_COLUMN: pa.repeat(span.path, len(frame))})

@@ -3,6 +3,7 @@
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from landfall import schemas
 from landfall.plans.conversion import convert_to_parquet
@@ -58,6 +59,16 @@ def test_batches_may_end_anywhere_in_a_range(spark, tmp_path, monkeypatch, batch
     assert_same_rows(rows.drop(sas.PATH_COLUMN), RECORDS)
 
 
+@pytest.mark.parametrize("names", [["gender", "arrdate"], ["i94addr"], ["biryear"]])
+def test_some_columns_can_be_decoded_without_the_others(spark, tmp_path, names):
+    (tmp_path / "month").write_bytes(sas_file(WIDTHS, RECORDS, ">", compressed=True))
+    source = files.describe(spark, str(tmp_path / "month"))
+    schema = StructType([schemas.ARRIVAL_CORE[name] for name in names])
+    rows = sas.read_sas(spark, [source], schema, source.size // 2).drop(sas.PATH_COLUMN)
+    places = [list(WIDTHS).index(name) for name in names]
+    assert_same_rows(rows, [tuple(record[place] for place in places) for record in RECORDS])
+
+
 def test_damaged_files_are_refused(spark, tmp_path):
     # Both files are made up, and broken on purpose.
     (tmp_path / "cut.sas7bdat").write_bytes(sas_file(WIDTHS, RECORDS, "<")[:-PAGE_BYTES])

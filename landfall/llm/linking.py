@@ -7,8 +7,9 @@ samples are the sets, and the estimate is exact.
 
 Each member is first compared with its group's most typical one. Those that resemble it are
 connected through it and never compared with each other, so a crowd of near copies costs one
-comparison each. The others are compared with all members, in tiles of bounded size, and a tile
-gives back no more links than it has members. No connection is lost.
+comparison each. So does a crowd of texts that fill in one template: counting the values that only
+one member has shows which cannot be similar. What remains is compared in tiles of bounded size, and
+a tile gives back no more links than it has members. No connection is lost.
 """
 
 import numpy as np
@@ -28,45 +29,98 @@ BLOCK_VALUES = 1 << 19
 BLOCK_MEMBERS = 1 << 10
 
 _COLUMNS_PER_PRODUCT = 2048
+_PAIR = ["node", "leader", "crowded"]
+
+# Open members meet all others. Two aloof ones cannot be similar; two settled ones are connected.
+_CAMPS = _OPEN, _ALOOF, _SETTLED = range(3)
+
+
+def candidate_clusters(
+    members: DataFrame, sketches: DataFrame, percent: int, block_members: int = BLOCK_MEMBERS
+) -> DataFrame:
+    """(node, component) that joins at least the members of a group estimated `percent` similar.
+
+    A group larger than a block is joined whole. Chance estimates would connect most of so many
+    anyway, and their full sets tell them apart with less work. The tables are like those of
+    `similar_components`, but with any bounds.
+    """
+    with Scratch(members.sparkSession, "clusters") as scratch:
+        led = scratch.keep(_with_leaders(members, block_members))
+        few, crowds = led.where("NOT crowded"), led.where("crowded").select("node", "leader")
+        compared = scratch.keep(_against_leaders(few, sketches, percent))
+        tiles = _tiles(scratch.keep(_in_camps(few, compared)), sketches, block_members)
+        return connected_components(_links(compared, tiles, percent).union(crowds))
 
 
 def similar_components(
-    members: DataFrame, samples: DataFrame, percent: int, block_members: int = BLOCK_MEMBERS
+    members: DataFrame, sets: DataFrame, percent: int, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """(node, component) for the nodes that are `percent` similar to another one of some group.
 
-    `members` is (group, node, size, typicality), where `size` counts the sample's values. Both
-    tables are read several times and should be stored.
+    `sets` are complete samples. `members` is (group, node, size, typicality), where `size` counts
+    the sample's values. Both tables are read several times and should be stored.
     """
     with Scratch(members.sparkSession, "links") as scratch:
-        leader = F.max_by("node", F.struct("typicality", "node")).alias("leader")
-        leaders = members.groupBy("group").agg(leader, (F.count("*") - 1).alias("followers"))
-        led = scratch.keep(salted_join(members, leaders, ["group"]).where("node != leader"))
-        star = scratch.keep(_resembling_leaders(led, samples, percent))
-        marked = scratch.keep(
-            led.where("followers > 1")
-            .join(star.withColumn("settled", F.lit(True)), ["node", "leader"], "left")
-            .select("group", "node", "size", F.col("settled").isNotNull().alias("settled"))
-        )
-        further = (
-            _tiles(marked, samples, block_members)
-            .groupBy("group", "low", "high")
-            .applyInArrow(lambda tile: _link_tile(percent, tile), "a long, b long")
-        )
-        return connected_components(star.toDF("a", "b").union(further))
-
-
-def _resembling_leaders(led: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
-    pairs = led.select("node", "leader").distinct()
+        led = scratch.keep(_with_leaders(members, block_members))
+        compared = scratch.keep(_against_leaders(led, sets, percent))
+        camps = scratch.keep(_set_apart(_in_camps(led, compared), compared, percent))
+        return connected_components(_links(compared, _tiles(camps, sets, block_members), percent))
+
+
+def _with_leaders(members: DataFrame, block_members: int) -> DataFrame:
+    leader = F.max_by("node", F.struct("typicality", "node")).alias("leader")
+    leaders = members.groupBy("group").agg(leader, (F.count("*") - 1).alias("followers"))
+    led = salted_join(members, leaders, ["group"]).where("node != leader")
+    return led.withColumn("crowded", F.col("followers") > block_members)
+
+
+def _against_leaders(led: DataFrame, samples: DataFrame, percent: int) -> DataFrame:
+    """Whether each member is `similar` to its leader, and in crowds the values it has `besides`."""
+    pairs = led.select(*_PAIR).distinct()
     theirs = samples.select("node", "values", "bound").toDF("leader", "others", "other_bound")
-    shared = F.size(F.array_intersect("values", "others"))
+    shared = F.size(F.array_intersect("values", "others")).cast("long")
     both = _count_up_to("values", "other_bound") + _count_up_to("others", "bound")
+    similar = _reaches(percent, shared, both).alias("similar")
+    besides = F.when(F.col("crowded"), F.array_except("values", "others")).alias("besides")
+    joined = salted_join(pairs, theirs, ["leader"]).join(samples, "node")
+    return joined.select(*_PAIR, similar, besides)
+
+
+def _in_camps(led: DataFrame, compared: DataFrame) -> DataFrame:
+    camp = F.when(F.col("similar"), _SETTLED).otherwise(_OPEN).alias("camp")
+    judged = led.where("followers > 1").join(compared.where("similar"), _PAIR, "left")
+    return judged.select("group", *_PAIR, "size", camp)
+
+
+def _set_apart(camps: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Bound each member's similarities by its private values, which no other in its crowd has.
+
+    They are in all its unions and in none of its intersections. A member leaves if it would fail
+    even with a partner that has none, and is aloof if it would fail with one like itself.
+    """
+    private_counts = (
+        compared.select(*_PAIR, F.explode("besides").alias("value"))
+        .groupBy("leader", "crowded", "value")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("private"))
+    )
+    size, camp = F.col("size"), F.col("camp")
+    common = size - F.coalesce("private", F.lit(0))
+    aloof = (camp == _OPEN) & ~_reaches(percent, common, 2 * size)
     return (
-        salted_join(pairs, theirs, ["leader"])
-        .join(samples, "node")
-        .where(_reaches(percent, shared.cast("long"), both))
-        .select("node", "leader")
+        camps.join(private_counts, _PAIR, "left")
+        .where(_reaches(percent, common, size + common))
+        .select("group", "node", "size", F.when(aloof, _ALOOF).otherwise(camp).alias("camp"))
+    )
+
+
+def _links(compared: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    within_tiles = tiles.groupBy("group", "low", "high").applyInArrow(
+        lambda tile: _link_tile(percent, tile), "a long, b long"
     )
+    return within_tiles.union(compared.where("similar").select("node", "leader"))
 
 
 def _count_up_to(values: str, bound: str) -> Column:
@@ -79,26 +133,29 @@ def _reaches(percent: int, shared, both):
     return (100 + percent) * shared >= percent * both
 
 
-def _tiles(marked: DataFrame, samples: DataFrame, block_members: int) -> DataFrame:
+def _tiles(camps: DataFrame, samples: DataFrame, block_members: int) -> DataFrame:
     """Each member once for every pair of blocks (low, high) in which it has to be compared.
 
-    A group's first blocks hold the unsettled members. Two blocks of settled ones never meet.
+    A group's blocks are numbered camp by camp. Only open blocks meet those of their own camp.
     """
-    settled = F.col("settled")
+    camp, blocks, turn = F.col("camp"), F.col("blocks"), F.col("turn")
     weight = F.greatest("size", F.lit(BLOCK_VALUES // block_members))
-    layout = marked.groupBy("group").agg(
-        F.ceil(F.sum(F.when(settled, 0).otherwise(weight)) / BLOCK_VALUES).alias("open_blocks"),
-        F.ceil(F.sum(F.when(settled, weight).otherwise(0)) / BLOCK_VALUES).alias("settled_blocks"),
+    weights = [F.sum(F.when(camp == each, weight).otherwise(0)) for each in _CAMPS]
+    layout = (
+        camps.groupBy("group")
+        .agg(F.array(*[F.ceil(total / BLOCK_VALUES) for total in weights]).alias("blocks"))
+        .where((blocks[_OPEN] > 0) | (F.least(blocks[_ALOOF], blocks[_SETTLED]) > 0))
     )
-    open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
-    draw = F.xxhash64("node")
-    block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks))
-    partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
+    own = F.get(blocks, camp)
+    first = sum(F.when(camp > each, blocks[each]).otherwise(0) for each in _CAMPS)
+    skipped = F.when(camp == _OPEN, 0).otherwise(own)
+    partners = sum(blocks[each] for each in _CAMPS) - skipped
     return (
-        salted_join(marked, layout.where(open_blocks > 0), ["group"])
+        salted_join(camps, layout, ["group"])
         .join(samples, "node")
-        .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("block", first + F.pmod(F.xxhash64("node"), own))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.when(turn < first, turn).otherwise(turn + skipped))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("group", "low", "high", "block", "node", "values", "bound")
     )

@@ -6,6 +6,7 @@ One hash function maps a document's shingles to numbers, and its sketch retains
 2. Inverted lists of the retained values bring together the nodes whose sketches overlap. Similar
    nodes share most of their sketches, so each needs to enter only the lists of its rarest values.
 3. Within the lists, the union-sketch estimate joins the nodes that may be similar into clusters.
+   The nodes of a crowded list all go on to the next step.
 4. Within the clusters, the Jaccard similarity of the full sets decides.
 
 A document's set is its distinct shingles of consecutive words, with A to Z in lower case. With too
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from landfall.llm.arrays import Ragged, bounded_batches, hash_words, ranges, scramble, split_words
 from landfall.llm.corpus import row_key, without, wrapped
-from landfall.llm.linking import BLOCK_MEMBERS, COMPLETE, similar_components
+from landfall.llm.linking import BLOCK_MEMBERS, COMPLETE, candidate_clusters, similar_components
 from landfall.operators.joins import join_lookup, salted_join
 from landfall.storage.workspace import Scratch, materialize
 
@@ -95,7 +96,7 @@ class NearDedup:
             nodes = scratch.keep(_distinct_sets(rows))
             listed = scratch.keep(self._inverted_lists(nodes))
             candidates = scratch.keep(_candidates(nodes, listed))
-            clusters = similar_components(
+            clusters = candidate_clusters(
                 listed,
                 candidates.select("node", "values", "bound"),
                 self.sketch_percent,

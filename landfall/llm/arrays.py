@@ -12,6 +12,9 @@ import xxhash
 # The text that a task works on at once. Working memory is a small multiple of it.
 BATCH_BYTES = 4 << 20
 
+# The distinct chunks of text whose ids a task remembers: some hundred thousand words.
+REMEMBERED_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -88,6 +91,11 @@ class Ragged:
         """Each row before a value: one for all rows, or one for each."""
         return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        """These rows and then the other's."""
+        lengths = np.append(self.lengths, other.lengths)
+        return Ragged.of_lengths(np.append(self.values, other.values), lengths)
+
     def to_binary(self) -> pa.Array:
         offsets = pa.array(self.offsets * self.values.itemsize, pa.int32())
         buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(self.values))]
@@ -140,14 +148,35 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     return rows.holding(encoded.indices.to_numpy()), encoded.dictionary
 
 
-def encode_by_chunks(texts: Ragged, cuts: np.ndarray, encode: Callable[[Ragged], Ragged]) -> Ragged:
-    """Cut texts before the bytes marked in `cuts`, encode each distinct chunk once, and rejoin."""
-    cuts = cuts.copy()
-    cuts[texts.firsts] = True
-    starts = np.flatnonzero(cuts)
-    chunks = Ragged(texts.values, np.append(starts, len(cuts))).to_binary().dictionary_encode()
-    encoded = encode(Ragged.of_bytes(chunks.dictionary)).take(chunks.indices.to_numpy())
-    return Ragged(encoded.values, encoded.offsets[np.searchsorted(starts, texts.offsets)])
+class ChunkEncoder:
+    """Gives texts their ids by an `encode` whose ids for a chunk depend on that chunk alone.
+
+    A distinct chunk is encoded once in a batch. Those met first, which include the frequent ones,
+    are remembered for later batches, up to `limit` bytes of them.
+    """
+
+    def __init__(self, encode: Callable[[Ragged], Ragged], limit: int = REMEMBERED_BYTES):
+        self._encode, self._limit = encode, limit
+        self._chunks, self._ids = Ragged.of_rows([], np.uint8), Ragged.of_rows([], np.uint32)
+
+    def encode(self, texts: Ragged, cuts: np.ndarray) -> Ragged:
+        """Cut texts before the bytes marked in `cuts`, encode the chunks, and rejoin their ids."""
+        cuts = cuts.copy()
+        cuts[texts.firsts] = True
+        starts = np.flatnonzero(cuts)
+        chunks = Ragged(texts.values, np.append(starts, len(cuts))).to_binary().dictionary_encode()
+        encoded = self._ids_of(chunks.dictionary).take(chunks.indices.to_numpy())
+        return Ragged(encoded.values, encoded.offsets[np.searchsorted(starts, texts.offsets)])
+
+    def _ids_of(self, distinct: pa.Array) -> Ragged:
+        places = np.array(pc.index_in(distinct, self._chunks.to_binary()).fill_null(-1))
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._chunks) + np.arange(len(unknown))
+        new = Ragged.of_bytes(distinct).take(unknown)
+        ids = self._ids.followed_by(self._encode(new))
+        if len(self._chunks.values) + len(new.values) <= self._limit:
+            self._chunks, self._ids = self._chunks.followed_by(new), ids
+        return ids.take(places)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` file, with each distinct word of a batch encoded only once."""
+"""Token ids from a `tokenizers` file, without encoding a word again that was met before."""
 
 import json
 import re
@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from landfall.llm.arrays import Ragged, encode_by_chunks
+from landfall.llm.arrays import ChunkEncoder, Ragged
 
 _SPACE = ord(" ")
 
@@ -31,7 +31,9 @@ def load_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     `definition` is the content of the tokenizer's file. Null is the empty text.
     """
     if splits_into_words(json.loads(definition)):
-        return _WordwiseEncoder(definition).encode
+        words = _WordwiseEncoder(definition)
+        chunks = ChunkEncoder(words.encode)
+        return lambda texts: chunks.encode(*words.cut(texts))
     tokenizer = Tokenizer.from_str(definition)
     return lambda texts: _encode_each(tokenizer, texts.fill_null(""))
 
@@ -71,7 +73,7 @@ class _WordwiseEncoder:
         marks = set(b".,;:!?") - set("".join(added).encode())
         self._punctuation = np.isin(np.arange(256), list(marks))
 
-    def encode(self, texts: pa.Array) -> Ragged:
+    def cut(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         texts = Ragged.of_bytes(texts)
         content = texts.values
         cuts = np.zeros(len(content), bool)
@@ -79,16 +81,14 @@ class _WordwiseEncoder:
         cuts[texts.offsets[1:][texts.lengths > 0] - 1] = False
         marks = np.flatnonzero(self._punctuation[content[1:]])
         cuts[marks[self._letter[content[marks]]] + 1] = True
-        return encode_by_chunks(texts, cuts, self._encode_distinct)
+        return texts, cuts
 
-    def _encode_distinct(self, chunks: Ragged) -> Ragged:
+    def encode(self, chunks: Ragged) -> Ragged:
         strings = chunks.to_binary().cast(pa.string())
         plain = pc.match_substring_regex(strings, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         words = self._encode_joined(self._unsplit, chunks.take(np.flatnonzero(plain)))
         others = self._encode_joined(self._splitting, chunks.take(np.flatnonzero(~plain)))
-        both = Ragged.of_lengths(
-            np.append(words.values, others.values), np.append(words.lengths, others.lengths)
-        )
+        both = words.followed_by(others)
         return both.take(np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1)
 
     def _encode_joined(self, tokenizer: Tokenizer, chunks: Ragged) -> Ragged:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from landfall.llm.arrays import Ragged, bounded_batches, encode_by_chunks
+from landfall.llm.arrays import ChunkEncoder, Ragged, bounded_batches
 from landfall.llm.piece_model import BYTE, PieceModel
 
 _ENCODED_FIELDS = "n_tokens long, ids binary, boundaries binary"
@@ -59,13 +59,14 @@ class PieceEncoder:
         self._normalizer = model.normalizer
         self._segmenter = SentencePieceProcessor(model_proto=model.segmenter)
         self._piece_bytes = np.where(model.types == BYTE, 1, [*map(len, model.pieces)])
+        self._words = ChunkEncoder(partial(_segment, self._segmenter, self._piece_bytes))
 
     def encode(self, column: pa.Array) -> tuple[Ragged, Ragged]:
         """Each text's ids, and the boundaries of their spans in the original."""
         aligned, source_ends = self._normalizer.normalize(Ragged.of_bytes(column))
         content = aligned.texts.values
         space = content == ord(" ")
-        ids = encode_by_chunks(aligned.texts, space & ~np.roll(space, 1), self._segment)
+        ids = self._words.encode(aligned.texts, space & ~np.roll(space, 1))
 
         sizes = self._piece_bytes[ids.values]
         starts = np.cumsum(sizes) - sizes
@@ -79,15 +80,16 @@ class PieceEncoder:
             boundaries.prepended(boundaries.values[boundaries.firsts]).appended(source_ends),
         )
 
-    def _segment(self, words: Ragged) -> Ragged:
-        """Segment many words per call; no piece reaches from a word into the space after it."""
-        starts = words.offsets[:-1]
-        follows = (words.values[starts] == ord(" ")) & (words.values[starts - 1] != ord(" "))
-        follows[::_WORDS_PER_CALL] = False
-        joined = Ragged(words.values, np.append(starts[~follows], len(words.values)))
-        ids = Ragged.of_rows(map(self._segmenter.encode, joined.to_binary().to_pylist()), "<u4")
-        ends = np.cumsum(self._piece_bytes[ids.values])
-        return Ragged(ids.values, np.searchsorted(ends, words.offsets, "right"))
+
+def _segment(segmenter: SentencePieceProcessor, piece_bytes: np.ndarray, words: Ragged) -> Ragged:
+    """Segment many words per call; no piece reaches from a word into the space after it."""
+    starts = words.offsets[:-1]
+    follows = (words.values[starts] == ord(" ")) & (words.values[starts - 1] != ord(" "))
+    follows[::_WORDS_PER_CALL] = False
+    joined = Ragged(words.values, np.append(starts[~follows], len(words.values)))
+    ids = Ragged.of_rows(map(segmenter.encode, joined.to_binary().to_pylist()), "<u4")
+    ends = np.cumsum(piece_bytes[ids.values])
+    return Ragged(ids.values, np.searchsorted(ends, words.offsets, "right"))
 
 
 def _encode(

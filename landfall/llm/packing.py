@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.llm.arrays import BATCH_BYTES, Ragged, bounded_batches, ranges
+from landfall.llm.arrays import Ragged, bounded_batches, ranges
 from landfall.llm.byte_bpe import load_encoder
 
 OPEN_SEQUENCES = 1024
@@ -129,7 +129,7 @@ def _cut(
     definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encode = load_encoder(definition)
-    for batch in bounded_batches(batches, limit=2 * BATCH_BYTES):
+    for batch in bounded_batches(batches):
         ids = encode(batch["text"]).appended(end_id)
         numbers = ranges(0, -(-ids.lengths // capacity))
         document = numbers.owners()

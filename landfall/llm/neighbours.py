@@ -4,7 +4,10 @@ Every vector is indexed. One tree, grown on a sample of at most a shard's size,
 cells, and a hash deals each cell to shards of bounded size. A shard grows a forest, and measures
 against brute force, on some of its own vectors, how many probes reach the wanted recall. Queries
 visit the shards of their nearest cells in blocks, the candidates in the leaves are reranked by
-their exact inner products, and Spark merges the shards' best.
+their exact inner products, and Spark merges the shards' best. Each query then visits every other
+cell whose lengths and directions could still match the last of its best, so a cell is left out only
+if it cannot hold a neighbour. Visitors need not resemble a shard's own vectors, so the probes are
+measured again on some of each block.
 
 Both tables have the columns (vec_id, embedding); others are ignored. A row takes no part if its id
 is null, or if its vector is null, empty or zero, or has a null or non-finite component. Rows with
@@ -25,14 +28,14 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import Ragged
 from landfall.llm.corpus import uniform_draw
 from landfall.llm.forest import Forest, directions
-from landfall.llm.routing import Router
+from landfall.llm.routing import Cone, Router, polar
 from landfall.operators.joins import join_lookup
 from landfall.storage.workspace import Scratch, materialize
 
 TREES = 32
 RECALL = 0.96
 
-# The vectors of a shard on which its recall is measured.
+# The vectors of a shard, or queries of a block, on which recall is measured.
 RECALL_SAMPLE = 256
 
 # The most rows in a shard and in a block of queries, and the most components in either.
@@ -41,11 +44,15 @@ _MOST_COMPONENTS = 1 << 22
 
 _QUERIES_PER_SEARCH = 256
 _CELL = ("dimensions", "cell")
+_SHARD_FIELDS = (
+    "dimensions int, cell long, shard long, recall double, content binary, "
+    "cone struct<axis: array<double>, angle: double, shortest: double, longest: double>"
+)
 
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """The stored `shards` (dimensions, cell, shard, recall, content), for so many neighbours.
+    """The stored `shards` (dimensions, cell, shard, recall, content, cone), for so many neighbours.
 
     There is a router for each number of dimensions that has more vectors than fit a shard.
     """
@@ -53,6 +60,7 @@ class ForestIndex:
     shards: DataFrame
     routers: Mapping[int, Router]
     neighbours: int
+    recall: float = RECALL
 
     @classmethod
     def build(
@@ -71,11 +79,10 @@ class ForestIndex:
                 _dealt(scratch.keep(_in_cells(usable, homing)), shard_rows, "shard")
                 .groupBy(*_CELL, "shard")
                 .applyInArrow(
-                    lambda rows: _build_shard(neighbours, trees, recall, rows),
-                    "dimensions int, cell long, shard long, recall double, content binary",
+                    lambda rows: _build_shard(neighbours, trees, recall, rows), _SHARD_FIELDS
                 )
             )
-            return cls(materialize(shards, "forests"), routers, neighbours)
+            return cls(materialize(shards, "forests"), routers, neighbours, recall)
 
     def search(self, queries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """(query_id, rank, vec_id, score): each query's nearest found, without its own id.
@@ -83,23 +90,41 @@ class ForestIndex:
         Ties go to the smaller id. An empty index or no queries give no rows.
         """
         routed = materialize(_in_cells(_usable(queries), self.routers), "queries")
-        visits, neighbours = _dealt(routed, block_rows, "block"), self.neighbours
+        found = self._visit(routed.withColumn("floor", F.lit(-math.inf)), block_rows)
+        if not self.routers:
+            return self._best(found)
+
+        best = materialize(self._best(found), "nearest")
+        floors = best.where(F.col("rank") == self.neighbours).select(
+            F.col("query_id").alias("vec_id"), F.col("score").alias("floor")
+        )
+        floored = routed.join(floors, "vec_id", "left").fillna(-math.inf, ["floor"])
+        cones = self.shards.select(*_CELL, "cone").toArrow()
+        further = materialize(_in_further_cells(floored, cones), "queries")
+        return self._best(best.drop("rank").unionByName(self._visit(further, block_rows)))
+
+    def _visit(self, routed: DataFrame, block_rows: int) -> DataFrame:
+        """The best that each shard of a query's `cells` has for it."""
+        visits = _dealt(routed, block_rows, "block")
+        neighbours, recall = self.neighbours, self.recall
         tile = *_CELL, "shard", "block"
         visitors = join_lookup(visits, self.shards.select(*_CELL, "shard"), _CELL)
         hosts = join_lookup(self.shards, visits.select(*_CELL, "block").distinct(), _CELL)
-        found = (
+        return (
             hosts.groupBy(*tile)
             .cogroup(visitors.groupBy(*tile))
             .applyInArrow(
-                lambda host, guests: _search_shard(neighbours, host, guests),
+                lambda host, guests: _search_shard(neighbours, recall, host, guests),
                 "query_id long, vec_id long, score double",
             )
         )
+
+    def _best(self, found: DataFrame) -> DataFrame:
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.select(
             "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
         )
-        return ranked.where(F.col("rank") <= neighbours)
+        return ranked.where(F.col("rank") <= self.neighbours)
 
 
 class Shard(NamedTuple):
@@ -186,6 +211,24 @@ def _in_cells(vectors: DataFrame, routers: Mapping[int, Router]) -> DataFrame:
     return vectors.withColumn("cells", cells("embedding"))
 
 
+def _in_further_cells(queries: DataFrame, cones: pa.Table) -> DataFrame:
+    """Replace each query's `cells` by all others in which a vector could reach its `floor`."""
+
+    @F.arrow_udf("array<long>")
+    def promising(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+        rows, found = Ragged.of_lists(embeddings), [[] for _ in range(len(embeddings))]
+        for dimensions in np.unique(rows.lengths):
+            own = np.flatnonzero(rows.lengths == dimensions)
+            units, lengths = polar(rows.take(own).values.reshape(len(own), dimensions))
+            needed = floors.to_numpy()[own]
+            for shard in cones.filter(cones["dimensions"].to_numpy() == dimensions).to_pylist():
+                for row in own[~(Cone(**shard["cone"]).ceilings(units) * lengths < needed)]:
+                    found[row].append(shard["cell"])
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return queries.withColumn("cells", F.array_except(promising("embedding", "floor"), "cells"))
+
+
 def _dealt(vectors: DataFrame, rows_per_group: int, group: str) -> DataFrame:
     """Each vector in each of its cells, with the number of its group of bounded size there."""
     placed = vectors.withColumn("cell", F.explode("cells")).drop("cells")
@@ -218,27 +261,54 @@ def _build_shard(neighbours: int, trees: int, recall: float, rows: pa.Table) ->
     vectors, vector_of = np.unique(_matrix(rows), axis=0, return_inverse=True)
     forest = Forest.grow(_on_sphere(vectors), trees, least_leaf=neighbours + 1)
     shard = Shard(rows["vec_id"].to_numpy(), vector_of, vectors, 0, forest)
-    probes, reached = _probes_for(shard, neighbours, recall)
+    probes, reached = _probes_for(shard, *_own_trial(shard, neighbours), recall)
     content = shard._replace(probes=probes).to_bytes()
-    key = rows.select([*_CELL, "shard"])[:1]
-    return key.append_column("recall", [[reached]]).append_column("content", [[content]])
+    cone = pa.StructArray.from_arrays([[value] for value in Cone.around(vectors)], Cone._fields)
+    return (
+        rows.select([*_CELL, "shard"])[:1]
+        .append_column("recall", [[reached]])
+        .append_column("content", [[content]])
+        .append_column("cone", [cone])
+    )
 
 
-def _probes_for(shard: Shard, neighbours: int, recall: float) -> tuple[int, float]:
-    """The fewest probes that find so much of the sample's true neighbours, and what they find."""
+def _own_trial(shard: Shard, neighbours: int) -> tuple[np.ndarray, Ragged]:
+    """Some of a shard's vectors, and the places of their true neighbours in it."""
     sample = np.random.default_rng(0).permutation(len(shard.vectors))[:RECALL_SAMPLE]
     products = shard.vectors[sample] @ shard.vectors.T
     products[np.arange(len(sample)), sample] = -np.inf
-    truth = np.array([_largest(row, neighbours) for row in products])
-    for probes, met in enumerate(shard.candidates(shard.vectors[sample]), 1):
-        reached = float(np.take_along_axis(met, truth, axis=1).mean())
+    truth = Ragged.of_rows((_largest(row, neighbours) for row in products), np.intp)
+    return shard.vectors[sample], truth
+
+
+def _visitors_trial(shard: Shard, neighbours: int, visitors: pa.Table) -> tuple[np.ndarray, Ragged]:
+    """Some of the queries, and the places of their true neighbours that reach their `floor`."""
+    sample = visitors.take(np.random.default_rng(0).permutation(len(visitors))[:RECALL_SAMPLE])
+    queries, truth = _matrix(sample), []
+    ids, floors = sample["vec_id"].to_numpy(), sample["floor"].to_numpy()
+    for query_id, floor, products in zip(ids, floors, queries @ shard.vectors.T):
+        places = shard.vector_of[(shard.ids != query_id) & (products >= floor)[shard.vector_of]]
+        truth.append(np.unique(places[_largest(products[places], neighbours)]))
+    gaining = np.flatnonzero([*map(len, truth)])
+    return queries[gaining], Ragged.of_rows(truth, np.intp).take(gaining)
+
+
+def _probes_for(
+    shard: Shard, queries: np.ndarray, truth: Ragged, recall: float
+) -> tuple[int, float]:
+    """The fewest probes that find so much of the queries' true neighbours, and what they find."""
+    probes, reached = 0, 1.0
+    for probes, met in enumerate(shard.candidates(queries), 1):
+        reached = float(met[truth.owners(), truth.values].mean())
         if reached >= recall:
             break
     return probes, reached
 
 
-def _search_shard(neighbours: int, host: pa.Table, visitors: pa.Table) -> pa.Table:
-    shard = Shard.of_bytes(host["content"][0].as_py())
+def _search_shard(neighbours: int, recall: float, host: pa.Table, visitors: pa.Table) -> pa.Table:
+    shard, visitors = Shard.of_bytes(host["content"][0].as_py()), visitors.sort_by("vec_id")
+    probes, _ = _probes_for(shard, *_visitors_trial(shard, neighbours, visitors), recall)
+    shard = shard._replace(probes=max(shard.probes, probes))
     query_ids, queries = visitors["vec_id"].to_numpy(), _matrix(visitors)
     found = []
     for start in range(0, len(queries), _QUERIES_PER_SEARCH):

@@ -7,13 +7,16 @@ import numpy as np
 
 from landfall.llm.forest import Forest, directions
 
-# The share of a query's true neighbours that the cells it visits should hold.
+# The share of a query's nearest directions that the cells it visits first should hold.
 _RECALL = 0.985
 _TRIAL_QUERIES = 512
 
+# More than single precision can take from a cosine.
+_ROUNDING = 1e-6
+
 
 class Router(NamedTuple):
-    """A single tree whose leaves are the cells, and how many of them a query `visits`."""
+    """A single tree whose leaves are the cells, and how many of them a query `visits` first."""
 
     tree: Forest
     visits: int
@@ -22,8 +25,8 @@ class Router(NamedTuple):
     def fit(cls, sample: np.ndarray, rows: int, cell_rows: int, neighbours: int) -> "Router":
         """From a sample of so many rows, for cells of at most about `cell_rows`.
 
-        A vector's nearest in the sample are no nearer than its true neighbours, so the visits that
-        reach the former are enough for the latter.
+        The visits go by direction alone. Longer vectors in other cells can have larger inner
+        products; `Cone` tells where.
         """
         points = np.unique(directions(sample), axis=0)
         cells = 1 << math.ceil(math.log2(max(1, rows / cell_rows)))
@@ -44,3 +47,32 @@ class Router(NamedTuple):
         """For each vector the cells to visit, its own first."""
         costs = self.tree.leaf_costs(directions(vectors))
         return np.argsort(costs, axis=1, kind="stable")[:, : self.visits]
+
+
+class Cone(NamedTuple):
+    """Encloses vectors: none is further from `axis` than `angle`, or beyond the two lengths."""
+
+    axis: list[float]
+    angle: float
+    shortest: float
+    longest: float
+
+    @classmethod
+    def around(cls, vectors: np.ndarray) -> "Cone":
+        units, lengths = polar(vectors)
+        total = units.sum(axis=0, keepdims=True)
+        axis = polar(total)[0][0] if total.any() else units[0]
+        angle = math.acos(max(-1, (units @ axis).min() - _ROUNDING))
+        return cls(axis.tolist(), angle, float(lengths.min()), float(lengths.max()))
+
+    def ceilings(self, units: np.ndarray) -> np.ndarray:
+        """For each direction, an inner product that no enclosed vector exceeds."""
+        angles = np.arccos(np.clip(units @ self.axis + _ROUNDING, -1, 1))
+        cosines = np.cos(np.maximum(angles - self.angle, 0)) + _ROUNDING
+        return cosines * np.where(cosines > 0, self.longest, self.shortest)
+
+
+def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The directions and lengths of vectors, none of them zero."""
+    units = directions(vectors).astype(np.float64)
+    return units, np.einsum("nd,nd->n", units, vectors)

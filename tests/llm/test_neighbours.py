@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.forest import Forest
 from landfall.llm.neighbours import ForestIndex, Shard
-from landfall.llm.routing import Router
+from landfall.llm.routing import Cone, Router, polar
 from tests.support import INF, NAN, assert_same_rows, frame, rows_of
 
 
@@ -45,6 +45,29 @@ def test_recall_over_many_shards_with_lengths_that_vary_and_a_crowd_of_copies(sp
     assert index.shards.count() > 4 and hits >= 0.9 * 10 * 300
 
 
+@pytest.mark.parametrize("long_ones", ["clusters", "single vectors"])
+def test_recall_over_many_cells_of_clusters_with_unequal_lengths(spark, long_ones):
+    draw = np.random.default_rng(18)
+    points = np.repeat(draw.standard_normal((40, 24)), 400, axis=0)
+    points += 0.1 * draw.standard_normal(points.shape)
+    if long_ones == "clusters":
+        points *= np.repeat(draw.lognormal(size=(40, 1)), 400, axis=0)
+    else:
+        points[7::801] *= 50
+    table = vectors(spark, enumerate(points.tolist()))
+    index = ForestIndex.build(table, neighbours=20, shard_rows=1000)
+    found = set(rows_of(index.search(table.where("vec_id % 50 = 0")).select("query_id", "vec_id")))
+
+    truth = set()
+    for query_id in range(0, len(points), 50):
+        products = points @ points[query_id]
+        products[query_id] = -np.inf
+        truth |= {(query_id, vec_id) for vec_id in np.argsort(-products)[:20].tolist()}
+    recall = len(found & truth) / len(truth)
+    assert index.routers[24].visits < index.shards.select("cell").distinct().count() == 16
+    assert len(found) == len(truth) and recall >= 0.96
+
+
 def test_clustered_vectors_need_few_candidates(spark):
     draw = np.random.default_rng(16)
     points = np.repeat(draw.standard_normal((100, 24)), 40, axis=0)
@@ -65,6 +88,15 @@ def test_queries_visit_few_cells_only_where_the_vectors_are_clustered():
     assert np.bincount(near.cells(clustered)[:, 0]).max() <= 70
 
 
+def test_cone_bounds_every_product_and_rules_out_the_opposite_side():
+    draw = np.random.default_rng(19)
+    units, _ = polar(draw.standard_normal((2000, 3)))
+    cluster = (1 + 0.1 * draw.standard_normal((50, 3))) * draw.uniform(1, 9, (50, 1))
+    for members in (cluster, units[:1], np.vstack([units[:1], -units[:1]])):
+        assert (Cone.around(members).ceilings(units) >= (units @ members.T).max(axis=1)).all()
+    assert (Cone.around(cluster).ceilings(polar(-cluster)[0]) < 0).all()
+
+
 def test_odd_vectors_and_ties(spark):
     usable = [(1, [1, 0]), (2, [2, 0]), (2, [2, 0]), (3, [2, 5]), (3, [-1, 0]), (4, [-1, 1])]
     unusable = [None, [], [0, -0.0], [1, None], [1, NAN], [-INF, 1]]

@@ -2,8 +2,9 @@
 
 Patterns find the usual spellings. The tagger reads every character as well, in overlapping windows,
 and adds what they miss: national phone numbers, `name [at] host`, `10[.]0[.]0[.]1`. Each window is
-decoded by itself. Of all spans that a text's windows propose, the set with the highest total score
-in which none overlap is taken.
+decoded by itself. A span near a cut may be only a piece, so it is read again in a window around it,
+which grows until it holds the span whole. Of all spans that a text's windows propose, the set with
+the highest total score in which none overlap is taken.
 """
 
 from bisect import bisect_right
@@ -24,8 +25,10 @@ from landfall.llm.pii_patterns import KINDS, Span, base_spans, is_plausible
 
 SAMPLE_WINDOWS = 8192
 
-# A span that comes within the margin of a cut is left to the neighbouring window.
-WINDOW, OVERLAP, _MARGIN = 640, 72, 4
+WINDOW, OVERLAP = 640, 72
+
+# A span this near to a cut is read again: a piece may stop at the last whole word before the cut.
+_MARGIN = OVERLAP // 2
 _WIDTH_STEP, _WINDOWS_PER_CALL = 128, 384
 
 _EXAMPLES, _STEPS, _EXAMPLES_PER_STEP, _RATE = 16_000, 800, 32, 0.03
@@ -93,18 +96,34 @@ class PiiDetector:
         stride = WINDOW - OVERLAP
         numbers = ranges(0, np.maximum(-(-(texts.lengths - OVERLAP) // stride), texts.lengths > 0))
         owners, starts = numbers.owners(), numbers.values * stride
-        remaining = texts.lengths[owners] - starts
+        ends = np.minimum(starts + WINDOW, texts.lengths[owners])
+        lengths, sought = texts.lengths, np.column_stack([starts, ends])
 
         proposals = defaultdict(list)
-        found = self._decode(symbols, texts.offsets[owners] + starts, np.minimum(remaining, WINDOW))
-        for window, kind, start, end, score in found:
-            offset = int(starts[window])
-            lowest = _MARGIN if offset else 0
-            highest = WINDOW - _MARGIN if remaining[window] > WINDOW else remaining[window]
-            if lowest <= start and end <= highest:
+        while True:
+            pieces = []
+            found = self._decode(symbols, texts.offsets[owners] + starts, ends - starts)
+            for window, kind, start, end, score in found:
+                owner, offset = int(owners[window]), int(starts[window])
                 span = Span(KINDS[kind], offset + start, offset + end, base=False)
-                proposals[int(owners[window])].append((span, score))
-        return proposals
+                low, high = sought[window]
+                if span.end <= low or high <= span.start:
+                    continue
+                cut_before = offset > 0 and start < _MARGIN
+                cut_after = ends[window] < min(lengths[owner], span.end + _MARGIN)
+                if not (cut_before or cut_after):
+                    proposals[owner].append((span, score))
+                elif (low, high) == (offset, ends[window]):
+                    pieces.append((owner, span.start, span.end))
+                else:
+                    # What is sought only grows from here on, so the text's ends stop the loop.
+                    pieces.append((owner, min(low, span.start), max(high, span.end)))
+            if not pieces:
+                return proposals
+            owners, sought = _joined(pieces)
+            reach = np.maximum(sought[:, 1] - sought[:, 0], WINDOW // 2)
+            starts = np.maximum(sought[:, 0] - reach, 0)
+            ends = np.minimum(sought[:, 1] + reach, lengths[owners])
 
     def _decode(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -113,7 +132,8 @@ class PiiDetector:
         widths = -(-lengths // _WIDTH_STEP) * _WIDTH_STEP
         for width in np.unique(widths):
             alike = np.flatnonzero(widths == width)
-            for windows in np.array_split(alike, -(-len(alike) // _WINDOWS_PER_CALL)):
+            per_call = max(1, _WINDOWS_PER_CALL * WINDOW // max(width, WINDOW))
+            for windows in np.array_split(alike, -(-len(alike) // per_call)):
                 block = np.lib.stride_tricks.sliding_window_view(symbols, width)[starts[windows]]
                 block[np.arange(width) >= lengths[windows, None]] = tagger.EDGE
                 padded = np.pad(block, [(0, 0), (1, 1)], constant_values=tagger.EDGE).T.copy()
@@ -138,6 +158,18 @@ def reconcile(proposals: list[tuple[Span, float]]) -> list[Span]:
     return chosen[::-1]
 
 
+def _joined(pieces: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and the bounds of pieces (text, start, end), with those that overlap as one."""
+    owners, bounds = [], []
+    for owner, start, end in sorted(pieces):
+        if owners and owners[-1] == owner and start <= bounds[-1][1]:
+            bounds[-1][1] = max(bounds[-1][1], end)
+        else:
+            owners.append(owner)
+            bounds.append([start, end])
+    return np.array(owners), np.array(bounds)
+
+
 def _train(windows: list[Window]) -> Weights:
     symbols, tags = examples(windows, _EXAMPLES)
     draw = np.random.default_rng(0)

@@ -97,6 +97,30 @@ def test_tagger_adds_other_spellings_wherever_the_windows_cut(detector, kind, va
         assert spans == [Span(kind, start, start + len(value), base=False)]
 
 
+def test_address_longer_than_the_overlap_is_whole_wherever_the_windows_cut(detector):
+    value = "jane.doe [at] accounts [dot] northern [dot] branches [dot] example [dot] org"
+    starts = range(WINDOW - OVERLAP - len(value), WINDOW + 5)
+    texts = [("été the " * 99)[: start - 2] + f"s {value} and more" for start in starts]
+    found = [spans for _, spans in detector.find(pa.array(texts))]
+    expected = [[Span("email", start, start + len(value), base=False)] for start in starts]
+    whole = sum(spans == wanted for spans, wanted in zip(found, expected))
+    assert len(value) > OVERLAP and whole == len(texts)
+
+
+def test_spans_longer_than_many_windows_are_whole(monkeypatch):
+    def runs_without_spaces(_, symbols):
+        for window, row in enumerate(symbols.T):
+            for run in re.finditer(rb"[a-z]*@[a-z]*", row.tobytes()):
+                yield tagger.Found(window, 0, *run.span(), 1.0)
+
+    monkeypatch.setattr(tagger, "decode", runs_without_spaces)
+    value = "a" * 3 * WINDOW + "@" + "b" * 2 * WINDOW
+    starts = [0, 1, WINDOW - OVERLAP, 4 * WINDOW]
+    texts = [" " * start + value + " " * start for start in starts]
+    for start, (_, spans) in zip(starts, PiiDetector({}).find(pa.array(texts))):
+        assert spans == [Span("email", start, start + len(value), base=False)]
+
+
 def test_redaction_changes_nothing_else(spark, detector):
     changes = {
         "😀 a@example.org or 202-555-0147 now": "😀 [EMAIL] or [PHONE] now",

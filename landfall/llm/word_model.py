@@ -1,26 +1,29 @@
 """Scoring texts with a hidden Markov language model that is trained on the whole corpus.
 
 Tokens are a text's words, with A to Z in lower case, and then one end token; a null or empty text
-is just that. The states emit the frequent words, and one symbol for all others, which these share
-by their add-one counts. The model that travels to the tasks therefore has a fixed size, while the
-counts of all words stay in a table and are joined.
+is just that. Every word has its own expected count in every state. These counts stay in a table,
+dealt into buckets by a hash of the word, and each block of texts looks up those of its own words.
+Only the transitions, the states' totals and the frequent words travel to all tasks.
+
+Frequent words are smoothed towards the corpus as a whole. A state's remaining probability is shared
+by all other words, by their add-one counts in that state, which leaves a part for unseen ones.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.llm.arrays import Ragged, bounded_batches, ranges, split_words
+from landfall.llm.arrays import Ragged, bounded_batches, hash_words, ranges, slices_of, split_words
 from landfall.llm.hmm import HiddenMarkovModel
-from landfall.operators.joins import salted_join
 from landfall.storage.workspace import Scratch, materialize
 
 # No word is empty, so the empty string can be the end token.
@@ -28,49 +31,78 @@ END = ""
 
 STATES, ITERATIONS = 16, 5
 
-# The words with a symbol of their own. The counts of eight times as many, each of at most so many
-# bytes, travel to the tasks, which spares most tokens the join.
+# The words in which the states differ from the start; the others come to differ in training. They
+# are chosen from up to eight times as many, each of at most so many bytes.
 FREQUENT_WORDS = (1 << 15) - 1
 _LISTED_PER_FREQUENT, _LONGEST_LISTED_WORD = 8, 64
 
 # Training takes a longer text as several sequences, which bounds what the backward pass keeps.
 _TRAINING_TOKENS = 512
-_BYTES_PER_EXPECTATION = 1 << 20
-_TOKENS_PER_TASK = 1 << 25
+_TOKENS_PER_EXPECTATION = 1 << 19
+
+_BLOCK_BYTES, _TOKENS_PER_BUCKET, _BYTES_PER_LOOKUP = 16 << 20, 1 << 21, 8 << 20
 
 # Each state starts from so many tokens, spread like the corpus; no word is impossible in it.
 _PRIOR_TOKENS = 2000
 
-_PARTIAL_FIELDS = "n_tokens long, log_counts double, log_symbols double, rare array<string>"
+# A parcel holds a small table: some words of one bucket or, under _WHOLE, what belongs to no word.
+_PARCEL_FIELDS = "block long, bucket long, content binary"
+_WHOLE, _PARCEL_ROWS = -1, 2048
+
+_SCORE_FIELDS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most used words with their counts. The first `frequent` have their place as symbol."""
+    """The frequent words with their counts, and the size of the whole corpus."""
 
     words: pa.Array
     counts: np.ndarray
-    frequent: int
     tokens: int
     distinct: int
 
     @property
-    def shared_weight(self) -> int:
-        """The add-one counts of the words that share the last symbol, with one for any unseen."""
-        return self.tokens + self.distinct + 1 - int((self.counts[: self.frequent] + 1).sum())
+    def weights(self) -> np.ndarray:
+        """The add-one counts of each frequent word, then of all others, with one for any unseen."""
+        return np.append(self.counts + 1, self.tokens + self.distinct + 1 - (self.counts + 1).sum())
+
+    @property
+    def prior(self) -> np.ndarray:
+        return _PRIOR_TOKENS * self.weights[:, None] / self.weights.sum()
 
     def places(self, words: pa.Array) -> np.ndarray:
         return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
 
-    def symbols(self, words: pa.Array) -> np.ndarray:
-        return np.minimum(self.places(words), self.frequent)
+
+@dataclass(frozen=True)
+class StateTotals:
+    """Expected counts by state: starts, moves from each state, frequent tokens, and the others."""
+
+    vocabulary: Vocabulary
+    totals: np.ndarray
+
+    def model_for(self, words: pa.Table) -> HiddenMarkovModel:
+        """The maximisation step, with emissions for just these (word, counts)."""
+        moves, (frequent, rare) = self.totals[:-2] + 1, self.totals[-2:]
+        moves /= moves.sum(axis=1, keepdims=True)
+        prior, places = self.vocabulary.prior, self.vocabulary.places(words["word"])
+        counts, others = _counts(words), places == len(self.vocabulary.words)
+        emitted = counts + prior[places]
+        # The states share the added one as they share the rare tokens.
+        scale = np.divide(rare.sum(), rare, out=np.zeros_like(rare), where=rare > 0)
+        weight = np.where(rare > 0, 0, -rare.sum()) + self.vocabulary.weights[-1]
+        emitted[others] = (counts[others] * scale + 1) * ((rare + prior[-1]) / weight)
+        emitted /= frequent + rare + _PRIOR_TOKENS
+        return HiddenMarkovModel(moves[0], moves[1:], emitted)
 
 
 @dataclass(frozen=True)
 class WordModel:
+    """`word_counts` has parcels of (word, uses, counts by state), in so many `buckets`."""
+
     word_counts: DataFrame
-    vocabulary: Vocabulary
-    states: HiddenMarkovModel
+    buckets: int
+    states: StateTotals
 
     @classmethod
     def fit(
@@ -84,11 +116,29 @@ class WordModel:
 
         Repeated rows count each time. Without rows, every text has the probability 1.
         """
-        texts = docs.select("text")
+        if iterations < 1:
+            raise ValueError("Training takes at least one iteration")
+        spark, texts = docs.sparkSession, docs.select("text")
         counted = texts.mapInArrow(_count_words, "word string, uses long")
-        counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
-        vocabulary = _vocabulary(counts, frequent_words)
-        return cls(counts, vocabulary, _baum_welch(texts, vocabulary, states, iterations))
+        with Scratch(spark, "words") as scratch:
+            uses = scratch.keep(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+            vocabulary = _vocabulary(uses, frequent_words)
+            tasks = spark.sparkContext.defaultParallelism
+            buckets = max(8 * tasks, vocabulary.tokens // _TOKENS_PER_BUCKET)
+            blocks = scratch.keep(texts.mapInArrow(partial(_encode, buckets), _PARCEL_FIELDS))
+            by_block = blocks.groupBy("block")
+            model_for = partial(_initial_model, vocabulary, states)
+            for left in reversed(range(iterations)):
+                expected = by_block.applyInArrow(
+                    lambda rows: _expect(vocabulary, model_for, rows), _PARCEL_FIELDS
+                )
+                table = expected.groupBy("bucket").applyInArrow(_add_up, _PARCEL_FIELDS)
+                table = scratch.keep(table) if left else materialize(table, "words")
+                whole = table.where(F.col("bucket") == _WHOLE).toArrow()
+                totals = _counts(_opened(whole)) if len(whole) else np.zeros((states + 3, states))
+                learned = StateTotals(vocabulary, totals)
+                by_block, model_for = _with_counts(blocks, table, states), learned.model_for
+        return cls(table, buckets, learned)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row.
@@ -97,32 +147,15 @@ class WordModel:
         unigram model. Ids may be null or repeated, columns other than doc_id and text are
         ignored, and no rows give no rows.
         """
-        docs, vocabulary = docs.select("doc_id", "text"), self.vocabulary
-        schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_PARTIAL_FIELDS)])
-        scored = docs.mapInArrow(partial(_score_symbols, vocabulary, self.states), schema)
-        numbered = scored.withColumns(
-            {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
-        )
+        docs, learned = docs.select("doc_id", "text"), self.states
+        schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_SCORE_FIELDS)])
         with Scratch(docs.sparkSession, "word-scores") as scratch:
-            partial_scores = scratch.keep(numbered)
-            rare = partial_scores.select("row", F.explode("rare").alias("word"))
-            looked_up = (
-                salted_join(rare, self.word_counts, ["word"])
-                .groupBy("row")
-                .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1)).alias("logs"))
-            )
-            joined = partial_scores.join(looked_up, "row", "left").fillna(0, ["known", "logs"])
-            n_tokens, n_rare, logs = F.col("n_tokens"), F.col("n_rare"), F.col("logs")
-            log_all = math.log10(vocabulary.tokens + vocabulary.distinct + 1)
-            log_rare = math.log10(vocabulary.shared_weight)
-            scores = joined.select(
-                "doc_id",
-                "n_tokens",
-                (n_tokens - n_rare + F.col("known")).alias("n_known"),
-                F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-                (F.col("log_counts") + logs - n_tokens * log_all).alias("base_score"),
-                (F.col("log_symbols") + logs - n_rare * log_rare).alias("score"),
-            )
+            blocks = scratch.keep(docs.mapInArrow(partial(_encode, self.buckets), _PARCEL_FIELDS))
+            words = blocks.where(F.col("bucket") != _WHOLE)
+            (asked,) = words.agg(F.sum(F.length("content"))).first()
+            ways = 1 + (asked or 0) // (self.buckets * _BYTES_PER_LOOKUP)
+            by_block = _with_counts(blocks, self.word_counts, learned.totals.shape[1], ways)
+            scores = by_block.applyInArrow(lambda rows: _score(learned, rows), schema)
             return materialize(scores, "word-scores")
 
 
@@ -136,39 +169,68 @@ def _vocabulary(counts: DataFrame, size: int) -> Vocabulary:
             least_uses = uses
     wanted = (F.col("uses") >= least_uses) & (F.octet_length("word") <= _LONGEST_LISTED_WORD)
     listed = counts.where(wanted).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    words, uses = listed["word"].combine_chunks(), listed["uses"].to_numpy()
-    return Vocabulary(words, uses, min(size, len(words)), tokens, distinct)
-
-
-def _baum_welch(
-    texts: DataFrame, vocabulary: Vocabulary, states: int, iterations: int
-) -> HiddenMarkovModel:
-    """Each task adds up the expected counts of its texts, and Spark adds up those of the tasks."""
-    spark = texts.sparkSession
-    own_weights = vocabulary.counts[: vocabulary.frequent] + 1
-    unigram = np.append(own_weights, vocabulary.shared_weight)[:, None]
-    prior = np.vstack([np.ones((states + 1, 1)), _PRIOR_TOKENS * unigram / unigram.sum()])
+    words, uses = listed["word"][:size].combine_chunks(), listed["uses"][:size].to_numpy()
+    return Vocabulary(words, uses, tokens, distinct)
+
+
+def _initial_model(vocabulary: Vocabulary, states: int, words: pa.Table) -> HiddenMarkovModel:
+    prior = np.vstack([np.ones((states + 1, 1)), vocabulary.prior])
     # States that differ at random and tend to persist soon settle on languages and registers.
     counts = prior * np.random.default_rng(0).lognormal(size=(len(prior), states))
     counts[1 : states + 1] += 8 * states * np.eye(states)
+    model = HiddenMarkovModel.of_counts(counts)
+    # A rare word's part of the last row is still alike in all states, and so cancels out.
+    emissions = model.emissions[vocabulary.places(words["word"])]
+    return HiddenMarkovModel(model.start, model.transitions, emissions)
+
+
+def _with_counts(blocks: DataFrame, table: DataFrame, states: int, ways: int = 1) -> GroupedData:
+    """Each block with the counts of its words, looked up in so many `ways` per bucket."""
+    of_words = F.col("bucket") != _WHOLE
+    asked = blocks.where(of_words).withColumn("way", F.pmod(F.hash("block"), F.lit(ways)))
+    known = table.where(of_words).withColumn("way", F.explode(F.lit([*range(ways)])))
+    answered = (
+        asked.groupBy("bucket", "way")
+        .cogroup(known.groupBy("bucket", "way"))
+        .applyInArrow(lambda wanted, stored: _look_up(states, wanted, stored), _PARCEL_FIELDS)
+    )
+    return answered.unionByName(blocks.where(~of_words)).groupBy("block")
 
-    columns = [f"state_{number}" for number in range(states)]
-    schema = ", ".join(["line long", *(f"{name} float" for name in columns)])
-    tasks = max(spark.sparkContext.defaultParallelism, vocabulary.tokens // _TOKENS_PER_TASK)
-    with Scratch(spark, "symbols") as scratch:
-        encoded = scratch.keep(texts.mapInArrow(partial(_encode, vocabulary), "symbols binary"))
-        for _ in range(iterations):
-            model = HiddenMarkovModel.of_counts(counts.astype(np.float32))
-            totals = (
-                encoded.coalesce(tasks)
-                .mapInArrow(partial(_expect, model, columns), schema)
-                .groupBy("line")
-                .sum(*columns)
-                .toArrow()
-            )
-            counts = np.tile(prior, states)
-            counts[totals["line"].to_numpy()] += np.column_stack(totals.columns[1:])
-    return HiddenMarkovModel.of_counts(counts)
+
+def _parcels(block: int, bucket: int, rows: pa.Table) -> pa.Table:
+    contents = []
+    for start in range(0, len(rows), _PARCEL_ROWS):
+        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), rows.schema) as stream:
+            stream.write_table(rows.slice(start, _PARCEL_ROWS))
+        contents.append(sink.getvalue().to_pybytes())
+    keys = (np.full(len(contents), key, np.int64) for key in (block, bucket))
+    return pa.table([*keys, pa.array(contents, pa.binary())], ["block", "bucket", "content"])
+
+
+def _by_bucket(block: int, words: pa.Table) -> Iterator[pa.Table]:
+    """Parcels of words that are in the order of their `bucket`."""
+    runs = np.unique(words["bucket"].to_numpy(), return_index=True, return_counts=True)
+    for bucket, start, length in zip(*runs):
+        yield _parcels(block, bucket, words.slice(start, length))
+
+
+def _opened(parcels: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(c.as_py()).read_all() for c in parcels["content"])
+
+
+def _block_of(parcels: pa.Table) -> tuple[pa.Table, Ragged, pa.Table]:
+    """A block's rows, their tokens as numbers, and the words that these stand for."""
+    whole = parcels["bucket"].to_numpy() == _WHOLE
+    rows, words = _opened(parcels.filter(whole)), _opened(parcels.filter(~whole))
+    return rows, Ragged.of_lists(rows["tokens"].combine_chunks()), words.sort_by("number")
+
+
+def _counts(words: pa.Table) -> np.ndarray:
+    return words["counts"].combine_chunks().flatten().to_numpy().reshape(len(words), -1)
+
+
+def _as_lists(counts: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(counts.ravel(), counts.shape[1])
 
 
 def _tokens(texts: pa.Array) -> tuple[Ragged, pa.Array]:
@@ -183,45 +245,95 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": distinct, "uses": np.bincount(tokens.values)})
 
 
-def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches):
+def _encode(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of rows with numbers for the tokens of their texts, and each block's words."""
+    first = TaskContext.get().partitionId() << 32
+    for block, batch in enumerate(bounded_batches(batches, limit=_BLOCK_BYTES), first):
         tokens, distinct = _tokens(batch["text"])
-        symbols = vocabulary.symbols(distinct).astype(np.min_scalar_type(vocabulary.frequent))
-        yield pa.record_batch({"symbols": tokens.holding(symbols[tokens.values]).to_binary()})
+        homes = (hash_words(distinct) % buckets).astype(np.int32)
+        order = np.argsort(homes, kind="stable")
+        numbered = tokens.holding(np.argsort(order).astype(np.int32)[tokens.values])
+        rows = pa.table(batch).append_column("tokens", numbered.to_lists()).drop_columns("text")
+        words = pa.table({"word": distinct, "bucket": homes}).take(order)
+        words = words.append_column("number", [np.arange(len(words), dtype=np.int32)])
+        parcels = pa.concat_tables([_parcels(block, _WHOLE, rows), *_by_bucket(block, words)])
+        yield from parcels.combine_chunks().to_batches()
+
+
+def _look_up(states: int, wanted: pa.Table, stored: pa.Table) -> pa.Table:
+    """The wanted parcels with their words' `uses` and `counts`, which are 0 for unseen words."""
+    if not len(wanted):
+        return _parcels(0, 0, wanted)
+    parts = [_opened(wanted.slice(row, 1)) for row in range(len(wanted))]
+    words = pa.concat_tables(parts)
+    uses, counts = np.zeros(len(words), np.int64), np.zeros((len(words), states), np.float32)
+    if len(stored):
+        known = _opened(stored)
+        places = pc.index_in(words["word"], known["word"]).fill_null(-1).to_numpy()
+        seen = places >= 0
+        uses[seen] = known["uses"].to_numpy()[places[seen]]
+        counts[seen] = _counts(known)[places[seen]]
+    words = words.append_column("uses", [uses]).append_column("counts", _as_lists(counts))
+    answers, start, bucket = [], 0, wanted["bucket"].to_numpy()[0]
+    for block, part in zip(wanted["block"].to_numpy(), parts):
+        answers.append(_parcels(block, bucket, words.slice(start, len(part))))
+        start += len(part)
+    return pa.concat_tables(answers).combine_chunks()
 
 
 def _expect(
-    model: HiddenMarkovModel, columns: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    symbols, states = model.emissions.shape
-    counts = np.zeros((1 + states + symbols, states))
-    for batch in bounded_batches(batches, "symbols", _BYTES_PER_EXPECTATION):
-        texts = Ragged.of_bytes(batch["symbols"], np.min_scalar_type(symbols - 1))
-        parts = ranges(0, -(-texts.lengths // _TRAINING_TOKENS))
-        starts = texts.offsets[parts.owners()] + parts.values * _TRAINING_TOKENS
-        counts += model.expected_counts(Ragged(texts.values, np.append(starts, len(texts.values))))
-    lines = np.flatnonzero(counts.any(axis=1))
-    yield pa.record_batch([lines, *counts[lines].T.astype(np.float32)], ["line", *columns])
-
-
-def _score_symbols(
-    vocabulary: Vocabulary, model: HiddenMarkovModel, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """What each text's scores are but for the counts of its `rare` words, which are not listed."""
-    log_counts = np.append(np.log10(vocabulary.counts + 1), 0)
-    log_shares = log_counts - math.log10(vocabulary.shared_weight)
-    log_shares[: vocabulary.frequent] = log_shares[-1] = 0
-    for batch in bounded_batches(batches):
-        tokens, distinct = _tokens(batch["text"])
-        places = vocabulary.places(distinct)[tokens.values]
-        of_symbols = model.log10_likelihoods(tokens.holding(places.clip(max=vocabulary.frequent)))
-        rare = tokens.where(places == len(vocabulary.words))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": tokens.lengths,
-                "log_counts": tokens.holding(log_counts[places]).sums(),
-                "log_symbols": of_symbols + tokens.holding(log_shares[places]).sums(),
-                "rare": rare.holding(distinct.take(rare.values)).to_lists(),
-            }
-        )
+    vocabulary: Vocabulary, model_for: Callable[[pa.Table], HiddenMarkovModel], parcels: pa.Table
+) -> pa.Table:
+    """A block's expected counts: those of its words, and the lines of `StateTotals`."""
+    _, tokens, words = _block_of(parcels)
+    model = HiddenMarkovModel(*(part.astype(np.float32) for part in astuple(model_for(words))))
+    states = len(model.start)
+    counts = np.zeros((1 + states + len(words), states))
+    parts = ranges(0, -(-tokens.lengths // _TRAINING_TOKENS))
+    starts = tokens.offsets[parts.owners()] + parts.values * _TRAINING_TOKENS
+    for sequences in _portions(Ragged(tokens.values, np.append(starts, len(tokens.values)))):
+        counts += model.expected_counts(sequences)
+    moves, emitted = counts[: 1 + states], counts[1 + states :]
+    frequent = vocabulary.places(words["word"]) < len(vocabulary.words)
+    totals = np.vstack([moves, frequent @ emitted, ~frequent @ emitted])
+    lines = np.arange(len(totals))
+    whole = pa.table({"word": lines, "uses": np.zeros_like(lines), "counts": _as_lists(totals)})
+    counted = (
+        words.select(["word", "bucket"])
+        .append_column("uses", [np.bincount(tokens.values)])
+        .append_column("counts", _as_lists(emitted.astype(np.float32)))
+    )
+    block = parcels["block"][0].as_py()
+    return pa.concat_tables([_parcels(block, _WHOLE, whole), *_by_bucket(block, counted)])
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """The sums for each word of a bucket, taken in the order of the blocks."""
+    rows = _opened(parcels.sort_by("block"))
+    words, counts = rows["word"].combine_chunks().dictionary_encode(), _counts(rows)
+    places = words.indices.to_numpy()
+    sums = np.column_stack([np.bincount(places, state) for state in counts.T]).astype(counts.dtype)
+    uses = np.bincount(places, rows["uses"].to_numpy()).astype(np.int64)
+    added = pa.table({"word": words.dictionary, "uses": uses, "counts": _as_lists(sums)})
+    return _parcels(0, parcels["bucket"][0].as_py(), added)
+
+
+def _portions(sequences: Ragged) -> Iterator[Ragged]:
+    for some in slices_of(sequences.lengths, _TOKENS_PER_EXPECTATION):
+        yield sequences.take(np.arange(some.start, some.stop))
+
+
+def _score(learned: StateTotals, parcels: pa.Table) -> pa.Table:
+    rows, tokens, words = _block_of(parcels)
+    model, vocabulary = learned.model_for(words), learned.vocabulary
+    uses = words["uses"].to_numpy()[tokens.values]
+    return pa.table(
+        {
+            "doc_id": rows["doc_id"],
+            "n_tokens": tokens.lengths,
+            "n_known": tokens.where(uses > 0).lengths,
+            "train_tokens": np.full(len(rows), vocabulary.tokens, np.int64),
+            "base_score": tokens.holding(np.log10((uses + 1) / vocabulary.weights.sum())).sums(),
+            "score": np.concatenate([*map(model.log10_likelihoods, _portions(tokens))]),
+        }
+    )

@@ -79,6 +79,16 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert sum(10**score for (score,) in scores) == pytest.approx(1, abs=1e-7)
 
 
+def test_states_learn_from_words_that_are_not_frequent(spark):
+    training = documents(spark, enumerate(["a a a x a y", "b b b v b w"] * 2000))
+    model = WordModel.fit(training, states=4, iterations=5, frequent_words=2)
+    scores = model.score(documents(spark, enumerate(["a a a x", "a a a v", "b b b v", "b b b x"])))
+    rows = scores.orderBy("doc_id").collect()
+    for fitting, foreign in (rows[:2], rows[2:]):
+        assert fitting.base_score == pytest.approx(foreign.base_score)
+        assert fitting.score > foreign.score + 0.1
+
+
 def test_empty_table(no_docs, odd_docs):
     untaught = WordModel.fit(no_docs, iterations=1)
     scores = untaught.score(odd_docs).select("n_known", "train_tokens", "base_score", "score")

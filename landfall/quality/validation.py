@@ -10,7 +10,7 @@ from landfall.functions.values import matches
 from landfall.schemas import TRAVEL_YEAR, VISA_CLASSES
 from landfall.sources.tables import read_parquet
 from landfall.storage import files
-from landfall.storage.workspace import require_unused, store
+from landfall.storage.workspace import require_unused, store, write_partitioned
 
 
 class Validated(NamedTuple):
@@ -45,7 +45,7 @@ def quarantine_faulty(arrivals: DataFrame, output: str, year: int = TRAVEL_YEAR)
     listed = F.concat_ws(",", *[F.when(rule, name) for name, rule in fault_rules(year).items()])
     rows = arrivals.withColumn("faults", F.when(listed != "", F.split(listed, ",")))
     table = F.when(F.col("faults").isNull(), "clean").otherwise("quarantine")
-    rows.withColumn("table", table).write.partitionBy("table").parquet(output)
+    write_partitioned(rows.withColumn("table", table), output, "table")
 
     def stored(name: str) -> DataFrame:
         folder = files.child(output, f"table={name}")

@@ -1,7 +1,9 @@
 """Creating a Spark session, and running independent steps on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # No result depends on these; every function also works on a session made elsewhere.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,13 +20,17 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    OPEN_FILES_SETTING: "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MAX_CONCURRENT_STEPS = 12
 
+# For each session and setting in use: how many blocks rely on it, and its value before the first.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_holding = threading.Lock()
+
 
 def create_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +42,25 @@ def create_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value, unless the session has one, until the last such block has ended."""
+    with _holding:
+        users, before = _held.get((spark, name)) or (0, spark.conf.get(name, None))
+        if before is None:
+            spark.conf.set(name, value)
+        _held[spark, name] = users + 1, before
+    try:
+        yield
+    finally:
+        with _holding:
+            users, before = _held.pop((spark, name))
+            if users > 1:
+                _held[spark, name] = users - 1, before
+            elif before is None:
+                spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run steps that each start Spark jobs, so that small ones don't leave the cluster idle.
 

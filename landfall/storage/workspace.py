@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from landfall.session import OPEN_FILES_SETTING, SESSION_SETTINGS, default_setting
 from landfall.storage import files
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,17 @@ def store(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(location))
 
 
+def write_partitioned(rows: DataFrame, location: str, column: str, mode: str = "error") -> None:
+    """Write a Parquet folder for each value of a column.
+
+    A task that meets only a few values keeps a file open for each. Spark would otherwise sort all
+    of the task's rows first, in memory that grows with them.
+    """
+    open_files = SESSION_SETTINGS[OPEN_FILES_SETTING]
+    with default_setting(rows.sparkSession, OPEN_FILES_SETTING, open_files):
+        rows.write.parquet(location, mode, column)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute a large intermediate result once, as a Parquet table in the shared folder."""
     return store(rows, new_location(rows.sparkSession, label))

@@ -6,7 +6,7 @@ import pytest
 
 from landfall.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from landfall.operators.joins import BROADCAST_BYTES_SETTING
-from landfall.session import create_session
+from landfall.session import OPEN_FILES_SETTING, create_session
 from tests import worked_example
 from tests.odd_tables import odd_tables, write_tables
 
@@ -51,6 +51,13 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def default_writers(spark, configure):
+    """Write as a session made elsewhere does, which sorts rows by their folder."""
+    configure(OPEN_FILES_SETTING, 0)
+    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 @pytest.fixture
 def mounted(spark, tmp_path):
     """The test's folder under a name that only the session's file-system settings resolve."""

@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -65,6 +65,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, has the physical plans of all that ran in it, writes too."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    plans, earlier = [], executions()
+    last = earlier.next().executionId() if earlier.hasNext() else -1
+    yield plans
+    later = executions()
+    while later.hasNext() and (execution := later.next()).executionId() > last:
+        plans.insert(0, execution.physicalPlanDescription())
+
+
 def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a counter of how many of them all plans together have read."""
     reads = rows.sparkSession.sparkContext.accumulator(0)

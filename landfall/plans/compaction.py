@@ -59,10 +59,13 @@ def month_files(table: VersionedTable) -> DataFrame:
 def _rewrite(table: VersionedTable, parts: list[str], file_bytes: int) -> None:
     rows = table.read(parts)
     wanted = F.greatest(F.lit(1), F.floor(F.col("bytes") / file_bytes)).alias("files")
-    layout, totals = measure_with(_sizes(rows).select("month", wanted), files=F.sum("files"))
+    first = F.sum("files").over(Window.orderBy("month")) - F.col("files")
+    numbered = _sizes(rows).select("month", wanted).withColumn("first_file", first)
+    layout, totals = measure_with(numbered, files=F.sum("files"))
     draw = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
-    dealt = join_lookup(rows.withColumn("month", month_part()), layout, ["month"]).repartition(
-        totals["files"] or 1, "month", F.pmod(draw, "files")
+    # Each new file gets a task of its own; dealt by a hash, several would meet in one.
+    dealt = join_lookup(rows.withColumn("month", month_part()), layout, ["month"]).repartitionById(
+        totals["files"] or 1, (F.col("first_file") + F.pmod(draw, "files")).cast("int")
     )
     draft = table.write(dealt.select(*rows.columns), month_part())
     (before, old_sum), (after, new_sum) = _fingerprint(rows), _fingerprint(draft.rows)

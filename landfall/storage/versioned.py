@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.storage import files
+from landfall.storage.workspace import write_partitioned
 
 _PART = "part"
 _ASIDE = "set-aside"
@@ -221,7 +222,7 @@ class VersionedTable:
 
 
 def _add_parts(rows: DataFrame, part: Column, target: str) -> None:
-    rows.withColumn(_PART, part.cast("string")).write.parquet(target, "append", _PART)
+    write_partitioned(rows.withColumn(_PART, part.cast("string")), target, _PART, "append")
 
 
 def _quoted(name: str) -> str:

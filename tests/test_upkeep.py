@@ -13,7 +13,7 @@ from landfall.plans.queries import build_warehouse_tables
 from landfall.plans.warehouse import Warehouse
 from landfall.quality.gates import QualityError
 from landfall.storage.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans, frame, rows_of
 from tests.worked_example import visit
 
 
@@ -63,6 +63,20 @@ def test_a_large_month_gets_files_of_the_wanted_size(spark, tmp_path):
     assert not table.unused_folders()
 
 
+def test_each_compacted_file_has_a_task_of_its_own_and_no_sort(spark, tmp_path, default_writers):
+    month = (F.col("id") % 12 + 1).cast("int")
+    arrived = F.make_date(F.lit(2016), month, F.lit(1)).alias("arrival_date")
+    rows, table = spark.range(240).select("id", arrived), VersionedTable(spark, str(tmp_path))
+    table.publish(table.write(rows, "load"))
+    with executed_plans(spark) as plans:
+        compact(table)
+    tasks = [path.rpartition("/part-")[2][:5] for path in table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 12
+    [write] = [plan for plan in plans if "WriteFiles" in plan]
+    assert "Sort" not in write
+    assert_same_rows(table.read(), rows)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_warehouse_holds_the_analytic_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -7,7 +7,7 @@ estimates decide only where rows are processed, never which.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,9 @@ _MOST_KEYS = 10_000
 # In a join, every way that a key is spread costs a copy of its rows on the other side.
 _MOST_WAYS = 10_000
 
+# A task that removes copies holds its rows in memory: so many times those of a key that is hot.
+_DISTINCT_SHARES = 5
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -39,8 +42,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
-        per_task = int(setting or DEFAULT_HOT_KEY_ROWS)
+        per_task = _hot_key_rows(rows.sparkSession)
         probes = min(_PROBES_PER_TASK, per_task)
         probed = rows.select(*keys).sample(fraction=probes / per_task, seed=0)
         ways = F.least(F.ceil(F.count("*") / probes), F.lit(_MOST_WAYS)).cast("int")
@@ -70,12 +72,21 @@ def distinct_within(rows: DataFrame, key: str, /, **placement: Column) -> DataFr
     """The distinct rows, partitioned by expressions of their `key`, in one shuffle instead of two.
 
     That shuffle combines nothing on the map side, so the copies of hot keys are removed before it.
+    The number of tasks follows the number of rows. Spark would go by their compressed bytes, which
+    are a small part of the memory that they take.
     """
+    spark = rows.sparkSession
+    shares = 1 + rows.count() // _hot_key_rows(spark)
+    tasks = max(-(-shares // _DISTINCT_SHARES), min(shares, spark.sparkContext.defaultParallelism))
     hot_keys = HotKeys.of(rows, [key])
     if hot_keys.tasks:
         ordinary, hot = hot_keys.split(rows)
         rows = ordinary.union(hot.distinct())
-    return rows.withColumns(placement).repartition(*placement).distinct().drop(*placement)
+    return rows.withColumns(placement).repartition(tasks, *placement).distinct().drop(*placement)
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
 
 
 def _hash(keys: StructType) -> Column:

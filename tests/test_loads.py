@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import schemas
+from landfall.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from landfall.plans import amendments, by_month, daily_load, temperature_history
 from landfall.plans.daily_load import Filings, load_filings
 from landfall.plans.monthly_load import MonthlyLoad
@@ -120,6 +121,15 @@ def test_one_amendment_writes_one_row_however_large_the_table(spark, table, reco
     assert amendments.current_records(table).count() == records - 1
 
 
+@pytest.mark.parametrize("records", [2_000, 8_000])
+def test_more_records_are_stored_by_more_tasks_not_larger_ones(spark, table, configure, records):
+    configure(HOT_KEY_ROWS_SETTING, 100)
+    ids = spark.range(0, records << 14, 1 << 14).toDF("arrival_id")
+    amendments.store_records(table, ids.to(schemas.ARRIVALS))
+    sizes = [size for _, size in rows_of(table.read().groupBy("_metadata.file_path").count())]
+    assert sum(sizes) == records and max(sizes) < 600
+
+
 def test_late_records_do_not_leave_a_file_per_task(spark, table, example_lookups):
     records = [visit(n, f"2016-0{n % 2 * 3 + 1}-01", file_month=4) for n in range(40)]
     arrivals, reads = counting_reads(

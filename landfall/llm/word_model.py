@@ -5,14 +5,17 @@ is just that. Every word has its own expected count in every state. These counts
 dealt into buckets by a hash of the word, and each block of texts looks up those of its own words.
 Only the transitions, the states' totals and the frequent words travel to all tasks.
 
+The counts that all blocks look up and hand back take several times the space of their texts. So the
+blocks take turns, in a few waves, and what a wave has shuffled is removed before the next begins.
+
 Frequent words are smoothed towards the corpus as a whole. A state's remaining probability is shared
 by all other words, by their add-one counts in that state, which leaves a part for unseen ones.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from landfall.llm.arrays import Ragged, bounded_batches, hash_words, ranges, slices_of, split_words
 from landfall.llm.hmm import HiddenMarkovModel
+from landfall.session import default_setting
 from landfall.storage.workspace import Scratch, materialize
 
 # No word is empty, so the empty string can be the end token.
@@ -38,19 +42,27 @@ _LISTED_PER_FREQUENT, _LONGEST_LISTED_WORD = 8, 64
 
 # Training takes a longer text as several sequences, which bounds what the backward pass keeps.
 _TRAINING_TOKENS = 512
-_TOKENS_PER_EXPECTATION = 1 << 19
+_TOKENS_PER_EXPECTATION, _TOKENS_PER_SCORING = 1 << 18, 1 << 20
+
+_BLOCK_BYTES, _TEXT_BYTES_PER_BUCKET, _BYTES_PER_LOOKUP = 28 << 20, 12 << 20, 8 << 20
 
-_BLOCK_BYTES, _TOKENS_PER_BUCKET, _BYTES_PER_LOOKUP = 16 << 20, 1 << 21, 8 << 20
+# Blocks that take no more than so many bytes in all go in a single wave.
+_WAVES, _SINGLE_WAVE_BYTES = 4, 24 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Each state starts from so many tokens, spread like the corpus; no word is impossible in it.
 _PRIOR_TOKENS = 2000
 
 # A parcel holds a small table: some words of one bucket or, under _WHOLE, what belongs to no word.
-_PARCEL_FIELDS = "block long, bucket long, content binary"
+# Under the block _WHOLE are the words of all blocks. `start` is the number of its first row.
+_PARCEL_FIELDS = "block long, bucket long, start long, content binary"
 _WHOLE, _PARCEL_ROWS = -1, 2048
 
 _SCORE_FIELDS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
+# Gives a row for each of the wanted words, from the parcels of their bucket.
+Answer = Callable[[pa.ChunkedArray, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -81,19 +93,23 @@ class StateTotals:
     vocabulary: Vocabulary
     totals: np.ndarray
 
-    def model_for(self, words: pa.Table) -> HiddenMarkovModel:
-        """The maximisation step, with emissions for just these (word, counts)."""
+    def model_for(self, words: pa.Table, dtype: type = np.float32) -> HiddenMarkovModel:
+        """The maximisation step, with emissions for just these (place, counts)."""
         moves, (frequent, rare) = self.totals[:-2] + 1, self.totals[-2:]
-        moves /= moves.sum(axis=1, keepdims=True)
-        prior, places = self.vocabulary.prior, self.vocabulary.places(words["word"])
-        counts, others = _counts(words), places == len(self.vocabulary.words)
-        emitted = counts + prior[places]
+        moves = (moves / moves.sum(axis=1, keepdims=True)).astype(dtype)
+        prior, total = self.vocabulary.prior, frequent + rare + _PRIOR_TOKENS
         # The states share the added one as they share the rare tokens.
         scale = np.divide(rare.sum(), rare, out=np.zeros_like(rare), where=rare > 0)
         weight = np.where(rare > 0, 0, -rare.sum()) + self.vocabulary.weights[-1]
-        emitted[others] = (counts[others] * scale + 1) * ((rare + prior[-1]) / weight)
-        emitted /= frequent + rare + _PRIOR_TOKENS
-        return HiddenMarkovModel(moves[0], moves[1:], emitted)
+        emissions, start = np.empty((len(words), len(rare)), dtype), 0
+        for some in words.to_batches(_PARCEL_ROWS):
+            counts, places = _counts(some), some["place"].to_numpy()
+            listed = np.flatnonzero(places < len(self.vocabulary.words))
+            emitted = (counts * scale + 1) * ((rare + prior[-1]) / weight)
+            emitted[listed] = counts[listed] + prior[places[listed]]
+            emissions[start : start + len(some)] = emitted / total
+            start += len(some)
+        return HiddenMarkovModel(moves[0], moves[1:], emissions)
 
 
 @dataclass(frozen=True)
@@ -119,26 +135,35 @@ class WordModel:
         if iterations < 1:
             raise ValueError("Training takes at least one iteration")
         spark, texts = docs.sparkSession, docs.select("text")
-        counted = texts.mapInArrow(_count_words, "word string, uses long")
-        with Scratch(spark, "words") as scratch:
-            uses = scratch.keep(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+        (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
+        tasks = spark.sparkContext.defaultParallelism
+        buckets = max(8 * tasks, (size or 0) // _TEXT_BYTES_PER_BUCKET)
+        with (
+            default_setting(spark, _SHUFFLE_CLEANUP, "true"),
+            Scratch(spark, "words") as scratch,
+            Scratch(spark, "word-counts") as latest,
+        ):
+            parcels = _numbered(texts, buckets, scratch)
+            spellings = parcels.where(F.col("block") == _WHOLE).drop("wave")
+            uses = spellings.mapInArrow(_unpack, "word string, uses long")
             vocabulary = _vocabulary(uses, frequent_words)
-            tasks = spark.sparkContext.defaultParallelism
-            buckets = max(8 * tasks, vocabulary.tokens // _TOKENS_PER_BUCKET)
-            blocks = scratch.keep(texts.mapInArrow(partial(_encode, buckets), _PARCEL_FIELDS))
-            by_block = blocks.groupBy("block")
+            waves, _ = _in_waves(parcels.where(F.col("block") != _WHOLE))
+            table, answer = spellings, partial(_places_by_number, vocabulary)
             model_for = partial(_initial_model, vocabulary, states)
-            for left in reversed(range(iterations)):
-                expected = by_block.applyInArrow(
-                    lambda rows: _expect(vocabulary, model_for, rows), _PARCEL_FIELDS
-                )
-                table = expected.groupBy("bucket").applyInArrow(_add_up, _PARCEL_FIELDS)
-                table = scratch.keep(table) if left else materialize(table, "words")
+            for _ in range(iterations):
+                with Scratch(spark, "word-sums") as by_wave:
+                    blocks = (_with_answers(wave, table, answer) for wave in waves)
+                    sums = [by_wave.keep(_expected(vocabulary, model_for, some)) for some in blocks]
+                    latest.clear()
+                    table = latest.keep(_added(*sums) if len(sums) > 1 else sums[0])
                 whole = table.where(F.col("bucket") == _WHOLE).toArrow()
                 totals = _counts(_opened(whole)) if len(whole) else np.zeros((states + 3, states))
                 learned = StateTotals(vocabulary, totals)
-                by_block, model_for = _with_counts(blocks, table, states), learned.model_for
-        return cls(table, buckets, learned)
+                answer, model_for = _counts_by_number, learned.model_for
+            counts = table.where(F.col("bucket") != _WHOLE).groupBy("bucket")
+            both = spellings.groupBy("bucket").cogroup(counts)
+            word_counts = materialize(both.applyInArrow(_spell_out, _PARCEL_FIELDS), "words")
+        return cls(word_counts, buckets, learned)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row.
@@ -149,14 +174,19 @@ class WordModel:
         """
         docs, learned = docs.select("doc_id", "text"), self.states
         schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_SCORE_FIELDS)])
-        with Scratch(docs.sparkSession, "word-scores") as scratch:
-            blocks = scratch.keep(docs.mapInArrow(partial(_encode, self.buckets), _PARCEL_FIELDS))
-            words = blocks.where(F.col("bucket") != _WHOLE)
-            (asked,) = words.agg(F.sum(F.length("content"))).first()
-            ways = 1 + (asked or 0) // (self.buckets * _BYTES_PER_LOOKUP)
-            by_block = _with_counts(blocks, self.word_counts, learned.totals.shape[1], ways)
-            scores = by_block.applyInArrow(lambda rows: _score(learned, rows), schema)
-            return materialize(scores, "word-scores")
+        with (
+            default_setting(docs.sparkSession, _SHUFFLE_CLEANUP, "true"),
+            Scratch(docs.sparkSession, "word-scores") as scratch,
+        ):
+            blocks = docs.mapInArrow(partial(_encode, self.buckets), _PARCEL_FIELDS)
+            waves, asked = _in_waves(scratch.keep(_with_wave(blocks)))
+            ways = 1 + asked // (len(waves) * self.buckets * _BYTES_PER_LOOKUP)
+            answer, scores = partial(_counts_by_spelling, learned), []
+            for wave in waves:
+                by_block = _with_answers(wave, self.word_counts, answer, ways)
+                scored = by_block.applyInArrow(lambda rows: _score(learned, rows), schema)
+                scores.append(materialize(scored, "word-scores"))
+        return reduce(DataFrame.union, scores)
 
 
 def _vocabulary(counts: DataFrame, size: int) -> Vocabulary:
@@ -180,53 +210,125 @@ def _initial_model(vocabulary: Vocabulary, states: int, words: pa.Table) -> Hidd
     counts[1 : states + 1] += 8 * states * np.eye(states)
     model = HiddenMarkovModel.of_counts(counts)
     # A rare word's part of the last row is still alike in all states, and so cancels out.
-    emissions = model.emissions[vocabulary.places(words["word"])]
-    return HiddenMarkovModel(model.start, model.transitions, emissions)
+    start, transitions, emissions = (
+        part.astype(np.float32) for part in (model.start, model.transitions, model.emissions)
+    )
+    return HiddenMarkovModel(start, transitions, emissions.take(words["place"].to_numpy(), axis=0))
+
+
+def _numbered(texts: DataFrame, buckets: int, scratch: Scratch) -> DataFrame:
+    """Each bucket's distinct (word, uses), and blocks that name words by their numbers there."""
+    with Scratch(texts.sparkSession, "spelled-words") as spelled:
+        blocks = spelled.keep(texts.mapInArrow(partial(_encode, buckets), _PARCEL_FIELDS))
+        of_words = F.col("bucket") != _WHOLE
+        words = blocks.where(of_words).groupBy("bucket").applyInArrow(_number, _PARCEL_FIELDS)
+        return scratch.keep(_with_wave(words.union(blocks.where(~of_words))))
 
 
-def _with_counts(blocks: DataFrame, table: DataFrame, states: int, ways: int = 1) -> GroupedData:
-    """Each block with the counts of its words, looked up in so many `ways` per bucket."""
+def _with_wave(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("wave", F.pmod(F.shiftright("block", 32) + F.col("block"), _WAVES))
+
+
+def _in_waves(blocks: DataFrame) -> tuple[list[DataFrame], int]:
+    """The blocks of each wave, and the bytes of the words that all of them ask for."""
+    size = F.length("content")
+    total, asked = blocks.agg(F.sum(size), F.sum(F.when(F.col("bucket") != _WHOLE, size))).first()
+    waves = [blocks]
+    if (total or 0) > _SINGLE_WAVE_BYTES:
+        waves = [blocks.where(F.col("wave") == wave) for wave in range(_WAVES)]
+    return [wave.drop("wave") for wave in waves], asked or 0
+
+
+def _with_answers(
+    blocks: DataFrame, table: DataFrame, answer: Answer, ways: int = 1
+) -> GroupedData:
+    """Each block with what the table says of its words, looked up in so many `ways` per bucket."""
     of_words = F.col("bucket") != _WHOLE
     asked = blocks.where(of_words).withColumn("way", F.pmod(F.hash("block"), F.lit(ways)))
     known = table.where(of_words).withColumn("way", F.explode(F.lit([*range(ways)])))
+    # Both sides may stem from one stored table, and are told apart by naming the columns anew.
     answered = (
         asked.groupBy("bucket", "way")
-        .cogroup(known.groupBy("bucket", "way"))
-        .applyInArrow(lambda wanted, stored: _look_up(states, wanted, stored), _PARCEL_FIELDS)
+        .cogroup(known.toDF(*known.columns).groupBy("bucket", "way"))
+        .applyInArrow(lambda wanted, stored: _look_up(answer, wanted, stored), _PARCEL_FIELDS)
     )
     return answered.unionByName(blocks.where(~of_words)).groupBy("block")
 
 
-def _parcels(block: int, bucket: int, rows: pa.Table) -> pa.Table:
-    contents = []
-    for start in range(0, len(rows), _PARCEL_ROWS):
-        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), rows.schema) as stream:
-            stream.write_table(rows.slice(start, _PARCEL_ROWS))
-        contents.append(sink.getvalue().to_pybytes())
+def _expected(
+    vocabulary: Vocabulary, model_for: Callable[[pa.Table], HiddenMarkovModel], blocks: GroupedData
+) -> DataFrame:
+    counted = blocks.applyInArrow(lambda rows: _expect(vocabulary, model_for, rows), _PARCEL_FIELDS)
+    return _added(counted)
+
+
+def _added(*counts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, counts).groupBy("bucket").applyInArrow(_add_up, _PARCEL_FIELDS)
+
+
+def _packed(rows: pa.Table, compression: str | None = None) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), rows.schema, options=options) as stream:
+        stream.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _parcels(block: int, bucket: int, rows: pa.Table, compression: str | None = None) -> pa.Table:
+    starts = np.arange(0, len(rows), _PARCEL_ROWS, dtype=np.int64)
+    contents = [_packed(rows.slice(start, _PARCEL_ROWS), compression) for start in starts]
     keys = (np.full(len(contents), key, np.int64) for key in (block, bucket))
-    return pa.table([*keys, pa.array(contents, pa.binary())], ["block", "bucket", "content"])
+    columns = [*keys, starts, pa.array(contents, pa.binary())]
+    return pa.table(columns, ["block", "bucket", "start", "content"])
+
 
+def _refilled(parcels: pa.Table, lengths: list[int], rows: pa.Table) -> pa.Table:
+    """The same parcels, each with so many of the rows in the place of its content."""
+    ends = np.cumsum(lengths)
+    contents = [_packed(rows.slice(end - length, length)) for end, length in zip(ends, lengths)]
+    keys = parcels.select(["block", "bucket", "start"]).combine_chunks()
+    return keys.append_column("content", pa.array(contents, pa.binary()))
 
-def _by_bucket(block: int, words: pa.Table) -> Iterator[pa.Table]:
-    """Parcels of words that are in the order of their `bucket`."""
-    runs = np.unique(words["bucket"].to_numpy(), return_index=True, return_counts=True)
-    for bucket, start, length in zip(*runs):
+
+def _by_bucket(block: int, buckets: np.ndarray, words: pa.Table) -> Iterator[pa.Table]:
+    """Parcels of words that are in the order of their buckets."""
+    for bucket, start, length in zip(*np.unique(buckets, return_index=True, return_counts=True)):
         yield _parcels(block, bucket, words.slice(start, length))
 
 
+def _contents(parcels: pa.Table | pa.RecordBatch) -> list[pa.Table]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    streams = (pa.ipc.open_stream(c.as_buffer(), options=options) for c in parcels["content"])
+    return [stream.read_all() for stream in streams]
+
+
+def _in_order(parcels: pa.Table) -> tuple[list[pa.Table], np.ndarray]:
+    """The contents by bucket, block and start, and the bucket of each."""
+    keys = [parcels[name].to_numpy() for name in ("start", "block", "bucket")]
+    contents, order = _contents(parcels), np.lexsort(keys)
+    return [contents[row] for row in order], keys[-1][order]
+
+
 def _opened(parcels: pa.Table) -> pa.Table:
-    return pa.concat_tables(pa.ipc.open_stream(c.as_py()).read_all() for c in parcels["content"])
+    return pa.concat_tables(_in_order(parcels)[0])
 
 
-def _block_of(parcels: pa.Table) -> tuple[pa.Table, Ragged, pa.Table]:
-    """A block's rows, their tokens as numbers, and the words that these stand for."""
-    whole = parcels["bucket"].to_numpy() == _WHOLE
-    rows, words = _opened(parcels.filter(whole)), _opened(parcels.filter(~whole))
-    return rows, Ragged.of_lists(rows["tokens"].combine_chunks()), words.sort_by("number")
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in _contents(batch):
+            yield from rows.to_batches()
 
 
-def _counts(words: pa.Table) -> np.ndarray:
-    return words["counts"].combine_chunks().flatten().to_numpy().reshape(len(words), -1)
+def _block_of(parcels: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A block's rows with `tokens` as numbers, the words these stand for, and their buckets."""
+    contents, buckets = _in_order(parcels)
+    whole = np.count_nonzero(buckets == _WHOLE)
+    rows, words = contents[:whole], contents[whole:]
+    homes = np.repeat(buckets[whole:], [*map(len, words)])
+    return pa.concat_tables(rows), pa.concat_tables(words), homes
+
+
+def _counts(words: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(words["counts"]).to_numpy().reshape(len(words), -1)
 
 
 def _as_lists(counts: np.ndarray) -> pa.Array:
@@ -239,101 +341,167 @@ def _tokens(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     return words.appended(len(distinct)), pa.concat_arrays([distinct, end])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches):
-        tokens, distinct = _tokens(batch["text"])
-        yield pa.record_batch({"word": distinct, "uses": np.bincount(tokens.values)})
-
-
 def _encode(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of rows with numbers for the tokens of their texts, and each block's words."""
-    first = TaskContext.get().partitionId() << 32
-    for block, batch in enumerate(bounded_batches(batches, limit=_BLOCK_BYTES), first):
-        tokens, distinct = _tokens(batch["text"])
-        homes = (hash_words(distinct) % buckets).astype(np.int32)
-        order = np.argsort(homes, kind="stable")
-        numbered = tokens.holding(np.argsort(order).astype(np.int32)[tokens.values])
-        rows = pa.table(batch).append_column("tokens", numbered.to_lists()).drop_columns("text")
-        words = pa.table({"word": distinct, "bucket": homes}).take(order)
-        words = words.append_column("number", [np.arange(len(words), dtype=np.int32)])
-        parcels = pa.concat_tables([_parcels(block, _WHOLE, rows), *_by_bucket(block, words)])
-        yield from parcels.combine_chunks().to_batches()
-
-
-def _look_up(states: int, wanted: pa.Table, stored: pa.Table) -> pa.Table:
-    """The wanted parcels with their words' `uses` and `counts`, which are 0 for unseen words."""
+    """Blocks of rows with numbers for the tokens of their texts, and each block's (word, uses)."""
+    block, pieces, size = TaskContext.get().partitionId() << 32, [], 0
+    for batch in bounded_batches(batches):
+        others = {name: batch[name] for name in batch.schema.names if name != "text"}
+        # Copies, since a slice would hold on to the texts that it came with.
+        others = {name: pa.concat_arrays([column]) for name, column in others.items()}
+        pieces.append((others, *_tokens(batch["text"])))
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield from _block(block, buckets, pieces).to_batches()
+            block, pieces, size = block + 1, [], 0
+    if pieces:
+        yield from _block(block, buckets, pieces).to_batches()
+
+
+def _block(block: int, buckets: int, pieces: list[tuple[dict, Ragged, pa.Array]]) -> pa.Table:
+    """The parcels for pieces (other columns, tokens, words), which come to share their words."""
+    shared = pa.concat_arrays([words for *_, words in pieces]).dictionary_encode()
+    homes = (hash_words(shared.dictionary) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(homes, kind="stable")
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.arange(len(order))
+    numbers, uses, rows = numbers[shared.indices.to_numpy()], np.zeros(len(order), np.int32), []
+    for others, tokens, words in pieces:
+        own, numbers = np.split(numbers, [len(words)])
+        uses[own] += np.bincount(tokens.values)
+        rows.append(pa.table({**others, "tokens": tokens.holding(own[tokens.values]).to_lists()}))
+    words = pa.table({"word": shared.dictionary.take(order), "uses": uses})
+    whole = _parcels(block, _WHOLE, pa.concat_tables(rows), "zstd")
+    return pa.concat_tables([whole, *_by_bucket(block, homes[order], words)])
+
+
+def _number(parcels: pa.Table) -> pa.Table:
+    """A bucket's distinct (word, uses), and its parcels with each word as its number in these."""
+    parcels = parcels.sort_by([("block", "ascending"), ("start", "ascending")])
+    parts = _contents(parcels)
+    rows = pa.concat_tables(parts)
+    words = rows["word"].combine_chunks().dictionary_encode()
+    uses = np.bincount(words.indices.to_numpy(), rows["uses"].to_numpy()).astype(np.int64)
+    distinct = pa.table({"word": words.dictionary, "uses": uses})
+    numbered = _refilled(parcels, [*map(len, parts)], pa.table({"word": words.indices}))
+    spellings = _parcels(_WHOLE, parcels["bucket"][0].as_py(), distinct)
+    return pa.concat_tables([spellings, numbered.cast(spellings.schema)])
+
+
+def _look_up(answer: Answer, wanted: pa.Table, stored: pa.Table) -> pa.Table:
     if not len(wanted):
         return _parcels(0, 0, wanted)
-    parts = [_opened(wanted.slice(row, 1)) for row in range(len(wanted))]
-    words = pa.concat_tables(parts)
-    uses, counts = np.zeros(len(words), np.int64), np.zeros((len(words), states), np.float32)
+    parts = _contents(wanted)
+    return _refilled(wanted, [*map(len, parts)], answer(pa.concat_tables(parts)["word"], stored))
+
+
+def _places_by_number(vocabulary: Vocabulary, words: pa.ChunkedArray, stored: pa.Table) -> pa.Table:
+    places = vocabulary.places(_opened(stored)["word"])
+    return pa.table({"word": words, "place": places[words.to_numpy()]})
+
+
+def _counts_by_number(words: pa.ChunkedArray, stored: pa.Table) -> pa.Table:
+    known, numbers = _opened(stored), words.to_numpy()
+    places, counts = known["place"].to_numpy()[numbers], _counts(known).take(numbers, axis=0)
+    return pa.table({"word": numbers, "place": places, "counts": _as_lists(counts)})
+
+
+def _counts_by_spelling(learned: StateTotals, words: pa.ChunkedArray, stored: pa.Table) -> pa.Table:
+    """`uses` and `counts` are 0 for unseen words."""
+    uses = np.zeros(len(words), np.int64)
+    counts = np.zeros((len(words), learned.totals.shape[1]), np.float32)
     if len(stored):
         known = _opened(stored)
-        places = pc.index_in(words["word"], known["word"]).fill_null(-1).to_numpy()
-        seen = places >= 0
-        uses[seen] = known["uses"].to_numpy()[places[seen]]
-        counts[seen] = _counts(known)[places[seen]]
-    words = words.append_column("uses", [uses]).append_column("counts", _as_lists(counts))
-    answers, start, bucket = [], 0, wanted["bucket"].to_numpy()[0]
-    for block, part in zip(wanted["block"].to_numpy(), parts):
-        answers.append(_parcels(block, bucket, words.slice(start, len(part))))
-        start += len(part)
-    return pa.concat_tables(answers).combine_chunks()
+        numbers = pc.index_in(words, known["word"]).fill_null(-1).to_numpy()
+        seen = numbers >= 0
+        uses[seen] = known["uses"].to_numpy()[numbers[seen]]
+        counts[seen] = _counts(known).take(numbers[seen], axis=0)
+    places = learned.vocabulary.places(words)
+    return pa.table({"place": places, "uses": uses, "counts": _as_lists(counts)})
 
 
 def _expect(
     vocabulary: Vocabulary, model_for: Callable[[pa.Table], HiddenMarkovModel], parcels: pa.Table
 ) -> pa.Table:
     """A block's expected counts: those of its words, and the lines of `StateTotals`."""
-    _, tokens, words = _block_of(parcels)
-    model = HiddenMarkovModel(*(part.astype(np.float32) for part in astuple(model_for(words))))
-    states = len(model.start)
-    counts = np.zeros((1 + states + len(words), states))
-    parts = ranges(0, -(-tokens.lengths // _TRAINING_TOKENS))
-    starts = tokens.offsets[parts.owners()] + parts.values * _TRAINING_TOKENS
-    for sequences in _portions(Ragged(tokens.values, np.append(starts, len(tokens.values)))):
-        counts += model.expected_counts(sequences)
-    moves, emitted = counts[: 1 + states], counts[1 + states :]
-    frequent = vocabulary.places(words["word"]) < len(vocabulary.words)
-    totals = np.vstack([moves, frequent @ emitted, ~frequent @ emitted])
+    rows, words, buckets = _block_of(parcels)
+    frequent = words["place"].to_numpy() < len(vocabulary.words)
+    totals, emitted = _expected_counts(model_for(words), rows, frequent)
     lines = np.arange(len(totals))
-    whole = pa.table({"word": lines, "uses": np.zeros_like(lines), "counts": _as_lists(totals)})
-    counted = (
-        words.select(["word", "bucket"])
-        .append_column("uses", [np.bincount(tokens.values)])
-        .append_column("counts", _as_lists(emitted.astype(np.float32)))
-    )
+    whole = pa.table({"word": lines, "place": lines, "counts": _as_lists(totals)})
+    counted = words.select(["word", "place"]).append_column("counts", _as_lists(emitted))
     block = parcels["block"][0].as_py()
-    return pa.concat_tables([_parcels(block, _WHOLE, whole), *_by_bucket(block, counted)])
+    return pa.concat_tables([_parcels(block, _WHOLE, whole), *_by_bucket(block, buckets, counted)])
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
-    """The sums for each word of a bucket, taken in the order of the blocks."""
-    rows = _opened(parcels.sort_by("block"))
-    words, counts = rows["word"].combine_chunks().dictionary_encode(), _counts(rows)
-    places = words.indices.to_numpy()
-    sums = np.column_stack([np.bincount(places, state) for state in counts.T]).astype(counts.dtype)
-    uses = np.bincount(places, rows["uses"].to_numpy()).astype(np.int64)
-    added = pa.table({"word": words.dictionary, "uses": uses, "counts": _as_lists(sums)})
-    return _parcels(0, parcels["bucket"][0].as_py(), added)
+def _expected_counts(
+    model: HiddenMarkovModel, rows: pa.Table, frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    states = len(model.start)
+    totals, emitted = np.zeros((states + 3, states)), np.zeros_like(model.emissions)
+    tokens = Ragged.of_lists(rows["tokens"].combine_chunks())
+    parts = ranges(0, -(-tokens.lengths // _TRAINING_TOKENS))
+    starts = tokens.offsets[parts.owners()] + parts.values * _TRAINING_TOKENS
+    pieces = Ragged(tokens.values, np.append(starts, len(tokens.values)))
+    for used, narrowed, sequences in _portions(model, pieces):
+        moves, counts = np.split(narrowed.expected_counts(sequences), [1 + states])
+        totals += np.vstack([moves, frequent[used] @ counts, ~frequent[used] @ counts])
+        emitted[used] = emitted.take(used, axis=0) + counts.astype(emitted.dtype, order="C")
+    return totals, emitted
 
 
-def _portions(sequences: Ragged) -> Iterator[Ragged]:
-    for some in slices_of(sequences.lengths, _TOKENS_PER_EXPECTATION):
-        yield sequences.take(np.arange(some.start, some.stop))
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """The sums for each word of a bucket, taken in the order of the blocks, under the first one."""
+    rows = _opened(parcels)
+    batches = rows.to_batches()
+    size, first = pc.max(rows["word"]).as_py() + 1, _counts(batches[0])
+    sums, places = np.zeros((size, first.shape[1])), np.full(size, -1, np.int32)
+    for batch in batches:
+        numbers = batch["word"].to_numpy()
+        sums[numbers] = sums.take(numbers, axis=0) + _counts(batch)
+        places[numbers] = batch["place"].to_numpy()
+    met = np.flatnonzero(places >= 0).astype(np.int32)
+    counts = _as_lists(sums.take(met, axis=0).astype(first.dtype))
+    added = pa.table({"word": met, "place": places[met], "counts": counts})
+    return _parcels(pc.min(parcels["block"]).as_py(), parcels["bucket"][0].as_py(), added)
+
+
+def _spell_out(spellings: pa.Table, counts: pa.Table) -> pa.Table:
+    words = _opened(spellings).append_column("counts", _opened(counts)["counts"])
+    return _parcels(_WHOLE, spellings["bucket"][0].as_py(), words)
+
+
+def _portions(
+    model: HiddenMarkovModel, sequences: Ragged, limit: int = _TOKENS_PER_EXPECTATION
+) -> Iterator[tuple[np.ndarray, HiddenMarkovModel, Ragged]]:
+    """Some sequences at a time: the symbols they use, and the model and them in just these."""
+    for some in slices_of(sequences.lengths, limit):
+        offsets = sequences.offsets[some.start : some.stop + 1]
+        symbols = sequences.values[offsets[0] : offsets[-1]]
+        numbers = np.zeros(len(model.emissions), np.int32)
+        numbers[symbols] = 1
+        used = np.flatnonzero(numbers > 0)
+        numbers[used] = np.arange(len(used))
+        narrowed = replace(model, emissions=model.emissions.take(used, axis=0))
+        yield used, narrowed, Ragged(numbers[symbols], offsets - offsets[0])
 
 
 def _score(learned: StateTotals, parcels: pa.Table) -> pa.Table:
-    rows, tokens, words = _block_of(parcels)
-    model, vocabulary = learned.model_for(words), learned.vocabulary
-    uses = words["uses"].to_numpy()[tokens.values]
+    rows, words, _ = _block_of(parcels)
+    model, vocabulary = learned.model_for(words, np.float64), learned.vocabulary
+    tokens, uses = Ragged.of_lists(rows["tokens"].combine_chunks()), words["uses"].to_numpy()
+    chances = np.log10((uses + 1) / vocabulary.weights.sum())
+    known, base_scores, scores = [], [], []
+    for used, narrowed, texts in _portions(model, tokens, _TOKENS_PER_SCORING):
+        known.append(texts.where((uses[used] > 0)[texts.values]).lengths)
+        base_scores.append(texts.holding(chances[used][texts.values]).sums())
+        scores.append(narrowed.log10_likelihoods(texts))
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_tokens": tokens.lengths,
-            "n_known": tokens.where(uses > 0).lengths,
+            "n_known": np.concatenate(known),
             "train_tokens": np.full(len(rows), vocabulary.tokens, np.int64),
-            "base_score": tokens.holding(np.log10((uses + 1) / vocabulary.weights.sum())).sums(),
-            "score": np.concatenate([*map(model.log10_likelihoods, _portions(tokens))]),
+            "base_score": np.concatenate(base_scores),
+            "score": np.concatenate(scores),
         }
     )

@@ -87,6 +87,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        """Remove the tables kept so far."""
         files.remove_own_folder(self._spark, self._folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from landfall.llm import word_model
 from landfall.llm.arrays import Ragged
 from landfall.llm.hmm import HiddenMarkovModel
 from landfall.llm.word_model import WordModel
+from landfall.storage.workspace import Scratch
 from tests.llm.documents import ODD_ROWS, documents
 from tests.support import assert_same_rows, rows_of
 
@@ -89,6 +92,44 @@ def test_states_learn_from_words_that_are_not_frequent(spark):
         assert fitting.score > foreign.score + 0.1
 
 
+def random_texts(spark):
+    """Words that are made up for the tests, in four partitions."""
+    words = np.random.default_rng(3).zipf(1.3, (200, 60))
+    texts = (" ".join(f"w{word}" for word in text) for text in words)
+    return documents(spark, enumerate(texts)).repartition(4, "doc_id")
+
+
+def test_training_does_not_pile_up_shuffle_files(spark, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in folders.localDirsString()]
+
+    def shuffles():
+        return {p.name.split("_")[1] for folder in folders for p in folder.glob("*/shuffle_*.data")}
+
+    def watched(scratch, rows, keep=Scratch.keep):
+        left.append(len(shuffles() - earlier))
+        return keep(scratch, rows)
+
+    earlier, left = shuffles(), []
+    monkeypatch.setattr(Scratch, "keep", watched)
+    WordModel.fit(random_texts(spark), states=2, iterations=4)
+    # A wave has four shuffles, which go in the background, and sizing the input has two.
+    assert max(left) <= 6
+
+
+def test_waves_and_blocks_change_no_score(spark, monkeypatch):
+    docs = random_texts(spark)
+
+    def scores():
+        model = WordModel.fit(docs.where("doc_id % 7 > 0"), 3, iterations=2, frequent_words=20)
+        return np.array(sorted(rows_of(model.score(docs))))
+
+    at_once = scores()
+    monkeypatch.setattr(word_model, "_SINGLE_WAVE_BYTES", 0)
+    docs = docs.repartition(6, "doc_id")
+    assert scores() == pytest.approx(at_once, rel=1e-6)
+
+
 def test_empty_table(no_docs, odd_docs):
     untaught = WordModel.fit(no_docs, iterations=1)
     scores = untaught.score(odd_docs).select("n_known", "train_tokens", "base_score", "score")

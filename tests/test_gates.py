@@ -22,7 +22,9 @@ def named_tables(spark):
     for name, ids in contents.items():
         table = frame(spark, f"{name[:-1]}_id int", [(value,) for value in ids])
         table.createOrReplaceTempView(name)
-    return list(contents)
+    yield list(contents)
+    for name in contents:
+        spark.catalog.dropTempView(name)
 
 
 def test_null_report_counts_neither_nan_nor_empty_text(rows):

@@ -42,7 +42,7 @@ _LISTED_PER_FREQUENT, _LONGEST_LISTED_WORD = 8, 64
 
 # Training takes a longer text as several sequences, which bounds what the backward pass keeps.
 _TRAINING_TOKENS = 512
-_TOKENS_PER_EXPECTATION, _TOKENS_PER_SCORING = 1 << 18, 1 << 20
+_TOKENS_PER_EXPECTATION = 1 << 19
 
 _BLOCK_BYTES, _TEXT_BYTES_PER_BUCKET, _BYTES_PER_LOOKUP = 28 << 20, 12 << 20, 8 << 20
 
@@ -471,10 +471,10 @@ def _spell_out(spellings: pa.Table, counts: pa.Table) -> pa.Table:
 
 
 def _portions(
-    model: HiddenMarkovModel, sequences: Ragged, limit: int = _TOKENS_PER_EXPECTATION
+    model: HiddenMarkovModel, sequences: Ragged
 ) -> Iterator[tuple[np.ndarray, HiddenMarkovModel, Ragged]]:
     """Some sequences at a time: the symbols they use, and the model and them in just these."""
-    for some in slices_of(sequences.lengths, limit):
+    for some in slices_of(sequences.lengths, _TOKENS_PER_EXPECTATION):
         offsets = sequences.offsets[some.start : some.stop + 1]
         symbols = sequences.values[offsets[0] : offsets[-1]]
         numbers = np.zeros(len(model.emissions), np.int32)
@@ -491,7 +491,7 @@ def _score(learned: StateTotals, parcels: pa.Table) -> pa.Table:
     tokens, uses = Ragged.of_lists(rows["tokens"].combine_chunks()), words["uses"].to_numpy()
     chances = np.log10((uses + 1) / vocabulary.weights.sum())
     known, base_scores, scores = [], [], []
-    for used, narrowed, texts in _portions(model, tokens, _TOKENS_PER_SCORING):
+    for used, narrowed, texts in _portions(model, tokens):
         known.append(texts.where((uses[used] > 0)[texts.values]).lengths)
         base_scores.append(texts.holding(chances[used][texts.values]).sums())
         scores.append(narrowed.log10_likelihoods(texts))

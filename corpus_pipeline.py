@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import queries
+from landfall.llm.corpus import send_small_batches
 from landfall.llm.exact_dedup import drop_exact_copies
 from landfall.llm.language import LanguageModel
 from landfall.llm.near_dedup import NearDedup
@@ -29,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go, and all go if no row has a language. A row without
     a language is judged like any other.
     """
+    send_small_batches(spark)
     return LanguageModel.fit(docs).keep(docs, LEAST_KNOWN_LANGUAGE_SHARE)
 
 
@@ -45,17 +47,20 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without a word are linked with nothing and stay.
     """
+    send_small_batches(spark)
     return NearDedup(shingle_words=5, percent=80).drop(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks and count `n_chars` anew. All rows stay, null texts null."""
+    send_small_batches(spark)
     masked = PiiDetector.fit_to_patterns(docs).redact(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each text with its token ids and its place; a null text is one end token."""
+    send_small_batches(spark)
     tokenizer_file = queries.vocabulary_path(queries.BYTE_BPE_FILE)
     return pack_documents(docs, tokenizer_file, queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT_ID)
 

@@ -1,5 +1,7 @@
 """Batches of texts and lists as flat NumPy arrays, so that tasks need no loop over words."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -133,6 +135,13 @@ def bounded_batches(
             yield batch[rows]
         # A worker outlives its task, and would otherwise hold on to its peak while it is idle.
         pa.default_memory_pool().release_unused()
+    _trim_heap()
+
+
+def _trim_heap() -> None:
+    """The GNU C library keeps the memory of freed NumPy arrays until it is told to give it back."""
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

@@ -3,12 +3,17 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import BATCH_BYTES, bounded_batches
 from landfall.operators.joins import join_lookup, measure_with
 
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Spark ends a batch after the row that passes the limit, so there is room left for that row.
+_SENT_BYTES = BATCH_BYTES * 15 // 16
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
@@ -39,6 +44,16 @@ def shortlist(rows: DataFrame, draw: Column, wanted: int, population: int) -> Da
     return rows.where(draw * population <= 4 * wanted)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """From now on, have Spark send Python no more text at once than a task works on.
+
+    A batch is held several times outside the Java heap, on its way to Python and back. No result
+    depends on its size, and a limit that the session already has stays.
+    """
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, _SENT_BYTES)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = BATCH_BYTES
 ) -> Callable[[Column | str], Column]:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from landfall.llm import tagger
@@ -90,8 +91,8 @@ class PiiDetector:
 
     def _proposals(self, column: pa.Array) -> dict[int, list[tuple[Span, float]]]:
         """For each text, the scored spans of all its windows."""
-        content = Ragged.of_bytes(column)
-        texts = content.where((content.values & 0xC0) != 0x80)
+        content, characters = Ragged.of_bytes(column).values, pc.utf8_length(column).fill_null(0)
+        texts = Ragged.of_lengths(content[(content & 0xC0) != 0x80], characters.to_numpy())
         symbols = np.minimum(np.append(texts.values, np.zeros(WINDOW, np.uint8)), tagger.OTHER)
         stride = WINDOW - OVERLAP
         numbers = ranges(0, np.maximum(-(-(texts.lengths - OVERLAP) // stride), texts.lengths > 0))

@@ -135,11 +135,12 @@ def bounded_batches(
             yield batch[rows]
         # A worker outlives its task, and would otherwise hold on to its peak while it is idle.
         pa.default_memory_pool().release_unused()
-    _trim_heap()
+    release_memory()
 
 
-def _trim_heap() -> None:
-    """The GNU C library keeps the memory of freed NumPy arrays until it is told to give it back."""
+def release_memory() -> None:
+    """Arrow and the GNU C library keep freed memory until they are told to give it back."""
+    pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
         library.malloc_trim(0)
 
@@ -178,7 +179,10 @@ class ChunkEncoder:
         return Ragged(encoded.values, encoded.offsets[np.searchsorted(starts, texts.offsets)])
 
     def _ids_of(self, distinct: pa.Array) -> Ragged:
-        places = np.array(pc.index_in(distinct, self._chunks.to_binary()).fill_null(-1))
+        # The hash table is built of the batch's chunks, which are far fewer than those remembered.
+        met = pc.index_in(self._chunks.to_binary(), distinct).fill_null(-1).to_numpy()
+        places, known = np.full(len(distinct), -1), np.flatnonzero(met >= 0)
+        places[met[known]] = known
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._chunks) + np.arange(len(unknown))
         new = Ragged.of_bytes(distinct).take(unknown)

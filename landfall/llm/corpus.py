@@ -10,9 +10,14 @@ from landfall.llm.arrays import BATCH_BYTES, bounded_batches
 from landfall.operators.joins import join_lookup, measure_with
 
 ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+VECTORED_READS_SETTING = "parquet.hadoop.vectored.io.enabled"
 
-# Spark ends a batch after the row that passes the limit, so there is room left for that row.
-_SENT_BYTES = BATCH_BYTES * 15 // 16
+# Spark ends a batch after the row that passes the limit, so a megabyte has room left for that row.
+SENT_BYTES = 960 << 10
+
+# Each thread that serves vectored reads keeps a buffer outside the Java heap, which is as large as
+# the largest column chunk that it has read: all the texts of a row group.
+SMALL_BUFFER_SETTINGS = {ARROW_BYTES_SETTING: str(SENT_BYTES), VECTORED_READS_SETTING: "false"}
 
 
 def whole_text() -> Column:
@@ -45,13 +50,15 @@ def shortlist(rows: DataFrame, draw: Column, wanted: int, population: int) -> Da
 
 
 def send_small_batches(spark: SparkSession) -> None:
-    """From now on, have Spark send Python no more text at once than a task works on.
+    """From now on, have Spark read texts in parts, and send Python about a megabyte at once.
 
-    A batch is held several times outside the Java heap, on its way to Python and back. No result
-    depends on its size, and a limit that the session already has stays.
+    A batch is held several times outside the Java heap, on its way to Python and back, and cutting
+    it into words or tokens takes some 25 times its size. No result depends on that size, and a
+    setting that the session already has stays.
     """
-    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
-        spark.conf.set(ARROW_BYTES_SETTING, _SENT_BYTES)
+    for name, value in SMALL_BUFFER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def text_function(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.llm.arrays import Ragged, bounded_batches, ranges
+from landfall.llm.arrays import Ragged, bounded_batches, ranges, release_memory
 from landfall.llm.byte_bpe import load_encoder
 
 OPEN_SEQUENCES = 1024
@@ -129,6 +129,8 @@ def _cut(
     definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encode = load_encoder(definition)
+    # Reading a vocabulary takes more memory than holding it.
+    release_memory()
     for batch in bounded_batches(batches):
         ids = encode(batch["text"]).appended(end_id)
         numbers = ranges(0, -(-ids.lengths // capacity))
@@ -144,6 +146,8 @@ def _cut(
                 "ids": Ragged.of_lengths(ids.values.astype("<u4"), lengths).to_binary(),
             }
         )
+    del encode
+    release_memory()
 
 
 def _place(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from landfall.llm import tagger
 from landfall.llm.arrays import BATCH_BYTES
-from landfall.llm.corpus import ARROW_BYTES_SETTING
+from landfall.llm.corpus import ARROW_BYTES_SETTING, VECTORED_READS_SETTING, send_small_batches
 from landfall.llm.pii import PiiDetector
 
 
@@ -30,6 +30,32 @@ def test_masking_is_sent_no_more_text_at_once_than_it_works_on(spark, configure,
     assert most <= BATCH_BYTES and characters == 3000 * 5000
 
 
+def test_packing_is_sent_at_most_a_megabyte_at_once(spark, configure, monkeypatch):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    def measuring(docs, *_):
+        return docs.select(batch_bytes("text").alias("sent"))
+
+    configure(ARROW_BYTES_SETTING, BATCH_BYTES)
+    spark.conf.unset(ARROW_BYTES_SETTING)
+    monkeypatch.setattr(corpus_pipeline, "pack_documents", measuring)
+    text = F.rpad(F.col("id").cast("string"), 5000, "word ").alias("text")
+    sent = corpus_pipeline.pack_sequences(spark, spark.range(0, 1000, 1, 1).select(text), "")
+    most, rows = sent.agg(F.max("sent"), F.count("*")).first()
+    assert most <= 1 << 20 and rows == 1000
+
+
+def test_texts_are_read_in_parts_unless_the_session_says_otherwise(spark, configure):
+    configure(VECTORED_READS_SETTING, "true")
+    send_small_batches(spark)
+    assert spark.conf.get(VECTORED_READS_SETTING) == "true"
+    spark.conf.unset(VECTORED_READS_SETTING)
+    send_small_batches(spark)
+    assert spark.conf.get(VECTORED_READS_SETTING) == "false"
+
+
 def test_cutting_windows_takes_a_small_multiple_of_the_text(monkeypatch):
     monkeypatch.setattr(tagger, "decode", lambda weights, symbols: ())
     texts = pa.array(["wörd " * 1000] * 500)

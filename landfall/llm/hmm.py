@@ -31,43 +31,54 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, sequences: Ragged) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
         steps, owners = _by_time(sequences)
-        scales = Ragged.of_rows((scale for *_, scale in self._forward(steps)), np.float64)
+        scales = Ragged.of_rows((scale for _, scale in self._forward(steps)), np.float64)
         return np.bincount(owners, np.log10(scales.values), len(sequences))
 
     def expected_counts(self, sequences: Ragged) -> np.ndarray:
         """The expectation step: a row for the starts, then one for each state and each symbol."""
-        steps, _ = _by_time(sequences)
+        steps = _by_time(sequences)[0]
         symbols, states = self.emissions.shape
-        forward = list(self._forward(steps))
-        occupancy = np.empty((states, len(steps.values)), self.emissions.dtype)
+        times = list(pairwise(steps.offsets.tolist()))
+        # The only table with a number per token and state: the backward pass completes it in place.
+        occupancy, scales = np.empty((states, len(steps.values)), self.emissions.dtype), []
+        for (begin, end), (belief, scale) in zip(times, self._forward(steps)):
+            occupancy[:, begin:end] = belief
+            scales.append(scale)
         moves = np.zeros((states, states))
         ahead = np.empty((states, 0), self.emissions.dtype)
-        for begin, end in reversed(list(pairwise(steps.offsets))):
-            (belief, evidence, scale), continuing = forward.pop(), ahead.shape[1]
-            backward = np.ones_like(belief)
-            backward[:, :continuing] = self.transitions @ ahead
+        for begin, end in reversed(times):
+            belief, continuing = occupancy[:, begin:end], ahead.shape[1]
+            backward = np.empty(belief.shape, belief.dtype)
+            np.matmul(self.transitions, ahead, out=backward[:, :continuing])
+            backward[:, continuing:] = 1
             moves += belief[:, :continuing] @ ahead.T
-            np.multiply(belief, backward, out=occupancy[:, begin:end])
-            ahead = backward * evidence / scale
-        emitted = [np.bincount(steps.values, weights, symbols) for weights in occupancy]
-        starts = occupancy[:, : ahead.shape[1]].sum(axis=1)
-        return np.vstack([starts, moves * self.transitions, np.transpose(emitted)])
+            belief *= backward
+            ahead = self._evidence(steps.values[begin:end])
+            ahead *= backward
+            ahead /= scales.pop()
+        counts = np.empty((1 + states + symbols, states), order="F")
+        counts[0] = occupancy[:, : ahead.shape[1]].sum(axis=1)
+        counts[1 : 1 + states] = moves * self.transitions
+        for state, weights in enumerate(occupancy):
+            counts[1 + states :, state] = np.bincount(steps.values, weights, symbols)
+        return counts
 
-    def _forward(self, steps: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """At each time: how likely each state is, the symbol in each state, and the symbol at all.
-
-        The first two are laid out as states by sequences.
-        """
+    def _forward(self, steps: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """At each time: how likely each state is, as states by sequences, and the symbol at all."""
         ones, moves = np.ones_like(self.start), self.transitions.T.copy()
         predicted = self.start[:, None]
         for symbols in steps:
-            evidence = self.emissions.take(symbols, axis=0).T.copy()
-            belief = evidence * predicted[:, : len(symbols)]
+            belief = self._evidence(symbols)
+            belief *= predicted[:, : len(symbols)]
             scale = ones @ belief
             belief /= scale
-            yield belief, evidence, scale
+            yield belief, scale
             predicted = moves @ belief
 
+    def _evidence(self, symbols: np.ndarray) -> np.ndarray:
+        """How likely each of these symbols is in each state, as states by symbols."""
+        return self.emissions.take(symbols, axis=0).T.copy()
+
 
 def _by_time(sequences: Ragged) -> tuple[Ragged, np.ndarray]:
     """Row t holds symbol t of all that are long enough, longest first; and whose each one is."""

@@ -7,26 +7,50 @@ Only the transitions, the states' totals and the frequent words travel to all ta
 
 The counts that all blocks look up and hand back take several times the space of their texts. So the
 blocks take turns, in a few waves, and what a wave has shuffled is removed before the next begins.
+A task holds the counts of one block's words, and reads the block's tokens a portion at a time.
 
 Frequent words are smoothed towards the corpus as a whole. A state's remaining probability is shared
 by all other words, by their add-one counts in that state, which leaves a part for unseen ones.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.llm.arrays import Ragged, bounded_batches, hash_words, ranges, slices_of, split_words
+from landfall.llm.arrays import (
+    Ragged,
+    bounded_batches,
+    hash_words,
+    ranges,
+    release_memory,
+    slices_of,
+    split_words,
+)
+from landfall.llm.corpus import SMALL_BUFFER_SETTINGS
 from landfall.llm.hmm import HiddenMarkovModel
+from landfall.llm.parcels import (
+    PARCEL_FIELDS,
+    WHOLE,
+    Parcel,
+    Work,
+    by_group,
+    in_parcels,
+    joined,
+    opened,
+    packed,
+    refilled,
+)
 from landfall.session import default_setting
 from landfall.storage.workspace import Scratch, materialize
 
@@ -45,23 +69,25 @@ _TRAINING_TOKENS = 512
 _TOKENS_PER_EXPECTATION = 1 << 19
 
 _BLOCK_BYTES, _TEXT_BYTES_PER_BUCKET, _BYTES_PER_LOOKUP = 28 << 20, 12 << 20, 8 << 20
+_BUCKETS_PER_TASK, _ENCODED_BYTES_PER_TASK, _WORDS_AT_ONCE = 8, 8 << 20, 2048
 
 # Blocks that take no more than so many bytes in all go in a single wave.
 _WAVES, _SINGLE_WAVE_BYTES = 4, 24 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Parcels are large rows: the usual batch of the Parquet reader would be a whole file of them.
+_SETTINGS = {
+    **SMALL_BUFFER_SETTINGS,
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 # Each state starts from so many tokens, spread like the corpus; no word is impossible in it.
 _PRIOR_TOKENS = 2000
 
-# A parcel holds a small table: some words of one bucket or, under _WHOLE, what belongs to no word.
-# Under the block _WHOLE are the words of all blocks. `start` is the number of its first row.
-_PARCEL_FIELDS = "block long, bucket long, start long, content binary"
-_WHOLE, _PARCEL_ROWS = -1, 2048
-
 _SCORE_FIELDS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 # Gives a row for each of the wanted words, from the parcels of their bucket.
-Answer = Callable[[pa.ChunkedArray, pa.Table], pa.Table]
+Answer = Callable[[pa.ChunkedArray, list[Parcel]], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -102,7 +128,7 @@ class StateTotals:
         scale = np.divide(rare.sum(), rare, out=np.zeros_like(rare), where=rare > 0)
         weight = np.where(rare > 0, 0, -rare.sum()) + self.vocabulary.weights[-1]
         emissions, start = np.empty((len(words), len(rare)), dtype), 0
-        for some in words.to_batches(_PARCEL_ROWS):
+        for some in words.to_batches(_WORDS_AT_ONCE):
             counts, places = _counts(some), some["place"].to_numpy()
             listed = np.flatnonzero(places < len(self.vocabulary.words))
             emitted = (counts * scale + 1) * ((rare + prior[-1]) / weight)
@@ -137,32 +163,32 @@ class WordModel:
         spark, texts = docs.sparkSession, docs.select("text")
         (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
         tasks = spark.sparkContext.defaultParallelism
-        buckets = max(8 * tasks, (size or 0) // _TEXT_BYTES_PER_BUCKET)
+        buckets = max(_BUCKETS_PER_TASK * tasks, (size or 0) // _TEXT_BYTES_PER_BUCKET)
         with (
-            default_setting(spark, _SHUFFLE_CLEANUP, "true"),
+            _frugal(spark),
             Scratch(spark, "words") as scratch,
             Scratch(spark, "word-counts") as latest,
         ):
             parcels = _numbered(texts, buckets, scratch)
-            spellings = parcels.where(F.col("block") == _WHOLE).drop("wave")
+            spellings = _shelved(parcels, [WHOLE])
             uses = spellings.mapInArrow(_unpack, "word string, uses long")
             vocabulary = _vocabulary(uses, frequent_words)
-            waves, _ = _in_waves(parcels.where(F.col("block") != _WHOLE))
+            waves, _ = _in_waves(parcels, buckets)
             table, answer = spellings, partial(_places_by_number, vocabulary)
             model_for = partial(_initial_model, vocabulary, states)
             for _ in range(iterations):
                 with Scratch(spark, "word-sums") as by_wave:
-                    blocks = (_with_answers(wave, table, answer) for wave in waves)
-                    sums = [by_wave.keep(_expected(vocabulary, model_for, some)) for some in blocks]
+                    expect = partial(_expect, vocabulary, model_for)
+                    expected = (wave.with_answers(table, answer).apply(expect) for wave in waves)
+                    sums = [by_wave.keep(_added([some], buckets)) for some in expected]
                     latest.clear()
-                    table = latest.keep(_added(*sums) if len(sums) > 1 else sums[0])
-                whole = table.where(F.col("bucket") == _WHOLE).toArrow()
-                totals = _counts(_opened(whole)) if len(whole) else np.zeros((states + 3, states))
+                    table = latest.keep(_added(sums, buckets) if len(sums) > 1 else sums[0])
+                whole = [*opened(table.where(F.col("bucket") == WHOLE).toArrow().to_batches())]
+                totals = _counts(joined(whole)) if whole else np.zeros((states + 3, states))
                 learned = StateTotals(vocabulary, totals)
                 answer, model_for = _counts_by_number, learned.model_for
-            counts = table.where(F.col("bucket") != _WHOLE).groupBy("bucket")
-            both = spellings.groupBy("bucket").cogroup(counts)
-            word_counts = materialize(both.applyInArrow(_spell_out, _PARCEL_FIELDS), "words")
+            both = spellings.union(table.where(F.col("bucket") != WHOLE))
+            word_counts = materialize(_by_bucket(both, buckets, _spell_out), "words")
         return cls(word_counts, buckets, learned)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -174,21 +200,52 @@ class WordModel:
         """
         docs, learned = docs.select("doc_id", "text"), self.states
         schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_SCORE_FIELDS)])
-        with (
-            default_setting(docs.sparkSession, _SHUFFLE_CLEANUP, "true"),
-            Scratch(docs.sparkSession, "word-scores") as scratch,
-        ):
-            blocks = docs.mapInArrow(partial(_encode, self.buckets), _PARCEL_FIELDS)
-            waves, asked = _in_waves(scratch.keep(_with_wave(blocks)))
+        with _frugal(docs.sparkSession), Scratch(docs.sparkSession, "word-scores") as scratch:
+            blocks = docs.mapInArrow(partial(_encode, self.buckets), PARCEL_FIELDS)
+            waves, asked = _in_waves(_shelve(blocks, scratch), self.buckets)
             ways = 1 + asked // (len(waves) * self.buckets * _BYTES_PER_LOOKUP)
             answer, scores = partial(_counts_by_spelling, learned), []
             for wave in waves:
-                by_block = _with_answers(wave, self.word_counts, answer, ways)
-                scored = by_block.applyInArrow(lambda rows: _score(learned, rows), schema)
+                answered = wave.with_answers(self.word_counts, answer, ways)
+                scored = answered.apply(partial(_score, learned), schema)
                 scores.append(materialize(scored, "word-scores"))
         return reduce(DataFrame.union, scores)
 
 
+@dataclass(frozen=True)
+class _Wave:
+    """Blocks that take their turn together, in so many `tasks`. `number` tells them apart."""
+
+    words: DataFrame
+    rows: DataFrame
+    buckets: int
+    number: Column
+    tasks: int
+
+    def with_answers(self, table: DataFrame, answer: Answer, ways: int = 1) -> "_Wave":
+        """With what the table says of each block's words, looked up in so many `ways` a bucket."""
+        asked = self.words.withColumn("way", F.pmod(F.hash("block"), F.lit(ways)))
+        known = table.where(F.col("bucket") != WHOLE).withColumn("block", F.lit(WHOLE))
+        answered = by_group(
+            asked.unionByName(known.withColumn("way", F.explode(F.lit([*range(ways)])))),
+            F.col("way") * self.buckets + F.col("bucket"),
+            ways * self.buckets // _BUCKETS_PER_TASK,
+            partial(_look_up, answer),
+        )
+        return replace(self, words=answered)
+
+    def apply(self, work: Work, schema: StructType | str = PARCEL_FIELDS) -> DataFrame:
+        return by_group(self.words.unionByName(self.rows), self.number, self.tasks, work, schema)
+
+
+@contextmanager
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as held:
+        for name, value in _SETTINGS.items():
+            held.enter_context(default_setting(spark, name, value))
+        yield
+
+
 def _vocabulary(counts: DataFrame, size: int) -> Vocabulary:
     """How many words have each count says which are listed, so that no task has to sort them."""
     tokens = distinct = 0
@@ -219,112 +276,68 @@ def _initial_model(vocabulary: Vocabulary, states: int, words: pa.Table) -> Hidd
 def _numbered(texts: DataFrame, buckets: int, scratch: Scratch) -> DataFrame:
     """Each bucket's distinct (word, uses), and blocks that name words by their numbers there."""
     with Scratch(texts.sparkSession, "spelled-words") as spelled:
-        blocks = spelled.keep(texts.mapInArrow(partial(_encode, buckets), _PARCEL_FIELDS))
-        of_words = F.col("bucket") != _WHOLE
-        words = blocks.where(of_words).groupBy("bucket").applyInArrow(_number, _PARCEL_FIELDS)
-        return scratch.keep(_with_wave(words.union(blocks.where(~of_words))))
-
-
-def _with_wave(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("wave", F.pmod(F.shiftright("block", 32) + F.col("block"), _WAVES))
-
-
-def _in_waves(blocks: DataFrame) -> tuple[list[DataFrame], int]:
-    """The blocks of each wave, and the bytes of the words that all of them ask for."""
-    size = F.length("content")
-    total, asked = blocks.agg(F.sum(size), F.sum(F.when(F.col("bucket") != _WHOLE, size))).first()
-    waves = [blocks]
-    if (total or 0) > _SINGLE_WAVE_BYTES:
-        waves = [blocks.where(F.col("wave") == wave) for wave in range(_WAVES)]
-    return [wave.drop("wave") for wave in waves], asked or 0
-
-
-def _with_answers(
-    blocks: DataFrame, table: DataFrame, answer: Answer, ways: int = 1
-) -> GroupedData:
-    """Each block with what the table says of its words, looked up in so many `ways` per bucket."""
-    of_words = F.col("bucket") != _WHOLE
-    asked = blocks.where(of_words).withColumn("way", F.pmod(F.hash("block"), F.lit(ways)))
-    known = table.where(of_words).withColumn("way", F.explode(F.lit([*range(ways)])))
-    # Both sides may stem from one stored table, and are told apart by naming the columns anew.
-    answered = (
-        asked.groupBy("bucket", "way")
-        .cogroup(known.toDF(*known.columns).groupBy("bucket", "way"))
-        .applyInArrow(lambda wanted, stored: _look_up(answer, wanted, stored), _PARCEL_FIELDS)
-    )
-    return answered.unionByName(blocks.where(~of_words)).groupBy("block")
-
-
-def _expected(
-    vocabulary: Vocabulary, model_for: Callable[[pa.Table], HiddenMarkovModel], blocks: GroupedData
-) -> DataFrame:
-    counted = blocks.applyInArrow(lambda rows: _expect(vocabulary, model_for, rows), _PARCEL_FIELDS)
-    return _added(counted)
+        blocks = spelled.keep(texts.mapInArrow(partial(_encode, buckets), PARCEL_FIELDS))
+        of_words = F.col("bucket") != WHOLE
+        words = _by_bucket(blocks.where(of_words), buckets, _number)
+        return _shelve(words.union(blocks.where(~of_words)), scratch)
 
 
-def _added(*counts: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, counts).groupBy("bucket").applyInArrow(_add_up, _PARCEL_FIELDS)
+def _shelve(parcels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store parcels with a `shelf`: one for each wave's words, then one for each wave's rows."""
+    wave = F.pmod(F.shiftright("block", 32) + F.col("block"), _WAVES)
+    shelf = F.when(F.col("block") == WHOLE, WHOLE).when(F.col("bucket") == WHOLE, _WAVES + wave)
+    return scratch.keep_partitioned(parcels.withColumn("shelf", shelf.otherwise(wave)), "shelf")
 
 
-def _packed(rows: pa.Table, compression: str | None = None) -> bytes:
-    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
-    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), rows.schema, options=options) as stream:
-        stream.write_table(rows)
-    return sink.getvalue().to_pybytes()
+def _shelved(parcels: DataFrame, shelves: list[int]) -> DataFrame:
+    return parcels.where(F.col("shelf").isin(shelves)).drop("shelf")
 
 
-def _parcels(block: int, bucket: int, rows: pa.Table, compression: str | None = None) -> pa.Table:
-    starts = np.arange(0, len(rows), _PARCEL_ROWS, dtype=np.int64)
-    contents = [_packed(rows.slice(start, _PARCEL_ROWS), compression) for start in starts]
-    keys = (np.full(len(contents), key, np.int64) for key in (block, bucket))
-    columns = [*keys, starts, pa.array(contents, pa.binary())]
-    return pa.table(columns, ["block", "bucket", "start", "content"])
+def _in_waves(parcels: DataFrame, buckets: int) -> tuple[list[_Wave], int]:
+    """The waves, and the bytes of the words that all of them ask for."""
+    size, partition = F.length("content"), F.shiftright("block", 32)
+    sizes = F.sum(size), F.sum(F.when(F.col("bucket") != WHOLE, size)), F.max(partition)
+    measured = parcels.where(F.col("shelf") != WHOLE).agg(*sizes).first()
+    total, asked, last = (value or 0 for value in measured)
+    turns = [[wave] for wave in range(_WAVES)] if total > _SINGLE_WAVE_BYTES else [[*range(_WAVES)]]
+    # The n-th blocks of partitions that follow each other are in waves that follow each other.
+    number = F.col("block") % (1 << 32) * (last // len(turns) + 1) + F.floor(partition / len(turns))
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, last // len(turns) + 1), total // (len(turns) * _ENCODED_BYTES_PER_TASK))
+    waves = []
+    for turn in turns:
+        rows = _shelved(parcels, [_WAVES + wave for wave in turn])
+        waves.append(_Wave(_shelved(parcels, turn), rows, buckets, number, tasks))
+    return waves, asked
 
 
-def _refilled(parcels: pa.Table, lengths: list[int], rows: pa.Table) -> pa.Table:
-    """The same parcels, each with so many of the rows in the place of its content."""
-    ends = np.cumsum(lengths)
-    contents = [_packed(rows.slice(end - length, length)) for end, length in zip(ends, lengths)]
-    keys = parcels.select(["block", "bucket", "start"]).combine_chunks()
-    return keys.append_column("content", pa.array(contents, pa.binary()))
+def _by_bucket(parcels: DataFrame, buckets: int, work: Work) -> DataFrame:
+    return by_group(parcels, F.col("bucket"), buckets // _BUCKETS_PER_TASK, work)
 
 
-def _by_bucket(block: int, buckets: np.ndarray, words: pa.Table) -> Iterator[pa.Table]:
-    """Parcels of words that are in the order of their buckets."""
-    for bucket, start, length in zip(*np.unique(buckets, return_index=True, return_counts=True)):
-        yield _parcels(block, bucket, words.slice(start, length))
+def _added(counts: list[DataFrame], buckets: int) -> DataFrame:
+    # The sums of all waves are about twice as large as what the blocks of one hand back.
+    tasks = min(len(counts), 2) * buckets // _BUCKETS_PER_TASK
+    return by_group(reduce(DataFrame.union, counts), F.col("bucket"), tasks, _add_up)
 
 
-def _contents(parcels: pa.Table | pa.RecordBatch) -> list[pa.Table]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    streams = (pa.ipc.open_stream(c.as_buffer(), options=options) for c in parcels["content"])
-    return [stream.read_all() for stream in streams]
-
-
-def _in_order(parcels: pa.Table) -> tuple[list[pa.Table], np.ndarray]:
-    """The contents by bucket, block and start, and the bucket of each."""
-    keys = [parcels[name].to_numpy() for name in ("start", "block", "bucket")]
-    contents, order = _contents(parcels), np.lexsort(keys)
-    return [contents[row] for row in order], keys[-1][order]
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in opened(batches):
+        yield from parcel.rows.to_batches()
 
 
-def _opened(parcels: pa.Table) -> pa.Table:
-    return pa.concat_tables(_in_order(parcels)[0])
+def _block_of(parcels: Iterator[Parcel]) -> tuple[list[Parcel], Iterator[Parcel]]:
+    """A block's words, and its rows, as yet unread, whose `tokens` are numbers in these words."""
+    parts = groupby(parcels, lambda parcel: parcel.bucket == WHOLE)
+    return list(next(parts)[1]), next(parts)[1]
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in _contents(batch):
-            yield from rows.to_batches()
-
-
-def _block_of(parcels: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
-    """A block's rows with `tokens` as numbers, the words these stand for, and their buckets."""
-    contents, buckets = _in_order(parcels)
-    whole = np.count_nonzero(buckets == _WHOLE)
-    rows, words = contents[:whole], contents[whole:]
-    homes = np.repeat(buckets[whole:], [*map(len, words)])
-    return pa.concat_tables(rows), pa.concat_tables(words), homes
+def _bucket_of(parcels: Iterator[Parcel]) -> tuple[list[Parcel], list[Parcel]]:
+    """A bucket's parcels under the block WHOLE, and its others."""
+    shared, others = [], []
+    for parcel in parcels:
+        (shared if parcel.block == WHOLE else others).append(parcel)
+    return shared, others
 
 
 def _counts(words: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -351,66 +364,75 @@ def _encode(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         pieces.append((others, *_tokens(batch["text"])))
         size += batch.nbytes
         if size >= _BLOCK_BYTES:
-            yield from _block(block, buckets, pieces).to_batches()
+            yield from packed(_block(block, buckets, pieces))
             block, pieces, size = block + 1, [], 0
     if pieces:
-        yield from _block(block, buckets, pieces).to_batches()
+        yield from packed(_block(block, buckets, pieces))
+    del pieces
+    release_memory()
 
 
-def _block(block: int, buckets: int, pieces: list[tuple[dict, Ragged, pa.Array]]) -> pa.Table:
+def _block(
+    block: int, buckets: int, pieces: list[tuple[dict, Ragged, pa.Array]]
+) -> Iterator[Parcel]:
     """The parcels for pieces (other columns, tokens, words), which come to share their words."""
     shared = pa.concat_arrays([words for *_, words in pieces]).dictionary_encode()
+    release_memory()
     homes = (hash_words(shared.dictionary) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(homes, kind="stable")
     numbers = np.empty(len(order), np.int32)
     numbers[order] = np.arange(len(order))
-    numbers, uses, rows = numbers[shared.indices.to_numpy()], np.zeros(len(order), np.int32), []
+    numbers, uses, done = numbers[shared.indices.to_numpy()], np.zeros(len(order), np.int32), 0
     for others, tokens, words in pieces:
         own, numbers = np.split(numbers, [len(words)])
         uses[own] += np.bincount(tokens.values)
-        rows.append(pa.table({**others, "tokens": tokens.holding(own[tokens.values]).to_lists()}))
+        rows = pa.table({**others, "tokens": tokens.holding(own[tokens.values]).to_lists()})
+        yield Parcel(block, WHOLE, done, rows)
+        done += len(rows)
     words = pa.table({"word": shared.dictionary.take(order), "uses": uses})
-    whole = _parcels(block, _WHOLE, pa.concat_tables(rows), "zstd")
-    return pa.concat_tables([whole, *_by_bucket(block, homes[order], words)])
+    runs = np.unique(homes[order], return_index=True, return_counts=True)
+    for bucket, start, length in zip(*runs):
+        yield from in_parcels(block, int(bucket), words.slice(start, length))
 
 
-def _number(parcels: pa.Table) -> pa.Table:
+def _number(parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
     """A bucket's distinct (word, uses), and its parcels with each word as its number in these."""
-    parcels = parcels.sort_by([("block", "ascending"), ("start", "ascending")])
-    parts = _contents(parcels)
-    rows = pa.concat_tables(parts)
+    parcels = list(parcels)
+    rows = joined(parcels)
     words = rows["word"].combine_chunks().dictionary_encode()
     uses = np.bincount(words.indices.to_numpy(), rows["uses"].to_numpy()).astype(np.int64)
     distinct = pa.table({"word": words.dictionary, "uses": uses})
-    numbered = _refilled(parcels, [*map(len, parts)], pa.table({"word": words.indices}))
-    spellings = _parcels(_WHOLE, parcels["bucket"][0].as_py(), distinct)
-    return pa.concat_tables([spellings, numbered.cast(spellings.schema)])
+    numbered = refilled(parcels, pa.table({"word": words.indices}))
+    return packed([*in_parcels(WHOLE, parcels[0].bucket, distinct), *numbered])
 
 
-def _look_up(answer: Answer, wanted: pa.Table, stored: pa.Table) -> pa.Table:
-    if not len(wanted):
-        return _parcels(0, 0, wanted)
-    parts = _contents(wanted)
-    return _refilled(wanted, [*map(len, parts)], answer(pa.concat_tables(parts)["word"], stored))
+def _look_up(answer: Answer, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    stored, wanted = _bucket_of(parcels)
+    if wanted:
+        yield from packed(refilled(wanted, answer(joined(wanted)["word"], stored)))
 
 
-def _places_by_number(vocabulary: Vocabulary, words: pa.ChunkedArray, stored: pa.Table) -> pa.Table:
-    places = vocabulary.places(_opened(stored)["word"])
+def _places_by_number(
+    vocabulary: Vocabulary, words: pa.ChunkedArray, stored: list[Parcel]
+) -> pa.Table:
+    places = vocabulary.places(joined(stored)["word"])
     return pa.table({"word": words, "place": places[words.to_numpy()]})
 
 
-def _counts_by_number(words: pa.ChunkedArray, stored: pa.Table) -> pa.Table:
-    known, numbers = _opened(stored), words.to_numpy()
+def _counts_by_number(words: pa.ChunkedArray, stored: list[Parcel]) -> pa.Table:
+    known, numbers = joined(stored), words.to_numpy()
     places, counts = known["place"].to_numpy()[numbers], _counts(known).take(numbers, axis=0)
     return pa.table({"word": numbers, "place": places, "counts": _as_lists(counts)})
 
 
-def _counts_by_spelling(learned: StateTotals, words: pa.ChunkedArray, stored: pa.Table) -> pa.Table:
+def _counts_by_spelling(
+    learned: StateTotals, words: pa.ChunkedArray, stored: list[Parcel]
+) -> pa.Table:
     """`uses` and `counts` are 0 for unseen words."""
     uses = np.zeros(len(words), np.int64)
     counts = np.zeros((len(words), learned.totals.shape[1]), np.float32)
-    if len(stored):
-        known = _opened(stored)
+    if stored:
+        known = joined(stored)
         numbers = pc.index_in(words, known["word"]).fill_null(-1).to_numpy()
         seen = numbers >= 0
         uses[seen] = known["uses"].to_numpy()[numbers[seen]]
@@ -420,39 +442,56 @@ def _counts_by_spelling(learned: StateTotals, words: pa.ChunkedArray, stored: pa
 
 
 def _expect(
-    vocabulary: Vocabulary, model_for: Callable[[pa.Table], HiddenMarkovModel], parcels: pa.Table
-) -> pa.Table:
+    vocabulary: Vocabulary,
+    model_for: Callable[[pa.Table], HiddenMarkovModel],
+    parcels: Iterator[Parcel],
+) -> Iterator[pa.RecordBatch]:
     """A block's expected counts: those of its words, and the lines of `StateTotals`."""
-    rows, words, buckets = _block_of(parcels)
+    asked, rows = _block_of(parcels)
+    words = joined(asked)
+    model = model_for(words)
+    # Copies, since the columns would hold on to the counts that they came with.
+    words = pa.table({name: pa.concat_arrays(words[name].chunks) for name in ("word", "place")})
+    asked = list(refilled(asked, words))
+    release_memory()
     frequent = words["place"].to_numpy() < len(vocabulary.words)
-    totals, emitted = _expected_counts(model_for(words), rows, frequent)
+    totals, emitted = _expected_counts(model, map(_sequences, rows), frequent)
     lines = np.arange(len(totals))
     whole = pa.table({"word": lines, "place": lines, "counts": _as_lists(totals)})
-    counted = words.select(["word", "place"]).append_column("counts", _as_lists(emitted))
-    block = parcels["block"][0].as_py()
-    return pa.concat_tables([_parcels(block, _WHOLE, whole), *_by_bucket(block, buckets, counted)])
+    counted = refilled(asked, words.append_column("counts", _as_lists(emitted)))
+    return packed([Parcel(asked[0].block, WHOLE, 0, whole), *counted])
 
 
-def _expected_counts(
-    model: HiddenMarkovModel, rows: pa.Table, frequent: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    states = len(model.start)
-    totals, emitted = np.zeros((states + 3, states)), np.zeros_like(model.emissions)
-    tokens = Ragged.of_lists(rows["tokens"].combine_chunks())
+def _sequences(parcel: Parcel) -> Ragged:
+    """The tokens of some rows, with the longer texts cut for training."""
+    tokens = Ragged.of_lists(parcel.rows["tokens"].combine_chunks())
     parts = ranges(0, -(-tokens.lengths // _TRAINING_TOKENS))
     starts = tokens.offsets[parts.owners()] + parts.values * _TRAINING_TOKENS
-    pieces = Ragged(tokens.values, np.append(starts, len(tokens.values)))
-    for used, narrowed, sequences in _portions(model, pieces):
-        moves, counts = np.split(narrowed.expected_counts(sequences), [1 + states])
-        totals += np.vstack([moves, frequent[used] @ counts, ~frequent[used] @ counts])
-        emitted[used] = emitted.take(used, axis=0) + counts.astype(emitted.dtype, order="C")
-    return totals, emitted
+    return Ragged(tokens.values, np.append(starts, len(tokens.values)))
+
+
+def _expected_counts(
+    model: HiddenMarkovModel, parts: Iterable[Ragged], frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    emitted = np.zeros_like(model.emissions)
+
+    def add(sequences: Ragged) -> np.ndarray:
+        used, sequences = _renumbered(sequences, len(emitted))
+        narrowed = replace(model, emissions=model.emissions.take(used, axis=0))
+        moves, counts = np.split(narrowed.expected_counts(sequences), [1 + len(model.start)])
+        sums = counts.astype(emitted.dtype, order="C")
+        sums += emitted.take(used, axis=0)
+        emitted[used] = sums
+        return np.vstack([moves, frequent[used] @ counts, ~frequent[used] @ counts])
 
+    return sum(map(add, _portions(parts))), emitted
 
-def _add_up(parcels: pa.Table) -> pa.Table:
+
+def _add_up(parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
     """The sums for each word of a bucket, taken in the order of the blocks, under the first one."""
-    rows = _opened(parcels)
-    batches = rows.to_batches()
+    parcels = list(parcels)
+    rows = joined(parcels)
+    batches = rows.to_batches(_WORDS_AT_ONCE)
     size, first = pc.max(rows["word"]).as_py() + 1, _counts(batches[0])
     sums, places = np.zeros((size, first.shape[1])), np.full(size, -1, np.int32)
     for batch in batches:
@@ -460,48 +499,63 @@ def _add_up(parcels: pa.Table) -> pa.Table:
         sums[numbers] = sums.take(numbers, axis=0) + _counts(batch)
         places[numbers] = batch["place"].to_numpy()
     met = np.flatnonzero(places >= 0).astype(np.int32)
-    counts = _as_lists(sums.take(met, axis=0).astype(first.dtype))
+    counts = _as_lists(sums.astype(first.dtype).take(met, axis=0))
     added = pa.table({"word": met, "place": places[met], "counts": counts})
-    return _parcels(pc.min(parcels["block"]).as_py(), parcels["bucket"][0].as_py(), added)
-
-
-def _spell_out(spellings: pa.Table, counts: pa.Table) -> pa.Table:
-    words = _opened(spellings).append_column("counts", _opened(counts)["counts"])
-    return _parcels(_WHOLE, spellings["bucket"][0].as_py(), words)
-
-
-def _portions(
-    model: HiddenMarkovModel, sequences: Ragged
-) -> Iterator[tuple[np.ndarray, HiddenMarkovModel, Ragged]]:
-    """Some sequences at a time: the symbols they use, and the model and them in just these."""
-    for some in slices_of(sequences.lengths, _TOKENS_PER_EXPECTATION):
-        offsets = sequences.offsets[some.start : some.stop + 1]
-        symbols = sequences.values[offsets[0] : offsets[-1]]
-        numbers = np.zeros(len(model.emissions), np.int32)
-        numbers[symbols] = 1
-        used = np.flatnonzero(numbers > 0)
-        numbers[used] = np.arange(len(used))
-        narrowed = replace(model, emissions=model.emissions.take(used, axis=0))
-        yield used, narrowed, Ragged(numbers[symbols], offsets - offsets[0])
-
-
-def _score(learned: StateTotals, parcels: pa.Table) -> pa.Table:
-    rows, words, _ = _block_of(parcels)
-    model, vocabulary = learned.model_for(words, np.float64), learned.vocabulary
-    tokens, uses = Ragged.of_lists(rows["tokens"].combine_chunks()), words["uses"].to_numpy()
-    chances = np.log10((uses + 1) / vocabulary.weights.sum())
-    known, base_scores, scores = [], [], []
-    for used, narrowed, texts in _portions(model, tokens):
-        known.append(texts.where((uses[used] > 0)[texts.values]).lengths)
-        base_scores.append(texts.holding(chances[used][texts.values]).sums())
-        scores.append(narrowed.log10_likelihoods(texts))
+    return packed(in_parcels(parcels[0].block, parcels[0].bucket, added))
+
+
+def _spell_out(parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    spellings, counts = _bucket_of(parcels)
+    words = joined(spellings).append_column("counts", joined(counts)["counts"])
+    return packed(in_parcels(WHOLE, spellings[0].bucket, words))
+
+
+def _portions(parts: Iterable[Ragged]) -> Iterator[Ragged]:
+    """The sequences of all parts, in runs of as many as an expectation step takes."""
+    waiting = Ragged.of_rows([], np.int32)
+    for part in parts:
+        both = waiting.followed_by(part)
+        for some in slices_of(both.lengths, _TOKENS_PER_EXPECTATION):
+            offsets = both.offsets[some.start : some.stop + 1]
+            waiting = Ragged(both.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+            if some.stop < len(both):
+                yield waiting
+    yield waiting
+
+
+def _renumbered(sequences: Ragged, symbols: int) -> tuple[np.ndarray, Ragged]:
+    """Which of so many symbols the sequences use, and the sequences in just these."""
+    numbers = np.zeros(symbols, np.int32)
+    numbers[sequences.values] = 1
+    used = np.flatnonzero(numbers > 0)
+    numbers[used] = np.arange(len(used))
+    return used, sequences.holding(numbers[sequences.values])
+
+
+def _score(learned: StateTotals, parcels: Iterator[Parcel]) -> list[pa.RecordBatch]:
+    words, rows = _block_of(parcels)
+    words = joined(words).combine_chunks()
+    release_memory()
+    rows = joined(rows).combine_chunks()
+    release_memory()
+    tokens, uses = Ragged.of_lists(rows["tokens"].chunk(0)), words["uses"].to_numpy()
+    chances = np.log10((uses + 1) / learned.vocabulary.weights.sum())
+    known, (base_scores, scores) = np.empty(len(rows), np.int64), np.empty((2, len(rows)))
+    # Texts go in lockstep, so those of similar lengths take the fewest steps together.
+    by_length = np.argsort(tokens.lengths, kind="stable")
+    for run in slices_of(tokens.lengths[by_length], _TOKENS_PER_EXPECTATION):
+        some = by_length[run]
+        used, texts = _renumbered(tokens.take(some), len(words))
+        known[some] = texts.where((uses[used] > 0)[texts.values]).lengths
+        base_scores[some] = texts.holding(chances[used][texts.values]).sums()
+        scores[some] = learned.model_for(words.take(used), np.float64).log10_likelihoods(texts)
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_tokens": tokens.lengths,
-            "n_known": np.concatenate(known),
-            "train_tokens": np.full(len(rows), vocabulary.tokens, np.int64),
-            "base_score": np.concatenate(base_scores),
-            "score": np.concatenate(scores),
+            "n_known": known,
+            "train_tokens": np.full(len(rows), learned.vocabulary.tokens, np.int64),
+            "base_score": base_scores,
+            "score": scores,
         }
-    )
+    ).to_batches()

@@ -96,6 +96,12 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         return store(rows, files.child(self._folder, uuid.uuid4().hex))
 
+    def keep_partitioned(self, rows: DataFrame, column: str) -> DataFrame:
+        """`keep`, in a folder for each value of a column, so that a filter on it skips files."""
+        location = files.child(self._folder, uuid.uuid4().hex)
+        write_partitioned(rows, location, column)
+        return self._spark.read.schema(rows.schema).parquet(files.escape_glob(location))
+
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         kept = self.keep(rows)
         return kept, kept.count()

@@ -1,7 +1,9 @@
 import math
 import re
-from collections import Counter
+import tracemalloc
+from collections import Counter, defaultdict
 from itertools import pairwise, product
+from operator import length_hint
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +12,11 @@ import pytest
 from landfall.llm import word_model
 from landfall.llm.arrays import Ragged
 from landfall.llm.hmm import HiddenMarkovModel
+from landfall.llm.parcels import PARCEL_FIELDS, WHOLE
 from landfall.llm.word_model import WordModel
 from landfall.storage.workspace import Scratch
 from tests.llm.documents import ODD_ROWS, documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 STATES, SYMBOLS = 3, 4
 SEQUENCES = [[2], [0, 3, 3, 1, 2], [1, 0], [3, 3]]
@@ -55,6 +58,42 @@ def test_every_iteration_raises_the_likelihood(chain):
     assert all(np.diff(totals) > 0)
 
 
+def test_expectation_step_holds_one_number_per_token_and_state():
+    draw, states = np.random.default_rng(4), 16
+    chain = HiddenMarkovModel.of_counts(draw.random((1 + states + 100, states), np.float32))
+    sequences = Ragged.of_rows(draw.integers(100, size=(500, 200)), np.int32)
+    tracemalloc.start()
+    try:
+        chain.expected_counts(sequences)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.6 * len(sequences.values) * states * chain.emissions.itemsize
+
+
+def test_training_reads_no_more_tokens_than_the_next_portion_needs(monkeypatch):
+    monkeypatch.setattr(word_model, "_TOKENS_PER_EXPECTATION", 6)
+    parts = iter([Ragged.of_rows([sequence], np.int32) for sequence in SEQUENCES * 2])
+    portions = ([row.tolist() for row in portion] for portion in word_model._portions(parts))
+    assert next(portions) == SEQUENCES[:2] and length_hint(parts) == 5
+    assert list(portions) == [[*SEQUENCES[2:], SEQUENCES[0]], [SEQUENCES[1]], SEQUENCES[2:]]
+
+
+@pytest.mark.parametrize("single_wave_bytes, expected_waves", [(0, 4), (1000, 1)])
+def test_each_block_is_one_group_of_one_wave(spark, monkeypatch, single_wave_bytes, expected_waves):
+    monkeypatch.setattr(word_model, "_SINGLE_WAVE_BYTES", single_wave_bytes)
+    blocks = [(partition << 32) + nth for partition in range(9) for nth in range(5)]
+    parcels = [(block, bucket, 0, b"x") for block in blocks for bucket in (WHOLE, 3)]
+    with Scratch(spark, "blocks") as scratch:
+        stored = word_model._shelve(frame(spark, PARCEL_FIELDS, parcels), scratch)
+        waves, groups = word_model._in_waves(stored, 8)[0], defaultdict(list)
+        for turn, wave in enumerate(waves):
+            for number, block in rows_of(wave.words.union(wave.rows).select(wave.number, "block")):
+                groups[turn, number].append(block)
+    assert len(waves) == expected_waves
+    assert sorted(groups.values()) == [[block, block] for block in blocks]
+
+
 def test_counts_and_base_scores_of_odd_documents_with_rare_words(odd_docs):
     model = WordModel.fit(odd_docs.where("doc_id < 8"), states=2, iterations=2, frequent_words=2)
     counts = Counter(t for doc_id, text in ODD_ROWS if doc_id and doc_id < 8 for t in tokens(text))
@@ -130,6 +169,14 @@ def test_waves_and_blocks_change_no_score(spark, monkeypatch):
     assert scores() == pytest.approx(at_once, rel=1e-6)
 
 
+def test_looking_up_a_bucket_in_several_ways_changes_no_score(spark, monkeypatch):
+    docs = random_texts(spark)
+    model = WordModel.fit(docs.where("doc_id % 7 > 0"), 3, iterations=1, frequent_words=20)
+    in_one_way = rows_of(model.score(docs))
+    monkeypatch.setattr(word_model, "_BYTES_PER_LOOKUP", 1500)
+    assert_same_rows(model.score(docs), in_one_way)
+
+
 def test_empty_table(no_docs, odd_docs):
     untaught = WordModel.fit(no_docs, iterations=1)
     scores = untaught.score(odd_docs).select("n_known", "train_tokens", "base_score", "score")

Language-model scoring: shuffle only the counts that change

Symptom: text_likelihoods shuffled many times the size of its input.
Evidence: Every wave shuffled the whole word table again, every iteration the unchanged tokens and word lists, and the waves' sums were shuffled once more to be added.
Fix: Store those tables bucketed for the tasks that read them, so that an iteration moves only each block's counts, there and back. The session must be allowed to create external tables.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1250 -> 1327 s, shuffle 20.43 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 14.17 -> 14.63 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9191 -> 9623 s, shuffle 158.70 -> 110.09 GB, spill 0.00 -> 0.00 GB, read 95.39 -> 99.59 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 714 -> 831 s, shuffle 7.36 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.73 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,22 +1,28 @@
 """Large tables that travel through Spark as many small ones, which tasks open one at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.llm.arrays import release_memory
 from landfall.llm.corpus import SENT_BYTES
+from landfall.storage.workspace import store_bucketed
 
 PARCEL_FIELDS = "block long, bucket long, start long, content binary"
 WHOLE, PARCEL_ROWS = -1, 6144
 
+_COLUMNS = ["block", "bucket", "start", "content"]
+_KEYS_TRIED_PER_TASK = 32
+
 
 class Parcel(NamedTuple):
     """A small table: some words of one bucket or, under WHOLE, what belongs to no word.
@@ -33,23 +39,58 @@ class Parcel(NamedTuple):
 Work = Callable[[Iterator[Parcel]], Iterable[pa.RecordBatch]]
 
 
-def by_group(
-    parcels: DataFrame,
-    group: Column,
-    tasks: int,
-    work: Work,
-    schema: StructType | str = PARCEL_FIELDS,
-) -> DataFrame:
-    """What `work` makes of each group's parcels. Groups are numbers, dealt to the tasks in turn.
+@dataclass(frozen=True)
+class Tasks:
+    """The tasks to which groups of parcels are dealt in turn. Groups are numbers.
 
-    A group's parcels come by bucket, block and start, with the bucket WHOLE last.
+    Parcels that are `stored` are read by the task that they would be `sent` to, so they meet the
+    others of their group without a shuffle. Spark places both by the hash of a key. `keys` has one
+    for each task, since hashing the groups themselves would give some tasks several shares.
     """
-    return (
-        parcels.withColumn("group", group)
-        .repartitionById(tasks, F.pmod("group", F.lit(tasks)).cast("int"))
-        .sortWithinPartitions("group", F.col("bucket") == WHOLE, "bucket", "block", "start")
-        .mapInArrow(partial(_in_turn, work), schema)
-    )
+
+    keys: list[int]
+
+    @classmethod
+    def of(cls, spark: SparkSession, count: int) -> "Tasks":
+        # Spark shuffles to a single task without hashing, which would not match the stored parcels.
+        count = max(count, 2)
+        tried = spark.range(0, _KEYS_TRIED_PER_TASK * count, numPartitions=1)
+        firsts = tried.groupBy(F.pmod(F.hash("id"), F.lit(count))).agg(F.min("id"))
+        return cls([key for _, key in sorted(firsts.collect())])
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def stored(self, parcels: DataFrame, group: Column, location: str) -> DataFrame:
+        return store_bucketed(self._addressed(parcels, group), location, "key", len(self))
+
+    def sent(self, parcels: DataFrame, group: Column) -> DataFrame:
+        return self._addressed(parcels, group).repartition(len(self), "key")
+
+    def by_group(
+        self, dealt: list[DataFrame], work: Work, schema: StructType | str = PARCEL_FIELDS
+    ) -> DataFrame:
+        """What `work` makes of each group's parcels, from tables that are `stored` or `sent`.
+
+        A group's parcels come by bucket, block and start, with the bucket WHOLE last.
+        """
+
+        def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _in_turn(work, batches)
+
+        # Spark 4.1 needs each key renamed. A union misses the buckets of a column that is qualified
+        # by its table, and a union of bare scans promises to keep them together but does not.
+        tables = (table.withColumnRenamed("key", "task") for table in dealt)
+        # Spark leaves out this shuffle where it sees that all tables are dealt alike.
+        together = reduce(DataFrame.unionByName, tables).repartition(len(self), "task")
+        order = "task", "group", F.col("bucket") == WHOLE, "bucket", "block", "start"
+        return together.sortWithinPartitions(*order).groupBy("task").applyInArrow(in_turn, schema)
+
+    def _addressed(self, parcels: DataFrame, group: Column) -> DataFrame:
+        # A list would take a call to the JVM for each of its keys.
+        keys = F.split(F.lit(",".join(map(str, self.keys))), ",").cast("array<long>")
+        key = keys[F.pmod(group, F.lit(len(self)))]
+        return parcels.select(*_COLUMNS, group.alias("group"), key.alias("key"))
 
 
 def _in_turn(work: Work, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +132,7 @@ def _content(rows: pa.Table, compression: str | None) -> bytes:
 def _batch(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
     *keys, contents = zip(*rows)
     columns = [*(pa.array(key, pa.int64()) for key in keys), pa.array(contents, pa.binary())]
-    return pa.record_batch(columns, ["block", "bucket", "start", "content"])
+    return pa.record_batch(columns, _COLUMNS)
 
 
 def in_parcels(block: int, bucket: int, rows: pa.Table) -> Iterator[Parcel]:

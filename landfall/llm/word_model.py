@@ -7,7 +7,9 @@ Only the transitions, the states' totals and the frequent words travel to all ta
 
 The counts that all blocks look up and hand back take several times the space of their texts. So the
 blocks take turns, in a few waves, and what a wave has shuffled is removed before the next begins.
-A task holds the counts of one block's words, and reads the block's tokens a portion at a time.
+Nothing else is shuffled in an iteration: the tokens, the lists of each block's words and the table
+are stored for the tasks that read them. A task holds the counts of one block's words, and reads the
+block's tokens a portion at a time.
 
 Frequent words are smoothed towards the corpus as a whole. A state's remaining probability is shared
 by all other words, by their add-one counts in that state, which leaves a part for unseen ones.
@@ -43,8 +45,8 @@ from landfall.llm.parcels import (
     PARCEL_FIELDS,
     WHOLE,
     Parcel,
+    Tasks,
     Work,
-    by_group,
     in_parcels,
     joined,
     opened,
@@ -52,7 +54,7 @@ from landfall.llm.parcels import (
     refilled,
 )
 from landfall.session import default_setting
-from landfall.storage.workspace import Scratch, materialize
+from landfall.storage.workspace import Scratch, materialize, new_location
 
 # No word is empty, so the empty string can be the end token.
 END = ""
@@ -69,7 +71,10 @@ _TRAINING_TOKENS = 512
 _TOKENS_PER_EXPECTATION = 1 << 19
 
 _BLOCK_BYTES, _TEXT_BYTES_PER_BUCKET, _BYTES_PER_LOOKUP = 28 << 20, 12 << 20, 8 << 20
-_BUCKETS_PER_TASK, _ENCODED_BYTES_PER_TASK, _WORDS_AT_ONCE = 8, 8 << 20, 2048
+_BUCKETS_PER_CORE, _ENCODED_BYTES_PER_TASK, _WORDS_AT_ONCE = 8, 8 << 20, 2048
+
+# A task has the same buckets in every step, and holds most when it adds up the sums of all waves.
+_BUCKETS_PER_TASK = 4
 
 # Blocks that take no more than so many bytes in all go in a single wave.
 _WAVES, _SINGLE_WAVE_BYTES = 4, 24 << 20
@@ -140,11 +145,15 @@ class StateTotals:
 
 @dataclass(frozen=True)
 class WordModel:
-    """`word_counts` has parcels of (word, uses, counts by state), in so many `buckets`."""
+    """`word_counts` has parcels of (word, uses, counts by state), in so many `buckets`.
+
+    They are stored for the tasks that do the `lookups`.
+    """
 
     word_counts: DataFrame
     buckets: int
     states: StateTotals
+    lookups: Tasks
 
     @classmethod
     def fit(
@@ -162,34 +171,35 @@ class WordModel:
             raise ValueError("Training takes at least one iteration")
         spark, texts = docs.sparkSession, docs.select("text")
         (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-        tasks = spark.sparkContext.defaultParallelism
-        buckets = max(_BUCKETS_PER_TASK * tasks, (size or 0) // _TEXT_BYTES_PER_BUCKET)
+        cores = spark.sparkContext.defaultParallelism
+        buckets = max(_BUCKETS_PER_CORE * cores, (size or 0) // _TEXT_BYTES_PER_BUCKET)
+        lookups = Tasks.of(spark, buckets // _BUCKETS_PER_TASK)
         with (
             _frugal(spark),
             Scratch(spark, "words") as scratch,
             Scratch(spark, "word-counts") as latest,
         ):
-            parcels = _numbered(texts, buckets, scratch)
-            spellings = _shelved(parcels, [WHOLE])
+            spellings, waves = _laid_out(texts, buckets, lookups, scratch)
             uses = spellings.mapInArrow(_unpack, "word string, uses long")
             vocabulary = _vocabulary(uses, frequent_words)
-            waves, _ = _in_waves(parcels, buckets)
             table, answer = spellings, partial(_places_by_number, vocabulary)
             model_for = partial(_initial_model, vocabulary, states)
             for _ in range(iterations):
                 with Scratch(spark, "word-sums") as by_wave:
-                    expect = partial(_expect, vocabulary, model_for)
-                    expected = (wave.with_answers(table, answer).apply(expect) for wave in waves)
-                    sums = [by_wave.keep(_added([some], buckets)) for some in expected]
+                    expect, sums = partial(_expect, vocabulary, model_for), []
+                    for wave in waves:
+                        expected = wave.with_answers(lookups, table, answer).apply(expect)
+                        returned = lookups.sent(expected, F.col("bucket"))
+                        sums.append(_by_bucket(lookups, [returned], _add_up, by_wave.location()))
                     latest.clear()
-                    table = latest.keep(_added(sums, buckets) if len(sums) > 1 else sums[0])
+                    table = _by_bucket(lookups, sums, _add_up, latest.location())
                 whole = [*opened(table.where(F.col("bucket") == WHOLE).toArrow().to_batches())]
                 totals = _counts(joined(whole)) if whole else np.zeros((states + 3, states))
                 learned = StateTotals(vocabulary, totals)
                 answer, model_for = _counts_by_number, learned.model_for
-            both = spellings.union(table.where(F.col("bucket") != WHOLE))
-            word_counts = materialize(_by_bucket(both, buckets, _spell_out), "words")
-        return cls(word_counts, buckets, learned)
+            both = [spellings, table.where(F.col("bucket") != WHOLE)]
+            word_counts = _by_bucket(lookups, both, _spell_out, new_location(spark, "words"))
+        return cls(word_counts, buckets, learned, lookups)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row.
@@ -204,38 +214,53 @@ class WordModel:
             blocks = docs.mapInArrow(partial(_encode, self.buckets), PARCEL_FIELDS)
             waves, asked = _in_waves(_shelve(blocks, scratch), self.buckets)
             ways = 1 + asked // (len(waves) * self.buckets * _BYTES_PER_LOOKUP)
+            lookups, table = self._in_ways(ways)
             answer, scores = partial(_counts_by_spelling, learned), []
             for wave in waves:
-                answered = wave.with_answers(self.word_counts, answer, ways)
+                answered = wave.sent(lookups, ways).with_answers(lookups, table, answer)
                 scored = answered.apply(partial(_score, learned), schema)
                 scores.append(materialize(scored, "word-scores"))
         return reduce(DataFrame.union, scores)
 
+    def _in_ways(self, ways: int) -> tuple[Tasks, DataFrame]:
+        """The tasks that look up each bucket in so many ways, and the counts for them."""
+        if ways == 1:
+            return self.lookups, self.word_counts
+        lookups = Tasks.of(self.word_counts.sparkSession, ways * len(self.lookups))
+        copies = self.word_counts.withColumn("way", F.explode(F.lit([*range(ways)])))
+        return lookups, lookups.sent(copies, F.col("way") * self.buckets + F.col("bucket"))
+
 
 @dataclass(frozen=True)
 class _Wave:
-    """Blocks that take their turn together, in so many `tasks`. `number` tells them apart."""
+    """Blocks that take their turn together, in these `tasks`. `number` tells them apart."""
 
     words: DataFrame
     rows: DataFrame
     buckets: int
     number: Column
-    tasks: int
-
-    def with_answers(self, table: DataFrame, answer: Answer, ways: int = 1) -> "_Wave":
-        """With what the table says of each block's words, looked up in so many `ways` a bucket."""
-        asked = self.words.withColumn("way", F.pmod(F.hash("block"), F.lit(ways)))
+    tasks: Tasks
+
+    def stored(self, lookups: Tasks, scratch: Scratch) -> "_Wave":
+        """Dealt out for many turns, none of which has to move the words or the rows."""
+        words = lookups.stored(self.words, F.col("bucket"), scratch.location())
+        rows = self.tasks.stored(self.rows, self.number, scratch.location())
+        return replace(self, words=words, rows=rows)
+
+    def sent(self, lookups: Tasks, ways: int) -> "_Wave":
+        """Dealt out for one turn, in which each bucket is looked up in so many `ways`."""
+        way = F.pmod(F.hash("block"), F.lit(ways))
+        words = lookups.sent(self.words, way * self.buckets + F.col("bucket"))
+        return replace(self, words=words, rows=self.tasks.sent(self.rows, self.number))
+
+    def with_answers(self, lookups: Tasks, table: DataFrame, answer: Answer) -> "_Wave":
+        """With what the table says of each block's words. Both are dealt to the `lookups`."""
         known = table.where(F.col("bucket") != WHOLE).withColumn("block", F.lit(WHOLE))
-        answered = by_group(
-            asked.unionByName(known.withColumn("way", F.explode(F.lit([*range(ways)])))),
-            F.col("way") * self.buckets + F.col("bucket"),
-            ways * self.buckets // _BUCKETS_PER_TASK,
-            partial(_look_up, answer),
-        )
-        return replace(self, words=answered)
+        answered = lookups.by_group([self.words, known], partial(_look_up, answer))
+        return replace(self, words=self.tasks.sent(answered, self.number))
 
     def apply(self, work: Work, schema: StructType | str = PARCEL_FIELDS) -> DataFrame:
-        return by_group(self.words.unionByName(self.rows), self.number, self.tasks, work, schema)
+        return self.tasks.by_group([self.words, self.rows], work, schema)
 
 
 @contextmanager
@@ -273,12 +298,22 @@ def _initial_model(vocabulary: Vocabulary, states: int, words: pa.Table) -> Hidd
     return HiddenMarkovModel(start, transitions, emissions.take(words["place"].to_numpy(), axis=0))
 
 
-def _numbered(texts: DataFrame, buckets: int, scratch: Scratch) -> DataFrame:
+def _laid_out(
+    texts: DataFrame, buckets: int, lookups: Tasks, scratch: Scratch
+) -> tuple[DataFrame, list[_Wave]]:
+    """The distinct (word, uses) and the waves, each stored for the tasks that will read it."""
+    with Scratch(texts.sparkSession, "numbered-words") as numbered:
+        parcels = _numbered(texts, buckets, lookups, numbered)
+        spellings = lookups.stored(_shelved(parcels, [WHOLE]), F.col("bucket"), scratch.location())
+        return spellings, [wave.stored(lookups, scratch) for wave in _in_waves(parcels, buckets)[0]]
+
+
+def _numbered(texts: DataFrame, buckets: int, lookups: Tasks, scratch: Scratch) -> DataFrame:
     """Each bucket's distinct (word, uses), and blocks that name words by their numbers there."""
     with Scratch(texts.sparkSession, "spelled-words") as spelled:
         blocks = spelled.keep(texts.mapInArrow(partial(_encode, buckets), PARCEL_FIELDS))
         of_words = F.col("bucket") != WHOLE
-        words = _by_bucket(blocks.where(of_words), buckets, _number)
+        words = lookups.by_group([lookups.sent(blocks.where(of_words), F.col("bucket"))], _number)
         return _shelve(words.union(blocks.where(~of_words)), scratch)
 
 
@@ -303,22 +338,17 @@ def _in_waves(parcels: DataFrame, buckets: int) -> tuple[list[_Wave], int]:
     # The n-th blocks of partitions that follow each other are in waves that follow each other.
     number = F.col("block") % (1 << 32) * (last // len(turns) + 1) + F.floor(partition / len(turns))
     cores = parcels.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, last // len(turns) + 1), total // (len(turns) * _ENCODED_BYTES_PER_TASK))
-    waves = []
+    count = max(min(cores, last // len(turns) + 1), total // (len(turns) * _ENCODED_BYTES_PER_TASK))
+    tasks, waves = Tasks.of(parcels.sparkSession, count), []
     for turn in turns:
         rows = _shelved(parcels, [_WAVES + wave for wave in turn])
         waves.append(_Wave(_shelved(parcels, turn), rows, buckets, number, tasks))
     return waves, asked
 
 
-def _by_bucket(parcels: DataFrame, buckets: int, work: Work) -> DataFrame:
-    return by_group(parcels, F.col("bucket"), buckets // _BUCKETS_PER_TASK, work)
-
-
-def _added(counts: list[DataFrame], buckets: int) -> DataFrame:
-    # The sums of all waves are about twice as large as what the blocks of one hand back.
-    tasks = min(len(counts), 2) * buckets // _BUCKETS_PER_TASK
-    return by_group(reduce(DataFrame.union, counts), F.col("bucket"), tasks, _add_up)
+def _by_bucket(lookups: Tasks, dealt: list[DataFrame], work: Work, location: str) -> DataFrame:
+    """What `work` makes of each bucket, stored for the task that made it."""
+    return lookups.stored(lookups.by_group(dealt, work), F.col("bucket"), location)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

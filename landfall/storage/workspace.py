@@ -68,6 +68,25 @@ def write_partitioned(rows: DataFrame, location: str, column: str, mode: str = "
         rows.write.parquet(location, mode, column)
 
 
+def store_bucketed(rows: DataFrame, location: str, column: str, buckets: int) -> DataFrame:
+    """`store`, in buckets by the hash of a column, so that grouping by it needs no shuffle.
+
+    Spark knows buckets only through its catalog, so the table has a name there until it is opened.
+    """
+    spark, name = rows.sparkSession, f"landfall_{uuid.uuid4().hex}"
+    require_unused(spark, location)
+    path = files.qualify(spark, location)
+    # The same path is written and read, so it cannot be escaped for the reader.
+    writer = rows.write.bucketBy(buckets, column).options(path=path, __globPaths__=False)
+    with default_setting(spark, OPEN_FILES_SETTING, SESSION_SETTINGS[OPEN_FILES_SETTING]):
+        writer.saveAsTable(name, "parquet")
+    try:
+        return spark.table(name)
+    finally:
+        # The files of an external table stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute a large intermediate result once, as a Parquet table in the shared folder."""
     return store(rows, new_location(rows.sparkSession, label))
@@ -102,6 +121,10 @@ class Scratch:
         write_partitioned(rows, location, column)
         return self._spark.read.schema(rows.schema).parquet(files.escape_glob(location))
 
+    def location(self) -> str:
+        """An unused location for one more table."""
+        return files.child(self._folder, uuid.uuid4().hex)
+
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         kept = self.keep(rows)
         return kept, kept.count()

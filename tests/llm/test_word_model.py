@@ -7,12 +7,15 @@ from operator import length_hint
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from landfall.llm import word_model
 from landfall.llm.arrays import Ragged
 from landfall.llm.hmm import HiddenMarkovModel
-from landfall.llm.parcels import PARCEL_FIELDS, WHOLE
+from landfall.llm.parcels import PARCEL_FIELDS, WHOLE, Parcel, Tasks, packed
 from landfall.llm.word_model import WordModel
 from landfall.storage.workspace import Scratch
 from tests.llm.documents import ODD_ROWS, documents
@@ -149,13 +152,72 @@ def test_training_does_not_pile_up_shuffle_files(spark, monkeypatch):
         left.append(len(shuffles() - earlier))
         return keep(scratch, rows)
 
+    def watched_location(scratch, location=Scratch.location):
+        left.append(len(shuffles() - earlier))
+        return location(scratch)
+
     earlier, left = shuffles(), []
     monkeypatch.setattr(Scratch, "keep", watched)
+    monkeypatch.setattr(Scratch, "location", watched_location)
     WordModel.fit(random_texts(spark), states=2, iterations=4)
-    # A wave has four shuffles, which go in the background, and sizing the input has two.
+    # A wave has two shuffles, which go in the background, and sizing the input has two.
     assert max(left) <= 6
 
 
+def test_an_iteration_shuffles_only_the_counts_there_and_back(spark, monkeypatch):
+    def shuffles(iterations):
+        earlier = spark._jsc.sc().newShuffleId()
+        WordModel.fit(docs, states=2, iterations=iterations)
+        return spark._jsc.sc().newShuffleId() - earlier
+
+    docs = random_texts(spark)
+    monkeypatch.setattr(word_model, "_SINGLE_WAVE_BYTES", 0)
+    assert shuffles(2) - shuffles(1) == 2 * word_model._WAVES
+
+
+@pytest.mark.parametrize("bucketing", ["true", "false"])
+def test_stored_and_sent_parcels_meet_in_order_and_in_even_shares(
+    spark, configure, tmp_path, bucketing
+):
+    def listed(parcels):
+        blocks, task = [parcel.block for parcel in parcels], TaskContext.get().partitionId()
+        return [pa.record_batch({"task": [task], "blocks": [str(blocks)]})]
+
+    def of_blocks(*blocks):
+        rows = pa.table({"word": [0]})
+        parcels = packed(Parcel(block, bucket, 0, rows) for block in blocks for bucket in range(10))
+        return spark.createDataFrame(pa.Table.from_batches(parcels))
+
+    configure("spark.sql.sources.bucketing.enabled", bucketing)
+    tasks, tables = Tasks.of(spark, 5), spark.catalog.listTables()
+    even, group = of_blocks(2, 0), F.col("bucket")
+    odd = tasks.stored(of_blocks(3, 1), group, str(tmp_path / "odd [blocks]*"))
+    for others in (tasks.sent(even, group), tasks.stored(even, group, str(tmp_path / "even"))):
+        met = tasks.by_group([odd, others], listed, "task long, blocks string")
+        assert_same_rows(met, [(bucket % 5, "[0, 1, 2, 3]") for bucket in range(10)])
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_group_reaches_its_task_a_few_parcels_at_a_time(spark):
+    def traced(parcels):
+        tracemalloc.start()
+        try:
+            count = sum(1 for _ in parcels)
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        return [pa.record_batch({"count": [count], "peak": [peak]})]
+
+    rows = pa.table({"word": np.arange(10_000)})
+    table = pa.Table.from_batches(packed(Parcel(block, 0, 0, rows) for block in range(100)))
+    with word_model._frugal(spark):
+        tasks = Tasks.of(spark, 1)
+        sent = tasks.sent(spark.createDataFrame(table), F.col("bucket"))
+        count, peak = tasks.by_group([sent], traced, "count long, peak long").first()
+    # Only what arrives after the first parcel is traced, so a group sent whole would show nothing.
+    assert count == 100 and table.nbytes / 100 < peak < table.nbytes / 2
+
+
 def test_waves_and_blocks_change_no_score(spark, monkeypatch):
     docs = random_texts(spark)
 

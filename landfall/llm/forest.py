Nearest neighbours: copy less while probing and reranking

Symptom: nearest_embeddings spent most of its CPU in Python, searching the shards.
Evidence: A profile showed copying, not arithmetic: each query gathered all its candidate vectors for itself, and the trees and queues were read through pairs of index arrays.
Fix: A few queries at a time share one read of their candidates, and trees and queues are read through one flat index. Close calls are still decided for each query alone.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 280 -> 268 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4646 -> 2615 s, shuffle 8.64 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.81 GB, longest task 45 -> 22 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 0.6 GB of input CPU 258 -> 233 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -43,25 +43,28 @@ class Forest(NamedTuple):
     def probes(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """Again and again, the points in each query's next few leaves, until none is left."""
         trees, width, _ = self.leaves.shape
+        normals, thresholds, leaves = (part.reshape(-1, *part.shape[2:]) for part in self)
         costs = np.zeros((len(queries), trees), np.float32)
-        branches = np.tile(2 * width * np.arange(trees) + 1, (len(queries), 1))
+        branches = np.tile(2 * width * np.arange(trees, dtype=np.int32) + 1, (len(queries), 1))
         while np.isfinite(costs).any():
             order = np.argpartition(costs, min(_LEAVES_PER_PROBE, costs.shape[1] - 1), axis=1)
+            order = flat_places(order, costs)
             (cost, costs), (branch, branches) = (
-                np.hsplit(np.take_along_axis(queue, order, axis=1), [_LEAVES_PER_PROBE])
-                for queue in (costs, branches)
+                np.hsplit(queue.take(order), [_LEAVES_PER_PROBE]) for queue in (costs, branches)
             )
             tree, node = np.divmod(branch, 2 * width)
             passed_costs, passed = [costs], [branches]
-            while (inner := node < width).any():
-                at = tree[inner], node[inner]
-                own = queries[np.nonzero(inner)[0]]
+            while len(inner := np.flatnonzero(node < width)):
+                parents = node.take(inner)
+                at = width * tree.take(inner) + parents
+                own = queries.take(inner // node.shape[1], axis=0)
+                heights = np.einsum("nd,nd->n", normals.take(at, axis=0), own) - thresholds.take(at)
                 margins = np.full(node.shape, np.inf, np.float32)
-                margins[inner] = np.einsum("nd,nd->n", self.normals[at], own) - self.thresholds[at]
-                node = np.where(inner, 2 * node + (margins > 0), node)
+                margins.put(inner, heights)
+                node.put(inner, 2 * parents + (heights > 0))
                 passed_costs.append(cost + margins**2)
                 passed.append(2 * width * tree + (node ^ 1))
-            yield self.leaves[tree, node - width].reshape(len(queries), -1)
+            yield leaves.take(width * tree + node - width, axis=0).reshape(len(queries), -1)
             costs, branches = _compacted(np.hstack(passed_costs), np.hstack(passed))
 
     def leaf_costs(self, queries: np.ndarray) -> np.ndarray:
@@ -80,21 +83,29 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
+def flat_places(columns: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where each row's `columns` are in the flattened table; one index is far cheaper than two."""
+    return columns + table.shape[1] * np.arange(len(table))[:, None]
+
+
 def _halve(points: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row of shuffled members: a plane through their median, and them in its order."""
-    members, half = points[order], order.shape[1] // 2
+    members, size = points.take(order, axis=0), order.shape[1]
     rough = (members @ (members[:, 0] - members[:, 1])[..., None])[..., 0]
     # The line between the two halves' means follows the data better than that between two points.
-    sides = np.where(np.argsort(np.argsort(rough, axis=1), axis=1) < half, -1, 1).astype(np.float32)
+    sides = np.ones(order.shape, np.float32)
+    sides.put(flat_places(np.argsort(rough, axis=1)[:, : size // 2], sides), -1)
     normals = (sides[:, None] @ members)[:, 0]
     normals /= np.linalg.norm(normals, axis=1, keepdims=True) + 1e-30
     heights = (members @ normals[..., None])[..., 0]
-    rising = np.argsort(heights, axis=1)
-    return normals, np.median(heights, axis=1), np.take_along_axis(order, rising, axis=1)
+    rising = flat_places(np.argsort(heights, axis=1), heights)
+    medians = heights.take(rising[:, (size - 1) // 2 : size // 2 + 1]).mean(axis=1)
+    return normals, medians, order.take(rising)
 
 
 def _compacted(costs: np.ndarray, branches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The queues without the empty places, of infinite cost, that all of them have."""
     waiting = np.isfinite(costs)
     order = np.argsort(~waiting, axis=1, kind="stable")[:, : waiting.sum(axis=1).max()]
-    return np.take_along_axis(costs, order, axis=1), np.take_along_axis(branches, order, axis=1)
+    order = flat_places(order, costs)
+    return costs.take(order), branches.take(order)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import Ragged
 from landfall.llm.corpus import uniform_draw
-from landfall.llm.forest import Forest, directions
+from landfall.llm.forest import Forest, directions, flat_places
 from landfall.llm.routing import Cone, Router, polar
 from landfall.operators.joins import join_lookup
 from landfall.storage.workspace import Scratch, materialize
@@ -42,7 +42,7 @@ RECALL_SAMPLE = 256
 SHARD_ROWS, BLOCK_ROWS = 1 << 14, 1 << 12
 _MOST_COMPONENTS = 1 << 22
 
-_QUERIES_PER_SEARCH = 256
+_QUERIES_PER_SEARCH, _QUERIES_PER_RERANKING = 256, 64
 _CELL = ("dimensions", "cell")
 _SHARD_FIELDS = (
     "dimensions int, cell long, shard long, recall double, content binary, "
@@ -149,7 +149,7 @@ class Shard(NamedTuple):
         """After each probe, which vectors each query has met so far."""
         met = np.zeros((len(queries), len(self.vectors)), bool)
         for found in self.forest.probes(np.pad(directions(queries), [(0, 0), (0, 1)])):
-            np.put_along_axis(met, found, True, axis=1)
+            met.reshape(-1)[flat_places(found, met)] = True
             yield met
 
     def nearest(
@@ -159,12 +159,32 @@ class Shard(NamedTuple):
         for probes, met in enumerate(self.candidates(queries), 1):
             if probes >= self.probes and met.sum(axis=1).min() > count:
                 break
-        for query_id, query, wanted in zip(query_ids, queries, met):
+        reranked = zip(query_ids, queries, met, self._products(queries, met), self._noise(queries))
+        for query_id, query, wanted, products, noise in reranked:
             rows = np.flatnonzero(wanted.take(self.vector_of) & (self.ids != query_id))
-            candidates = self.vectors.take(self.vector_of.take(rows), axis=0)
-            best = _largest(candidates @ query, count)
+            places = self.vector_of.take(rows)
+            best = _contenders(products.take(places), count, noise)
+            if len(best) > count:
+                # A close call must not depend on which other queries were multiplied with this one.
+                best = _largest(self.vectors.take(places, axis=0) @ query, count)
             # Summed row by row, equal vectors get exactly equal scores in whichever shard they are.
-            yield self.ids[rows[best]], np.einsum("nd,d->n", candidates[best], query)
+            scores = np.einsum("nd,d->n", self.vectors.take(places[best], axis=0), query)
+            yield self.ids[rows[best]], scores
+
+    def _products(self, queries: np.ndarray, met: np.ndarray) -> Iterator[np.ndarray]:
+        """Each query's products with the vectors it has met, which a few queries read together."""
+        for start in range(0, len(queries), _QUERIES_PER_RERANKING):
+            some = slice(start, start + _QUERIES_PER_RERANKING)
+            shared = np.flatnonzero(met[some].any(axis=0))
+            for row in queries[some] @ self.vectors.take(shared, axis=0).T:
+                products = np.zeros(len(self.vectors))
+                products[shared] = row
+                yield products
+
+    def _noise(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, more than the order of summing can change a difference of products."""
+        largest = np.maximum(self.vectors.max(), -self.vectors.min()) * np.abs(queries).sum(axis=1)
+        return 8 * queries.shape[1] * np.spacing(largest)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -319,9 +339,14 @@ def _search_shard(neighbours: int, recall: float, host: pa.Table, visitors: pa.T
     return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
 
+def _contenders(scores: np.ndarray, count: int, slack: float = 0.0) -> np.ndarray:
+    """The places of the largest scores, and of all that are at most `slack` below the last."""
+    if len(scores) <= count:
+        return np.arange(len(scores))
+    return np.flatnonzero(~(scores < np.partition(scores, -count)[-count] - slack))
+
+
 def _largest(scores: np.ndarray, count: int) -> np.ndarray:
     """The places of the largest scores, in order; of equal ones the first."""
-    close = np.arange(len(scores))
-    if len(scores) > count:
-        close = close[~(scores < np.partition(scores, -count)[-count])]
+    close = _contenders(scores, count)
     return close[np.argsort(-scores[close], kind="stable")[:count]]

@@ -1,11 +1,12 @@
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm.forest import Forest
-from landfall.llm.neighbours import ForestIndex, Shard
+from landfall.llm.neighbours import ForestIndex, Shard, _on_sphere
 from landfall.llm.routing import Cone, Router, polar
 from tests.support import INF, NAN, assert_same_rows, frame, rows_of
 
@@ -24,6 +25,43 @@ def test_queue_visits_every_leaf_and_the_querys_own_first():
         assert np.bincount(np.hstack(probes)[query], minlength=len(points)).min() >= 3
 
 
+def shard_of(points, probes):
+    distinct, vector_of = np.unique(points, axis=0, return_inverse=True)
+    forest = Forest.grow(_on_sphere(distinct), trees=8, least_leaf=11)
+    return Shard(np.arange(len(points)), vector_of, distinct, probes, forest)
+
+
+@pytest.mark.parametrize("kind", ["distinct", "copies", "ties"])
+def test_reranking_gives_each_query_the_best_of_its_own_candidates(kind):
+    points = np.random.default_rng(20).standard_normal((1500, 12))
+    points = {
+        "distinct": points,
+        "copies": np.tile(np.round(8 * points[:500]), (3, 1)),
+        "ties": np.sign(points),
+    }[kind]
+    shard, queries = shard_of(points, probes=2), points[:150]
+    (met,) = islice(shard.candidates(queries), 1, 2)
+    for query_id, (ids, scores) in enumerate(shard.nearest(shard.ids[:150], queries, 10)):
+        own = np.flatnonzero(met[query_id][shard.vector_of] & (shard.ids != query_id))
+        products = np.einsum("nd,d->n", points, queries[query_id])
+        assert sorted(ids) == sorted(own[np.argsort(-products[own], kind="stable")[:10]])
+        assert scores == pytest.approx(products[ids], rel=1e-12)
+
+
+def test_queries_share_the_reading_of_their_candidates():
+    class Counting(np.ndarray):
+        def take(self, places, axis=None):
+            read.append(len(places))
+            return np.asarray(self).take(places, axis)
+
+    points, read = np.random.default_rng(21).standard_normal((2000, 12)), []
+    shard = shard_of(points, probes=4)
+    counting = shard._replace(vectors=shard.vectors.view(Counting))
+    assert len(list(counting.nearest(shard.ids[:200], points[:200], 10))) == 200
+    (met,) = islice(shard.candidates(points[:200]), 3, 4)
+    assert 0 < sum(read) < met.sum() / 10
+
+
 def test_recall_over_many_shards_with_lengths_that_vary_and_a_crowd_of_copies(spark):
     draw = np.random.default_rng(15)
     points = draw.standard_normal((6000, 16)) * draw.uniform(0.3, 2, (6000, 1))

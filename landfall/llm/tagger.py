Personal data: decode without the history that training needs

Symptom: personal_data and the pipeline's masking spent nearly all their CPU in Python.
Evidence: A profile put it in the tagger, which decoded with the training pass: it kept every step's inputs and made new, strided arrays for each character.
Fix: Decode in a few contiguous arrays that every step reuses, and keep only the tags' scores. Every character still goes through both directions and the CRF.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 591 -> 476 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4294 -> 3240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 98 -> 69 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 320 -> 267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -7,6 +7,7 @@ features by windows, so that one step serves many windows and both directions.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -51,15 +52,9 @@ def decode(weights: Weights, symbols: np.ndarray) -> Iterator[Found]:
 
     `symbols` is time by windows. A window's first and last symbol are outside.
     """
-    opening, entering, staying, closing = weights["transitions"]
-    begin, inside = np.split(_emissions(weights, _recur(weights, symbols)), 2, axis=1)
-    outside = np.zeros(symbols.shape, begin.dtype)
-    begin[0] = inside[0] = -np.inf
-    for now in range(1, len(symbols)):
-        begin[now] += outside[now - 1] + opening
-        inside[now] += np.maximum(begin[now - 1] + entering, inside[now - 1] + staying)
-        np.maximum(outside[now - 1], (inside[now - 1] + closing).max(axis=0), out=outside[now])
-
+    _, entering, staying, closing = weights["transitions"]
+    begin, inside = np.split(_tag_scores(weights, symbols), 2, axis=1)
+    outside = _viterbi(weights["transitions"], begin, inside)
     for window in np.flatnonzero(outside[-1] > 0):
         best = outside[:, window]
         while best[-1] > 0:
@@ -103,6 +98,58 @@ def loss_and_gradients(
     }
 
 
+def _tag_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    """The `_emissions` of `_recur`, without the history that only training needs.
+
+    Every step works in the same few arrays, which stay in the processor's cache. They are features
+    by directions by windows, so that each gate lies in one piece.
+    """
+    embedding, cells, output = weights["embedding"], weights["cells"], weights["output"]
+    steps, windows = symbols.shape
+    inputs, gates, scale, cell, squashed = (
+        np.zeros((features, 2, windows), embedding.dtype)
+        for features in (_EMBEDDING + 1 + _HIDDEN, 4 * _HIDDEN, 4 * _HIDDEN, _HIDDEN, _HIDDEN)
+    )
+    inputs[_EMBEDDING] = 1
+    embedded, hidden, valves = inputs[:_EMBEDDING], inputs[-_HIDDEN:], gates[: 3 * _HIDDEN]
+    keep, write, show, proposal = np.split(gates, 4)
+    one, half = np.array(1, embedding.dtype), np.array(0.5, embedding.dtype)
+    scores = np.zeros((steps, output.shape[1], windows), embedding.dtype)
+    both_ways = np.stack([symbols, symbols[::-1]], axis=1)
+    for read, forwards, backwards in zip(both_ways, scores, scores[::-1]):
+        embedding.take(read, axis=1, out=embedded, mode="clip")
+        np.matmul(cells, inputs.swapaxes(0, 1), out=gates.swapaxes(0, 1))
+        np.abs(gates, out=scale)
+        scale += one
+        gates /= scale
+        valves += one
+        cell *= keep
+        proposal *= write
+        cell += proposal
+        cell *= half
+        np.abs(cell, out=squashed)
+        squashed += one
+        np.divide(cell, squashed, out=squashed)
+        np.multiply(show, squashed, out=hidden)
+        emitted = output @ hidden.swapaxes(0, 1)
+        forwards += emitted[0]
+        backwards += emitted[1]
+    return scores
+
+
+def _viterbi(transitions: np.ndarray, begin: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Turn the tags' scores into those of the best paths to them, and give the same for outside."""
+    # Spread over the windows once: on arrays this small, broadcasting costs more than adding.
+    opening, entering, staying, closing = np.repeat(transitions, begin.shape[2], axis=2)
+    outside = np.zeros((len(begin), begin.shape[2]), begin.dtype)
+    begin[0] = inside[0] = -np.inf
+    for (was_out, began, was_in), (is_out, begins, is_in) in pairwise(zip(outside, begin, inside)):
+        begins += was_out + opening
+        is_in += np.maximum(began + entering, was_in + staying)
+        np.maximum(was_out, np.maximum.reduce(was_in + closing), out=is_out)
+    return outside
+
+
 def _recur(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
     """For each step and direction: the symbol's embedding, a 1, and the output of the last step."""
     steps, windows = symbols.shape

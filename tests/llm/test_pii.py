@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -75,6 +76,35 @@ def test_viterbi_path_is_the_likeliest_of_all():
         assert decoded[::-1] == taggings[np.argmin(losses)]
 
 
+@pytest.mark.parametrize("shape", [(2, 1), (9, 3), (130, 40)])
+def test_decoding_scores_the_tags_as_training_does(shape):
+    draw = np.random.default_rng(14)
+    weights, symbols = shaken(tagger.initial_weights(draw, 4)), draw.integers(130, size=shape)
+    in_training = tagger._emissions(weights, tagger._recur(weights, symbols))
+    assert tagger._tag_scores(weights, symbols) == pytest.approx(in_training, abs=1e-9)
+
+
+def test_decoding_keeps_little_more_than_the_scores_of_the_tags():
+    draw, kinds = np.random.default_rng(15), 4
+    weights = tagger.initial_weights(draw, kinds)
+    weights["transitions"] -= 100
+    symbols = draw.integers(130, size=(WINDOW, 100), dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        assert not list(tagger.decode(weights, symbols))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * symbols.size * 2 * kinds * weights["output"].itemsize
+
+
+def test_spans_of_odd_texts_do_not_depend_on_their_batch(detector):
+    texts = [*(text for _, text in ODD_ROWS), *["call (202) 555-0147 today"] * 2]
+    together = list(detector.find(pa.array(texts)))
+    assert together == [next(detector.find(pa.array([text], pa.string()))) for text in texts]
+    assert [len(spans) for _, spans in together] == [0] * len(ODD_ROWS) + [1, 1]
+
+
 def test_overlapping_proposals_are_settled_by_their_total_score():
     a, b, c, d = (Span("phone", *ends, False) for ends in [(0, 5), (3, 12), (5, 14), (20, 30)])
     assert reconcile([(d, 1), (b, 5), (a, 3), (c, 3), (d, 2)]) == [a, c, d]
